@@ -51,6 +51,10 @@ class Field:
         if bounded and self.type not in ("int", "double"):
             raise ValueError(f"field {self.name!r} has bounds but is not numeric")
 
+    def convention_on(self, column: str) -> str:
+        """The convention as a condition on the column that holds the typed value."""
+        return self.convention.replace("$value", column)
+
 
 @dataclass(frozen=True)
 class Entity:

@@ -46,6 +46,13 @@ def json_object_sql(text: str, schema: str) -> str:
     return f"transform(array({parsed}), items -> CASE WHEN {whole} THEN items[0] END)[0]"
 
 
+def csv_values_sql(line: str) -> str:
+    """SQL that splits one CSV line into all of its values, however many, without their quotes."""
+    value = r''',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'''
+    unquoted = """if(v LIKE '"%"', replace(substr(v, 2, length(v) - 2), '""', '"'), v)"""
+    return f"transform(regexp_extract_all(concat(',', {line}), r'{value}'), v -> {unquoted})"
+
+
 def missing_sql(text: str) -> str:
     """SQL that is true for null or empty text. Blanks are values, not gaps."""
     return f"({text} IS NULL OR {text} = '')"

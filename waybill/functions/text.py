@@ -15,8 +15,10 @@ def place_name(column: str) -> Column:
     Accents are kept, so names that differ in them stay different. Spark treats a Java call as
     non-deterministic; select this into a column before joining or grouping on it.
     """
-    composed = F.java_method(F.lit(_ICU_NORMALIZER), F.lit("compose"), F.col(column), F.lit(False))
-    return F.when(F.col(column).isNotNull(), F.lower(F.trim(composed)))
+    name = F.col(column)
+    composed = F.java_method(F.lit(_ICU_NORMALIZER), F.lit("compose"), name, F.lit(False))
+    beyond_ascii = F.octet_length(name) > F.length(name)
+    return F.lower(F.trim(F.when(beyond_ascii, composed).otherwise(name)))
 
 
 def decoded_path(uri: Column) -> Column:

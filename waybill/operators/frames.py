@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from itertools import pairwise
@@ -30,13 +30,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def tagged_union(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Concatenate named DataFrames behind a leading column that holds each one's name."""
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
+
+
 def per_entity(
     build: Callable[[Entity], DataFrame], entities: Iterable[Entity] = ENTITIES
 ) -> DataFrame:
     """Build one report per entity and stack them behind a leading ``entity`` column."""
-    return union_all(
-        build(entity).select(F.lit(entity.name).alias("entity"), "*") for entity in entities
-    )
+    return tagged_union("entity", {entity.name: build(entity) for entity in entities})
 
 
 def ingest_dates(*frames: DataFrame) -> list[date]:
@@ -45,6 +48,11 @@ def ingest_dates(*frames: DataFrame) -> list[date]:
     return sorted(row[0] for row in days.collect())
 
 
+def last_ingest_date(rows: DataFrame) -> date | None:
+    """The latest ingest date of the rows; None if there are none."""
+    return rows.agg(F.max(INGEST_DATE)).first()[0]
+
+
 def date_batches(dates: Sequence[date], count: int) -> list[list[date]]:
     """Cut sorted dates into at most ``count`` runs of about equal length, none of them empty."""
     cuts = [len(dates) * part // count for part in range(count + 1)]

@@ -103,8 +103,12 @@ def only_references_broken() -> Column:
 
 def has_reason(code: Column) -> Column:
     """Whether one of a rejected row's reasons has the given code."""
-    separator = F.lit(REASON_SEPARATOR)
-    return F.concat(separator, REASONS).contains(F.concat(separator, code, F.lit(":")))
+    return F.array_contains(F.regexp_extract_all(REASONS, F.lit(r"(E\d\d):")), code)
+
+
+def is_quarantined() -> Column:
+    """Whether an outcome is a rejection, rather than a valid row or a removed duplicate."""
+    return ~F.col(REASONS).isin("", DUPLICATE)
 
 
 def _presence(entity: Entity, field: Field, options: ValidationOptions) -> Iterator[Rule]:
@@ -134,5 +138,5 @@ def _time_order(entity: Entity, field: Field, options: ValidationOptions) -> Ite
 
 def _convention(entity: Entity, field: Field, options: ValidationOptions) -> Iterator[Rule]:
     if field.convention and options.enforce_conventions:
-        kept = field.convention.replace("$value", typed_name(field))
+        kept = field.convention_on(typed_name(field))
         yield Rule(UNCONVENTIONAL, field.name, f"{field.name} != '' AND NOT ({kept})")

@@ -38,9 +38,10 @@ class VersionedDimension:
         merged_through = self._table.last_batch()
         if through.toordinal() <= merged_through:
             return
-        since = date.fromordinal(max(merged_through + 1, 1))
+        if merged_through > 0:
+            snapshots = snapshots.where(F.col(INGEST_DATE) > date.fromordinal(merged_through))
         key, attributes = self._entity.key, F.struct(*self._entity.field_names[1:])
-        new = snapshots.where(F.col(INGEST_DATE).between(since, through)).selectExpr(
+        new = snapshots.where(F.col(INGEST_DATE) <= through).selectExpr(
             *self._entity.field_names, f"{INGEST_DATE} AS valid_from"
         )
         in_force = self._table.read(matching=new.select(key)).where("valid_to IS NULL")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.entities import ENTITIES, INGEST_DATE, LINEAGE, Entity, with_lineage_schema
-from waybill.operators.rules import REASONS
+from waybill.operators.rules import DUPLICATE, REASONS
 from waybill.plans import star
 from waybill.plans.journal import Journal
 from waybill.plans.layers import DerivedLayers, Layers
@@ -93,9 +93,19 @@ class StoredLayers(Layers):
         rows = self._lake.quarantine(entity).read()
         return rows if lineage else rows.drop(*LINEAGE)
 
-    def row_counts(self, entity: Entity) -> DataFrame:
-        counts = self._lake.counts.latest()
-        return counts.where((F.col("entity") == entity.name) & (F.col("raw_rows") > 0)).drop("entity")
+    def verdicts(self, entity: Entity) -> DataFrame:
+        valid = self.processed(entity).selectExpr(entity.key, INGEST_DATE, f"'' AS {REASONS}")
+        return valid.unionByName(self.quarantine(entity).select(valid.columns))
+
+    def outcomes(self, entity: Entity) -> DataFrame:
+        recorded = self._lake.counts.latest().where(F.col("entity") == entity.name)
+        not_rejected = f"stack(2, '', valid_rows, '{DUPLICATE}', duplicates_removed)"
+        rejected = self.quarantine(entity).groupBy(INGEST_DATE, REASONS)
+        return (
+            rejected.agg(F.count("*").alias("row_count"))
+            .union(recorded.selectExpr(INGEST_DATE, not_rejected))
+            .where("row_count > 0")
+        )
 
     def dim_warehouse(self) -> DataFrame:
         return self._lake.curated(star.DIM_WAREHOUSE).read()

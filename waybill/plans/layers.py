@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waybill.entities import (
+    DELIVERY_EVENTS,
     ENTITY_BY_NAME,
     INGEST_DATE,
     LINEAGE,
@@ -20,7 +21,8 @@ from waybill.entities import (
 )
 from waybill.operators import validation
 from waybill.operators.dedup import COPIES, deduplicate, latest_per_key, least_per_key
-from waybill.operators.rules import REASONS, STANDARD, ValidationOptions
+from waybill.operators.rules import DUPLICATE, REASONS, STANDARD, ValidationOptions
+from waybill.operators.scans import distinct_scans
 from waybill.plans import star
 
 
@@ -40,8 +42,15 @@ class Layers(ABC):
         """Rejected rows in their original text, with ``error_reasons``."""
 
     @abstractmethod
-    def row_counts(self, entity: Entity) -> DataFrame:
-        """Per ingest date: raw_rows, duplicates_removed, quarantined_rows and valid_rows."""
+    def verdicts(self, entity: Entity) -> DataFrame:
+        """The key, date and ``error_reasons`` of every kept row; empty text for a valid one."""
+
+    @abstractmethod
+    def outcomes(self, entity: Entity) -> DataFrame:
+        """Where the raw rows went: ``row_count``s by date and ``error_reasons``, to be summed.
+
+        The reasons are empty text for valid rows, and 'E02' for removed duplicates.
+        """
 
     @abstractmethod
     def dim_warehouse(self) -> DataFrame:
@@ -55,6 +64,26 @@ class Layers(ABC):
     def facts(self) -> DataFrame:
         """The shipment fact: one row per shipment and date on which it was sent."""
 
+    def curated(self) -> dict[str, DataFrame]:
+        """The three tables of the star schema, by name."""
+        return {
+            star.DIM_WAREHOUSE: self.dim_warehouse(),
+            star.DIM_ROUTE: self.dim_route(),
+            star.FACT_SHIPMENTS: self.facts(),
+        }
+
+    def candidates(self, entity: Entity) -> DataFrame:
+        """The processed rows, and maybe rows that lack only a parent: for an inner join with it."""
+        return self.processed(entity)
+
+    def scans(self) -> DataFrame:
+        """The distinct well-formed events of all dates, whether or not their shipment is known."""
+        return distinct_scans(self.raw(DELIVERY_EVENTS))
+
+    def revalidated(self, options: ValidationOptions = STANDARD) -> DerivedLayers:
+        """The layers that validating the raw rows now, with the given options, would give."""
+        return DerivedLayers(self.raw, options)
+
     def current(self, entity: Entity) -> DataFrame:
         """Each key's latest processed row."""
         return latest_per_key(self.processed(entity), [entity.key])
@@ -97,37 +126,35 @@ class DerivedLayers(Layers):
     def quarantine(self, entity: Entity, lineage: bool = False) -> DataFrame:
         return validation.rejected(self.judged(entity, lineage), entity)
 
-    def row_counts(self, entity: Entity) -> DataFrame:
-        return (
-            self.judged(entity)
-            .groupBy(INGEST_DATE)
-            .agg(
-                F.sum(COPIES).alias("raw_rows"),
-                F.sum(F.col(COPIES) - 1).alias("duplicates_removed"),
-                F.count_if(F.col(REASONS) != "").alias("quarantined_rows"),
-                F.count_if(F.col(REASONS) == "").alias("valid_rows"),
-            )
-        )
+    def verdicts(self, entity: Entity) -> DataFrame:
+        return self.judged(entity).select(entity.key, INGEST_DATE, REASONS)
+
+    def outcomes(self, entity: Entity) -> DataFrame:
+        kept = self.judged(entity).groupBy(INGEST_DATE, REASONS)
+        kept = kept.agg(F.count("*").alias("kept"), F.sum(COPIES).alias("sent"))
+        both = f"stack(2, {REASONS}, kept, '{DUPLICATE}', sent - kept) AS ({REASONS}, row_count)"
+        return kept.selectExpr(INGEST_DATE, both).where("row_count > 0")
 
     def dim_warehouse(self) -> DataFrame:
         return star.warehouse_dimension(self.processed(WAREHOUSES))
 
     def dim_route(self) -> DataFrame:
-        routes, how = self._to_enrich(ROUTES)
-        return star.route_dimension(routes, self._parent(WAREHOUSES.name), how)
+        warehouses = self._parent(WAREHOUSES.name)
+        return star.route_dimension(self.candidates(ROUTES), warehouses, self._enriching_join())
 
     def facts(self) -> DataFrame:
-        shipments, how = self._to_enrich(SHIPMENTS)
-        orders, routes = self._parent(ORDERS.name), self._parent(ROUTES.name)
-        return star.shipment_facts(shipments, orders, routes, how)
+        parents = self._parent(ORDERS.name), self._parent(ROUTES.name)
+        return star.shipment_facts(self.candidates(SHIPMENTS), *parents, self._enriching_join())
 
-    def _to_enrich(self, entity: Entity) -> tuple[DataFrame, str]:
-        """Typed rows and the join that enriches them. An inner join also checks the references."""
+    def candidates(self, entity: Entity) -> DataFrame:
         if self._options.accept_earlier_parents:
-            return self.processed(entity), "left"
+            return self.processed(entity)
         kept = least_per_key(self._records(entity, lineage=False), entity.key)
-        sound = validation.sound_rows(kept, entity, self._options)
-        return validation.as_typed(sound, entity), "inner"
+        return validation.as_typed(validation.sound_rows(kept, entity, self._options), entity)
+
+    def _enriching_join(self) -> str:
+        """An inner join with the same day's parents also checks the references."""
+        return "left" if self._options.accept_earlier_parents else "inner"
 
     def _records(self, entity: Entity, lineage: bool) -> DataFrame:
         return self.raw(entity) if lineage else self.raw(entity).drop(*LINEAGE)

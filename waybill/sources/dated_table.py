@@ -13,21 +13,15 @@ from waybill.entities import INGEST_DATE
 from waybill.operators.frames import literal_frame
 from waybill.sources import storage
 
-_DATE_PREFIX = f"{INGEST_DATE}="
-
 
 def date_folder(table_folder: str, day: date) -> str:
     """Where a table keeps one ingest date."""
-    return f"{table_folder}/{_DATE_PREFIX}{day.isoformat()}"
+    return f"{table_folder}/{INGEST_DATE}={day.isoformat()}"
 
 
 def folder_dates(spark: SparkSession, table_folder: str) -> list[date]:
     """The sorted dates for which a table has a folder, found without reading any data."""
-    return [
-        date.fromisoformat(name.removeprefix(_DATE_PREFIX))
-        for name in storage.child_names(spark, table_folder)
-        if name.startswith(_DATE_PREFIX)
-    ]
+    return list(map(date.fromisoformat, storage.partition_values(spark, table_folder, INGEST_DATE)))
 
 
 def date_folders(
@@ -57,8 +51,8 @@ class DatedTable:
         rows = self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*folders)
         return self._declared_columns(rows)
 
-    def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make ``rows`` the whole content of ``dates``, and leave every other date untouched.
+    def replace(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
+        """Make ``rows`` the whole content of ``dates``, or of all; leave other dates untouched.
 
         ``rows`` must hold no other dates. Spark's dynamic overwrite only replaces dates that have
         new rows, so a date whose old files survive it is overwritten with no rows.
@@ -67,7 +61,7 @@ class DatedTable:
             folder: storage.any_data_file(self.spark, folder)
             for folder in date_folders(self.spark, self.folder, dates)
         }
-        self._writer(rows, several_dates=len(dates) > 1).mode("overwrite").option(
+        self._writer(rows, several_dates=dates is None or len(dates) > 1).mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(self.folder)
         for folder, old_file in old_files.items():

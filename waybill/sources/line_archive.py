@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,34 +17,67 @@ from waybill.entities import (
     WAREHOUSES,
     Entity,
 )
-from waybill.sources.files import write_files
+from waybill.functions.text import decoded_path
+from waybill.operators.frames import literal_frame, per_entity
+from waybill.sources import storage
+from waybill.sources.dated_table import date_folder, date_folders, folder_dates
+from waybill.sources.files import list_files, write_files
 from waybill.sources.landing import read_landing
 from waybill.sources.scratch import new_folder
 
 LINE_SCHEMA = "file_name string, entity string, ingest_date date, line_no bigint, line_text string"
 FILE_KEY = ["entity", INGEST_DATE, "file_name"]
 
+# Snapshots and increments are archived apart.
+_MASTER = "landing_master_lines.parquet"
+_FEED = "landing_feed_lines.parquet"
 
-def read_lines(
-    spark: SparkSession, archive_dir: str, entities: Iterable[Entity] = ENTITIES
-) -> DataFrame:
-    """The archived lines of the given entities. Snapshots and increments are archived apart."""
-    tables = {
-        entity.name: "landing_master_lines" if entity in (WAREHOUSES, ROUTES) else "landing_feed_lines"
-        for entity in entities
-    }
-    paths = sorted({f"{archive_dir}/{table}.parquet" for table in tables.values()})
+_ROW_COUNTER_BITS = 33
+
+
+def read_lines(spark: SparkSession, folder: str, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
+    """The lines of the given entities' files, from an archive or from a landing folder itself.
+
+    ``line_no`` sorts a file's lines, but only an archive promises that it counts them.
+    """
+    if not _is_archive(spark, folder):
+        return per_entity(partial(_landed_lines, spark, folder), entities)
+    tables = {each.name: _MASTER if each in (WAREHOUSES, ROUTES) else _FEED for each in entities}
+    paths = sorted({f"{folder}/{table}" for table in tables.values()})
     return spark.read.schema(LINE_SCHEMA).parquet(*paths).where(F.col("entity").isin(*tables))
 
 
-def restore_files(lines: DataFrame, landing_dir: str) -> None:
-    """Write lines out as the landing files that they came from."""
-    pieces = lines.selectExpr(
+def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``size_bytes`` of each file of an archive or, without opening it, of a landing folder."""
+    if _is_archive(spark, folder):
+        size = F.sum(F.octet_length("line_text") + 1).alias("size_bytes")
+        return read_lines(spark, folder).groupBy(*FILE_KEY).agg(size)
+    folders = [
+        (date_folder(entity.name, day),)
+        for entity in ENTITIES
+        for day in folder_dates(spark, f"{folder}/{entity.name}")
+    ]
+    parts = F.split("object_key", "/")
+    return list_files(literal_frame(spark, folders, "folder string"), folder).select(
+        parts[0].alias("entity"),
+        F.substring_index(parts[1], "=", -1).cast("date").alias(INGEST_DATE),
+        parts[2].alias("file_name"),
+        "size_bytes",
+    )
+
+
+def file_pieces(lines: DataFrame) -> DataFrame:
+    """Lines as the pieces of their files, for :func:`waybill.sources.files.write_files`."""
+    return lines.selectExpr(
         f"concat(entity, '/{INGEST_DATE}=', string({INGEST_DATE}), '/', file_name) AS object_key",
         "line_no AS position",
-        "concat(line_text, '\\n') AS text",
+        r"coalesce(concat(line_text, '\n'), '') AS text",
     )
-    write_files(pieces, landing_dir)
+
+
+def restore_files(lines: DataFrame, landing_dir: str) -> None:
+    """Write lines out as the landing files that they came from."""
+    write_files(file_pieces(lines), landing_dir)
 
 
 def read_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +90,27 @@ def read_landing_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _restore_and_read(spark, data_dir, DELIVERY_EVENTS)
 
 
+def _is_archive(spark: SparkSession, folder: str) -> bool:
+    return storage.exists(spark, f"{folder}/{_FEED}")
+
+
+def _landed_lines(spark: SparkSession, landing_dir: str, entity: Entity) -> DataFrame:
+    folder = f"{landing_dir}/{entity.name}"
+    paths = date_folders(spark, folder)
+    if not paths:
+        return literal_frame(spark, [], LINE_SCHEMA).drop("entity")
+    reader = spark.read.schema(f"value string, {INGEST_DATE} date").option("basePath", folder)
+    # A large file is read in pieces. Their start sorts them, and the row counter sorts within one.
+    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_COUNTER_BITS) - 1)
+    piece = F.expr("_metadata.file_block_start DIV 1024")
+    return reader.text(paths).select(
+        decoded_path(F.col("_metadata.file_name")).alias("file_name"),
+        INGEST_DATE,
+        (F.shiftleft(piece, _ROW_COUNTER_BITS) + row_in_task).alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _restore_and_read(spark: SparkSession, archive_dir: str, entity: Entity) -> DataFrame:
     landing_dir = new_folder(spark, "landing")
     restore_files(read_lines(spark, archive_dir, [entity]), landing_dir)

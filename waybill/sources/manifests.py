@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from waybill.entities import INGEST_DATE
 from waybill.functions.parsing import json_object_sql
 from waybill.functions.text import decoded_path
+from waybill.operators.frames import literal_frame
 from waybill.sources import storage
 from waybill.sources.files import write_files
 
 MANIFEST_FOLDER = "_manifests"
 
+_ENTRIES_PER_MANIFEST = 10_000
+
 _ERRORS = """errors array<struct<
     entity string, error_code string, pk_value string, field string, detail string>>"""
 _BODY_SCHEMA = f"""
@@ -28,24 +31,51 @@ def manifest_date(file_name: Column) -> Column:
 def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """One row per manifest: ``file_name``, ``ingest_date`` and ``body``.
 
-    The folder holds either the files themselves, under ``_manifests``, or an archive table of them
-    named ``error_manifests.parquet``.
+    The folder holds an archive table of them named ``error_manifests.parquet``, or the files
+    themselves under ``_manifests``, or it is the root of a lake whose landing folder does.
     """
+    schema = f"file_name string, {INGEST_DATE} date, body string"
     archive = f"{folder}/error_manifests.parquet"
     if storage.exists(spark, archive):
-        return spark.read.schema("file_name string, ingest_date date, body string").parquet(archive)
+        return spark.read.schema(schema).parquet(archive)
     name = decoded_path(F.col("_metadata.file_name"))
-    return spark.read.text(f"{folder}/{MANIFEST_FOLDER}", wholetext=True).select(
-        name.alias("file_name"), manifest_date(name).alias(INGEST_DATE), F.col("value").alias("body")
+    for files in (f"{folder}/{MANIFEST_FOLDER}", f"{folder}/landing/{MANIFEST_FOLDER}"):
+        if storage.exists(spark, files):
+            bodies = spark.read.text(files, wholetext=True)
+            return bodies.select(name, manifest_date(name), "value").toDF(
+                "file_name", INGEST_DATE, "body"
+            )
+    return literal_frame(spark, [], schema)
+
+
+def manifest_bodies(faults: DataFrame, error_rate: float, seed: int) -> DataFrame:
+    """Faults, numbered by ``fault_no`` within entity and date, as manifests of a bounded length."""
+    entry = "struct(entity, error_code, pk_value, field_name AS field, detail)"
+    part = F.expr(f"(fault_no - 1) DIV {_ENTRIES_PER_MANIFEST}").alias("part")
+    document = f"""struct(
+        {INGEST_DATE}, struct({error_rate}D AS error_rate, {seed}L AS seed) AS config,
+        size(errors) AS injected_error_count, errors)"""
+    return (
+        faults.groupBy(INGEST_DATE, "entity", part)
+        .agg(F.sort_array(F.collect_list(F.expr(entry))).alias("errors"))
+        .selectExpr(
+            f"""format_string('errors_manifest_%s_%s_%05d.json',
+                replace(string({INGEST_DATE}), '-'), entity, part) AS file_name""",
+            f"to_json({document}, map('pretty', 'true')) AS body",
+        )
     )
 
 
-def write_manifests(manifests: DataFrame, folder: str) -> None:
-    """Write each manifest's ``body`` to ``_manifests/<file_name>``."""
-    pieces = manifests.selectExpr(
-        f"concat('{MANIFEST_FOLDER}/', file_name) AS object_key", "1 AS position", "body AS text"
+def manifest_pieces(manifests: DataFrame) -> DataFrame:
+    """Manifests as the files ``_manifests/<file_name>``, each of one piece."""
+    return manifests.selectExpr(
+        f"concat('{MANIFEST_FOLDER}/', file_name) AS object_key", "1L AS position", "body AS text"
     )
-    write_files(pieces, folder)
+
+
+def write_manifests(manifests: DataFrame, folder: str) -> None:
+    """Write each manifest's ``body`` to its file under ``folder``."""
+    write_files(manifest_pieces(manifests), folder)
 
 
 def listed_faults(manifests: DataFrame) -> DataFrame:

@@ -44,7 +44,12 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     With ``partition_by``, a later filter on that column reads only the files that it needs.
     """
-    folder = new_folder(rows.sparkSession, "stage")
+    return stored(rows, None, partition_by)
+
+
+def stored(rows: DataFrame, folder: str | None, partition_by: str | None = None) -> DataFrame:
+    """Write a result to a new folder, by default in this run's space, and return it read back."""
+    folder = folder or new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

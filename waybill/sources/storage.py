@@ -31,6 +31,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The sorted values that a folder's ``<column>=<value>`` subfolders name."""
+    prefix = f"{column}="
+    return [name[len(prefix) :] for name in child_names(spark, folder) if name.startswith(prefix)]
+
+
 def any_data_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one file in an existing folder that Spark would read, if there is any."""
     filesystem, location = resolve(spark, folder)
