@@ -13,6 +13,11 @@ def null_values(entity: Entity) -> Column:
     return _sum_over_fields(entity, "int({} IS NULL)").alias("null_values")
 
 
+def all_null_rows(entity: Entity) -> Column:
+    """The number of rows whose fields are all null."""
+    return F.count_if(F.coalesce(*entity.field_names).isNull()).alias("all_null_rows")
+
+
 def empty_values(entity: Entity) -> Column:
     """The number of field values that are empty text."""
     return _sum_over_fields(entity, "int({} <=> '')").alias("empty_values")

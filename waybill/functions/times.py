@@ -38,3 +38,11 @@ def end_of_day(day: Column | str) -> Column:
 def week_start(day: Column | str) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")
+
+
+def utc_text(instant: Column | str) -> Column:
+    """An instant as the feeds write it: ``yyyy-MM-ddTHH:mm:ssZ``."""
+    second_of_day = F.pmod(F.unix_seconds(instant), F.lit(DAY)).cast("int")
+    clock = (second_of_day / HOUR, second_of_day % HOUR / MINUTE, second_of_day % MINUTE)
+    day = utc_day(instant).cast("string")
+    return F.format_string("%sT%02d:%02d:%02dZ", day, *(part.cast("int") for part in clock))

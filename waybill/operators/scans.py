@@ -19,6 +19,9 @@ from waybill.operators.validation import as_typed, sound_rows
 
 SCAN_COLUMNS = ("event_id", "shipment_id", "event_ts", "event_type", "location_city")
 
+SCAN_ORDER_TYPE = """struct<
+    event_ts timestamp, step_no int, event_id string, location_city string, event_type string>"""
+
 # A row is timely if it arrives on the day of its time, or at most this many days later.
 MAX_LAG_DAYS = 14
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waybill.entities import INGEST_DATE
@@ -48,7 +49,13 @@ class DatedTable:
         folders = date_folders(self.spark, self.folder, dates)
         if not folders:
             return literal_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.folder).parquet(*folders)
+        reader = self.spark.read.schema(self.schema)
+        if storage.exists(self.spark, f"{self.folder}/_spark_metadata"):
+            # A stream writes this table. Only its log tells files from those of failed batches.
+            rows = reader.parquet(self.folder)
+            rows = rows if dates is None else rows.where(F.col(INGEST_DATE).isin(list(dates)))
+        else:
+            rows = reader.option("basePath", self.folder).parquet(*folders)
         return self._declared_columns(rows)
 
     def replace(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:

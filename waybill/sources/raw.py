@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.entities import ENTITIES, INGEST_DATE, Entity, with_lineage_schema
+from waybill.entities import ENTITIES, INGEST_DATE, LINEAGE, Entity, with_lineage_schema
 from waybill.operators.frames import ingest_dates
 from waybill.sources import storage
 from waybill.sources.dated_table import DatedTable
@@ -44,6 +44,15 @@ def read_raw(
     return table.read(dates)
 
 
+def stream_raw(spark: SparkSession, raw_dir: str, entity: Entity) -> DataFrame:
+    """An entity's raw rows as a stream of the files that appear under ``<entity>/``."""
+    # The date comes last, where Spark puts it if it is in the folders' names and not in the files.
+    lineage = ", ".join(f"{name} string" for name in LINEAGE)
+    reader = spark.readStream.schema(f"{entity.text_schema}, {lineage}, {INGEST_DATE} date")
+    rows = reader.parquet(f"{raw_dir}/{entity.name}")
+    return rows.selectExpr(*entity.field_names, INGEST_DATE, *LINEAGE)
+
+
 def raw_dates(
     spark: SparkSession, raw_dir: str, entities: Iterable[Entity] = ENTITIES
 ) -> list[date]:

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waybill.session import is_local
 from waybill.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -25,11 +26,10 @@ _run_folders_lock = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local mode may go without one."""
-    context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if context.master == "local" or context.master.startswith("local["):
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
