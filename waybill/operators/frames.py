@@ -8,7 +8,7 @@ from functools import reduce
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +42,15 @@ def per_entity(
     return tagged_union("entity", {entity.name: build(entity) for entity in entities})
 
 
+def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate to one row per key, for a join on that key whose other side may have a hot one.
+
+    A plain ``groupBy`` would hand its partitioning on to the join, and adaptive execution splits a
+    hot key only between two fresh shuffles. Grouping by the keys' hash as well gives it that.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def ingest_dates(*frames: DataFrame) -> list[date]:
     """The sorted ingest dates that occur in any of the frames; the calendar bounds their number."""
     days = union_all(frame.select(INGEST_DATE) for frame in frames).distinct()

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.frames import literal_frame
+from waybill.operators.frames import literal_frame, lookup_table
 from waybill.sources.scratch import materialize
 
 # Up to this many edges, PageRank's many tiny steps cost less in one process than as Spark jobs.
@@ -67,9 +67,7 @@ def pagerank(
 
 
 def _least_neighbour(links: DataFrame) -> DataFrame:
-    # Grouping by the hash as well leaves the join that follows a shuffle that it can split.
-    least = links.groupBy(F.xxhash64("node"), "node").agg(F.min("root").alias("least"))
-    return least.select("node", "least")
+    return lookup_table(links, ["node"], F.min("root").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

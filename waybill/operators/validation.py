@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE, LINEAGE, Entity, Field
 from waybill.functions.parsing import parse_sql
+from waybill.operators.frames import lookup_table
 from waybill.operators.rules import (
     REASON_SEPARATOR,
     REASONS,
@@ -125,11 +126,6 @@ def _join_parent(
     keys = parent.selectExpr(f"{parent.columns[0]} AS {marker}", f"{INGEST_DATE} AS _known_on")
     on_date = f"_known_on = {INGEST_DATE}"
     if options.accept_earlier_parents:
-        # Grouping by the hash as well leaves the join a shuffle that it can split.
-        keys = (
-            keys.groupBy(F.xxhash64(marker), marker)
-            .agg(F.min("_known_on").alias("_known_on"))
-            .select(marker, "_known_on")
-        )
+        keys = lookup_table(keys, [marker], F.min("_known_on").alias("_known_on"))
         on_date = f"_known_on <= {INGEST_DATE}"
     return rows.join(keys, F.expr(f"{field.name} = {marker} AND {on_date}"), how).drop("_known_on")

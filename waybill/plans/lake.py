@@ -117,13 +117,13 @@ class StoredLayers(Layers):
         return self._lake.curated(star.FACT_SHIPMENTS).read()
 
 
-def open_layers(spark: SparkSession, data_dir: str) -> Layers:
+def open_layers(spark: SparkSession, folder: str) -> Layers:
     """Open a folder for reporting.
 
     The root of a lake is read as stored, which is what scheduled reports should use. A raw folder
     is validated on the fly, which suits a first look at an extract or a trial of changed rules.
     """
-    lake = Lake.at(spark, data_dir)
+    lake = Lake.at(spark, folder)
     if storage.exists(spark, lake.processed_dir):
         return StoredLayers(lake)
-    return DerivedLayers(partial(read_raw, spark, data_dir))
+    return DerivedLayers(partial(read_raw, spark, folder))

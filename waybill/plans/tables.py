@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.entities import DELIVERY_EVENTS, INGEST_DATE, ORDERS, SHIPMENTS, Entity
+from waybill.entities import DELIVERY_EVENTS, ENTITIES, INGEST_DATE, ORDERS, SHIPMENTS, Entity
 from waybill.operators.frames import per_entity
 from waybill.operators.rules import REASONS
-from waybill.plans.lake import StoredLayers, open_layers
+from waybill.plans.lake import Lake, open_layers
 from waybill.plans.layers import Layers
-from waybill.plans.validate import validated_lake
+from waybill.session import for_each
 
 
 def dim_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,20 +37,19 @@ def processed_delivery_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_source_file(open_layers(spark, data_dir), DELIVERY_EVENTS)
 
 
-def rejected_records(layers: Layers) -> DataFrame:
-    """All entities' quarantined rows as one list: key, source file and reasons."""
-    return per_entity(
-        lambda entity: layers.quarantine(entity, lineage=True).selectExpr(
-            INGEST_DATE, f"{entity.key} AS record_key", "_source_file AS source_file", REASONS
-        )
-    )
-
-
 def quarantine_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate a raw folder into a lake, and list every row of the stored quarantine."""
-    return rejected_records(StoredLayers(validated_lake(spark, data_dir, output_dir)))
+    """Write the quarantine that a raw folder gives, and list every row of it as it is stored."""
+    layers, lake = open_layers(spark, data_dir), Lake.at(spark, output_dir)
+
+    def write(entity: Entity) -> DataFrame:
+        lake.quarantine(entity).replace(layers.quarantine(entity, lineage=True))
+        return lake.quarantine(entity).read().selectExpr(
+            INGEST_DATE, f"{entity.key} AS record_key", "_source_file AS source_file", REASONS
+        )
+
+    return per_entity(for_each(spark, write, ENTITIES).get)
 
 
 def _with_source_file(layers: Layers, entity: Entity) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.entities import ENTITIES, INGEST_DATE
 from waybill.functions.parsing import csv_values_sql, json_object_sql, list_sql
+from waybill.operators.frames import lookup_table
 from waybill.sources.landing import blank_line_sql
 from waybill.sources.line_archive import FILE_KEY, file_sizes, read_lines
 from waybill.sources.manifests import read_manifests
@@ -59,11 +60,11 @@ def landing_structure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     without_mark = r"regexp_replace(min_by(line_text, line_no), '^\\uFEFF', '')"
-    headers = (
-        lines.where(f"{is_csv} AND NOT is_blank")
-        .groupBy(F.xxhash64(*FILE_KEY), *FILE_KEY)
-        .agg(F.min("line_no").alias("header_no"), F.expr(without_mark).alias("header_text"))
-        .selectExpr(*FILE_KEY, "header_no", f"{csv_values_sql('header_text')} AS header")
+    headers = lookup_table(
+        lines.where(f"{is_csv} AND NOT is_blank"),
+        FILE_KEY,
+        F.min("line_no").alias("header_no"),
+        F.expr(csv_values_sql(without_mark)).alias("header"),
     )
     not_an_object = f"{json_object_sql('line_text', 'any_member string')} IS NULL"
     measured = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE, Entity
 from waybill.functions.parsing import present_sql
-from waybill.operators.frames import per_entity
+from waybill.operators.frames import lookup_table, per_entity
 from waybill.operators.rules import DUPLICATE, REASONS, has_reason
 from waybill.plans.lake import open_layers
 from waybill.plans.layers import Layers
@@ -32,11 +32,11 @@ def judge_faults(faults: DataFrame, layers: Layers) -> DataFrame:
         keyed = layers.verdicts(entity).where(present_sql(entity.key))
         return keyed.selectExpr(INGEST_DATE, f"{entity.key} AS pk_value", REASONS)
 
-    found = (
-        per_entity(verdicts)
-        .join(faults, row, "left_semi")
-        .groupBy(F.xxhash64(*row), *row)
-        .agg(F.count_if(F.col(REASONS) == "").alias("processed_rows"), F.max(REASONS).alias(REASONS))
+    found = lookup_table(
+        per_entity(verdicts).join(faults, row, "left_semi"),
+        row,
+        F.count_if(F.col(REASONS) == "").alias("processed_rows"),
+        F.max(REASONS).alias(REASONS),
     )
     detected = F.when(
         F.col("error_code") == DUPLICATE, F.expr("(processed_rows > 1) IS NOT TRUE")

@@ -31,7 +31,7 @@ from waybill.operators.ordering import SLICE, lowest_ranked, range_sliced, with_
 from waybill.operators.validation import as_text
 from waybill.plans.lake import open_layers
 from waybill.quality.detection import judge_faults
-from waybill.session import concurrently
+from waybill.session import concurrently, for_each
 from waybill.sources.manifests import manifest_bodies, write_manifests
 from waybill.sources.raw import raw_table
 from waybill.sources.scratch import materialize, new_folder
@@ -168,9 +168,8 @@ def rehearse(
         raw_table(spark, folder, entity).replace(plant_faults(rows, entity, faults))
         return faults
 
-    chosen = concurrently(spark, [partial(spoil, entity) for entity in ENTITIES])
     day = ["entity", INGEST_DATE]
-    faults = per_entity(dict(zip(ENTITIES, chosen, strict=True)).get)
+    faults = per_entity(for_each(spark, spoil, ENTITIES).get)
     numbered = with_running_totals(
         range_sliced(faults, *day, "pk_value"), day, ["pk_value"], fault_no=F.lit(1)
     ).select(*day, "fault_no", *faults.columns[2:])

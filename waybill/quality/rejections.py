@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from waybill.entities import ENTITIES, INGEST_DATE, Entity, with_lineage_schema
 from waybill.functions.hashing import uniform
 from waybill.functions.parsing import present_sql
 from waybill.operators.dedup import COPIES, nulls_last_struct
-from waybill.operators.frames import per_entity, repeat_rows
+from waybill.operators.frames import lookup_table, per_entity, repeat_rows
 from waybill.operators.rules import (
     DUPLICATE,
     REASON_SEPARATOR,
@@ -22,7 +20,7 @@ from waybill.operators.rules import (
 )
 from waybill.operators.validation import none_broken_sql, with_typed_values
 from waybill.plans.lake import open_layers
-from waybill.session import concurrently
+from waybill.session import for_each
 from waybill.sources.dated_table import DatedTable
 from waybill.sources.scratch import materialize, new_folder
 
@@ -69,9 +67,8 @@ def quarantine_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    rejected = concurrently(spark, [partial(first_reasons, entity) for entity in ENTITIES])
     traced: dict[str, DataFrame] = {}
-    for entity, rows in zip(ENTITIES, rejected, strict=True):
+    for entity, rows in for_each(spark, first_reasons, ENTITIES).items():
         root = f"struct('{entity.name}' AS root_entity, reason AS root_reason, record_key AS key)"
         rows = rows.withColumn("root", F.expr(root))
         for field in entity.foreign_keys:
@@ -102,7 +99,7 @@ def duplicate_groups(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFra
     others = [name for name in raw.columns if name not in group]
     keyed = raw.where(present_sql(entity.key))
     # Most keys are sent once. Finding the others by key alone keeps the wide rows out of the rest.
-    repeated = keyed.groupBy(F.xxhash64(*group), *group).count().where("count > 1").select(*group)
+    repeated = lookup_table(keyed, group, F.count("*").alias("count")).where("count > 1")
     rows = keyed.join(repeated, group, "left_semi").groupBy(*raw.columns)
     rows = materialize(rows.agg(F.count("*").alias(COPIES)))
 
@@ -145,8 +142,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
         DatedTable(spark, f"{folder}/{entity.name}", schema).replace(removed)
         return summary
 
-    summaries = concurrently(spark, [partial(audit, entity) for entity in ENTITIES])
-    return per_entity(dict(zip(ENTITIES, summaries, strict=True)).get)
+    return per_entity(for_each(spark, audit, ENTITIES).get)
 
 
 def stratified_sample(rows: DataFrame, strata: list[str], size: int, seed: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE, ORDERS, SHIPMENTS
 from waybill.functions.times import MINUTE, end_of_day, hours_between, time_slot, utc_day
+from waybill.operators.frames import lookup_table
 from waybill.operators.graphs import connected_components
 from waybill.operators.ordering import range_sliced, with_running_totals
 from waybill.operators.spans import slot_spans, with_run_start
@@ -151,7 +152,7 @@ def double_bookings(orders: DataFrame, max_gap: int = DOUBLE_BOOKING_SECONDS) ->
     members = connected_components(ties).selectExpr(
         "node.order_id AS order_id", "root.order_id AS group_id"
     )
-    sizes = members.groupBy(F.xxhash64("group_id"), "group_id").agg(F.count("*").alias("group_size"))
+    sizes = lookup_table(members, ["group_id"], F.count("*").alias("group_size"))
     return members.join(sizes, "group_id").selectExpr(
         "order_id", "group_id", "group_size", "order_id != group_id AS is_repeat"
     )

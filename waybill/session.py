@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
+_MAX_CONCURRENT_ACTIONS = 16
+
 # Results never depend on these; they only make the jobs faster and their output easier to read.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,11 +58,25 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Yield a function that starts a Spark action without waiting for it. The block waits for all."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster.
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with background(spark) as start:
+        futures = [start(action) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each(spark: SparkSession, action: Callable[[K], T], items: Iterable[K]) -> dict[K, T]:
+    """Run an action for all items :func:`concurrently`, and return each item's result."""
+    items = list(items)
+    results = concurrently(spark, [partial(action, item) for item in items])
+    return dict(zip(items, results, strict=True))

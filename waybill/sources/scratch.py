@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +55,17 @@ def stored(rows: DataFrame, folder: str | None, partition_by: str | None = None)
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but read through ``spark`` and freed when the block ends."""
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a :func:`materialize` whose results belong to ``spark`` and are freed after the block."""
     folder = new_folder(spark, "stage")
+
+    def stage(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
     try:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield stage
     finally:
         filesystem, location = storage.resolve(spark, folder)
         filesystem.delete(location, True)

@@ -14,6 +14,11 @@ _ROOT = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def specified_names() -> list[str]:
+    """The sorted names of the jobs and reports that have a statement."""
+    return sorted(path.stem for path in _ROOT.glob("*/sql/[!_]*.sql"))
+
+
 def specification(name: str) -> str:
     """The complete statement for the job or report of that name."""
     return with_definitions(_read(name))

@@ -28,11 +28,11 @@ from waybill.operators.validation import Parents, accepted, judge, rejected
 from waybill.plans import star
 from waybill.plans.lake import open_layers
 from waybill.plans.reconcile import reconciled_counts
-from waybill.session import concurrently
+from waybill.session import concurrently, for_each
 from waybill.sources import storage
 from waybill.sources.landing import stream_landing
 from waybill.sources.raw import raw_table
-from waybill.sources.scratch import materialize, staged
+from waybill.sources.scratch import materialize, staging
 from waybill.streaming.job import StreamJob
 
 
@@ -127,7 +127,8 @@ class EventValidator(ValidatingJob):
 
     def _validate(self, batch: DataFrame, batch_no: int) -> None:
         dates = ingest_dates(batch)
-        with staged(self.spark, judge(batch, self.entity, self._parents(dates))) as judged:
+        with staging(self.spark) as stage:
+            judged = stage(judge(batch, self.entity, self._parents(dates)))
             valid, quarantined = concurrently(
                 self.spark,
                 [
@@ -159,8 +160,8 @@ class LiveShipmentFacts(ValidatingJob):
 
     def _curate(self, batch: DataFrame, batch_no: int) -> None:
         parents = self._parents(ingest_dates(batch))
-        kept = deduplicate(batch, SHIPMENTS.key)
-        with staged(self.spark, judge(kept, SHIPMENTS, parents)) as judged:
+        with staging(self.spark) as stage:
+            judged = stage(judge(deduplicate(batch, SHIPMENTS.key), SHIPMENTS, parents))
             shipments = accepted(judged, SHIPMENTS)
             facts = star.shipment_facts(shipments, parents[ORDERS.name], parents[ROUTES.name])
             newest = partial(latest_per_key, keys=[SHIPMENTS.key])
@@ -205,5 +206,4 @@ def _static_tables(
     spark: SparkSession, data_dir: str, *entities: Entity
 ) -> Callable[[Entity], DataFrame]:
     layers = open_layers(spark, data_dir)
-    tables = concurrently(spark, [partial(materialize, layers.processed(each)) for each in entities])
-    return dict(zip(entities, tables, strict=True)).get
+    return for_each(spark, lambda entity: materialize(layers.processed(entity)), entities).get

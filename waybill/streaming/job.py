@@ -24,7 +24,7 @@ from waybill.plans.lake import open_layers
 from waybill.session import concurrently, default_settings, is_local
 from waybill.sources.keyed_table import KeyedTable
 from waybill.sources.raw import stream_raw
-from waybill.sources.scratch import new_folder, staged
+from waybill.sources.scratch import new_folder, staging
 
 # No timely row can be further than this behind the newest timely row that came before it.
 HORIZON = f"{MAX_LAG_DAYS + 1} days"
@@ -150,7 +150,7 @@ class StreamJob(ABC):
         """
 
         def write(batch: DataFrame, batch_no: int) -> None:
-            with staged(self.spark, batch) as stored_batch:
-                handle(stored_batch, batch_no)
+            with staging(self.spark) as stage:
+                handle(stage(batch), batch_no)
 
         return rows.writeStream.foreachBatch(write)

@@ -20,7 +20,7 @@ from waybill.operators.scans import SCAN_ORDER_TYPE, is_timely, scan_order, scan
 from waybill.operators.spans import slot_spans, with_run_start
 from waybill.sources.control_log import ControlLog
 from waybill.sources.keyed_table import KeyedTable
-from waybill.sources.scratch import staged
+from waybill.sources.scratch import staging
 from waybill.streaming.job import StreamJob
 
 SESSION_GAP = 6 * HOUR
@@ -138,8 +138,9 @@ class SilenceAlerts(StreamJob):
     def _watch(self, batch: DataFrame, batch_no: int) -> None:
         before, now = self._advance_clock(batch, batch_no)
         scans = scan_rows(batch).where(is_timely("event_ts"))
-        new = slot_spans(scans, ["shipment_id"], "event_ts", SILENCE, F.max(scan_order()).alias("last"))
-        with staged(self.spark, new.drop("slot")) as new:
+        last = F.max(scan_order()).alias("last")
+        with staging(self.spark) as stage:
+            new = stage(slot_spans(scans, ["shipment_id"], "event_ts", SILENCE, last).drop("slot"))
             old = self._spells().read(before=batch_no, matching=new.select("shipment_id"))
             self._spells().commit(batch_no, self._merged(old, new, batch_no), deletes=old)
 
