@@ -19,12 +19,15 @@ from tests.feeds import at, day
 from waybill.entities import CARRIERS, ENTITIES, EVENT_TYPES, SERVICE_LEVELS, STATUSES
 
 _DAYS = [0, 1, 2, 3, 5, 6, 7, 8, 9, 24]
-_CITIES = ["Alba", "Brezo", "Cañada", "Cañada", " CAÑADA", "Canada", "Duna", "😀", "Ａ"]
+_CITIES = [
+    *("Alba", "Brezo", "Ca\u00f1ada", "Can\u0303ada", " CA\u00d1ADA", "Canada", "Duna"),
+    *("\U0001f600", "\uff21"),
+]
 
 # Deliberately corrupted or borderline texts, by the type of the field they go into.
 _ODD_TEXTS = {
     "string": [None, "", " ", "EXPRESS", " delivered ", "eurolink", "NULL", 'a,"b"\\', "WH-001 "],
-    "int": [None, "", " 7 ", "+7", "0", "-1", "7.0", "168", "200", "201", "2147483648", "٣", "7\t"],
+    "int": [None, "", " 7 ", "+7", "0", "-1", "7.0", "168", "200", "201", "2147483648", "\u0663", "7\t"],
     "double": [None, "", " ", "1,5", "1e2", ".5", "5.", "0", "5000", "NaN", "1e999", "2d", "-0.0"],
     "boolean": [None, "", "1", "FALSE", "True", " true", "yes"],
     "date": [None, "", "2026-02-30", "2026-3-1", "2024-02-29", "2099-01-01", "2020-01-01 "],
@@ -151,8 +154,8 @@ def _ragged(rng: random.Random, entity, lines: list[str]) -> list[str]:
         broken = [whole[:-9], f"{whole} x", f"[{whole}]", f"{whole},{whole}", "null", "{}", "  "]
         return [*lines, *broken, '{"event_id": 12, "EVENT_TYPE": "x", "notes": true, "other": [1]}']
     header = lines[0]
-    first = rng.choice([header, f"﻿{header}", ",".join(header.split(",")[::-1]), header.upper()])
-    lead = [] if first.startswith("﻿") else rng.choice([[], ["", "  "]])
+    first = rng.choice([header, f"\ufeff{header}", ",".join(header.split(",")[::-1]), header.upper()])
+    lead = [] if first.startswith("\ufeff") else rng.choice([[], ["", "  "]])
     return [*lead, first, *lines[1:], "", header, "only,two", f"{lines[-1]},extra", ",,,", '"",x']
 
 
