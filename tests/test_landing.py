@@ -36,12 +36,12 @@ def test_a_changed_header_can_be_refused(spark, tmp_path):
 
 
 def test_a_line_that_is_not_one_json_object_is_a_record_of_nulls(spark, tmp_path):
-    whole = r'{"notes": "", "event_id": 1.5, "shipment_id": "ñ", "event_type": {"a":[1]}}'
+    whole = r'{"notes": "", "event_id": 1.5, "shipment_id": "\u00f1", "event_type": {"a":[1]}}'
     broken = [whole[:-1], whole + "}", whole + whole, f"[{whole}]", "7", "{'notes': 'a'}", "\t"]
     feeds.write_file(tmp_path, DELIVERY_EVENTS, DAY, [whole, "", " ", *broken])
     records = read_landing(spark, str(tmp_path), DELIVERY_EVENTS)
     assert values(records, *DELIVERY_EVENTS.field_names) == [
-        ("1.5", "ñ", None, '{"a":[1]}', None, ""),
+        ("1.5", "\u00f1", None, '{"a":[1]}', None, ""),
         *[(None,) * 6] * len(broken),
     ]
 

@@ -31,7 +31,7 @@ from waybill.plans.lake import open_layers
 TEXTS = {
     "int": (
         {"7": 7, " +7 ": 7, "-007": -7, "2147483647": 2**31 - 1},
-        ["7.0", "12.7", "2147483648", "1e3", "٣", "7\t", "7\n", "+", "1 2"],
+        ["7.0", "12.7", "2147483648", "1e3", "\u0663", "7\t", "7\n", "+", "1 2"],
     ),
     "double": (
         {"1.5": 1.5, " -.5 ": -0.5, "5.": 5.0, "1E-2": 0.01, "+3": 3.0},
@@ -64,10 +64,10 @@ def test_times_are_written_in_utc(spark):
 
 
 def test_place_names_ignore_case_padding_and_composition_but_not_accents(spark):
-    names = ["Cañada", " CAÑADA ", "Canada", None]
+    names = ["Ca\u00f1ada", " CAN\u0303ADA ", "Canada", None]
     rows = literal_frame(spark, enumerate(names), "n int, name string")
     canonical = dict(values(rows.select("n", place_name("name").alias("name")), "n", "name"))
-    assert canonical == {0: "cañada", 1: "cañada", 2: "canada", 3: None}
+    assert canonical == {0: "ca\u00f1ada", 1: "ca\u00f1ada", 2: "canada", 3: None}
 
 
 @pytest.mark.parametrize(

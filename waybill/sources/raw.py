@@ -39,7 +39,7 @@ def read_raw(
         wanted = day.isNotNull() if dates is None else day.isNotNull() & day.isin(list(dates))
         return spark.read.schema(raw_schema(entity)).parquet(extract).where(wanted)
     table = raw_table(spark, raw_dir, entity)
-    if not storage.exists(spark, table.folder):
+    if (dates is None or dates) and not storage.exists(spark, table.folder):
         raise FileNotFoundError(f"{raw_dir} holds no raw {entity.name}")
     return table.read(dates)
 
