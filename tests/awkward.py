@@ -1,8 +1,8 @@
 """A small extract that is made to hurt. All of its content is made up for the tests.
 
-Values come from short lists, so that ties, copies and boundary values are frequent. One shipment has
-a third of the scans, one customer and one route a third of the shipments, and there is a gap in the
-ingest dates that spans a change to daylight saving time.
+Values come from short lists, so that ties, copies and boundary values are frequent. One shipment
+has a third of the scans, one customer and one route a third of the shipments, and there is a gap in
+the ingest dates that spans a change to daylight saving time.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ _CITIES = [
 # Deliberately corrupted or borderline texts, by the type of the field they go into.
 _ODD_TEXTS = {
     "string": [None, "", " ", "EXPRESS", " delivered ", "eurolink", "NULL", 'a,"b"\\', "WH-001 "],
-    "int": [None, "", " 7 ", "+7", "0", "-1", "7.0", "168", "200", "201", "2147483648", "\u0663", "7\t"],
+    "int": [
+        *(None, "", " 7 ", "+7", "0", "-1", "7.0", "168", "200", "201"),
+        *("2147483648", "\u0663", "7\t"),
+    ],
     "double": [None, "", " ", "1,5", "1e2", ".5", "5.", "0", "5000", "NaN", "1e999", "2d", "-0.0"],
     "boolean": [None, "", "1", "FALSE", "True", " true", "yes"],
     "date": [None, "", "2026-02-30", "2026-3-1", "2024-02-29", "2099-01-01", "2020-01-01 "],
@@ -154,12 +157,15 @@ def _ragged(rng: random.Random, entity, lines: list[str]) -> list[str]:
         broken = [whole[:-9], f"{whole} x", f"[{whole}]", f"{whole},{whole}", "null", "{}", "  "]
         return [*lines, *broken, '{"event_id": 12, "EVENT_TYPE": "x", "notes": true, "other": [1]}']
     header = lines[0]
-    first = rng.choice([header, f"\ufeff{header}", ",".join(header.split(",")[::-1]), header.upper()])
+    first = rng.choice(
+        [header, f"\ufeff{header}", ",".join(header.split(",")[::-1]), header.upper()]
+    )
     lead = [] if first.startswith("\ufeff") else rng.choice([[], ["", "  "]])
     return [*lead, first, *lines[1:], "", header, "only,two", f"{lines[-1]},extra", ",,,", '"",x']
 
 
 def _write_manifests(folder: Path, rng: random.Random, rows: list[dict]) -> None:
+    early_rows = [row for row in rows if row["ingest_date"] <= day(3)]
     manifests = []
     for number in [0, 0, 2, 3, 4, 7, 9]:
         errors = [
@@ -169,7 +175,7 @@ def _write_manifests(folder: Path, rng: random.Random, rows: list[dict]) -> None
                 "pk_value": rng.choice([row[row["entity"].key]] * 8 + [None, ""]),
                 "field": "some field",
             }
-            for row in rng.sample([row for row in rows if row["ingest_date"] <= day(3)], 40 * number)
+            for row in rng.sample(early_rows, 40 * number)
         ]
         body = json.dumps(
             {

@@ -26,7 +26,8 @@ def day(number: int) -> date:
 
 def instant(hours: float) -> datetime:
     """The time that many hours after the start of ``DAY``."""
-    return datetime(DAY.year, DAY.month, DAY.day, tzinfo=UTC) + timedelta(seconds=round(hours * 3600))
+    midnight = datetime(DAY.year, DAY.month, DAY.day, tzinfo=UTC)
+    return midnight + timedelta(seconds=round(hours * 3600))
 
 
 def at(hours: float) -> str:
@@ -89,7 +90,8 @@ def file_lines(entity: Entity, rows: Iterable[dict]) -> list[str]:
     if entity.file_format == "jsonl":
         return [json.dumps(record) for record in records]
     text = io.StringIO()
-    csv.writer(text, lineterminator="\n").writerows([entity.field_names, *map(dict.values, records)])
+    writer = csv.writer(text, lineterminator="\n")
+    writer.writerows([entity.field_names, *map(dict.values, records)])
     return text.getvalue().splitlines()
 
 

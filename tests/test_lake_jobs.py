@@ -149,4 +149,17 @@ def test_the_command_line_takes_a_date_from_the_drop_folder_to_a_report(spark, t
     assert main(["report", "kpi_status_mix", "--data", root, "--output", report]) == 0
     assert values(spark.read.parquet(report), "status", "shipments") == [("delivered", 1)]
     assert main(["stream", "validate-events", "--lake", root, "--output", hours]) == 0
-    assert values(spark.read.parquet(f"{hours}/valid"), "event_id", "ingest_date") == [("EV-1", DAY)]
+    valid = spark.read.parquet(f"{hours}/valid")
+    assert values(valid, "event_id", "ingest_date") == [("EV-1", DAY)]
+
+
+def test_sql_sees_every_layer_and_can_be_narrowed_to_one_snapshot(spark, tmp_path):
+    rows = [*feeds.delivery(), *feeds.delivery(day(1)), feeds.order("ORD-2", num_packages="0")]
+    data = feeds.write_extract(tmp_path / "raw", rows)
+    query = """
+        SELECT count(*) AS joined, (SELECT max(order_id) FROM quarantine_orders) AS rejected
+        FROM fact_shipments JOIN dim_warehouse ON warehouse_id = origin_warehouse_id"""
+    for name, dates, joined in [("all", [], 4), ("one", ["--date", str(DAY)], 1)]:
+        output = str(tmp_path / name)
+        assert main(["sql", query, "--data", data, "--output", output, *dates]) == 0
+        assert values(spark.read.parquet(output), "joined", "rejected") == [(joined, "ORD-2")]

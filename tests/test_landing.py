@@ -11,9 +11,11 @@ from tests import feeds
 from tests.comparison import assert_same_rows
 from tests.feeds import DAY, day, files_of, values
 from waybill.entities import DELIVERY_EVENTS, ENTITIES, ROUTES
+from waybill.operators.frames import literal_frame
 from waybill.plans.export import export_entities
 from waybill.plans.upload import upload_date
 from waybill.quality.arrivals import landing_preflight, landing_structure_audit
+from waybill.sources.files import write_files
 from waybill.sources.landing import IncompleteDelivery, read_landing
 from waybill.sources.line_archive import read_lines, restore_files
 from waybill.sources.manifests import read_error_manifests, read_manifests, write_manifests
@@ -46,8 +48,32 @@ def test_a_line_that_is_not_one_json_object_is_a_record_of_nulls(spark, tmp_path
     ]
 
 
+def test_json_numbers_keep_their_spelling(spark, tmp_path):
+    texts = ["1.50", "1E3", "-0", "20260406.125", '[1.50,"2.50",{"7":0.00001}]']
+    quoted = 'a \\" : 1.50, ' * 5000
+    members = zip(DELIVERY_EVENTS.field_names[::-1], [f'"{quoted}"', *texts[::-1]], strict=True)
+    line = "{" + ", ".join(f'"{name}": {text} ' for name, text in members) + "}"
+    broken = ['{"notes": 01}', '{"notes": 1.}', '{1: "a", "notes": "b"}', '{"notes": 1 2}']
+    feeds.write_file(tmp_path, DELIVERY_EVENTS, DAY, [line, *broken])
+    records = read_landing(spark, str(tmp_path), DELIVERY_EVENTS)
+    assert values(records, *DELIVERY_EVENTS.field_names) == [
+        (*texts, json.loads(f'"{quoted}"')),
+        *[(None,) * 6] * len(broken),
+    ]
+
+
+@pytest.mark.parametrize("part_length", [2_000, 100_000])
+def test_a_file_is_the_same_whether_written_whole_or_in_parts(spark, tmp_path, part_length):
+    files = {"a/long": [f"línea {n}\n" for n in range(25_000)], "a/one": ["x"], "b/none": [""]}
+    rows = [(key, n, text) for key, texts in files.items() for n, text in enumerate(texts, 1)]
+    pieces = literal_frame(spark, rows[::-1], "object_key string, position long, text string")
+    write_files(pieces, str(tmp_path), part_length)
+    assert files_of(tmp_path) == {key: "".join(texts).encode() for key, texts in files.items()}
+
+
 def test_exported_rows_read_back_unchanged(spark, tmp_path):
-    texts = [" a ", "a,b", '"', '\\"', "\\", "a\nb", "a\r\nb", "\r", "#x", "\U0001f600", "null", None]
+    texts = [" a ", "a,b", '"', '\\"', "\\", "a\nb", "a\r\nb", "\r"]
+    texts += ["#x", "\U0001f600", "null", None]
     routes = [feeds.route(text, carrier=text) for text in texts]
     routes.append(feeds.route(None, **dict.fromkeys(ROUTES.field_names[1:])))
     events = [feeds.event(text, notes=text) for text in [*texts, ""]]

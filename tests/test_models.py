@@ -30,7 +30,8 @@ def test_attribution_is_the_ridge_solution(spark, awkward_dir):
     effects = np.linalg.solve(
         design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (ratio - ratio.mean())
     )
-    found = {f"{r.factor}={r.level_name}": r[2:] for r in delay_attribution(spark, awkward_dir).collect()}
+    effects = delay_attribution(spark, awkward_dir).collect()
+    found = {f"{row.factor}={row.level_name}": row[2:] for row in effects}
     assert set(found) == set(levels)
     for level, effect in zip(levels, effects, strict=True):
         rows = ratio[levels[level]]
@@ -55,7 +56,9 @@ def test_a_tariff_is_recovered_unless_distance_and_weight_go_together(spark, tmp
 
 def test_late_risk_beats_the_late_share(spark, sample_dir, tmp_path):
     scored = late_delivery_risk(spark, sample_dir, str(tmp_path)).toPandas()
-    late, punctual = (scored.late_probability[scored.is_late == x].to_numpy() for x in (True, False))
+    late, punctual = (
+        scored.late_probability[scored.is_late == x].to_numpy() for x in (True, False)
+    )
     auc = (late[:, None] > punctual).mean()
     assert auc >= 0.7
     quality = {row.metric: row for row in quality_log(spark, str(tmp_path)).latest().collect()}
@@ -65,7 +68,9 @@ def test_late_risk_beats_the_late_share(spark, sample_dir, tmp_path):
 
 def test_transit_estimates_beat_the_expected_hours(spark, sample_dir):
     scored = transit_time_estimate(spark, sample_dir).toPandas()
-    errors = scored[["predicted_hours", "expected_transit_hours"]].sub(scored.actual_transit_hours, 0)
+    errors = scored[["predicted_hours", "expected_transit_hours"]].sub(
+        scored.actual_transit_hours, 0
+    )
     model, baseline = errors.abs().mean()
     assert model <= 0.95 * baseline
 
@@ -87,7 +92,9 @@ def _network(folder: Path, hours_by_day: dict[int, list[float]]) -> str:
 def test_held_out_outcomes_do_not_influence_predictions(spark, tmp_path):
     training = {0: [5, 6, 8, 12, 7, 14, 20, 30]}
     fast, slow = (_network(tmp_path / f"{h}", {**training, 7: [h, h]}) for h in (2, 90))
-    first, second = (values(transit_time_estimate(spark, d), "predicted_hours") for d in (fast, slow))
+    first, second = (
+        values(transit_time_estimate(spark, d), "predicted_hours") for d in (fast, slow)
+    )
     assert len(first) == 2 and first == pytest.approx(second)
 
 
@@ -133,7 +140,9 @@ def test_planted_oddities_get_the_highest_anomaly_scores(spark, tmp_path):
         cost = (5 + 0.4 * kg) * rng.uniform(0.95, 1.05) * (10 if key == "cost" else 1)
         arrival = at(3 + (200 if key == "transit" else rng.uniform(18, 28)))
         rows.append(feeds.order(key, total_weight_kg=f"{kg}"))
-        rows.append(feeds.shipment(key, order_id=key, cost_eur=f"{cost}", actual_delivery_ts=arrival))
+        rows.append(
+            feeds.shipment(key, order_id=key, cost_eur=f"{cost}", actual_delivery_ts=arrival)
+        )
         scans = 90 if key == "scan_count" else rng.randint(4, 6)
         rows += [feeds.event(f"{key}-{n}", shipment_id=key) for n in range(scans)]
     scores = shipment_anomaly_scores(spark, feeds.write_extract(tmp_path, rows))

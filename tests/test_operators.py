@@ -74,7 +74,9 @@ def test_percentiles_are_exact(spark, rng):
         "single": [2.5],
     }
     rows = [(key, value) for key, numbers in groups.items() for value in [*numbers, None]]
-    counts = percentiles.value_counts(literal_frame(spark, rows, "key string, x double"), ["key"], "x")
+    counts = percentiles.value_counts(
+        literal_frame(spark, rows, "key string, x double"), ["key"], "x"
+    )
     shares = [0, 0.1, 0.5, 0.9, 0.99, 1]
     ranked = percentiles.rank_values(counts, ["key"]).groupBy("key")
     for key, *found in ranked.agg(*map(percentiles.percentile, shares)).collect():
@@ -143,7 +145,9 @@ def test_a_sample_treats_identical_rows_like_any_others(spark):
     # In each stratum 60 of 100 rows are identical, so they should be 60% of the draws.
     rows = spark.range(30_000).selectExpr("id DIV 100 AS stratum", "least(id % 100, 40) AS value")
     rows = rows.union(spark.sql("SELECT * FROM VALUES (-1, NULL), (-1, NULL)"))
-    draws = values(stratified_sample(rows, ["stratum"], 5, 1), "stratum", "draw_no", "weight", "value")
+    draws = values(
+        stratified_sample(rows, ["stratum"], 5, 1), "stratum", "draw_no", "weight", "value"
+    )
     assert Counter(draw[1] for draw in draws) == {1: 301, 2: 301, 3: 300, 4: 300, 5: 300}
     assert sum(draw[2] for draw in draws) == 30_002
     assert sum(draw[3] == 40 for draw in draws) == pytest.approx(900, abs=60)
@@ -156,4 +160,5 @@ def test_checks_count_failing_rows_even_of_an_empty_table(spark):
     rows = literal_frame(spark, [("a", 1), ("a", 0), (None, None), (None, 2)], "key string, n int")
     rules = [checks.is_complete("key"), checks.is_unique("key"), checks.values_above("n", 0)]
     for table, figures in [(rows, (4, 2)), (rows.limit(0), (0, 0))]:
-        assert values(checks.evaluate(table, rules), "rows_checked", "failing_rows") == [figures] * 3
+        outcomes = checks.evaluate(table, rules)
+        assert values(outcomes, "rows_checked", "failing_rows") == [figures] * 3

@@ -1,4 +1,4 @@
-"""Planted faults, the audits that look for them, and the rules that can be learnt from dirty rows."""
+"""Planted faults, the audits that look for them, and the rules learnt from dirty rows."""
 
 from __future__ import annotations
 
@@ -26,7 +26,9 @@ def test_every_planted_fault_is_listed_and_caught_under_its_own_code(spark, awkw
     faults = inject_errors(spark, awkward_dir, folder, rate=0.25).collect()
 
     counts = sql_rows(awkward_dir, with_definitions("-- uses: layers\nFROM row_counts"))
-    clean_rows = {(c["entity"], c["ingest_date"]): c["valid_rows"] for c in counts if c["valid_rows"]}
+    clean_rows = {
+        (c["entity"], c["ingest_date"]): c["valid_rows"] for c in counts if c["valid_rows"]
+    }
     assert {fault[:2]: fault.clean_rows for fault in faults} == clean_rows
     for group, size in clean_rows.items():
         own = sorted((f.pk_value, f.fault_no) for f in faults if f[:2] == group)
@@ -71,7 +73,8 @@ def test_removed_copies_are_stored_with_their_lineage(spark, tmp_path):
     summary = duplicate_audit(spark, feeds.write_extract(tmp_path, copies), str(tmp_path / "out"))
     columns = ("copies", "variants", "kept_file", "displaced_sound_copy")
     assert values(summary, *columns) == [(4, 2, "bad", True)]
-    assert values(spark.read.parquet(str(tmp_path / "out/orders")), "_source_file", "error_code") == [
+    removed = spark.read.parquet(str(tmp_path / "out/orders"))
+    assert values(removed, "_source_file", "error_code") == [
         ("bad", "E02"),
         ("orders.file", "E02"),
         ("orders.file", "E02"),
@@ -84,7 +87,9 @@ def test_the_review_sample_stands_for_the_whole_quarantine(spark, awkward_dir):
     draws = quarantine_review_sample(spark, awkward_dir).collect()
     assert Counter(row[:2] for row in draws) == {key: min(n, 20) for key, n in strata.items()}
     assert sum(row.weight for row in draws) == pytest.approx(len(rejected))
-    available = Counter((r["entity"], r["ingest_date"], r["record_key"], r["reasons"]) for r in rejected)
+    available = Counter(
+        (r["entity"], r["ingest_date"], r["record_key"], r["reasons"]) for r in rejected
+    )
     assert Counter((row.entity, *row[-3:]) for row in draws) <= available
 
 
@@ -106,7 +111,8 @@ def test_the_contract_is_learnt_back_from_the_dirty_sample(spark, sample_dir):
     for entity in ENTITIES:
         assert (entity.name, entity.key, "key") in learnt
         for field in entity.fields:
-            rules = {kind: rule for (*of, kind), rule in learnt.items() if of == [entity.name, field.name]}
+            name = [entity.name, field.name]
+            rules = {kind: rule for (*of, kind), rule in learnt.items() if of == name}
             assert rules["type"] == field.type
             assert ("required" in rules) == field.required
             assert rules.get("references") == keys.get(field.references)

@@ -40,7 +40,8 @@ def scan(hours: float, **changes) -> dict:
 
 def test_a_wrong_clock_costs_no_other_row_and_old_scans_are_forgotten(new_job):
     job = new_job(ScanFeed)
-    deliver(job, 0, scan(1), scan(1, notes="again"), scan(900_000), scan(2, event_type="?")).catch_up()
+    unusable = (scan(900_000), scan(2, event_type="?"))
+    deliver(job, 0, scan(1), scan(1, notes="again"), *unusable).catch_up()
     deliver(job, 14, scan(1), scan(15 * 24 - 1 / 3600)).catch_up()
     deliver(job, 14, scan(0)).catch_up()
     deliver(job, 40, scan(3), scan(40 * 24)).catch_up()

@@ -8,17 +8,18 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.rules import ValidationOptions
 from waybill.plans.catalog import register_lake
 from waybill.plans.curate import curate_dates
 from waybill.plans.daily import backfill, run_dates
-from waybill.plans.lake import FOLDERS, Lake, StoredLayers
+from waybill.plans.lake import FOLDERS, Lake, StoredLayers, open_layers
 from waybill.plans.load import load_dates
 from waybill.plans.recovery import repair_quarantine, replay_quarantine
 from waybill.plans.upload import upload_dates
 from waybill.plans.validate import validate_dates
+from waybill.plans.views import register_views
 from waybill.registry import runnables
 from waybill.session import build_session
 from waybill.streaming import dispatch, ingestion, scan_feed, tracking
@@ -55,11 +56,13 @@ def _list(args: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Show or store the result of a report, check, model or replay."""
-    result = runnables()[args.name](_spark(), args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=False)
+    _deliver(runnables()[args.name](_spark(), args.data), args.output)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Show or store the result of a SQL query on the tables."""
+    register_views(open_layers(_spark(), args.data), args.date)
+    _deliver(_spark().sql(args.query), args.output)
 
 
 def _upload(args: argparse.Namespace) -> bool:
@@ -123,6 +126,13 @@ def _stream(args: argparse.Namespace) -> None:
         job.catch_up()
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -141,7 +151,9 @@ def _options(args: argparse.Namespace) -> ValidationOptions:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, dates, batch, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, dates, batch, rules, data = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    data.add_argument("--data", required=True, help="a lake's root, a raw folder or an archive")
+    data.add_argument("--output", help="new folder for the result as Parquet")
     lake.add_argument("--lake", required=True, help="root folder of the lake")
     for name in FOLDERS:
         lake.add_argument(f"--{name}-dir", help=f"folder to use instead of LAKE/{name}")
@@ -176,9 +188,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--output", required=True, help="folder for checkpoints and outputs")
     stream.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
-    report = command(_report)
+    report = command(_report, data)
     report.add_argument("name", choices=runnables(), metavar="name", help="one that 'list' shows")
-    report.add_argument("--data", required=True, help="a lake's root, a raw folder or an archive")
-    report.add_argument("--output", help="new folder for the result as Parquet")
+    sql = command(_sql, data)
+    sql.add_argument("query", help="on fact_shipments, dim_route, processed_orders and so on")
+    sql.add_argument("--date", nargs="+", type=date.fromisoformat, help="see these dates only")
     command(_list)
     return parser

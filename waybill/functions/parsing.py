@@ -7,7 +7,7 @@ with or without ANSI mode. The expressions are SQL text so that rules can be com
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _FORMS = {
@@ -19,6 +19,11 @@ _FORMS = {
 }
 _END_MARKER = "end of text"
 
+# Unicode sets these code points aside for a program's own use, so senders do not write them.
+_NUMBER_MARK = "\ufdd0\ufdd1"
+_JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
+
 
 def parse_sql(text: str, target_type: str) -> str:
     """SQL for the typed value of the expression ``text``: null if missing or unparseable."""
@@ -46,6 +51,23 @@ def json_object_sql(text: str, schema: str) -> str:
     return f"transform(array({parsed}), items -> CASE WHEN {whole} THEN items[0] END)[0]"
 
 
+def json_texts_sql(text: str, names: Sequence[str]) -> str:
+    """Like :func:`json_object_sql` for members that are all wanted as the text they were sent in.
+
+    ``from_json`` would respell ``1.50`` as ``1.5``. So numbers pass through it as marked strings,
+    and lose their quotes and marks afterwards. The struct's members are null for a broken object.
+    """
+    next_number = rf'\G((?:{_JSON_TEXT}|[^"\d-]++)*+)({_JSON_NUMBER})'
+    quoted = f"""regexp_replace({text}, r'{next_number}', '$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')"""
+    parsed = json_object_sql(quoted, ", ".join(f"{name} string" for name in names))
+    members = ", ".join(
+        f"""if(contains(record.{name}, '{_NUMBER_MARK}'),
+            regexp_replace(record.{name}, '"?{_NUMBER_MARK}"?', ''), record.{name}) AS {name}"""
+        for name in names
+    )
+    return f"transform(array({parsed}), record -> struct({members}))[0]"
+
+
 def csv_values_sql(line: str) -> str:
     """SQL that splits one CSV line into all of its values, however many, without their quotes."""
     value = r''',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'''

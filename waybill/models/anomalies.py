@@ -65,7 +65,9 @@ def anomaly_scores(facts: DataFrame, scans: DataFrame) -> DataFrame:
     peers = sorted({name for signal in SIGNALS.values() for name in signal.peers})
     rows = materialize(
         rows.withColumn("tariff_eur", tariff).selectExpr(
-            "shipment_id", *peers, *(f"{signal.value} AS {name}" for name, signal in SIGNALS.items())
+            "shipment_id",
+            *peers,
+            *(f"{signal.value} AS {name}" for name, signal in SIGNALS.items()),
         )
     )
     deviations = rows
@@ -85,7 +87,9 @@ def anomaly_scores(facts: DataFrame, scans: DataFrame) -> DataFrame:
         for row in whitening
     )
     score = F.sqrt(sum(squares))
-    largest = F.greatest(*(F.struct(F.abs(n).alias("size"), F.lit(n).alias("name")) for n in SIGNALS))
+    largest = F.greatest(
+        *(F.struct(F.abs(n).alias("size"), F.lit(n).alias("name")) for n in SIGNALS)
+    )
     return deviations.select(
         "shipment_id",
         score.alias("anomaly_score"),
@@ -103,7 +107,9 @@ def shipment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _measurements(facts: DataFrame, scans: DataFrame) -> DataFrame:
     scanned = scans.groupBy("shipment_id").agg(
-        F.count("*").alias("scans"), F.min("event_ts").alias("first"), F.max("event_ts").alias("last")
+        F.count("*").alias("scans"),
+        F.min("event_ts").alias("first"),
+        F.max("event_ts").alias("last"),
     )
     start = F.coalesce("actual_departure_ts", "planned_departure_ts")
     stray = F.greatest(

@@ -1,7 +1,9 @@
-"""Comparing carriers fairly: their prices, their delivery times, and their share in slow transits."""
+"""Comparing carriers fairly: their prices, delivery times and share in slow transits."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ _LISTED_LEVELS = [
 
 
 def carrier_tariff_fit(spark: SparkSession, data_dir: str, min_shipments: int = 10) -> DataFrame:
-    """Fit cost = base + price per km + price per kg by least squares, per carrier and service level.
+    """Fit cost = base + price per km + price per kg by least squares, per carrier and service.
 
     The fit follows in closed form from each group's means and covariances, so it takes one
     aggregation. Its figures are null where distance and weight cannot be told apart.
@@ -39,7 +41,7 @@ def carrier_tariff_fit(spark: SparkSession, data_dir: str, min_shipments: int =
             F.count("*").alias("shipments"),
             *(F.avg(name).alias(name) for name in ("km", "kg", "eur")),
             *(F.var_pop(name).alias(f"{name}_{name}") for name in ("km", "kg", "eur")),
-            *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in [("km", "kg"), ("km", "eur"), ("kg", "eur")]),
+            *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations(("km", "kg", "eur"), 2)),
         )
     )
     determinant = "km_km * kg_kg - km_kg * km_kg"
@@ -69,7 +71,9 @@ def delivery_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     observed_until = F.coalesce("actual_delivery_ts", end_of_day(INGEST_DATE))
     elapsed = F.ceil(hours_between("actual_departure_ts", observed_until))
     by_hour = Window.partitionBy("carrier").orderBy("elapsed_hours")
-    from_here_on = F.sum("ended").over(Window.partitionBy("carrier").orderBy(F.desc("elapsed_hours")))
+    longest_first = Window.partitionBy("carrier").orderBy(F.desc("elapsed_hours"))
+    from_here_on = F.sum("ended").over(longest_first)
+    surviving = 1 - F.col("arrivals") / F.col("at_risk")
     return (
         open_layers(spark, data_dir)
         .current_facts()
@@ -83,7 +87,7 @@ def delivery_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
             "elapsed_hours",
             "at_risk",
             "arrivals",
-            F.product(1 - F.col("arrivals") / F.col("at_risk")).over(by_hour).alias("still_under_way"),
+            F.product(surviving).over(by_hour).alias("still_under_way"),
         )
     )
 
@@ -94,7 +98,7 @@ def transit_effects(facts: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFra
     A carrier that serves the hard routes looks slow by its ``raw_ratio``; its ``adjusted_ratio`` is
     the overall mean plus its own effect alone.
 
-    The solution is exact and needs no iteration. Every row has one route, so each route's effect can
+    The solution is exact and needs no iteration. Every row has one route, so a route's effect can
     be written in terms of the few listed levels' effects. Summing that over all routes leaves one
     small linear system, whatever the number of routes or shipments.
     """
@@ -118,7 +122,8 @@ def transit_effects(facts: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFra
         F.sum("n").alias("n"), F.sum("total").alias("total"), F.array(*terms).alias("terms")
     )
     products = routes.selectExpr(
-        f"posexplode(flatten(transform(terms, a -> transform(terms, b -> a * b / (n + {penalty})))))"
+        f"""posexplode(flatten(
+            transform(terms, a -> transform(terms, b -> a * b / (n + {penalty})))))"""
     )
     absorbed = np.zeros((len(terms), len(terms)))
     for place, total in products.groupBy("pos").sum("col").collect():
@@ -137,7 +142,9 @@ def transit_effects(facts: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFra
         if rows
     ]
     unexplained = sum(F.col("terms")[n] * float(w) for n, w in enumerate([*-effects, 1]))
-    schema = "factor string, level_name string, deliveries long, raw_ratio double, adjusted_ratio double"
+    schema = """
+        factor string, level_name string, deliveries long, raw_ratio double,
+        adjusted_ratio double"""
     return literal_frame(facts.sparkSession, listed, schema).union(
         routes.select(
             F.lit("route_id"),

@@ -24,7 +24,7 @@ _CLOSED_AFTER_DAYS = 3
 
 
 def daily_volumes(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """The ``orders`` per ``origin_warehouse_id`` and day on which it was in the snapshot or had any."""
+    """The ``orders`` of each warehouse on each day on which it was in the snapshot or had any."""
     open_days = warehouses.selectExpr("warehouse_id AS origin_warehouse_id", INGEST_DATE, "0 AS n")
     return (
         open_days.union(orders.select("origin_warehouse_id", INGEST_DATE, F.lit(1)))
@@ -34,10 +34,10 @@ def daily_volumes(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
 
 
 def forecast_orders(volumes: DataFrame, start: date, days: int = HELD_OUT_DAYS) -> DataFrame:
-    """``predicted_orders`` of each warehouse for the days from ``start``, from earlier volumes only.
+    """``predicted_orders`` of each warehouse for the days from ``start``, from earlier days only.
 
     The forecast is the warehouse's recent share of the network's orders times the network's median
-    volume on that weekday. Pooling the weekly pattern keeps small warehouses from fitting noise, the
+    volume on that weekday. Pooling the pattern keeps small warehouses from fitting noise, the
     median ignores a rush, and a day on which a warehouse's own row was rejected does not count as a
     day without demand. ``volumes`` are :func:`daily_volumes`, which the calendar bounds.
     """

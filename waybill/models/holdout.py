@@ -21,7 +21,7 @@ def first_held_out_date(last_date: date | None) -> date:
 
 
 def quality_log(spark: SparkSession, model_dir: str) -> ControlLog:
-    """A model's held-out quality: one row per ``metric``, for the ``model`` and the ``baseline``."""
+    """Held-out quality: one row per ``metric``, for the ``model`` and the ``baseline``."""
     schema = "metric string, model double, baseline double"
     return ControlLog(spark, f"{model_dir}/quality", schema, ("metric",))
 

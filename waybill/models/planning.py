@@ -77,8 +77,10 @@ def predict(rows: DataFrame, folder: str) -> DataFrame:
     return PipelineModel.load(f"{folder}/model").transform(rows)
 
 
-def late_delivery_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The probability of arriving late of each delivery of the last week, learnt from the others."""
+def late_delivery_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The probability of being late of each delivery of the last week, learnt from the others."""
     folder = output_dir or new_folder(spark, "late-risk")
     training, held_out = _examples(spark, data_dir, (~F.col("on_time")).cast("double"))
     late_share = train(training, "binomial", 0.5, folder)
@@ -95,7 +97,9 @@ def late_delivery_risk(spark: SparkSession, data_dir: str, output_dir: str | Non
         "roc_auc": (roc.evaluate(scored) if both_classes else None, 0.5),
     }
     report_quality(spark, folder, figures)
-    return scored.selectExpr("shipment_id", "label = 1 AS is_late", "prediction AS late_probability")
+    return scored.selectExpr(
+        "shipment_id", "label = 1 AS is_late", "prediction AS late_probability"
+    )
 
 
 def transit_time_estimate(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.entities import ORDERS
@@ -13,7 +13,7 @@ from waybill.plans.lake import open_layers
 from waybill.sources.control_log import ControlLog
 from waybill.sources.scratch import materialize, new_folder
 
-# A customer's coordinates before scaling. Volumes are logarithms, or a few giants would be a segment.
+# A customer's coordinates before scaling. Without logarithms, a few giants would be a segment.
 COORDINATES = ("ln(order_count)", "ln(avg_packages)", "ln(avg_weight_kg)", "urgent_share")
 
 
@@ -28,14 +28,14 @@ def customer_habits(orders: DataFrame) -> DataFrame:
 
 
 class SegmentModel:
-    """Stored k-means centres and the scaling they belong to, by which any customer can be placed."""
+    """Stored k-means centres and their scaling, by which any customer can be placed."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "segment int, centre array<double>, means array<double>, scales array<double>"
         self._centres = ControlLog(spark, folder, schema, ("segment",))
 
     def fit(self, habits: DataFrame, segments: int = 4, seed: int = 42) -> None:
-        """Find and store the centres, numbered by rising order count. ``habits`` should be stored."""
+        """Store the centres, numbered by rising order count. ``habits`` should be stored."""
         customers, means, deviations = habits.select(
             F.count("*"),
             F.array(*(F.avg(F.expr(each)) for each in COORDINATES)),
@@ -53,19 +53,21 @@ class SegmentModel:
 
     def assign(self, habits: DataFrame) -> DataFrame:
         """Add the ``segment`` of the nearest stored centre."""
-        distances = [
-            F.struct(
-                sum((x - c) ** 2 for x, c in zip(_point(row.means, row.scales), row.centre, strict=True)),
-                F.lit(row.segment).alias("segment"),
-            )
-            for row in self._centres.latest().collect()
-        ]
+
+        def distance(row: Row) -> Column:
+            pairs = zip(_point(row.means, row.scales), row.centre, strict=True)
+            squared = sum((own - centre) ** 2 for own, centre in pairs)
+            return F.struct(squared, F.lit(row.segment).alias("segment"))
+
+        distances = [distance(row) for row in self._centres.latest().collect()]
         nearest = F.array_min(F.array(*distances)).segment if distances else F.lit(None)
         return habits.withColumn("segment", nearest.cast("int"))
 
 
-def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and store four segments of the customers of the current orders, and place each of them."""
+def customer_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and store four segments of the customers of the current orders, and place each one."""
     habits = materialize(customer_habits(open_layers(spark, data_dir).current(ORDERS)))
     model = SegmentModel(spark, output_dir or new_folder(spark, "segments"))
     model.fit(habits)

@@ -47,11 +47,16 @@ def values_above(column: str, bound: float) -> Check:
     return Check(f"values:{column}", f"({column} > {bound}) IS NOT TRUE")
 
 
-def evaluate(rows: DataFrame, checks: Sequence[Check | Unique]) -> DataFrame:
+def evaluate(
+    rows: DataFrame, checks: Sequence[Check | Unique], by: Sequence[str] = ()
+) -> DataFrame:
     """One row per check, even for an empty table: ``name``, ``rows_checked``, ``failing_rows``.
 
     A uniqueness check costs one shuffle of pre-counted keys, in which the other checks' counts
     ride along. A list of checks may therefore hold only one.
+
+    Args:
+        by: Columns whose groups are each checked as a table of their own.
     """
     unique = [check for check in checks if isinstance(check, Unique)]
     if len(unique) > 1:
@@ -62,7 +67,7 @@ def evaluate(rows: DataFrame, checks: Sequence[Check | Unique]) -> DataFrame:
         if isinstance(check, Check)
     ]
     key = unique[0].columns if unique else ()
-    groups = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *counts)
+    groups = rows.groupBy(*by, *key).agg(F.count("*").alias("_rows"), *counts)
 
     def outcome(number: int, check: Check | Unique) -> str:
         failing = f"_failing_{number}"
@@ -75,11 +80,12 @@ def evaluate(rows: DataFrame, checks: Sequence[Check | Unique]) -> DataFrame:
             coalesce(sum({failing}), 0) AS failing_rows)"""
 
     outcomes = ", ".join(outcome(number, check) for number, check in enumerate(checks))
-    return groups.selectExpr(f"array({outcomes}) AS outcomes").selectExpr("inline(outcomes)")
+    totals = groups.groupBy(*by).agg(F.expr(f"array({outcomes}) AS outcomes"))
+    return totals.selectExpr(*by, "inline(outcomes)")
 
 
-def with_score(outcomes: DataFrame, table: str) -> DataFrame:
-    """Add ``passed`` and ``score``: the share of passed checks of each value of column ``table``."""
+def with_score(outcomes: DataFrame, *table: str) -> DataFrame:
+    """Add ``passed`` and ``score``: the share of passed checks among those of one ``table``."""
     passed = F.col("failing_rows") == 0
-    score = F.avg(passed.cast("int")).over(Window.partitionBy(table))
+    score = F.avg(passed.cast("int")).over(Window.partitionBy(*table))
     return outcomes.withColumns({"passed": passed, "score": score})

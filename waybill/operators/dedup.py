@@ -30,11 +30,12 @@ def least_per_key(rows: DataFrame, key: str) -> DataFrame:
     execution needs in order to measure the side and to split a hot key among the children.
     """
     others = [name for name in rows.columns if name not in (key, INGEST_DATE)]
+    unpacked = (f"_least.{name}" if name in others else name for name in rows.columns)
     return (
         rows.where(present_sql(key))
         .groupBy(F.xxhash64(key, INGEST_DATE), key, INGEST_DATE)
         .agg(F.min(nulls_last_struct(others)).alias("_least"), F.count("*").alias(COPIES))
-        .selectExpr(*(f"_least.{name}" if name in others else name for name in rows.columns), COPIES)
+        .selectExpr(*unpacked, COPIES)
     )
 
 

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.frames import literal_frame, lookup_table
+from waybill.operators.frames import literal_frame
+from waybill.operators.skew import lookup_table
 from waybill.sources.scratch import materialize
 
 # Up to this many edges, PageRank's many tiny steps cost less in one process than as Spark jobs.
@@ -36,7 +37,7 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     """The least total ``cost`` from each ``src`` to each other reachable ``dst``, and its ``legs``.
 
     Among equally cheap chains the one with the fewest legs counts. ``links`` has one row per
-    ``src`` and ``dst`` with a positive cost, and should be stored. Each step extends only the chains
+    ``src`` and ``dst`` with a positive cost, and should be stored. A step extends only the chains
     that the step before has improved.
     """
     onward = links.selectExpr("src AS via", "dst AS next_stop", "cost AS next_cost")

@@ -33,13 +33,13 @@ def with_successor(
     ``order`` must be total within a group, and the column ``SLICE`` must never fall along it.
     """
     following = F.lead(F.struct(*carried))
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    in_slice = Window.partitionBy(SLICE, *keys).orderBy(*order)
     rows = rows.withColumns(
         {"_next": following.over(in_slice), "_place": F.row_number().over(in_slice)}
     )
     # The first and last rows of all slices of a group meet; the rows between them stay apart.
     is_inner = (F.col("_place") > 1) & F.col("_next").isNotNull()
-    across_slices = Window.partitionBy(*keys, F.when(is_inner, F.col(SLICE))).orderBy(*order)
+    across_slices = Window.partitionBy(F.when(is_inner, F.col(SLICE)), *keys).orderBy(*order)
     successor = F.coalesce("_next", following.over(across_slices))
     return rows.withColumn("successor", successor).drop("_next", "_place", SLICE)
 

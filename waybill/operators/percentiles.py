@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waybill.operators.ordering import SLICE, with_running_totals
+from waybill.operators.skew import lookup_table
 from waybill.sources.scratch import materialize
 
 VALUE = "value"
@@ -63,7 +64,7 @@ def mean_value() -> Column:
 
 def median_and_spread(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of :func:`value_counts`: ``size``, ``median`` and median absolute deviation."""
-    medians = rank_values(counts, keys).groupBy(*keys).agg(percentile(0.5).alias("median"))
+    medians = lookup_table(rank_values(counts, keys), keys, percentile(0.5).alias("median"))
     deviations = counts.join(medians, list(keys)).withColumn(
         VALUE, F.abs(F.col(VALUE) - F.col("median"))
     )

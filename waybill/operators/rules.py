@@ -81,7 +81,9 @@ def parent_marker(field: Field) -> str:
 def row_rules(entity: Entity, options: ValidationOptions = STANDARD) -> list[Rule]:
     """The rules that can be checked on a row alone, in the order in which reasons are listed."""
     kinds = [_presence, _value_list, _range, _time_order, _convention]
-    return [rule for kind in kinds for field in entity.fields for rule in kind(entity, field, options)]
+    return [
+        rule for kind in kinds for field in entity.fields for rule in kind(entity, field, options)
+    ]
 
 
 def reference_rule(field: Field) -> Rule:

@@ -2,19 +2,21 @@
 
 Scans are taken from the raw rows, because a parcel is usually scanned before or after the day on
 which its shipment is sent, and validation would quarantine those events. One standing shipment
-collects the scans of all unreadable labels, so nothing here sorts a shipment in one task.
+collects the scans of all unreadable labels, so nothing here sorts that one in a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.entities import DELIVERY_EVENTS, EVENT_TYPES, INGEST_DATE
 from waybill.functions.times import MINUTE, time_slot, utc_day
+from waybill.operators.frames import union_all
 from waybill.operators.ordering import SLICE, with_successor
+from waybill.operators.skew import HOT_KEY_ROWS, split_off_hot_keys
 from waybill.operators.validation import as_typed, sound_rows
 
 SCAN_COLUMNS = ("event_id", "shipment_id", "event_ts", "event_type", "location_city")
@@ -53,11 +55,36 @@ def step_no() -> Column:
 
 def scan_order() -> Column:
     """A struct that sorts a shipment's scans in the order in which they happened."""
-    return F.struct("event_ts", step_no().alias("step_no"), "event_id", "location_city", "event_type")
+    step = step_no().alias("step_no")
+    return F.struct("event_ts", step, "event_id", "location_city", "event_type")
 
 
-def with_next_scan(scans: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Add ``successor``: the ``carried`` columns of the shipment's next scan; null for its last."""
-    sliced = scans.withColumns({"_step_no": step_no(), SLICE: time_slot("event_ts", MINUTE)})
+def linked_scans(
+    raw_events: DataFrame, carried: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Each scan once, with the ``carried`` columns of its shipment's next scan as ``successor``.
+
+    An ordinary shipment is deduplicated and sorted behind a single shuffle. Only the few with more
+    than ``hot_key_rows`` rows take the longer way through slices of one minute.
+    """
+    ordinary, hot = split_off_hot_keys(raw_events, "shipment_id", hot_key_rows)
     order = ["event_ts", "_step_no", "event_id", "location_city"]
-    return with_successor(sliced, ["shipment_id"], order, carried).drop("_step_no")
+
+    # Ids share a long prefix, so they sort much faster behind their hash.
+    journey = Window.partitionBy(F.xxhash64("shipment_id"), "shipment_id").orderBy(*order)
+    whole = (
+        scan_rows(ordinary)
+        .select(*SCAN_COLUMNS)
+        .repartition("shipment_id")
+        .withColumn("_step_no", step_no())
+        .withColumn("_next", F.lead(F.struct(*SCAN_COLUMNS)).over(journey))
+        # Copies sort next to each other, so the last of them stands for all.
+        .where(~F.col("_next").eqNullSafe(F.struct(*SCAN_COLUMNS)))
+    )
+    successor = F.struct(*(F.col("_next")[name].alias(name) for name in carried))
+    whole = whole.withColumn("successor", F.when(F.col("_next").isNotNull(), successor))
+
+    slices = {"_step_no": step_no(), SLICE: time_slot("event_ts", MINUTE)}
+    sliced = distinct_scans(hot).withColumns(slices)
+    sliced = with_successor(sliced, ["shipment_id"], order, carried)
+    return union_all(rows.select(*SCAN_COLUMNS, "successor") for rows in (whole, sliced))

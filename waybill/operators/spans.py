@@ -24,7 +24,7 @@ def slot_spans(
 
 
 def with_run_start(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Add ``run_start``, shared by a key's spans until over ``max_gap`` seconds pass without one."""
+    """Add ``run_start``, shared by a key's spans until a gap of over ``max_gap`` seconds."""
     by_time = Window.partitionBy(*keys).orderBy("first_ts", "last_ts")
     reached = F.max("last_ts").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = seconds_between(reached, "first_ts") <= max_gap

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE, LINEAGE, Entity, Field
 from waybill.functions.parsing import parse_sql
-from waybill.operators.frames import lookup_table
 from waybill.operators.rules import (
     REASON_SEPARATOR,
     REASONS,
@@ -26,6 +25,7 @@ from waybill.operators.rules import (
     row_rules,
     typed_name,
 )
+from waybill.operators.skew import lookup_table
 
 # The accepted rows of each referenced entity, by entity name; their first column is the key.
 Parents = Mapping[str, DataFrame]
@@ -100,6 +100,13 @@ def as_text(rows: DataFrame, entity: Entity, *extra: str) -> DataFrame:
     return rows.selectExpr(*entity.field_names, *_lineage_of(rows), *extra)
 
 
+def without_spare_text(judged: DataFrame, entity: Entity) -> DataFrame:
+    """Null the texts that typed values replace in valid rows, to store judged rows compactly."""
+    is_rejected = F.col(REASONS) != ""
+    typed = (field.name for field in entity.fields if field.type != "string")
+    return judged.withColumns({name: F.when(is_rejected, F.col(name)) for name in typed})
+
+
 def accepted(judged: DataFrame, entity: Entity) -> DataFrame:
     """The valid ones among judged rows, as the processed layer stores them."""
     return as_typed(judged.where(f"{REASONS} = ''"), entity)

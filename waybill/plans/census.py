@@ -40,7 +40,9 @@ def table_census(lake: Lake, dates: Collection[date]) -> DataFrame:
     return (
         stored.unionByName(every_table)
         .groupBy("layer", "table_name", INGEST_DATE)
-        .agg(F.sum("rows").alias("row_count"), F.count_distinct("record_key").alias("distinct_keys"))
+        .agg(
+            F.sum("rows").alias("row_count"), F.count_distinct("record_key").alias("distinct_keys")
+        )
     )
 
 

@@ -121,7 +121,7 @@ def _admit(lake: Lake, day: date) -> bool:
 
 
 def _succeeding(run: Callable[[list[date]], object], dates: list[date]) -> list[date]:
-    """Run a stage, and return the dates it works for. On failure, halve them to find the culprits."""
+    """Run a stage and return the dates it works for, halving them to find those that fail."""
     if not dates:
         return []
     try:

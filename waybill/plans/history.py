@@ -29,7 +29,8 @@ class VersionedDimension:
 
     def __init__(self, spark: SparkSession, folder: str, entity: Entity) -> None:
         attributes = ", ".join(f"{field.name} {field.type}" for field in entity.fields[1:])
-        schema = f"{entity.key} string, version_no int, {attributes}, valid_from date, valid_to date"
+        period = "valid_from date, valid_to date"
+        schema = f"{entity.key} string, version_no int, {attributes}, {period}"
         self._entity = entity
         self._table = KeyedTable(spark, folder, schema, (entity.key, "version_no"))
 

@@ -93,9 +93,10 @@ class StoredLayers(Layers):
         rows = self._lake.quarantine(entity).read()
         return rows if lineage else rows.drop(*LINEAGE)
 
-    def verdicts(self, entity: Entity) -> DataFrame:
+    def verdicts(self, entity: Entity, wanted: DataFrame) -> DataFrame:
         valid = self.processed(entity).selectExpr(entity.key, INGEST_DATE, f"'' AS {REASONS}")
-        return valid.unionByName(self.quarantine(entity).select(valid.columns))
+        kept = valid.unionByName(self.quarantine(entity).select(valid.columns))
+        return kept.join(wanted, wanted.columns, "left_semi")
 
     def outcomes(self, entity: Entity) -> DataFrame:
         recorded = self._lake.counts.latest().where(F.col("entity") == entity.name)

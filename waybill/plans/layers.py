@@ -42,8 +42,11 @@ class Layers(ABC):
         """Rejected rows in their original text, with ``error_reasons``."""
 
     @abstractmethod
-    def verdicts(self, entity: Entity) -> DataFrame:
-        """The key, date and ``error_reasons`` of every kept row; empty text for a valid one."""
+    def verdicts(self, entity: Entity, wanted: DataFrame) -> DataFrame:
+        """The ``error_reasons`` of the rows kept for the ``wanted`` keys and ingest dates.
+
+        They are empty text for a valid row. ``wanted`` has those two columns and no repeats.
+        """
 
     @abstractmethod
     def outcomes(self, entity: Entity) -> DataFrame:
@@ -126,8 +129,11 @@ class DerivedLayers(Layers):
     def quarantine(self, entity: Entity, lineage: bool = False) -> DataFrame:
         return validation.rejected(self.judged(entity, lineage), entity)
 
-    def verdicts(self, entity: Entity) -> DataFrame:
-        return self.judged(entity).select(entity.key, INGEST_DATE, REASONS)
+    def verdicts(self, entity: Entity, wanted: DataFrame) -> DataFrame:
+        records = self._records(entity, lineage=False).join(wanted, wanted.columns, "left_semi")
+        kept = least_per_key(records, entity.key)
+        judged = validation.judge(kept, entity, self._parents(entity), self._options)
+        return judged.select(entity.key, INGEST_DATE, REASONS)
 
     def outcomes(self, entity: Entity) -> DataFrame:
         kept = self.judged(entity).groupBy(INGEST_DATE, REASONS)

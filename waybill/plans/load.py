@@ -6,7 +6,6 @@ import logging
 import uuid
 from collections.abc import Collection
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from waybill.functions.control_totals import null_values, value_chars
 from waybill.operators.frames import per_entity
 from waybill.plans.journal import LOAD
 from waybill.plans.lake import Lake
-from waybill.session import concurrently
+from waybill.session import for_each
 from waybill.sources.dated_table import folder_dates
 from waybill.sources.landing import read_landing
 from waybill.sources.line_archive import read_lines, restore_files
@@ -46,13 +45,14 @@ def load_dates(
         "_batch_id": F.lit(batch_id or f"batch-{uuid.uuid4()}"),
     }
 
-    def load(entity: Entity) -> tuple[str, int]:
+    def load(entity: Entity) -> int:
         records = read_landing(lake.spark, lake.landing_dir, entity, dates, **reader_options)
         lake.raw(entity).replace(records.withColumns(lineage), dates)
-        return entity.name, lake.raw(entity).read(dates).count()
+        return lake.raw(entity).read(dates).count()
 
     with lake.journal.running(LOAD, dates):
-        written = dict(concurrently(lake.spark, [partial(load, entity) for entity in lake.entities]))
+        counts = for_each(lake.spark, load, lake.entities)
+    written = {entity.name: rows for entity, rows in counts.items()}
     logger.info("loaded %d dates: %s", len(dates), written)
     return written
 

@@ -92,7 +92,8 @@ def _compare(
     manifest_index: DataFrame | None,
 ) -> DataFrame:
     """The dropped files of the given dates, each with the action that it needs."""
-    names = [MANIFEST_FOLDER, *(date_folder(entity.name, day) for entity in ENTITIES for day in dates)]
+    names = [date_folder(entity.name, day) for entity in ENTITIES for day in dates]
+    names.append(MANIFEST_FOLDER)
     folders = literal_frame(spark, [(name,) for name in names], "folder string")
     dropped = list_files(folders, drop_dir)
     landed = list_files(folders, landing_dir).withColumnRenamed("size_bytes", "landed_bytes")
@@ -100,7 +101,8 @@ def _compare(
     date_of_manifest = manifest_date(F.col("object_key"))
     if manifest_index is not None:
         index = manifest_index.selectExpr(
-            f"concat('{MANIFEST_FOLDER}/', file_name) AS object_key", f"{INGEST_DATE} AS listed_date"
+            f"concat('{MANIFEST_FOLDER}/', file_name) AS object_key",
+            f"{INGEST_DATE} AS listed_date",
         )
         dropped = dropped.join(index, "object_key", "left")
         date_of_manifest = F.col("listed_date")

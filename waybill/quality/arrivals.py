@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waybill.entities import ENTITIES, INGEST_DATE
 from waybill.functions.parsing import csv_values_sql, json_object_sql, list_sql
-from waybill.operators.frames import lookup_table
+from waybill.operators.skew import lookup_table
 from waybill.sources.landing import blank_line_sql
 from waybill.sources.line_archive import FILE_KEY, file_sizes, read_lines
 from waybill.sources.manifests import read_manifests
@@ -16,7 +16,7 @@ from waybill.sources.manifests import read_manifests
 def landing_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each date with files whether all entities and a manifest have arrived.
 
-    A missing entity is an 'error' and a missing manifest a 'warning'; otherwise the date is 'ready'.
+    A missing entity is an 'error' and a missing manifest a 'warning'; any other date is 'ready'.
     ``data_dir`` is a landing folder or an archive of one.
     """
     files = file_sizes(spark, data_dir).select(INGEST_DATE, "entity", "size_bytes")
@@ -52,7 +52,9 @@ def landing_structure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     csv_entities = [entity for entity in ENTITIES if entity.file_format == "csv"]
     is_csv = f"entity IN {list_sql(entity.name for entity in csv_entities)}"
-    layouts = (f"WHEN '{each.name}' THEN array{list_sql(each.field_names)}" for each in csv_entities)
+    layouts = (
+        f"WHEN '{each.name}' THEN array{list_sql(each.field_names)}" for each in csv_entities
+    )
     lines = read_lines(spark, data_dir).withColumns(
         {
             "is_blank": F.expr(blank_line_sql("line_text")),

@@ -120,7 +120,9 @@ def silent_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             field.name: f"{field.name} != '' AND {typed_name(field)} IS NULL"
             for field in nullable(entity)
         }
-        texts = ", ".join(f"'{name}', CASE WHEN {when} THEN {name} END" for name, when in lost.items())
+        texts = ", ".join(
+            f"'{name}', CASE WHEN {when} THEN {name} END" for name, when in lost.items()
+        )
         return (
             layers.valid(entity)
             .where(" OR ".join(lost.values()))

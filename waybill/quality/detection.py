@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE, Entity
 from waybill.functions.parsing import present_sql
-from waybill.operators.frames import lookup_table, per_entity
+from waybill.operators.frames import per_entity
 from waybill.operators.rules import DUPLICATE, REASONS, has_reason
+from waybill.operators.skew import lookup_table
 from waybill.plans.lake import open_layers
 from waybill.plans.layers import Layers
 from waybill.sources.manifests import listed_faults, read_manifests
@@ -29,11 +30,12 @@ def judge_faults(faults: DataFrame, layers: Layers) -> DataFrame:
     row = ["entity", INGEST_DATE, "pk_value"]
 
     def verdicts(entity: Entity) -> DataFrame:
-        keyed = layers.verdicts(entity).where(present_sql(entity.key))
-        return keyed.selectExpr(INGEST_DATE, f"{entity.key} AS pk_value", REASONS)
+        listed = faults.where((F.col("entity") == entity.name) & F.expr(present_sql("pk_value")))
+        wanted = listed.selectExpr(f"pk_value AS {entity.key}", INGEST_DATE).distinct()
+        return layers.verdicts(entity, wanted).withColumnRenamed(entity.key, "pk_value")
 
     found = lookup_table(
-        per_entity(verdicts).join(faults, row, "left_semi"),
+        per_entity(verdicts),
         row,
         F.count_if(F.col(REASONS) == "").alias("processed_rows"),
         F.max(REASONS).alias(REASONS),

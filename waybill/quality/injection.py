@@ -132,7 +132,8 @@ def plant_faults(clean: DataFrame, entity: Entity, faults: DataFrame) -> DataFra
     plan = faults.selectExpr(f"pk_value AS {entity.key}", INGEST_DATE, "error_code", "field_name")
 
     def damaged(name: str) -> str:
-        codes = [rules.MISSING, *(c for c, target in FAULT_FIELDS[entity].items() if target == name)]
+        aimed_here = [code for code, target in FAULT_FIELDS[entity].items() if target == name]
+        codes = [rules.MISSING, *aimed_here]
         cases = " ".join(
             f"WHEN field_name = '{name}' AND error_code = '{code}'"
             f" THEN {DAMAGE[code].text.format(field=name, start=entity.field(name).after)}"
@@ -177,10 +178,8 @@ def rehearse(
     details = F.create_map(*(F.lit(t) for code, d in DAMAGE.items() for t in (code, d.detail)))
     described = numbered.withColumn("detail", details[F.col("error_code")])
     undetected = judge_faults(faults, open_layers(spark, folder)).where("NOT detected")
-    missed, _ = concurrently(
-        spark,
-        [undetected.count, partial(write_manifests, manifest_bodies(described, rate, seed), folder)],
-    )
+    publish = partial(write_manifests, manifest_bodies(described, rate, seed), folder)
+    missed, _ = concurrently(spark, [undetected.count, publish])
     if missed:
         raise UndetectedFaults(f"validation let {missed} of the faults in {folder} through")
     return numbered

@@ -110,7 +110,7 @@ def weekly_drift(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
     """The population stability index of each measure and week against the measure's first week.
 
     Bins are cut at the exact deciles of the first week. Half a value is added to every bin, so an
-    empty one keeps the index finite. Above 0.1 is commonly read as a shift, above 0.25 as a large one.
+    empty one keeps the index finite. Above 0.1 is read as a shift, and above 0.25 as a large one.
     """
     values = rows.select(
         week_start(INGEST_DATE).alias("week_start"), *(F.col(m).cast("double") for m in measures)
@@ -125,28 +125,27 @@ def weekly_drift(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
 
     # Both broadcast sides have one row per measure.
     bin_no = F.size(F.filter("cuts", lambda cut: cut < F.col(VALUE)))
-    in_bins = (F.sum(F.when(F.col("bin_no") == n, F.col(FREQUENCY)).otherwise(0)) for n in range(DRIFT_BINS))
+    in_bins = (F.sum(F.expr(f"if(bin_no = {n}, {FREQUENCY}, 0)")) for n in range(DRIFT_BINS))
+    shares = "transform(slice(in_bins, 1, bins), n -> (n + 0.5D) / (value_count + bins / 2))"
     weeks = (
         counts.join(F.broadcast(cuts), "field_name")
         .withColumn("bin_no", bin_no)
         .groupBy("field_name", "week_start", (F.size("cuts") + 1).alias("bins"))
         .agg(F.sum(FREQUENCY).alias("value_count"), F.array(*in_bins).alias("in_bins"))
-        .withColumn(
-            "shares",
-            F.expr("transform(slice(in_bins, 1, bins), n -> (n + 0.5D) / (value_count + bins / 2))"),
-        )
+        .withColumn("shares", F.expr(shares))
     )
     by_week = Window.partitionBy("field_name").orderBy("week_start")
     terms = F.zip_with("shares", "baseline", lambda p, q: (p - q) * F.log(p / q))
     return (
-        weeks.withColumns({"baseline": F.first("shares").over(by_week), "n": F.rank().over(by_week)})
-        .where("n > 1")
+        weeks.withColumn("baseline", F.first("shares").over(by_week))
+        .withColumn("week_no", F.rank().over(by_week))
+        .where("week_no > 1")
         .select(
             "field_name",
             "week_start",
             "value_count",
             "bins",
-            F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("stability_index"),
+            F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("stability_index"),
         )
     )
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.entities import ENTITIES, Entity
 from waybill.functions.parsing import parse_sql
-from waybill.operators.frames import literal_frame, per_entity
+from waybill.operators.frames import literal_frame, union_all
 from waybill.plans.lake import open_layers
 from waybill.plans.layers import Layers
 
 FIELD = ("entity", "field_name")
 
+# Every value of every row is shuffled with its field, so a field travels as its place in this list.
+_FIELDS = [(entity, field) for entity in ENTITIES for field in entity.fields]
+
 
 def text_counts(layers: Layers) -> DataFrame:
     """Each distinct ``text`` of each raw field, null included, with its number of ``rows``.
@@ -20,42 +23,31 @@ def text_counts(layers: Layers) -> DataFrame:
     One pass per entity. Whatever is asked about the texts afterwards is worked out once per text
     rather than once per row. A field without rows still appears, with a null text of 0 rows.
     """
+    return _with_field_names(_numbered_text_counts(layers))
 
-    def cells(entity: Entity) -> DataFrame:
-        return layers.raw(entity).unpivot([], entity.field_names, "field_name", "text")
 
-    filled = per_entity(cells).withColumn("rows", F.lit(1))
-    every_field = literal_frame(
-        filled.sparkSession,
-        [(entity.name, name, None, 0) for entity in ENTITIES for name in entity.field_names],
-        "entity string, field_name string, text string, rows int",
-    )
-    return filled.union(every_field).groupBy(*FIELD, "text").agg(F.sum("rows").alias("rows"))
+def rows_where(condition: str) -> Column:
+    """Aggregate over :func:`text_counts`: the number of rows whose text meets a SQL condition."""
+    return F.sum(F.expr(f"if({condition}, rows, 0)"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness, parse failures, exact cardinality, lengths and the commonest value per field."""
+    """Completeness, parse failures, exact cardinality, lengths and the top value of each field."""
     failures = " ".join(
-        f"WHEN entity = '{entity.name}' AND field_name = '{field.name}'"
-        f" THEN ({parse_sql('value', field.type)}) IS NULL"
-        for entity in ENTITIES
-        for field in entity.fields
+        f"WHEN {number} THEN ({parse_sql('value', field.type)}) IS NULL"
+        for number, (_, field) in enumerate(_FIELDS)
         if field.type != "string"
     )
-
-    def rows_where(condition: str):
-        return F.sum(F.expr(f"if({condition}, rows, 0)"))
-
     commonest = F.min(F.expr("if(value IS NULL, NULL, struct(-rows AS negated, value))"))
-    return (
-        text_counts(open_layers(spark, data_dir))
+    return _with_field_names(
+        _numbered_text_counts(open_layers(spark, data_dir))
         .withColumn("value", F.nullif("text", F.lit("")))
-        .groupBy(*FIELD)
+        .groupBy("field_no")
         .agg(
             F.sum("rows").alias("row_count"),
             rows_where("text IS NULL").alias("null_values"),
             rows_where("text = ''").alias("empty_values"),
-            rows_where(f"text != '' AND CASE {failures} END").alias("unparseable_values"),
+            rows_where(f"text != '' AND CASE field_no {failures} END").alias("unparseable_values"),
             F.count("value").alias("distinct_values"),
             F.min(F.length("value")).alias("min_length"),
             F.max(F.length("value")).alias("max_length"),
@@ -63,3 +55,27 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             (-commonest.getField("negated")).alias("top_count"),
         )
     )
+
+
+def _numbered_text_counts(layers: Layers) -> DataFrame:
+    def cells(entity: Entity) -> DataFrame:
+        first = _FIELDS.index((entity, entity.fields[0]))
+        texts = layers.raw(entity).select(F.posexplode(F.array(*entity.field_names)))
+        return texts.selectExpr(f"{first} + pos AS field_no", "col AS text", "1 AS rows")
+
+    filled = union_all(map(cells, ENTITIES))
+    every_field = literal_frame(
+        filled.sparkSession,
+        [(number, None, 0) for number in range(len(_FIELDS))],
+        "field_no int, text string, rows int",
+    )
+    return filled.union(every_field).groupBy("field_no", "text").agg(F.sum("rows").alias("rows"))
+
+
+def _with_field_names(rows: DataFrame) -> DataFrame:
+    number = F.col("field_no")
+    return rows.select(
+        F.lit([entity.name for entity, _ in _FIELDS])[number].alias("entity"),
+        F.lit([field.name for _, field in _FIELDS])[number].alias("field_name"),
+        "*",
+    ).drop("field_no")

@@ -9,7 +9,7 @@ from waybill.entities import ENTITIES, INGEST_DATE, Entity, with_lineage_schema
 from waybill.functions.hashing import uniform
 from waybill.functions.parsing import present_sql
 from waybill.operators.dedup import COPIES, nulls_last_struct
-from waybill.operators.frames import lookup_table, per_entity, repeat_rows
+from waybill.operators.frames import per_entity, repeat_rows
 from waybill.operators.rules import (
     DUPLICATE,
     REASON_SEPARATOR,
@@ -18,6 +18,7 @@ from waybill.operators.rules import (
     reference_rule,
     row_rules,
 )
+from waybill.operators.skew import lookup_table
 from waybill.operators.validation import none_broken_sql, with_typed_values
 from waybill.plans.lake import open_layers
 from waybill.session import for_each
@@ -51,7 +52,7 @@ def quarantine_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace rejections along broken references to the rows that started them.
 
     A row whose first reason is a reference to a row quarantined on the same day inherits that row's
-    root; any other row is a root itself. ``row_count`` against ``root_keys`` shows how much data the
+    root; any other row is its own. ``row_count`` against ``root_keys`` shows how much data the
     fix of a few rows would bring back.
     """
     layers = open_layers(spark, data_dir)
@@ -148,15 +149,16 @@ def duplicate_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stratified_sample(rows: DataFrame, strata: list[str], size: int, seed: int) -> DataFrame:
     """Draw up to ``size`` rows per stratum, each row equally likely and whatever the input order.
 
-    Every row gets an exponential waiting time from a hash of its content, and the shortest ones win.
-    Identical rows are counted, and get only the ``size`` shortest of their times, each being the one
-    before plus an exponential gap. Each task passes on no more than its own winners.
+    Every row gets an exponential waiting time from a hash of its content, and the shortest win.
+    Identical rows are counted, and get only the ``size`` shortest of their times, each being the
+    one before plus an exponential gap. Each task passes on no more than its own winners.
     """
     content = rows.columns
     counted = materialize(rows.groupBy(*content).agg(F.count("*").alias(COPIES)))
 
     def gap(number):
-        return -F.log(uniform(seed, F.to_json(F.struct(*content)), number)) / (F.col(COPIES) - number)
+        draw = uniform(seed, F.to_json(F.struct(*content)), number)
+        return -F.log(draw) / (F.col(COPIES) - number)
 
     earlier_copies = F.sequence(F.lit(0), F.col("_copy"))
     waits = counted.withColumn(

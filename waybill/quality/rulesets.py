@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,8 @@ SHIPMENT_RULES = (
     values_above("cost_eur", 0),
 )
 
+RULESETS = {ORDERS: ORDER_RULES, SHIPMENTS: SHIPMENT_RULES}
+
 STAR_INVARIANTS = {
     star.DIM_WAREHOUSE: (Unique("warehouse_key_unique", ("warehouse_id", INGEST_DATE)),),
     star.DIM_ROUTE: (
@@ -65,7 +68,7 @@ STAR_INVARIANTS = {
     star.FACT_SHIPMENTS: (
         Check(
             "measures_need_delivery",
-            "actual_delivery_ts IS NULL AND (on_time IS NOT NULL OR delivery_delay_hours IS NOT NULL)",
+            "actual_delivery_ts IS NULL AND NOT (on_time IS NULL AND delivery_delay_hours IS NULL)",
         ),
         Check("on_time_matches_delay", "on_time != (delivery_delay_hours <= 0)"),
         Check(
@@ -86,10 +89,9 @@ def certify(
     and unparseable values are null. Uniqueness is over all dates: a key that is sent again on a
     later day fails it in the processed layer, but never among the current rows.
     """
-    typed = (f"{parse_sql(field.name, field.type)} AS {field.name}" for field in entity.fields)
     processed = layers.processed(entity)
     tables = {
-        "raw": layers.raw(entity).selectExpr(*typed),
+        "raw": _typed_raw(layers, entity),
         "processed": processed,
         "current": latest_per_key(processed, [entity.key]),
     }
@@ -116,6 +118,23 @@ def quality_ruleset_shipments(
     return certify(layers, SHIPMENTS, SHIPMENT_RULES, output_dir).drop("certified")
 
 
+def daily_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every ingest date on its own against both rulesets, before and after validation.
+
+    The raw scores show on which day a sender's quality changed. Keys are unique within a processed
+    date, so a processed score below 1 means that the lake itself is damaged on that day.
+    """
+    layers = open_layers(spark, data_dir)
+
+    def outcomes(entity: Entity) -> DataFrame:
+        tables = {"raw": _typed_raw(layers, entity), "processed": layers.processed(entity)}
+        daily = partial(evaluate, checks=RULESETS[entity], by=[INGEST_DATE])
+        return tagged_union("layer", {name: daily(rows) for name, rows in tables.items()})
+
+    rules = per_entity(outcomes, RULESETS).withColumnRenamed("name", "rule_name")
+    return with_score(rules, "entity", "layer", INGEST_DATE)
+
+
 def star_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Check the three curated tables, given by name, against ``STAR_INVARIANTS``."""
     outcomes = {name: evaluate(tables[name], checks) for name, checks in STAR_INVARIANTS.items()}
@@ -152,3 +171,8 @@ def processed_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = open_layers(spark, data_dir)
     outcomes = per_entity(lambda each: evaluate(layers.processed(each), contract_invariants(each)))
     return outcomes.withColumnsRenamed({"name": "check_name", "failing_rows": "violations"})
+
+
+def _typed_raw(layers: Layers, entity: Entity) -> DataFrame:
+    typed = (f"{parse_sql(field.name, field.type)} AS {field.name}" for field in entity.fields)
+    return layers.raw(entity).selectExpr(*typed, INGEST_DATE)

@@ -15,7 +15,7 @@ from waybill.operators.frames import per_entity, tagged_union
 from waybill.operators.percentiles import FREQUENCY, GROUP_SIZE, VALUE, rank_values, value_at
 from waybill.plans.lake import open_layers
 from waybill.plans.layers import Layers
-from waybill.quality.profile import FIELD, text_counts
+from waybill.quality.profile import FIELD, rows_where, text_counts
 from waybill.session import concurrently
 from waybill.sources.scratch import materialize
 
@@ -70,9 +70,6 @@ def suggest_contract_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _field_summary(texts: DataFrame) -> DataFrame:
-    def rows_where(condition: str):
-        return F.sum(F.expr(f"if({condition}, rows, 0)"))
-
     present = rows_where("text != ''")
     is_code = rows_where(r"text RLIKE '^0\\d'") > _MAX_PADDED_SHARE * present
     candidates = []
@@ -103,7 +100,8 @@ def _keys(layers: Layers) -> DataFrame:
             )) AS support, count(*) AS rows)"""
             for place, name in enumerate(entity.field_names)
         )
-        return layers.raw(entity).selectExpr(f"array({fields}) AS fields").selectExpr("inline(fields)")
+        summary = layers.raw(entity).selectExpr(f"array({fields}) AS fields")
+        return summary.selectExpr("inline(fields)")
 
     return (
         per_entity(uniqueness)
@@ -130,7 +128,9 @@ def _ranges(numbers: DataFrame) -> DataFrame:
     ).where(f"{VALUE} IS NOT NULL")
     tail = F.floor(F.col(GROUP_SIZE) * _TAIL_SHARE)
     bounds = rank_values(counts, FIELD).groupBy(*FIELD)
-    bounds = bounds.agg(value_at(tail + 1).alias("low"), value_at(F.col(GROUP_SIZE) - tail).alias("high"))
+    bounds = bounds.agg(
+        value_at(tail + 1).alias("low"), value_at(F.col(GROUP_SIZE) - tail).alias("high")
+    )
     inside = F.sum(F.when(F.col(VALUE).between(F.col("low"), F.col("high")), F.col(FREQUENCY)))
     return (
         counts.join(F.broadcast(bounds), list(FIELD))
@@ -143,7 +143,9 @@ def _forms(words: DataFrame) -> DataFrame:
     """The pattern that is left of most texts when their digits, decimal or else hex, are masked."""
     shapes = F.array(
         *(
-            F.struct(F.lit(digit).alias("digit"), F.regexp_replace("text", digit, "#").alias("shape"))
+            F.struct(
+                F.lit(digit).alias("digit"), F.regexp_replace("text", digit, "#").alias("shape")
+            )
             for digit in ("[0-9]", "[0-9a-f]")
         )
     )
@@ -165,7 +167,7 @@ def _forms(words: DataFrame) -> DataFrame:
 
 
 def _references(words: DataFrame, keys: DataFrame) -> DataFrame:
-    """Fields whose texts are nearly all keys of another entity. A text meets at most one per entity."""
+    """Fields whose texts are nearly all keys of another entity. A text meets one key per entity."""
     known = words.join(F.broadcast(keys.select(*FIELD)), list(FIELD)).select(
         F.col("entity").alias("parent"), F.concat_ws(".", *FIELD).alias("rule"), "text"
     )

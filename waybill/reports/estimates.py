@@ -52,7 +52,7 @@ def active_customers(sketches: DataFrame) -> DataFrame:
 def approx_active_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the daily customer sketches of all orders, and report the active customers from them."""
+    """Store the daily customer sketches of all orders, and report active customers from them."""
     sketches = daily_customer_sketches(open_layers(spark, data_dir).processed(ORDERS))
     return active_customers(stored(sketches, output_dir))
 

@@ -17,7 +17,7 @@ from waybill.operators.percentiles import (
     rank_values,
     value_counts,
 )
-from waybill.operators.scans import scan_order, scan_rows, with_next_scan
+from waybill.operators.scans import linked_scans, scan_order, scan_rows
 from waybill.plans.lake import open_layers
 
 # The column that holds the time of each milestone's first scan.
@@ -51,7 +51,7 @@ def shipment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_leg_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long parcels wait between one scan and the next, by city and pair of steps."""
     legs = (
-        with_next_scan(open_layers(spark, data_dir).scans(), ["event_ts", "event_type"])
+        linked_scans(open_layers(spark, data_dir).raw(DELIVERY_EVENTS), ["event_ts", "event_type"])
         .where("successor IS NOT NULL")
         .select(
             place_name("location_city").alias("city"),

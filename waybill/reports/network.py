@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.entities import DELIVERY_EVENTS
 from waybill.functions.text import place_name
 from waybill.functions.times import seconds_between
 from waybill.operators.graphs import pagerank, shortest_chains
 from waybill.operators.percentiles import GROUP_SIZE, rank_values, value_at, value_counts
-from waybill.operators.scans import with_next_scan
+from waybill.operators.scans import linked_scans
 from waybill.plans.lake import open_layers
 from waybill.plans.star import with_same_day
 from waybill.sources.scratch import materialize
@@ -39,12 +40,12 @@ def fastest_route_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def city_hops(scans: DataFrame) -> DataFrame:
-    """For each two cities (``src``, ``dst``), the number of shipments scanned in one, then the other."""
-    located = scans.where("trim(location_city) != ''")
-    # Names are made canonical only where their spelling changes, which is a small part of the scans.
+def city_hops(raw_events: DataFrame) -> DataFrame:
+    """The number of shipments (``weight``) scanned in city ``src`` and next in city ``dst``."""
+    located = raw_events.where("trim(location_city) != ''")
+    # Names are made canonical only where their spelling changes, a small part of the scans.
     return (
-        with_next_scan(located, ["location_city"])
+        linked_scans(located, ["location_city"])
         .where("location_city != successor.location_city")
         .select(
             "shipment_id",
@@ -59,7 +60,7 @@ def city_hops(scans: DataFrame) -> DataFrame:
 
 def hub_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank cities by their PageRank in the observed flow of parcels, with what flows in and out."""
-    hops = materialize(city_hops(open_layers(spark, data_dir).scans()))
+    hops = materialize(city_hops(open_layers(spark, data_dir).raw(DELIVERY_EVENTS)))
     flows = (
         hops.selectExpr("stack(2, dst, weight, 0L, src, 0L, weight) AS (node, inflow, outflow)")
         .groupBy("node")

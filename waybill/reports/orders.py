@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE, ORDERS, SHIPMENTS
 from waybill.functions.times import MINUTE, end_of_day, hours_between, time_slot, utc_day
-from waybill.operators.frames import lookup_table
 from waybill.operators.graphs import connected_components
 from waybill.operators.ordering import range_sliced, with_running_totals
+from waybill.operators.skew import lookup_table
 from waybill.operators.spans import slot_spans, with_run_start
 from waybill.plans.lake import open_layers
 from waybill.sources.scratch import materialize
@@ -86,40 +88,50 @@ def customer_volume_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What waits in each warehouse at the end of each snapshot day, against that day's capacity.
 
-    An order waits from its booking until its first shipment leaves. Orders that came and left on
-    the same two days wait together, so snapshots are compared with such cohorts, whose number the
-    calendar bounds, and not with orders.
+    An order waits from its booking until its first shipment leaves. Orders are netted per warehouse
+    and day, and the backlog is the running balance, so no order is compared with any snapshot. The
+    oldest waiting order is the earliest one among those that leave on a later day.
     """
     layers = open_layers(spark, data_dir)
     departures = layers.current(SHIPMENTS).groupBy("order_id")
     departures = departures.agg(utc_day(F.min("actual_departure_ts")).alias("left_on"))
-    cohorts = (
+    stay = {"booked_on": utc_day("order_ts"), "left_on": F.coalesce("left_on", F.lit(date.max))}
+    moves = (
         layers.current(ORDERS)
         .join(departures, "order_id", "left")
-        .groupBy("origin_warehouse_id", utc_day("order_ts").alias("booked_on"), "left_on")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("num_packages").alias("packages"),
-            F.min("order_ts").alias("oldest_ts"),
+        .withColumns(stay)
+        .where("booked_on < left_on")
+        .selectExpr(
+            "origin_warehouse_id AS warehouse_id",
+            """stack(2, booked_on, 1, num_packages, NULL, left_on, -1, -num_packages, order_ts)
+               AS (snapshot_date, orders, packages, leaver_ts)""",
         )
     )
-    waiting = F.expr(
-        f"""origin_warehouse_id = warehouse_id AND booked_on <= {INGEST_DATE}
-            AND (left_on IS NULL OR left_on > {INGEST_DATE})"""
+    snapshots = layers.dim_warehouse().selectExpr(
+        "warehouse_id", f"{INGEST_DATE} AS snapshot_date", "capacity_packages"
     )
-    packages = F.coalesce(F.sum("packages"), F.lit(0))
-    return (
-        layers.dim_warehouse()
-        .join(cohorts, waiting, "left")
-        .withColumnRenamed(INGEST_DATE, "snapshot_date")
-        .groupBy("warehouse_id", "snapshot_date", "capacity_packages")
+    days = (
+        moves.unionByName(snapshots, allowMissingColumns=True)
+        .groupBy("warehouse_id", "snapshot_date")
         .agg(
-            F.coalesce(F.sum("orders"), F.lit(0)).alias("waiting_orders"),
-            packages.alias("waiting_packages"),
-            (packages / F.col("capacity_packages")).alias("utilisation"),
-            hours_between(F.min("oldest_ts"), end_of_day("snapshot_date")).alias("oldest_wait_hours"),
+            F.max("capacity_packages").alias("capacity_packages"),
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+            F.coalesce(F.sum("packages"), F.lit(0)).alias("packages"),
+            F.min("leaver_ts").alias("leaver_ts"),
         )
     )
+    warehouse = Window.partitionBy("warehouse_id")
+    so_far = warehouse.orderBy("snapshot_date")
+    later = warehouse.orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
+    orders, packages = F.sum("orders").over(so_far), F.sum("packages").over(so_far)
+    longest_wait = hours_between(F.min("leaver_ts").over(later), end_of_day("snapshot_date"))
+    return days.select(
+        *snapshots.columns,
+        orders.alias("waiting_orders"),
+        packages.alias("waiting_packages"),
+        (packages / F.col("capacity_packages")).alias("utilisation"),
+        F.when(orders > 0, longest_wait).alias("oldest_wait_hours"),
+    ).where("capacity_packages IS NOT NULL")
 
 
 def double_bookings(orders: DataFrame, max_gap: int = DOUBLE_BOOKING_SECONDS) -> DataFrame:

@@ -50,7 +50,7 @@ def delivery_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_rolling_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's on-time rate per delivery day, and pooled over the last seven calendar days."""
+    """Each carrier's on-time rate per delivery day, and pooled over the last seven days."""
     week = Window.partitionBy("carrier").orderBy(F.unix_date("delivery_date")).rangeBetween(-6, 0)
     deliveries_7d = F.sum("deliveries").over(week)
     return (
@@ -96,7 +96,9 @@ def lane_carrier_ranking(spark: SparkSession, data_dir: str, min_deliveries: int
         .current_facts()
         .where("actual_delivery_ts IS NOT NULL")
         .groupBy("origin_warehouse_id", "destination_city", "carrier")
-        .agg(F.count("*").alias("deliveries"), on_time_deliveries(), F.sum("cost_eur").alias("cost"))
+        .agg(
+            F.count("*").alias("deliveries"), on_time_deliveries(), F.sum("cost_eur").alias("cost")
+        )
     )
     lane = ("origin_warehouse_id", "city")
     best_first = Window.partitionBy(*lane).orderBy(

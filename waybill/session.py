@@ -60,7 +60,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
-    """Yield a function that starts a Spark action without waiting for it. The block waits for all."""
+    """Yield a function that starts a Spark action without waiting. The block waits for all."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
 

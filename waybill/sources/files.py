@@ -18,16 +18,20 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waybill.sources import storage
+from waybill.sources.scratch import temporary_folder
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BUFFER_BYTES = 1 << 20
+_PIECES_PER_PART = 100_000
 _LISTING = pa.schema([("object_key", pa.string()), ("size_bytes", pa.int64())])
 
 
@@ -37,21 +41,41 @@ def list_files(folders: DataFrame, root: str) -> DataFrame:
     return folders.select("folder").mapInArrow(task, "object_key string, size_bytes long")
 
 
-def write_files(pieces: DataFrame, root: str) -> None:
-    """Write one UTF-8 file per ``object_key``, holding its ``text`` pieces by ``position``."""
-    ordered = pieces.repartition("object_key").sortWithinPartitions("object_key", "position")
-    task = partial(_write_task, storage.qualified(pieces.sparkSession, root))
-    _run(ordered.select("object_key", "text"), task)
+def write_files(pieces: DataFrame, root: str, part_length: int = _PIECES_PER_PART) -> None:
+    """Write one UTF-8 file per ``object_key``, holding its ``text`` pieces by ``position``.
+
+    Positions count from 1. If a file has more than ``part_length`` pieces, many tasks sort and
+    write a part each, and all that is left for a single task is to join the parts' bytes.
+    """
+    if pieces.where(F.col("position") > part_length).isEmpty():
+        _write_whole(pieces, root)
+        return
+    part_no = F.expr(f"(position - 1) DIV {part_length}")
+    part = F.format_string("%s/%019d", "object_key", part_no)
+    files = pieces.groupBy("object_key").agg(F.sort_array(F.collect_set(part)).alias("parts"))
+    with temporary_folder(pieces.sparkSession) as parts_root:
+        _write_whole(pieces.withColumn("object_key", part), parts_root)
+        _concatenate(files, parts_root, root)
 
 
 def copy_files(files: DataFrame, source_root: str, target_root: str) -> None:
     """Copy each ``object_key`` from one root to the other, byte for byte."""
+    _concatenate(files.withColumn("parts", F.array("object_key")), source_root, target_root)
+
+
+def _write_whole(pieces: DataFrame, root: str) -> None:
+    ordered = pieces.repartition("object_key").sortWithinPartitions("object_key", "position")
+    task = partial(_write_task, storage.qualified(pieces.sparkSession, root))
+    _run(ordered.select("object_key", F.col("text").cast("binary")), task)
+
+
+def _concatenate(files: DataFrame, source_root: str, target_root: str) -> None:
     spark = files.sparkSession
     task = partial(
         _copy_task, storage.qualified(spark, source_root), storage.qualified(spark, target_root)
     )
     # A list of names is tiny next to the work it stands for; by its size it would get one task.
-    spread = files.select("object_key").repartition(spark.sparkContext.defaultParallelism)
+    spread = files.select("object_key", "parts").repartition(spark.sparkContext.defaultParallelism)
     _run(spread, task)
 
 
@@ -73,19 +97,34 @@ def _list_task(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _write_task(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = _connect(root)
-    for object_key, pieces in groupby(_rows(batches), key=itemgetter(0)):
-        _publish(filesystem, base, object_key, (text.encode() for _, text in pieces))
+    for object_key, blocks in groupby(_blocks(batches), key=itemgetter(0)):
+        _publish(filesystem, base, object_key, (block for _, block in blocks))
     return iter(())
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The pieces that each file has in each batch, joined without a Python step per piece."""
+    for batch in batches:
+        keys, pieces = batch.columns
+        runs = pc.run_end_encode(keys)
+        by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], pieces)
+        blocks = pc.binary_join(by_file, pa.scalar(b"", pieces.type))
+        yield from zip(runs.values.to_pylist(), blocks.to_pylist(), strict=True)
+
+
 def _copy_task(
     source_root: str, target_root: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     source, source_base = _connect(source_root)
     target, target_base = _connect(target_root)
-    for (object_key,) in _rows(batches):
-        with source.open_input_stream(f"{source_base}/{object_key}", compression=None) as stream:
-            _publish(target, target_base, object_key, iter(partial(stream.read, _BUFFER_BYTES), b""))
+
+    def content(parts: list[str]) -> Iterator[bytes]:
+        for part in parts:
+            with source.open_input_stream(f"{source_base}/{part}", compression=None) as stream:
+                yield from iter(partial(stream.read, _BUFFER_BYTES), b"")
+
+    for object_key, parts in _rows(batches):
+        _publish(target, target_base, object_key, content(parts))
     return iter(())
 
 

@@ -51,9 +51,11 @@ class KeyedTable:
         paths = [self._data_folder(*commit) for commit in self._live_commits(before)]
         if not paths:
             return literal_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(f"{self.schema}, _version long, _deleted boolean").parquet(*paths)
+        reader = self.spark.read.schema(f"{self.schema}, _version long, _deleted boolean")
+        rows = reader.parquet(*paths)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            # Spark cannot split a hot key on this side of a semi join, so it is collapsed first.
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(paths) > 1:
             rows = self._resolve(rows)
         return rows.selectExpr(*self._columns())
@@ -67,8 +69,8 @@ class KeyedTable:
         rows = self._versioned(upserts, 2 * batch_no + 1)
         live = self._live_commits()
         if live and deletes is not None:
-            gone = deletes.selectExpr(*self.keys, f"{2 * batch_no}L AS _version", "true AS _deleted")
-            rows = rows.unionByName(gone, allowMissingColumns=True)
+            tombstone = (*self.keys, f"{2 * batch_no}L AS _version", "true AS _deleted")
+            rows = rows.unionByName(deletes.selectExpr(*tombstone), allowMissingColumns=True)
         kind = _CHANGES if 0 < len(live) < self.snapshot_every else _SNAPSHOT
         if live and kind == _SNAPSHOT:
             rows = self._resolve(rows.unionByName(self._versioned(self.read(), -1)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.entities import ENTITIES, INGEST_DATE, Entity
-from waybill.functions.parsing import json_object_sql
+from waybill.functions.parsing import json_texts_sql
 from waybill.functions.text import decoded_path
 from waybill.operators.frames import literal_frame
 from waybill.sources import storage
@@ -112,7 +112,7 @@ def blank_line_sql(line: str) -> str:
 
 def json_record_sql(line: str, entity: Entity) -> str:
     """A SQL generator of the entity's fields from one JSON line; all null if the line is broken."""
-    return f"inline(array({json_object_sql(line, entity.text_schema)}))"
+    return f"inline(array({json_texts_sql(line, entity.field_names)}))"
 
 
 def _records(reader, paths: str | list[str], entity: Entity) -> DataFrame:

@@ -35,7 +35,9 @@ _FEED = "landing_feed_lines.parquet"
 _ROW_COUNTER_BITS = 33
 
 
-def read_lines(spark: SparkSession, folder: str, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
+def read_lines(
+    spark: SparkSession, folder: str, entities: Iterable[Entity] = ENTITIES
+) -> DataFrame:
     """The lines of the given entities' files, from an archive or from a landing folder itself.
 
     ``line_no`` sorts a file's lines, but only an archive promises that it counts them.

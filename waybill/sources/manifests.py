@@ -96,7 +96,8 @@ def flatten_manifests(manifests: DataFrame) -> DataFrame:
         F.expr(json_object_sql("body", "ingest_date string")).isNotNull().alias("complete"),
         F.from_json("body", _BODY_SCHEMA).alias("document"),
     ).withColumn(
-        "document", F.expr("CASE WHEN complete AND document._corrupt_record IS NULL THEN document END")
+        "document",
+        F.expr("CASE WHEN complete AND document._corrupt_record IS NULL THEN document END"),
     )
     entries = F.coalesce(F.array_size("document.errors"), F.lit(0))
     state = (

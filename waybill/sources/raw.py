@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waybill.entities import ENTITIES, INGEST_DATE, LINEAGE, Entity, with_lineage_schema
 from waybill.operators.frames import ingest_dates
 from waybill.sources import storage
-from waybill.sources.dated_table import DatedTable
+from waybill.sources.dated_table import DatedTable, folder_dates
 
 
 def raw_schema(entity: Entity) -> str:
@@ -32,7 +32,7 @@ def read_raw(
     spark: SparkSession, raw_dir: str, entity: Entity, dates: Collection[date] | None = None
 ) -> DataFrame:
     """An entity's raw rows of the given dates, or of all, from a raw folder of either layout."""
-    extract = f"{raw_dir}/raw_{entity.name}.parquet"
+    extract = _extract_path(raw_dir, entity)
     if storage.exists(spark, extract):
         day = F.col(INGEST_DATE)
         # Joins would add the null test to some scans only, and unequal scans share no shuffle.
@@ -56,5 +56,19 @@ def stream_raw(spark: SparkSession, raw_dir: str, entity: Entity) -> DataFrame:
 def raw_dates(
     spark: SparkSession, raw_dir: str, entities: Iterable[Entity] = ENTITIES
 ) -> list[date]:
-    """The sorted ingest dates on which any of the entities has raw rows."""
-    return ingest_dates(*(read_raw(spark, raw_dir, entity) for entity in entities))
+    """The sorted ingest dates on which any of the entities was loaded.
+
+    Only an extract has to be scanned for them; the loader's folders are named after their dates.
+    """
+    days, unnamed = set(), []
+    for entity in entities:
+        named = folder_dates(spark, raw_table(spark, raw_dir, entity).folder)
+        if named and not storage.exists(spark, _extract_path(raw_dir, entity)):
+            days.update(named)
+        else:
+            unnamed.append(read_raw(spark, raw_dir, entity))
+    return sorted(days.union(ingest_dates(*unnamed) if unnamed else []))
+
+
+def _extract_path(raw_dir: str, entity: Entity) -> str:
+    return f"{raw_dir}/raw_{entity.name}.parquet"

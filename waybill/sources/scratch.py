@@ -55,22 +55,29 @@ def stored(rows: DataFrame, folder: str | None, partition_by: str | None = None)
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a :func:`materialize` whose results belong to ``spark`` and are freed after the block."""
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a :func:`new_folder` that is freed as soon as the block ends."""
     folder = new_folder(spark, "stage")
-
-    def stage(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
     try:
-        yield stage
+        yield folder
     finally:
         filesystem, location = storage.resolve(spark, folder)
         filesystem.delete(location, True)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a :func:`materialize` whose results belong to ``spark`` and last for the block."""
+    with temporary_folder(spark) as folder:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex[:12]}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield stage
+
+
 def _run_folder(spark: SparkSession) -> str:
     root = shared_folder(spark)
     run = (spark.sparkContext.applicationId, root)

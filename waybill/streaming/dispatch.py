@@ -11,7 +11,7 @@ from waybill.functions.parsing import parse_sql, present_sql
 from waybill.functions.times import DAY, hours_between, time_slot
 from waybill.operators.scans import is_timely
 from waybill.sources.keyed_table import KeyedTable
-from waybill.streaming.job import HORIZON, StreamJob
+from waybill.streaming.job import StreamJob, first_sightings
 
 _BOOKING = ["order_id", "order_ts"]
 
@@ -53,15 +53,13 @@ class OrderDispatch(StreamJob):
         return self._dispatches().read()
 
     def _timely(self, entity: Entity, ids: list[str], instant: str) -> DataFrame:
-        return (
+        rows = (
             self.raw(entity)
             .where(" AND ".join(map(present_sql, ids)))
             .selectExpr(*ids, f"{parse_sql(instant, 'timestamp')} AS {instant}", INGEST_DATE)
             .where(is_timely(instant))
-            .drop(INGEST_DATE)
-            .withWatermark(instant, HORIZON)
-            .dropDuplicates()
         )
+        return first_sightings(rows.drop(INGEST_DATE), instant)
 
     def _dispatches(self) -> KeyedTable:
         schema = """

@@ -30,6 +30,7 @@ from waybill.plans.lake import open_layers
 from waybill.plans.reconcile import reconciled_counts
 from waybill.session import concurrently, for_each
 from waybill.sources import storage
+from waybill.sources.keyed_table import KeyedTable
 from waybill.sources.landing import stream_landing
 from waybill.sources.raw import raw_table
 from waybill.sources.scratch import materialize, staging
@@ -129,11 +130,12 @@ class EventValidator(ValidatingJob):
         dates = ingest_dates(batch)
         with staging(self.spark) as stage:
             judged = stage(judge(batch, self.entity, self._parents(dates)))
+            good, bad = accepted(judged, self.entity), rejected(judged, self.entity)
             valid, quarantined = concurrently(
                 self.spark,
                 [
-                    partial(self._write_output, "valid", accepted(judged, self.entity), batch_no),
-                    partial(self._write_output, "quarantine", rejected(judged, self.entity), batch_no),
+                    partial(self._write_output, "valid", good, batch_no),
+                    partial(self._write_output, "quarantine", bad, batch_no),
                 ],
             )
         reconciled_counts(
@@ -155,20 +157,20 @@ class LiveShipmentFacts(ValidatingJob):
     def read(self) -> DataFrame:
         return self._facts().read()
 
-    def _facts(self):
+    def _facts(self) -> KeyedTable:
         return self.table("facts", star.CURATED_SCHEMAS[star.FACT_SHIPMENTS], SHIPMENTS.key)
 
     def _curate(self, batch: DataFrame, batch_no: int) -> None:
         parents = self._parents(ingest_dates(batch))
         with staging(self.spark) as stage:
             judged = stage(judge(deduplicate(batch, SHIPMENTS.key), SHIPMENTS, parents))
-            shipments = accepted(judged, SHIPMENTS)
+            shipments, bad = accepted(judged, SHIPMENTS), rejected(judged, SHIPMENTS)
             facts = star.shipment_facts(shipments, parents[ORDERS.name], parents[ROUTES.name])
             newest = partial(latest_per_key, keys=[SHIPMENTS.key])
             concurrently(
                 self.spark,
                 [
-                    partial(self._write_output, "quarantine", rejected(judged, SHIPMENTS), batch_no),
+                    partial(self._write_output, "quarantine", bad, batch_no),
                     partial(self._facts().merge, batch_no, facts, newest),
                 ],
             )

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from waybill.entities import DELIVERY_EVENTS, INGEST_DATE, Entity
 from waybill.operators.frames import date_batches, ingest_dates
 from waybill.operators.scans import MAX_LAG_DAYS, SCAN_COLUMNS, is_timely, scan_rows
+from waybill.operators.skew import thin_out_copies
 from waybill.plans.lake import open_layers
 from waybill.session import concurrently, default_settings, is_local
 from waybill.sources.keyed_table import KeyedTable
@@ -42,6 +43,11 @@ _STREAM_SETTINGS = {
 }
 
 
+def first_sightings(rows: DataFrame, instant: str) -> DataFrame:
+    """Each row of a stream of timely rows once. A row too old to be sent again is forgotten."""
+    return thin_out_copies(rows).withWatermark(instant, HORIZON).dropDuplicates()
+
+
 class StreamJob(ABC):
     """A job that watches ``source_dir``, and keeps its checkpoints and outputs under ``folder``."""
 
@@ -65,7 +71,8 @@ class StreamJob(ABC):
         settings = dict(_STREAM_SETTINGS)
         if is_local(self.spark):
             # State is split once and for all, and adaptive execution cannot merge its partitions.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
         with default_settings(self.spark, settings):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
@@ -114,11 +121,11 @@ class StreamJob(ABC):
         return stream_raw(self.spark, self.source_dir, entity)
 
     def timely_scans(self, event_types: Sequence[str] | None = None) -> DataFrame:
-        """Each timely scan once, as a stream. A scan too old to be sent again is forgotten."""
+        """Each timely scan once, as a stream."""
         rows = scan_rows(self.raw(DELIVERY_EVENTS)).where(is_timely("event_ts"))
         if event_types:
             rows = rows.where(F.col("event_type").isin(*event_types))
-        return rows.select(*SCAN_COLUMNS).withWatermark("event_ts", HORIZON).dropDuplicates()
+        return first_sightings(rows.select(*SCAN_COLUMNS), "event_ts")
 
     def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         """One of the job's stored tables."""
@@ -129,7 +136,7 @@ class StreamJob(ABC):
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
     def upsert(self, updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-        """Keep a table equal to a streaming aggregate, by writing the rows that each batch changes."""
+        """Keep a table equal to a streaming aggregate, by writing what each batch changes."""
 
         def write(batch: DataFrame, batch_no: int) -> None:
             if table.has_batch(batch_no):

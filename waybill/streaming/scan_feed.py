@@ -98,7 +98,9 @@ class FailureRate(StreamJob):
         return self.table("windows", schema, "window_start", "location_city")
 
 
-def stream_dedup_scans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_dedup_scans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Replay the stored events through a :class:`ScanFeed`."""
     return ScanFeed.replay(spark, data_dir, output_dir).read()
 

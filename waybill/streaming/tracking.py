@@ -1,8 +1,8 @@
 """Following each shipment through its scans, which come late and out of order.
 
 What is known about a shipment is kept in stored tables rather than in operator state, which would
-grow without end and send all scans of the standing shipment to one task. Each batch is first reduced
-to a few rows per shipment, and only those are merged with what is stored.
+grow without end and send all scans of the standing shipment to one task. Each batch is first
+reduced to a few rows per shipment, and only those are merged with what is stored.
 """
 
 from __future__ import annotations
