@@ -10,12 +10,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.feeds import values
+from waybill.entities import DELIVERY_EVENTS
 from waybill.operators import checks, graphs, ordering, percentiles
-from waybill.operators.bloom import KeyFilter
+from waybill.operators.bloom import KeyFilter, probably_among
 from waybill.operators.frames import literal_frame, repeat_rows
 from waybill.operators.ordering import SLICE
+from waybill.operators.scans import linked_scans
+from waybill.operators.skew import thin_out_copies
 from waybill.quality.rejections import stratified_sample
+from waybill.sources.raw import read_raw
+from waybill.specification import with_definitions
 
 
 @pytest.fixture
@@ -45,6 +51,24 @@ def test_successors_link_across_slices(spark, grouped):
     assert set(values(found, "key", "n", "next")) == set(expected)
 
 
+@pytest.mark.parametrize("hot_key_rows", [0, 100, 10_000])
+def test_scans_are_linked_alike_whichever_shipments_count_as_hot(spark, awkward_dir, hot_key_rows):
+    expected = """-- uses: layers
+        SELECT shipment_id, event_id, event_ts, lead(event_id) OVER journey AS next_id,
+            lead(location_city) OVER journey AS next_city
+        FROM scans WINDOW journey AS (
+            PARTITION BY shipment_id ORDER BY event_ts, step, event_id, location_city)"""
+    events = read_raw(spark, awkward_dir, DELIVERY_EVENTS)
+    linked = linked_scans(events, ["event_id", "location_city"], hot_key_rows).selectExpr(
+        "shipment_id",
+        "event_id",
+        "event_ts",
+        "successor.event_id AS next_id",
+        "successor.location_city AS next_city",
+    )
+    assert_same_rows(linked, run_sql(awkward_dir, with_definitions(expected)))
+
+
 @pytest.mark.parametrize("by_range", [False, True])
 def test_running_totals_continue_across_slices(spark, grouped, by_range):
     rows = sliced(spark, grouped)
@@ -135,6 +159,22 @@ def test_a_key_filter_never_forgets_and_seldom_errs(spark, tmp_path):
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 20_000 * 5
 
 
+def test_narrowing_keeps_every_wanted_row_and_hardly_any_other(spark):
+    rows = spark.range(20_000).selectExpr("string(id DIV 2) AS key", "id % 2 AS day")
+    kept = values(probably_among(rows, rows.where("day = 1")), "day")
+    assert kept.count(1) == 10_000
+    assert kept.count(0) < 10
+
+
+def test_thinning_out_copies_loses_no_distinct_row(spark):
+    rows = spark.range(0, 60_000, numPartitions=2).selectExpr(
+        "if(id % 3 = 0, NULL, string(id)) AS key", "timestamp_seconds(id % 3) AS at"
+    )
+    thinned = thin_out_copies(rows)
+    assert thinned.where("key IS NULL").count() <= 10
+    assert_same_rows(thinned.distinct(), rows.distinct())
+
+
 def test_rows_are_repeated_exactly(spark):
     times = {"none": 0, "one": 1, "many": 250_001}
     rows = repeat_rows(literal_frame(spark, times.items(), "name string, times long"), "times")

@@ -7,6 +7,7 @@ on the word's number, and both spread evenly because the number is a hash.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,9 @@ from waybill.sources import storage
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 6
 
+# The most rows, of two numbers each, that a broadcast filter can have.
+_BROADCAST_WORDS = 1 << 20
+
 
 @dataclass(frozen=True)
 class KeyFilter:
@@ -29,26 +33,42 @@ class KeyFilter:
     def build(self, keys: DataFrame, column: str, expected_keys: int) -> None:
         """Store the filter of a column's values, which may repeat, in a new folder."""
         words = expected_keys // _KEYS_PER_WORD + 1
-        filled = keys.groupBy(_word_no(column, words).alias("word_no"))
-        filled = filled.agg(F.bit_or(_bits(column)).alias("bits")).sortWithinPartitions("word_no")
+        filled = _filled_words(keys, [column], words).sortWithinPartitions("word_no")
         filled.write.option("compression", "zstd").parquet(f"{self.folder}/words={words}")
 
     def certainly_absent(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose value is surely no key. A small share of the others is held back too."""
         (words,) = map(int, storage.partition_values(self.spark, self.folder, "words"))
         stored = self.spark.read.schema("word_no long, bits long").parquet(self.folder)
-        wanted = _bits(column)
-        known = (F.col("word_no") == _word_no(column, words)) & (
-            F.col("bits").bitwiseAND(wanted) == wanted
-        )
-        return rows.join(stored, known, "left_anti")
+        return rows.join(stored, _is_known([column], words), "left_anti")
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that equal one of ``wanted`` in its columns, and some others, without a shuffle.
+
+    This narrows a table ahead of an aggregate. A semi join would shuffle the rows before their
+    copies have collapsed. The filter has a fixed size, and beyond some ten million keys it merely
+    lets more rows through.
+    """
+    words = F.broadcast(_filled_words(wanted, wanted.columns, _BROADCAST_WORDS))
+    return rows.join(words, _is_known(wanted.columns, _BROADCAST_WORDS), "left_semi")
+
+
+def _filled_words(keys: DataFrame, columns: Sequence[str], words: int) -> DataFrame:
+    by_word = keys.groupBy(_word_no(columns, words).alias("word_no"))
+    return by_word.agg(F.bit_or(_bits(columns)).alias("bits"))
+
+
+def _is_known(columns: Sequence[str], words: int) -> Column:
+    bits = _bits(columns)
+    return (F.col("word_no") == _word_no(columns, words)) & (F.col("bits").bitwiseAND(bits) == bits)
 
 
-def _word_no(column: str, words: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(words))
+def _word_no(columns: Sequence[str], words: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(words))
 
 
-def _bits(column: str) -> Column:
-    digest = f"xxhash64({column}, 'bits')"
+def _bits(columns: Sequence[str]) -> Column:
+    digest = f"xxhash64({', '.join(columns)}, 'bits')"
     places = (f"int(shiftright({digest}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
     return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

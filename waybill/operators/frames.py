@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from waybill.entities import ENTITIES, INGEST_DATE, Entity
 
-_COPIES_PER_TASK = 100_000
+_COPIES_PER_TASK = 10_000
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

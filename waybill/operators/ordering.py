@@ -1,8 +1,8 @@
 """Ordered operations on groups of any size.
 
 A plain window sorts each group in one task, which fails when one group holds a third of a table.
-Here a group is cut into *slices*: runs of its order, such as minutes. Windows work inside a slice,
-and only a row or two per slice is brought together to link the slices of a group.
+Here a group is cut into *slices*: runs of its order. Windows work inside a slice, and only one
+row per slice is brought together to link the slices of a group.
 """
 
 from __future__ import annotations
@@ -30,18 +30,21 @@ def with_successor(
 ) -> DataFrame:
     """Add ``successor``: a struct of the ``carried`` columns of the group's next row, or null.
 
-    ``order`` must be total within a group, and the column ``SLICE`` must never fall along it.
+    ``order`` must be total within a group. The conditions of :func:`with_running_totals` apply.
     """
-    following = F.lead(F.struct(*carried))
-    in_slice = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    rows = rows.withColumns(
-        {"_next": following.over(in_slice), "_place": F.row_number().over(in_slice)}
+    own = F.struct(*carried)
+    next_head = F.lead("_head").over(Window.partitionBy(*keys).orderBy(SLICE))
+    bridges = (
+        rows.groupBy(SLICE, *keys)
+        .agg(F.min_by(own, F.struct(*order)).alias("_head"))
+        .select(SLICE, *keys, next_head.alias("_next_head"))
+    )
+    next_row = F.lead(own).over(Window.partitionBy(SLICE, *keys).orderBy(*order))
+    return (
+        rows.join(bridges, [SLICE, *keys])
+        .withColumn("successor", F.coalesce(next_row, "_next_head"))
+        .drop(SLICE, "_next_head")
     )
-    # The first and last rows of all slices of a group meet; the rows between them stay apart.
-    is_inner = (F.col("_place") > 1) & F.col("_next").isNotNull()
-    across_slices = Window.partitionBy(F.when(is_inner, F.col(SLICE)), *keys).orderBy(*order)
-    successor = F.coalesce("_next", following.over(across_slices))
-    return rows.withColumn("successor", successor).drop("_next", "_place", SLICE)
 
 
 def with_running_totals(

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.entities import DELIVERY_EVENTS, EVENT_TYPES, INGEST_DATE
-from waybill.functions.times import MINUTE, time_slot, utc_day
-from waybill.operators.frames import union_all
-from waybill.operators.ordering import SLICE, with_successor
-from waybill.operators.skew import HOT_KEY_ROWS, split_off_hot_keys
+from waybill.functions.times import utc_day
+from waybill.operators.ordering import range_sliced, with_successor
+from waybill.operators.skew import HOT_KEY_ROWS, hot_key_filter
 from waybill.operators.validation import as_typed, sound_rows
 
 SCAN_COLUMNS = ("event_id", "shipment_id", "event_ts", "event_type", "location_city")
@@ -24,6 +23,8 @@ SCAN_COLUMNS = ("event_id", "shipment_id", "event_ts", "event_type", "location_c
 SCAN_ORDER_TYPE = """struct<
     event_ts timestamp, step_no int, event_id string, location_city string, event_type string>"""
 
+_ORDER = ("event_ts", "_step_no", "event_id", "location_city")
+
 # A row is timely if it arrives on the day of its time, or at most this many days later.
 MAX_LAG_DAYS = 14
 
@@ -65,26 +66,32 @@ def linked_scans(
     """Each scan once, with the ``carried`` columns of its shipment's next scan as ``successor``.
 
     An ordinary shipment is deduplicated and sorted behind a single shuffle. Only the few with more
-    than ``hot_key_rows`` rows take the longer way through slices of one minute.
+    than ``hot_key_rows`` rows take the longer way through slices of even size.
     """
-    ordinary, hot = split_off_hot_keys(raw_events, "shipment_id", hot_key_rows)
-    order = ["event_ts", "_step_no", "event_id", "location_city"]
+    is_hot = hot_key_filter(raw_events, "shipment_id", hot_key_rows)
+    if is_hot is None:
+        return _linked_whole(raw_events, carried)
+    ordinary = _linked_whole(raw_events.where(~is_hot), carried)
+    return ordinary.unionByName(_linked_in_slices(raw_events.where(is_hot), carried))
+
 
+def _linked_whole(raw_events: DataFrame, carried: Sequence[str]) -> DataFrame:
     # Ids share a long prefix, so they sort much faster behind their hash.
-    journey = Window.partitionBy(F.xxhash64("shipment_id"), "shipment_id").orderBy(*order)
-    whole = (
-        scan_rows(ordinary)
-        .select(*SCAN_COLUMNS)
-        .repartition("shipment_id")
-        .withColumn("_step_no", step_no())
-        .withColumn("_next", F.lead(F.struct(*SCAN_COLUMNS)).over(journey))
+    journey = Window.partitionBy("_hash", "shipment_id").orderBy(*_ORDER)
+    following = {f"_next_{name}": F.lead(name).over(journey) for name in (*_ORDER, *carried)}
+    successor = F.struct(*(F.col(f"_next_{name}").alias(name) for name in carried))
+    has_successor = F.col("_next_event_ts").isNotNull()
+    return (
+        scan_rows(raw_events)
+        .withColumns({"_hash": F.xxhash64("shipment_id"), "_step_no": step_no()})
+        .withColumns(following)
         # Copies sort next to each other, so the last of them stands for all.
-        .where(~F.col("_next").eqNullSafe(F.struct(*SCAN_COLUMNS)))
+        .where(" OR ".join(f"NOT {name} <=> _next_{name}" for name in _ORDER))
+        .select(*SCAN_COLUMNS, F.when(has_successor, successor).alias("successor"))
     )
-    successor = F.struct(*(F.col("_next")[name].alias(name) for name in carried))
-    whole = whole.withColumn("successor", F.when(F.col("_next").isNotNull(), successor))
 
-    slices = {"_step_no": step_no(), SLICE: time_slot("event_ts", MINUTE)}
-    sliced = distinct_scans(hot).withColumns(slices)
-    sliced = with_successor(sliced, ["shipment_id"], order, carried)
-    return union_all(rows.select(*SCAN_COLUMNS, "successor") for rows in (whole, sliced))
+
+def _linked_in_slices(raw_events: DataFrame, carried: Sequence[str]) -> DataFrame:
+    scans = distinct_scans(raw_events).withColumn("_step_no", step_no())
+    sliced = range_sliced(scans, "shipment_id", *_ORDER)
+    return with_successor(sliced, ["shipment_id"], _ORDER, carried).drop("_step_no")

@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waybill.sources.scratch import materialize
-
 # A key with at most this many rows is no burden to the task that gets it.
 HOT_KEY_ROWS = 50_000
 
+_BUCKETS = 1 << 16
+_HOT_FACTOR = 4
+
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate to one row per key, for a join on that key whose other side may have a hot one.
@@ -23,17 +24,17 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
-def split_off_hot_keys(
-    rows: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS
-) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is small enough to be shuffled whole, and the rows of the other keys.
+def hot_key_filter(rows: DataFrame, key: str, max_rows: int = HOT_KEY_ROWS) -> Column | None:
+    """A condition that holds for the rows of every hot key and of few others; None if none is hot.
 
-    Rows with a null key are in neither. The hot keys are counted from their column alone and
-    stored, so Spark knows how few they are before it plans the two joins.
+    Rows are counted per hash bucket of their key, so neither the counts nor the condition grow with
+    the table. A bucket is hot if it has more than ``max_rows`` and several times its even share.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    hot = materialize(keyed.groupBy(key).count().where(F.col("count") > hot_key_rows).select(key))
-    return keyed.join(hot, key, "left_anti"), keyed.join(hot, key, "left_semi")
+    bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
+    sizes = rows.groupBy(bucket.alias("bucket")).count().toArrow().to_pydict()
+    limit = max(max_rows, _HOT_FACTOR * sum(sizes["count"]) / _BUCKETS)
+    hot = [each for each, size in zip(sizes["bucket"], sizes["count"], strict=True) if size > limit]
+    return bucket.isin(hot) if hot else None
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:

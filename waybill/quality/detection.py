@@ -31,7 +31,7 @@ def judge_faults(faults: DataFrame, layers: Layers) -> DataFrame:
 
     def verdicts(entity: Entity) -> DataFrame:
         listed = faults.where((F.col("entity") == entity.name) & F.expr(present_sql("pk_value")))
-        wanted = listed.selectExpr(f"pk_value AS {entity.key}", INGEST_DATE).distinct()
+        wanted = listed.selectExpr(f"pk_value AS {entity.key}", INGEST_DATE)
         return layers.verdicts(entity, wanted).withColumnRenamed(entity.key, "pk_value")
 
     found = lookup_table(

@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from waybill.entities import CLOSING_EVENTS, DELIVERY_EVENTS, EVENT_TYPES, OPEN_STATUSES, SHIPMENTS
 from waybill.functions.text import place_name
-from waybill.functions.times import HOUR, end_of_day, hours_between, seconds_between
+from waybill.functions.times import end_of_day, hours_between
 from waybill.operators.frames import last_ingest_date
-from waybill.operators.percentiles import (
-    FREQUENCY,
-    VALUE,
-    mean_value,
-    percentile,
-    rank_values,
-    value_counts,
-)
+from waybill.operators.percentiles import FREQUENCY, VALUE, mean_value, percentile, rank_values
 from waybill.operators.scans import linked_scans, scan_order, scan_rows
 from waybill.plans.lake import open_layers
+from waybill.sources.scratch import materialize
 
 # The column that holds the time of each milestone's first scan.
 MILESTONES = {
@@ -53,16 +47,19 @@ def scan_leg_times(spark: SparkSession, data_dir: str) -> DataFrame:
     legs = (
         linked_scans(open_layers(spark, data_dir).raw(DELIVERY_EVENTS), ["event_ts", "event_type"])
         .where("successor IS NOT NULL")
-        .select(
-            place_name("location_city").alias("city"),
+        .groupBy(
+            F.col("location_city").alias("city"),
             F.col("event_type").alias("from_type"),
             F.col("successor.event_type").alias("to_type"),
-            seconds_between("event_ts", "successor.event_ts").alias("seconds"),
+            hours_between("event_ts", "successor.event_ts").alias(VALUE),
         )
+        .agg(F.count("*").alias(FREQUENCY))
+        # After counting, a name is made canonical once per duration and not once per scan.
+        .withColumn("city", place_name("city"))
     )
     stage = ["city", "from_type", "to_type"]
     return (
-        rank_values(value_counts(legs, stage, F.col("seconds") / HOUR), stage)
+        rank_values(materialize(legs), stage)
         .groupBy(*stage)
         .agg(
             F.sum(FREQUENCY).alias("legs"),
