@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_extract
@@ -40,6 +41,15 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_extract(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, awkward_dir) -> str:
+    """An extract whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward_dir).glob("*.parquet"):
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     """An empty lake."""

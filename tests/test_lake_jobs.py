@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests import feeds
 from tests.comparison import assert_same_rows
@@ -15,7 +18,7 @@ from waybill.plans.catalog import catalog_summary, register_lake
 from waybill.plans.census import table_census
 from waybill.plans.curate import curate_dates
 from waybill.plans.daily import backfill, run_date, run_dates, run_outcomes
-from waybill.plans.journal import CURATE, LOAD, VALIDATE
+from waybill.plans.journal import CURATE, LOAD, STARTED, VALIDATE
 from waybill.plans.lake import Lake
 from waybill.plans.load import load_dates
 from waybill.plans.reconcile import ReconciliationError
@@ -106,6 +109,43 @@ def test_backfill_builds_unfinished_dates_once(spark, tmp_path):
     assert values(facts(lake), "ingest_date") == [day(1), day(2)]
 
 
+@pytest.mark.parametrize("moved", [["curated_dir"], ["curated_dir", "processed_dir"]])
+def test_backfill_rebuilds_a_finished_date_whose_folders_are_gone(lake, tmp_path, moved):
+    feeds.write_landing(lake.landing_dir, feeds.delivery())
+    assert run_date(lake, DAY)
+    processed = files_of(lake.processed_dir)
+    bereft = dataclasses.replace(lake, **{name: str(tmp_path / name) for name in moved})
+    assert backfill(bereft) == [DAY]
+    assert_same_rows(facts(bereft), facts(lake))
+    assert files_of(lake.processed_dir) == processed
+    assert backfill(bereft) == []
+
+
+def test_a_stage_refuses_a_date_whose_input_is_gone_or_unfinished(lake, tmp_path, capsys):
+    feeds.write_landing(lake.landing_dir, feeds.delivery())
+    root = ["--lake", str(tmp_path / "lake")]
+    on_day = [*root, "--date", str(DAY)]
+    assert [main([stage, *on_day]) for stage in ("load", "curate", "validate")] == [0, 1, 0]
+    assert main(["curate", *on_day]) == main(["status", *root]) == 0
+
+    assert main(["load", *on_day, "--landing-dir", str(tmp_path / "expired")]) == 1
+    assert main(["validate", *root, "--date", str(day(1))]) == 1
+    lake.journal.record(LOAD, STARTED, [DAY])
+    assert main(["validate", *on_day]) == main(["status", *root]) == 1
+    assert f"{DAY} {LOAD} {STARTED}" in capsys.readouterr().out
+    assert lake.raw(SHIPMENTS).read().count() == facts(lake).count() == 1
+
+
+@pytest.mark.parametrize("name", ["inject_errors", "duplicate_audit", "export_landing_files"])
+def test_a_report_never_writes_over_an_existing_table(lake, name):
+    feeds.write_landing(lake.landing_dir, feeds.delivery())
+    load_dates(lake, [DAY])
+    before = files_of(lake.raw_dir)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        runnables()[name](lake.spark, lake.raw_dir, output_dir=lake.raw_dir)
+    assert files_of(lake.raw_dir) == before
+
+
 def test_a_parent_of_an_earlier_run_can_be_accepted(spark, tmp_path):
     rows = [*feeds.delivery(), feeds.shipment(ingest_date=day(1))]
     lake = Lake.at(spark, str(tmp_path), raw_dir=feeds.write_extract(tmp_path / "extract", rows))

@@ -21,3 +21,19 @@ def test_matches_specification_on_awkward_rows(spark, awkward_dir, name):
 @pytest.mark.parametrize("name", [name for name in specified_names() if name.startswith("kpi_")])
 def test_kpis_match_specification_on_the_sample(spark, sample_dir, name):
     assert_same_rows(RUNNABLES[name](spark, sample_dir), run_sql(sample_dir, specification(name)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "column_profile",
+        "daily_run",
+        "documented_rules_audit",
+        "field_restatements",
+        "processed_to_curated",
+        "quality_ruleset_orders",
+        "stream_hourly_scans",
+    ],
+)
+def test_matches_specification_on_empty_tables(spark, empty_dir, name):
+    assert_same_rows(RUNNABLES[name](spark, empty_dir), run_sql(empty_dir, specification(name)))

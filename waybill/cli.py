@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from waybill.operators.rules import ValidationOptions
 from waybill.plans.catalog import register_lake
 from waybill.plans.curate import curate_dates
-from waybill.plans.daily import backfill, run_dates
+from waybill.plans.daily import InputNotReady, backfill, require_input, run_dates
+from waybill.plans.journal import CURATE, LOAD, SUCCEEDED, VALIDATE
 from waybill.plans.lake import FOLDERS, Lake, StoredLayers, open_layers
 from waybill.plans.load import load_dates
 from waybill.plans.recovery import repair_quarantine, replay_quarantine
@@ -24,6 +25,8 @@ from waybill.registry import runnables
 from waybill.session import build_session
 from waybill.streaming import dispatch, ingestion, scan_feed, tracking
 
+logger = logging.getLogger(__name__)
+
 STREAMS = {
     "load-events": ingestion.EventLoader,
     "validate-events": ingestion.EventValidator,
@@ -41,11 +44,15 @@ _SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a date was refused or failed."""
+    """Run one command. The exit status is 1 if a date is refused, failed or unfinished."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return 1 if args.run(args) else 0
+    try:
+        return 1 if args.run(args) else 0
+    except InputNotReady as refusal:
+        logger.error(refusal)
+        return 1
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -74,17 +81,17 @@ def _upload(args: argparse.Namespace) -> bool:
 def _load(args: argparse.Namespace) -> None:
     """Load landing files into the raw layer."""
     reading = {"check_header": args.check_header, "multiline": args.multiline}
-    load_dates(_lake(args), args.date, args.batch_id, **reading)
+    load_dates(_lake_ready_for(LOAD, args), args.date, args.batch_id, **reading)
 
 
 def _validate(args: argparse.Namespace) -> None:
     """Validate raw rows into the processed layer and the quarantine."""
-    validate_dates(_lake(args), args.date, _options(args))
+    validate_dates(_lake_ready_for(VALIDATE, args), args.date, _options(args))
 
 
 def _curate(args: argparse.Namespace) -> None:
     """Build the star schema from the processed layer."""
-    curate_dates(_lake(args), args.date)
+    curate_dates(_lake_ready_for(CURATE, args), args.date)
 
 
 def _run(args: argparse.Namespace) -> bool:
@@ -98,6 +105,15 @@ def _backfill(args: argparse.Namespace) -> None:
     print(*backfill(_lake(args), _options(args)), sep="\n")
 
 
+def _status(args: argparse.Namespace) -> bool:
+    """Show the dates that are not finished, with their last stage and why it failed."""
+    journal = _lake(args).journal.latest()
+    unfinished = journal.where(f"stage != '{CURATE}' OR status != '{SUCCEEDED}'").collect()
+    for entry in sorted(unfinished):
+        print(entry.ingest_date, entry.stage, entry.status, entry.detail or "")
+    return bool(unfinished)
+
+
 def _register(args: argparse.Namespace) -> None:
     """Register the lake's tables in the catalog, or make their new dates visible."""
     register_lake(_lake(args), args.database)
@@ -142,6 +158,12 @@ def _lake(args: argparse.Namespace) -> Lake:
     return Lake.at(_spark(), args.lake, **{name: path for name, path in folders.items() if path})
 
 
+def _lake_ready_for(stage: str, args: argparse.Namespace) -> Lake:
+    lake = _lake(args)
+    require_input(lake, stage, args.date)
+    return lake
+
+
 def _options(args: argparse.Namespace) -> ValidationOptions:
     return ValidationOptions(
         enforce_conventions=args.strict,
@@ -181,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run, lake, dates, batch, rules)
     run.add_argument("--resume", action="store_true", help="go on where each date has stopped")
     command(_backfill, lake, rules)
+    command(_status, lake)
     command(_register, lake).add_argument("--database", required=True)
     command(_replay, lake)
     command(_repair, lake)

@@ -50,5 +50,5 @@ def deduplicate(rows: DataFrame, key: str) -> DataFrame:
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str = INGEST_DATE) -> DataFrame:
     """Keep each key's row with the highest ``version``, which must be unique within a key."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(version))
+    newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(F.desc(version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

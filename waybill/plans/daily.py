@@ -10,13 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.entities import INGEST_DATE
+from waybill.entities import INGEST_DATE, WAREHOUSES, Entity
 from waybill.operators.rules import STANDARD, ValidationOptions
-from waybill.plans.curate import curate_dates, curated_totals
-from waybill.plans.journal import CURATE, FAILED, FOLLOWING_STAGE, LOAD, SUCCEEDED, VALIDATE
+from waybill.plans.curate import STAR_ENTITIES, curate_dates, curated_totals
+from waybill.plans.journal import CURATE, FAILED, FOLLOWING_STAGE, LOAD, STAGES, SUCCEEDED, VALIDATE
 from waybill.plans.lake import Lake
 from waybill.plans.load import landed_dates, load_dates, restored_lake
+from waybill.plans.star import SOURCE_ENTITIES
 from waybill.plans.validate import validate_dates
+from waybill.sources.dated_table import DatedTable, folder_dates
 from waybill.sources.landing import IncompleteDelivery, missing_entities
 from waybill.sources.raw import raw_dates
 
@@ -25,6 +27,29 @@ logger = logging.getLogger(__name__)
 _ROW_COUNTS = ("raw_rows", "duplicates_removed", "quarantined_rows", "valid_rows")
 
 
+class InputNotReady(RuntimeError):
+    """A stage was asked to run for dates whose input is absent or still being written."""
+
+
+def require_input(lake: Lake, stage: str, dates: Collection[date]) -> None:
+    """Raise :class:`InputNotReady` unless a stage may be run on its own for all of the dates.
+
+    A stage replaces its dates with what it finds. Without this check it would publish half of an
+    unfinished input, or empty a good date whose input has expired.
+    """
+    due = lake.journal.due_stages()
+    if stage == LOAD:
+        present = landed_dates(lake)
+    elif stage == VALIDATE:
+        present = raw_dates(lake.spark, lake.raw_dir, lake.entities)
+    else:
+        present = [*due, *folder_dates(lake.spark, lake.processed(WAREHOUSES).folder)]
+    earlier = STAGES[: STAGES.index(stage)]
+    waiting = [str(day) for day in sorted(dates) if day not in present or due.get(day) in earlier]
+    if waiting:
+        raise InputNotReady(f"{stage} has no finished input for {', '.join(waiting)}")
+
+
 def run_date(lake: Lake, day: date, **settings) -> bool:
     """Take one date from landing files to the star schema; tell whether it got there."""
     return not run_dates(lake, [day], **settings)
@@ -69,10 +94,11 @@ def run_dates(
 def backfill(lake: Lake, options: ValidationOptions = STANDARD) -> list[date]:
     """Build the dates that have raw rows but no finished curated layer, and return them.
 
-    Finished dates are not touched. Neither is a date whose load failed: its raw rows may be
-    partial, so it needs a daily run.
+    Finished dates are not touched, unless a curated table has since lost their folder. Neither is
+    a date whose load failed: its raw rows may be partial, so it needs a daily run.
     """
     recorded = lake.journal.due_stages()
+    recorded |= _stages_for_lost_folders(lake, {day for day in recorded if recorded[day] is None})
     days = raw_dates(lake.spark, lake.raw_dir, lake.entities)
     unvalidated = [day for day in days if recorded.get(day, VALIDATE) == VALIDATE]
     unfinished = [day for day in days if recorded.get(day, VALIDATE) in (VALIDATE, CURATE)]
@@ -110,6 +136,20 @@ def daily_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return run_outcomes(lake, dates)
 
 
+def _stages_for_lost_folders(lake: Lake, finished: set[date]) -> dict[date, str]:
+    """The stage to repeat for each finished date that lacks a curated folder it has rows for."""
+    filled = lake.counts.latest().where("valid_rows > 0").select("entity", INGEST_DATE).collect()
+
+    def lost(table: DatedTable, entity: Entity) -> set[date]:
+        expected = finished.intersection(day for name, day in filled if name == entity.name)
+        return expected.difference(folder_dates(lake.spark, table.folder))
+
+    sources = SOURCE_ENTITIES.items()
+    curated = {day for name, each in sources for day in lost(lake.curated(name), each)}
+    processed = {day for each in STAR_ENTITIES for day in lost(lake.processed(each), each)}
+    return {day: VALIDATE if day in processed else CURATE for day in curated}
+
+
 def _admit(lake: Lake, day: date) -> bool:
     """Whether all entities have landed for a date. If not, its load is recorded as failed."""
     missing = missing_entities(lake.spark, lake.landing_dir, day, lake.entities)

@@ -14,6 +14,7 @@ from waybill.sources.control_log import ControlLog
 LOAD = "landing_to_raw"
 VALIDATE = "raw_to_processed"
 CURATE = "processed_to_curated"
+STAGES = (LOAD, VALIDATE, CURATE)
 FOLLOWING_STAGE = {LOAD: VALIDATE, VALIDATE: CURATE, CURATE: None}
 
 STARTED = "started"

@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.entities import INCIDENT_STATUSES, INGEST_DATE, WAREHOUSES
+from waybill.entities import INCIDENT_STATUSES, INGEST_DATE, ROUTES, SHIPMENTS, WAREHOUSES
 from waybill.functions.times import hours_between
 
 DIM_WAREHOUSE = "dim_warehouse"
 DIM_ROUTE = "dim_route"
 FACT_SHIPMENTS = "fact_shipments"
 
+# Each curated table has one row per processed row of its entity.
+SOURCE_ENTITIES = {DIM_WAREHOUSE: WAREHOUSES, DIM_ROUTE: ROUTES, FACT_SHIPMENTS: SHIPMENTS}
+
 # The published columns of each curated table; the first is its key within an ingest date.
 CURATED_SCHEMAS = {
     DIM_WAREHOUSE: f"{WAREHOUSES.typed_schema}, ingest_date date",

@@ -44,7 +44,7 @@ def quarantine_records(
     layers, lake = open_layers(spark, data_dir), Lake.at(spark, output_dir)
 
     def write(entity: Entity) -> DataFrame:
-        lake.quarantine(entity).replace(layers.quarantine(entity, lineage=True))
+        lake.quarantine(entity).create(layers.quarantine(entity, lineage=True))
         return lake.quarantine(entity).read().selectExpr(
             INGEST_DATE, f"{entity.key} AS record_key", "_source_file AS source_file", REASONS
         )

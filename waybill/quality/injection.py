@@ -166,7 +166,7 @@ def rehearse(
     def spoil(entity: Entity) -> DataFrame:
         rows = materialize(clean[entity])
         faults = materialize(choose_faults(rows, entity, rate, seed))
-        raw_table(spark, folder, entity).replace(plant_faults(rows, entity, faults))
+        raw_table(spark, folder, entity).create(plant_faults(rows, entity, faults))
         return faults
 
     day = ["entity", INGEST_DATE]

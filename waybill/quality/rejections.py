@@ -140,7 +140,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     def audit(entity: Entity) -> DataFrame:
         summary, removed = duplicate_groups(layers.raw(entity), entity)
         schema = f"{with_lineage_schema(entity.text_schema)}, error_code string"
-        DatedTable(spark, f"{folder}/{entity.name}", schema).replace(removed)
+        DatedTable(spark, f"{folder}/{entity.name}", schema).create(removed)
         return summary
 
     return per_entity(for_each(spark, audit, ENTITIES).get)

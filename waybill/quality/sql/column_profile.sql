@@ -1,7 +1,7 @@
 -- uses: landing, layers
 WITH cells AS (
-    SELECT entity, unnest(field_names) AS field_name, unnest(texts) AS text
-    FROM records JOIN layouts USING (entity)
+    SELECT entity, unnest(field_names) AS field_name, unnest(texts) AS text, copy_no
+    FROM layouts LEFT JOIN records USING (entity)
 ),
 unparseable (entity, field_name, failed) AS (
     SELECT 'warehouses', unnest(['capacity_packages', 'opened_date', 'is_active']),
@@ -34,7 +34,7 @@ commonest AS (
         count(*) AS top_count
     FROM cells WHERE text <> '' GROUP BY 1, 2, 3 ORDER BY top_count DESC, top_value
 )
-SELECT entity, field_name, count(*) AS row_count, count(*) - count(text) AS null_values,
+SELECT entity, field_name, count(copy_no) AS row_count, count(copy_no) - count(text) AS null_values,
     count(*) FILTER (text = '') AS empty_values,
     (SELECT count(*) FROM unparseable u
         WHERE failed AND u.entity = c.entity AND u.field_name = c.field_name) AS unparseable_values,

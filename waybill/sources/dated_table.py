@@ -6,7 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,8 +58,12 @@ class DatedTable:
             rows = reader.option("basePath", self.folder).parquet(*folders)
         return self._declared_columns(rows)
 
-    def replace(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
-        """Make ``rows`` the whole content of ``dates``, or of all; leave other dates untouched.
+    def create(self, rows: DataFrame) -> None:
+        """Write the table for the first time. Fails rather than touch one that exists."""
+        self._writer(rows, several_dates=True).parquet(self.folder)
+
+    def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Make ``rows`` the whole content of ``dates``, and leave other dates untouched.
 
         ``rows`` must hold no other dates. Spark's dynamic overwrite only replaces dates that have
         new rows, so a date whose old files survive it is overwritten with no rows.
@@ -68,9 +72,8 @@ class DatedTable:
             folder: storage.any_data_file(self.spark, folder)
             for folder in date_folders(self.spark, self.folder, dates)
         }
-        self._writer(rows, several_dates=dates is None or len(dates) > 1).mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(self.folder)
+        writer = self._writer(rows, several_dates=len(dates) > 1)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
         for folder, old_file in old_files.items():
             if old_file and storage.exists(self.spark, old_file):
                 nothing = literal_frame(self.spark, [], self.schema).drop(INGEST_DATE)
@@ -80,7 +83,7 @@ class DatedTable:
         """Add rows to their dates without rewriting what is there."""
         self._writer(rows, several_dates=True).mode("append").parquet(self.folder)
 
-    def _writer(self, rows: DataFrame, several_dates: bool):
+    def _writer(self, rows: DataFrame, several_dates: bool) -> DataFrameWriter:
         rows = self._declared_columns(rows)
         if several_dates:
             # Otherwise every task writes a sliver of every date. A large date is split again.

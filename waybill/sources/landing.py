@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from waybill.entities import ENTITIES, INGEST_DATE, Entity
 from waybill.functions.parsing import json_texts_sql
@@ -86,7 +87,7 @@ def stream_landing(spark: SparkSession, landing_dir: str, entity: Entity) -> Dat
 
 
 def write_landing(rows: DataFrame, landing_dir: str, entity: Entity) -> None:
-    """Write text rows as landing files, replacing the dates that they have.
+    """Write text rows as landing files. Fails rather than touch an entity's existing folder.
 
     Every value reads back unchanged (given ``multiline=True``), except that CSV cannot tell empty
     text from null.
@@ -95,8 +96,7 @@ def write_landing(rows: DataFrame, landing_dir: str, entity: Entity) -> None:
         rows.select(*entity.field_names, INGEST_DATE)
         .hint("rebalance", INGEST_DATE)
         .write.partitionBy(INGEST_DATE)
-        .mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", lineSep="\n")
+        .option("lineSep", "\n")
     )
     folder = f"{landing_dir}/{entity.name}"
     if entity.file_format == "csv":
@@ -115,7 +115,9 @@ def json_record_sql(line: str, entity: Entity) -> str:
     return f"inline(array({json_texts_sql(line, entity.field_names)}))"
 
 
-def _records(reader, paths: str | list[str], entity: Entity) -> DataFrame:
+def _records(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], entity: Entity
+) -> DataFrame:
     origin = (INGEST_DATE, decoded_path(F.col("_metadata.file_path")).alias("_source_file"))
     if entity.file_format == "csv":
         reader = reader.schema(f"{entity.text_schema}, {INGEST_DATE} date").options(**CSV_OPTIONS)
