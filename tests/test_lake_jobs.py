@@ -24,7 +24,8 @@ from waybill.plans.load import load_dates
 from waybill.plans.reconcile import ReconciliationError
 from waybill.plans.validate import validate_dates
 from waybill.registry import runnables
-from waybill.sources.dated_table import DatedTable, date_folder
+from waybill.session import default_settings
+from waybill.sources.dated_table import RUN_BYTES_SETTING, DatedTable, date_folder, date_runs
 
 
 def facts(lake: Lake):
@@ -59,10 +60,10 @@ def test_a_failed_date_stops_alone_and_resumes_where_it_stopped(lake, monkeypatc
     dates = [DAY, day(1), day(2)]
     replace = DatedTable.replace
 
-    def failing(table, rows, dates=None):
+    def failing(table, rows, dates, **options):
         if table == lake.processed(SHIPMENTS) and day(1) in dates:
             raise OSError("storage is unavailable")
-        replace(table, rows, dates)
+        replace(table, rows, dates, **options)
 
     with monkeypatch.context() as patch:
         patch.setattr(DatedTable, "replace", failing)
@@ -154,6 +155,32 @@ def test_a_parent_of_an_earlier_run_can_be_accepted(spark, tmp_path):
     assert values(lake.processed(SHIPMENTS).read(), "ingest_date") == [DAY, day(1)]
 
 
+def test_small_dates_share_a_run_and_a_large_one_has_its_own(spark, tmp_path):
+    for number, size in {0: 30, 1: 20, 2: 400, 4: 1, 5: 50, 6: 900}.items():
+        for entity in (ORDERS, SHIPMENTS):
+            feeds.write_file(tmp_path, entity, day(number), ["x" * (size - 1)])
+    folders = [str(tmp_path / name) for name in ("orders", "shipments", "absent")]
+    with default_settings(spark, {RUN_BYTES_SETTING: "100"}):
+        runs = date_runs(spark, folders, [day(number) for number in range(5, -1, -1)])
+        assert runs == [[day(0), day(1)], [day(2)], [day(3), day(4)], [day(5)]]
+        assert date_runs(spark, folders, []) == [[]]
+
+
+@pytest.mark.parametrize("earlier_parents", [False, True])
+def test_dates_in_runs_of_their_own_build_the_same_lake(lake, tmp_path, earlier_parents):
+    orphan = feeds.shipment("SHP-2", order_id="ORD-2", ingest_date=day(1))
+    rows = [*feeds.delivery(), feeds.order("ORD-2"), *feeds.delivery(day(1)), orphan]
+    feeds.write_landing(lake.landing_dir, rows)
+    apart = Lake.at(lake.spark, str(tmp_path / "apart"), raw_dir=lake.raw_dir)
+    options = ValidationOptions(accept_earlier_parents=earlier_parents)
+    assert run_dates(lake, [DAY, day(1)], options=options) == {}
+    with default_settings(lake.spark, {RUN_BYTES_SETTING: "1"}):
+        assert backfill(apart, options) == [DAY, day(1)]
+    assert facts(apart).count() == 2 + earlier_parents
+    assert_same_rows(facts(apart), facts(lake))
+    assert_same_rows(apart.counts.latest(), lake.counts.latest())
+
+
 def test_the_catalog_sees_a_later_date_after_registering_again(lake):
     feeds.write_landing(lake.landing_dir, feeds.delivery() + feeds.delivery(day(1)))
     for number, expected in enumerate([(1, 1, DAY), (2, 2, day(1))]):
@@ -166,7 +193,7 @@ def test_the_catalog_sees_a_later_date_after_registering_again(lake):
 
 def test_reports_on_a_stored_lake_equal_those_on_its_raw_rows(spark, awkward_dir, lake, tmp_path):
     for entity in lake.entities:
-        lake.raw(entity).replace(spark.read.parquet(f"{awkward_dir}/raw_{entity.name}.parquet"))
+        lake.raw(entity).create(spark.read.parquet(f"{awkward_dir}/raw_{entity.name}.parquet"))
     backfill(lake)
     for name in [
         "kpi_slowest_routes",

@@ -31,6 +31,13 @@ def test_csv_values_bind_by_position_and_stay_untouched(spark, tmp_path):
     ]
 
 
+def test_a_csv_line_of_tabs_or_control_characters_is_a_record(spark, tmp_path):
+    unprintable = ["\t", "\t", " \t\t ", "\x1a", "\x00\x00"]
+    feeds.write_file(tmp_path, ROUTES, DAY, ["header", *unprintable, " ", "\tRT-1", "\t,"])
+    records = read_landing(spark, str(tmp_path), ROUTES)
+    assert values(records, "route_id") == sorted([*unprintable, "\tRT-1", "\t"], key=repr)
+
+
 def test_a_changed_header_can_be_refused(spark, tmp_path):
     feeds.write_file(tmp_path, ROUTES, DAY, [",".join(ROUTES.field_names[::-1]), "1,2,3,4,5,6,7"])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):

@@ -9,10 +9,12 @@ from tests import feeds
 from tests.comparison import assert_same_rows
 from tests.feeds import DAY, day, values
 from waybill.entities import SHIPMENTS, WAREHOUSES
+from waybill.operators.bloom import MIN_BYTES_SETTING
 from waybill.operators.frames import literal_frame
 from waybill.plans.history import VersionedDimension
 from waybill.plans.incremental import CarrierTotals, CurrentShipments
 from waybill.plans.lake import open_layers
+from waybill.session import default_settings
 from waybill.sources import scratch
 from waybill.sources.keyed_table import KeyedTable
 
@@ -32,6 +34,16 @@ def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
         assert values(table.read(before=number), "key", "value") == sorted(state.items(), key=repr)
 
 
+def test_a_large_table_is_narrowed_to_exactly_the_matching_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
+    rows = spark.range(5_000).selectExpr("string(id) AS key", "int(id) AS value")
+    table.commit(0, rows)
+    table.commit(1, literal_frame(spark, [("1", -1)], SCHEMA), deletes=rows.where("value = 2"))
+    wanted = literal_frame(spark, [(key,) for key in [*"0112x", None]], "key string")
+    with default_settings(spark, {MIN_BYTES_SETTING: "0"}):
+        assert values(table.read(matching=wanted), "key", "value") == [("0", 0), ("1", -1)]
+
+
 def test_a_batch_that_stops_halfway_or_comes_again_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
     rows = literal_frame(spark, [("a", 1)], SCHEMA)

@@ -7,14 +7,20 @@ on the word's number, and both spread evenly because the number is a hash.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waybill.operators.frames import estimated_bytes
 from waybill.sources import storage
 
+# For a table smaller than this, building a filter costs more than the shuffle that it saves.
+MIN_BYTES_SETTING = "spark.waybill.filter.minBytes"
+_DEFAULT_MIN_BYTES = 16 << 20
+
 # With these, about 1 in 600 unknown keys is taken for a known one.
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 6
@@ -43,6 +49,12 @@ class KeyFilter:
         return rows.join(stored, _is_known([column], words), "left_anti")
 
 
+def is_worth_filtering(rows: DataFrame, max_bytes: float = math.inf) -> bool:
+    """Whether stored rows are many enough, and not too many, to be narrowed before a shuffle."""
+    min_bytes = int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES)))
+    return min_bytes <= estimated_bytes(rows) <= max_bytes
+
+
 def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """All rows that equal one of ``wanted`` in its columns, and some others, without a shuffle.
 
@@ -50,8 +62,17 @@ def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     copies have collapsed. The filter has a fixed size, and beyond some ten million keys it merely
     lets more rows through.
     """
-    words = F.broadcast(_filled_words(wanted, wanted.columns, _BROADCAST_WORDS))
-    return rows.join(words, _is_known(wanted.columns, _BROADCAST_WORDS), "left_semi")
+    return _probe(rows, wanted, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Exactly the rows that :func:`probably_among` leaves out."""
+    return _probe(rows, unwanted, "left_anti")
+
+
+def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    words = F.broadcast(_filled_words(keys, keys.columns, _BROADCAST_WORDS))
+    return rows.join(words, _is_known(keys.columns, _BROADCAST_WORDS), how)
 
 
 def _filled_words(keys: DataFrame, columns: Sequence[str], words: int) -> DataFrame:

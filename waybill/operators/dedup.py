@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE
 from waybill.functions.parsing import missing_sql, present_sql
+from waybill.operators.bloom import is_worth_filtering, probably_among, surely_not_among
 
 COPIES = "_copies"
 
+# A larger table has so many repeated keys that their filter would hold few rows back.
+MAX_FILTERED_BYTES = 64 << 30
+
 
 def nulls_last_struct(columns: Sequence[str]) -> Column:
     """Pack columns into a struct that sorts by them in order, with nulls after all values."""
@@ -19,6 +23,32 @@ def nulls_last_struct(columns: Sequence[str]) -> Column:
     return F.expr(f"struct({members})")
 
 
+def collapse_repeats(
+    rows: DataFrame,
+    keys: Sequence[str],
+    collapse: Callable[[DataFrame], DataFrame],
+    pass_on: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The result of ``collapse(rows)``, without shuffling the rows whose key occurs only once.
+
+    Nearly all keys of a feed are sent once. A first pass shuffles nothing but the keys' hashes and
+    sums the repeated ones up in a filter of fixed size. Only rows that match it are collapsed; the
+    others stay in the task that read them, so filters and column pruning still reach their scan.
+
+    Args:
+        rows: Stored rows, since they are read more than once.
+        collapse: Reduces rows with equal ``keys``, and never combines rows with different ones.
+        pass_on: Gives what ``collapse`` would for rows that share no key.
+    """
+    if not is_worth_filtering(rows, MAX_FILTERED_BYTES):
+        return collapse(rows)
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_key_hash").count().where("count > 1").drop("count")
+    shared = probably_among(hashed, repeated).drop("_key_hash")
+    single = surely_not_among(hashed, repeated).drop("_key_hash")
+    return pass_on(single).unionByName(collapse(shared))
+
+
 def least_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Keep the least row of each key and ingest date, and count its ``COPIES``.
 
@@ -30,13 +60,16 @@ def least_per_key(rows: DataFrame, key: str) -> DataFrame:
     execution needs in order to measure the side and to split a hot key among the children.
     """
     others = [name for name in rows.columns if name not in (key, INGEST_DATE)]
-    unpacked = (f"_least.{name}" if name in others else name for name in rows.columns)
-    return (
-        rows.where(present_sql(key))
-        .groupBy(F.xxhash64(key, INGEST_DATE), key, INGEST_DATE)
-        .agg(F.min(nulls_last_struct(others)).alias("_least"), F.count("*").alias(COPIES))
-        .selectExpr(*unpacked, COPIES)
-    )
+    unpacked = [f"_least.{name}" if name in others else name for name in rows.columns]
+
+    def least(keyed: DataFrame) -> DataFrame:
+        return (
+            keyed.groupBy(F.xxhash64(key, INGEST_DATE), key, INGEST_DATE)
+            .agg(F.min(nulls_last_struct(others)).alias("_least"), F.count("*").alias(COPIES))
+            .selectExpr(*unpacked, COPIES)
+        )
+
+    return collapse_repeats(rows.where(present_sql(key)), [key, INGEST_DATE], least, _sent_once)
 
 
 def deduplicate(rows: DataFrame, key: str) -> DataFrame:
@@ -44,11 +77,14 @@ def deduplicate(rows: DataFrame, key: str) -> DataFrame:
 
     Keyless rows are not copies of each other, and must each reach the quarantine.
     """
-    keyless = rows.where(missing_sql(key)).selectExpr("*", f"1L AS {COPIES}")
-    return least_per_key(rows, key).unionByName(keyless)
+    return least_per_key(rows, key).unionByName(_sent_once(rows.where(missing_sql(key))))
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str = INGEST_DATE) -> DataFrame:
     """Keep each key's row with the highest ``version``, which must be unique within a key."""
     newest_first = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(F.desc(version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def _sent_once(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"1L AS {COPIES}")

@@ -25,6 +25,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a size, which for stored rows follows from their files' sizes."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from waybill.entities import DELIVERY_EVENTS, EVENT_TYPES, INGEST_DATE
 from waybill.functions.times import utc_day
+from waybill.operators.dedup import collapse_repeats
 from waybill.operators.ordering import range_sliced, with_successor
 from waybill.operators.skew import HOT_KEY_ROWS, hot_key_filter
 from waybill.operators.validation import as_typed, sound_rows
@@ -36,7 +37,11 @@ def scan_rows(raw_events: DataFrame) -> DataFrame:
 
 def distinct_scans(raw_events: DataFrame) -> DataFrame:
     """Each scan once. Copies collapse before the shuffle, whatever their notes."""
-    return scan_rows(raw_events).select(*SCAN_COLUMNS).distinct()
+
+    def scans(rows: DataFrame) -> DataFrame:
+        return scan_rows(rows).select(*SCAN_COLUMNS)
+
+    return collapse_repeats(raw_events, ["event_id"], lambda rows: scans(rows).distinct(), scans)
 
 
 def lag_days(instant: str) -> Column:

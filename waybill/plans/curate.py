@@ -18,6 +18,7 @@ from waybill.plans.lake import Lake
 from waybill.plans.reconcile import ReconciliationError, count_by_date
 from waybill.plans.validate import validate_dates
 from waybill.session import concurrently
+from waybill.sources.dated_table import date_runs
 from waybill.sources.raw import raw_dates
 
 logger = logging.getLogger(__name__)
@@ -32,28 +33,8 @@ def curate_dates(lake: Lake, dates: Collection[date]) -> None:
     Raises:
         ReconciliationError: If a date has not exactly one fact row per processed shipment.
     """
-    with lake.journal.running(CURATE, dates):
-        warehouses, routes, orders, shipments = (
-            lake.processed(entity).read(dates) for entity in STAR_ENTITIES
-        )
-        tables = {
-            star.DIM_WAREHOUSE: star.warehouse_dimension(warehouses),
-            star.DIM_ROUTE: star.route_dimension(routes, warehouses),
-            star.FACT_SHIPMENTS: star.shipment_facts(shipments, orders, routes),
-        }
-        concurrently(
-            lake.spark,
-            [partial(lake.curated(name).replace, rows, dates) for name, rows in tables.items()],
-        )
-        written = lake.curated(star.FACT_SHIPMENTS).read(dates)
-        counts = count_by_date({"shipments": shipments, "facts": written})
-        for day in dates:
-            if counts["facts"][day] != counts["shipments"][day]:
-                raise ReconciliationError(
-                    f"{day} has {counts['facts'][day]} fact rows"
-                    f" for {counts['shipments'][day]} processed shipments"
-                )
-    logger.info("curated %d dates: %d fact rows", len(dates), counts["facts"].total())
+    runs = date_runs(lake.spark, [lake.processed(entity).folder for entity in STAR_ENTITIES], dates)
+    concurrently(lake.spark, [partial(_curate, lake, run) for run in runs])
 
 
 def curated_totals(lake: Lake, dates: Collection[date]) -> DataFrame:
@@ -89,3 +70,28 @@ def processed_to_curated(
     validate_dates(lake, dates)
     curate_dates(lake, dates)
     return lake.curated(star.FACT_SHIPMENTS).read()
+
+
+def _curate(lake: Lake, dates: list[date]) -> None:
+    with lake.journal.running(CURATE, dates):
+        warehouses, routes, orders, shipments = (
+            lake.processed(entity).read(dates) for entity in STAR_ENTITIES
+        )
+        tables = {
+            star.DIM_WAREHOUSE: star.warehouse_dimension(warehouses),
+            star.DIM_ROUTE: star.route_dimension(routes, warehouses),
+            star.FACT_SHIPMENTS: star.shipment_facts(shipments, orders, routes),
+        }
+        concurrently(
+            lake.spark,
+            [partial(lake.curated(name).replace, rows, dates) for name, rows in tables.items()],
+        )
+        written = lake.curated(star.FACT_SHIPMENTS).read(dates)
+        counts = count_by_date({"shipments": shipments, "facts": written})
+        for day in dates:
+            if counts["facts"][day] != counts["shipments"][day]:
+                raise ReconciliationError(
+                    f"{day} has {counts['facts'][day]} fact rows"
+                    f" for {counts['shipments'][day]} processed shipments"
+                )
+    logger.info("curated %d dates: %d fact rows", len(dates), counts["facts"].total())

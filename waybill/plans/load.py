@@ -34,7 +34,8 @@ def load_dates(
 ) -> dict[str, int]:
     """Replace the raw rows of ``dates`` with their landing files' records.
 
-    All rows of a run share one load time and one batch id, which is made up unless given.
+    All rows of a run share one load time and one batch id, which is made up unless given. A file
+    holds one date, so each task writes what it has read and nothing is shuffled.
     ``reader_options`` go to :func:`waybill.sources.landing.read_landing`.
 
     Returns:
@@ -47,7 +48,7 @@ def load_dates(
 
     def load(entity: Entity) -> int:
         records = read_landing(lake.spark, lake.landing_dir, entity, dates, **reader_options)
-        lake.raw(entity).replace(records.withColumns(lineage), dates)
+        lake.raw(entity).replace(records.withColumns(lineage), dates, clustered=True)
         return lake.raw(entity).read(dates).count()
 
     with lake.journal.running(LOAD, dates):

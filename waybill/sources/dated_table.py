@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,6 +14,10 @@ from waybill.entities import INGEST_DATE
 from waybill.operators.frames import literal_frame
 from waybill.sources import storage
 
+# How much stored input the dates that go through one plan may have together.
+RUN_BYTES_SETTING = "spark.waybill.run.maxBytes"
+_DEFAULT_RUN_BYTES = 16 << 30
+
 
 def date_folder(table_folder: str, day: date) -> str:
     """Where a table keeps one ingest date."""
@@ -36,6 +40,30 @@ def date_folders(
     ]
 
 
+def date_runs(
+    spark: SparkSession, table_folders: Iterable[str], dates: Collection[date]
+) -> list[list[date]]:
+    """Cut dates, in ascending order, into runs of bounded size in the given tables.
+
+    Small dates share a run, and so the fixed cost of a job. A large date is a run of its own: its
+    joins meet one day's parents only, and its rows need no regrouping by date to be written. There
+    is always at least one run.
+    """
+    max_bytes = int(spark.conf.get(RUN_BYTES_SETTING, str(_DEFAULT_RUN_BYTES)))
+    sizes = dict.fromkeys(sorted(dates), 0)
+    for folder in table_folders if len(sizes) > 1 else ():
+        for day in sizes.keys() & folder_dates(spark, folder):
+            sizes[day] += storage.size_bytes(spark, date_folder(folder, day))
+    runs, held = [[]], 0
+    for day, size in sizes.items():
+        if runs[-1] and held + size > max_bytes:
+            runs.append([])
+            held = 0
+        runs[-1].append(day)
+        held += size
+    return runs
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table whose unit of writing is the ingest date. ``schema`` is DDL and includes the date."""
@@ -60,19 +88,22 @@ class DatedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time. Fails rather than touch one that exists."""
-        self._writer(rows, several_dates=True).parquet(self.folder)
+        self._writer(rows, regroup=True).parquet(self.folder)
 
-    def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
+    def replace(self, rows: DataFrame, dates: Collection[date], *, clustered: bool = False) -> None:
         """Make ``rows`` the whole content of ``dates``, and leave other dates untouched.
 
         ``rows`` must hold no other dates. Spark's dynamic overwrite only replaces dates that have
         new rows, so a date whose old files survive it is overwritten with no rows.
+
+        Args:
+            clustered: Each task already holds few dates, so the rows are written without a shuffle.
         """
         old_files = {
             folder: storage.any_data_file(self.spark, folder)
             for folder in date_folders(self.spark, self.folder, dates)
         }
-        writer = self._writer(rows, several_dates=len(dates) > 1)
+        writer = self._writer(rows, regroup=len(dates) > 1 and not clustered)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
         for folder, old_file in old_files.items():
             if old_file and storage.exists(self.spark, old_file):
@@ -81,11 +112,11 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their dates without rewriting what is there."""
-        self._writer(rows, several_dates=True).mode("append").parquet(self.folder)
+        self._writer(rows, regroup=True).mode("append").parquet(self.folder)
 
-    def _writer(self, rows: DataFrame, several_dates: bool) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         rows = self._declared_columns(rows)
-        if several_dates:
+        if regroup:
             # Otherwise every task writes a sliver of every date. A large date is split again.
             rows = rows.hint("rebalance", INGEST_DATE)
         return rows.write.partitionBy(INGEST_DATE)

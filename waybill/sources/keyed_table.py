@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from waybill.operators.bloom import is_worth_filtering, probably_among
 from waybill.operators.dedup import latest_per_key
 from waybill.operators.frames import literal_frame
 from waybill.sources import storage
@@ -54,6 +55,9 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema}, _version long, _deleted boolean")
         rows = reader.parquet(*paths)
         if matching is not None:
+            if is_worth_filtering(rows):
+                # What the join shuffles then grows with the batch, and not with the table.
+                rows = probably_among(rows, matching)
             # Spark cannot split a hot key on this side of a semi join, so it is collapsed first.
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(paths) > 1:

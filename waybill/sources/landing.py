@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -30,6 +30,9 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# A line of nothing but spaces and at least one tab or other control character.
+_UNPRINTABLE_LINE = r"^ *+[\x00-\x1f][\x00-\x20]*+\z"
+
 
 class IncompleteDelivery(RuntimeError):
     """An ingest date has no files for some entity."""
@@ -78,7 +81,7 @@ def read_landing(
     if multiline:
         # With the separator fixed, a carriage return inside quotes is kept as it is.
         reader = reader.options(multiLine=True, lineSep="\n")
-    return _records(reader, paths, entity)
+    return _records(reader, paths, entity, multiline)
 
 
 def stream_landing(spark: SparkSession, landing_dir: str, entity: Entity) -> DataFrame:
@@ -116,15 +119,25 @@ def json_record_sql(line: str, entity: Entity) -> str:
 
 
 def _records(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], entity: Entity
+    reader: DataFrameReader | DataStreamReader,
+    paths: str | list[str],
+    entity: Entity,
+    multiline: bool = False,
 ) -> DataFrame:
     origin = (INGEST_DATE, decoded_path(F.col("_metadata.file_path")).alias("_source_file"))
-    if entity.file_format == "csv":
-        reader = reader.schema(f"{entity.text_schema}, {INGEST_DATE} date").options(**CSV_OPTIONS)
-        return reader.csv(paths).select(*entity.field_names, *origin)
-    lines = reader.schema(f"value string, {INGEST_DATE} date").text(paths)
-    return (
-        lines.where(f"NOT {blank_line_sql('value')}")
-        .select("value", *origin)
-        .selectExpr(json_record_sql("value", entity), INGEST_DATE, "_source_file")
-    )
+
+    def parsed_lines(wanted: Column, fields: Column) -> DataFrame:
+        lines = reader.schema(f"value string, {INGEST_DATE} date").text(paths).where(wanted)
+        return lines.select("value", *origin).select(fields, INGEST_DATE, "_source_file")
+
+    if entity.file_format == "jsonl":
+        is_blank = F.expr(blank_line_sql("value"))
+        return parsed_lines(~is_blank, F.expr(json_record_sql("value", entity)))
+
+    dialect = reader.schema(f"{entity.text_schema}, {INGEST_DATE} date").options(**CSV_OPTIONS)
+    records = dialect.csv(paths).select(*entity.field_names, *origin)
+    if multiline:
+        return records
+    # Spark's CSV source skips these lines as blank. They are records, due in the quarantine.
+    fields = F.inline(F.array(F.from_csv("value", entity.text_schema, CSV_OPTIONS)))
+    return records.unionByName(parsed_lines(F.col("value").rlike(_UNPRINTABLE_LINE), fields))

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files under an existing folder."""
+    filesystem, location = resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     filesystem, location = resolve(spark, folder)
