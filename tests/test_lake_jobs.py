@@ -15,7 +15,7 @@ from waybill.entities import ORDERS, SHIPMENTS
 from waybill.operators.rules import ValidationOptions
 from waybill.plans import star
 from waybill.plans.catalog import catalog_summary, register_lake
-from waybill.plans.census import table_census
+from waybill.plans.census import curated_reconciliation, table_census
 from waybill.plans.curate import curate_dates
 from waybill.plans.daily import backfill, run_date, run_dates, run_outcomes
 from waybill.plans.journal import CURATE, LOAD, STARTED, VALIDATE
@@ -97,6 +97,16 @@ def test_lost_rows_fail_the_reconciliation(lake, monkeypatch):
     assert lake.journal.due_stages() == {DAY: VALIDATE}
 
 
+def test_a_lost_fact_is_found_behind_a_doubled_one(lake, tmp_path):
+    feeds.write_landing(lake.landing_dir, [*feeds.delivery(), feeds.shipment("SHP-2")])
+    assert run_date(lake, DAY)
+    doubled = facts(lake).replace("SHP-2", "SHP-1")
+    lake.curated(star.FACT_SHIPMENTS).replace(doubled, [DAY])
+    report = curated_reconciliation(lake.spark, str(tmp_path / "lake")).where("NOT is_reconciled")
+    figures = ("processed_rows", "curated_rows", "missing_rows", "surplus_rows")
+    assert values(report, "table_name", *figures) == [(star.FACT_SHIPMENTS, 2, 2, 1, 1)]
+
+
 def test_backfill_builds_unfinished_dates_once(spark, tmp_path):
     rows = [feeds.warehouse(), *feeds.delivery(day(1)), *feeds.delivery(day(2))]
     lake = Lake.at(spark, str(tmp_path), raw_dir=feeds.write_extract(tmp_path / "extract", rows))

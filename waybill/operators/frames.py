@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from itertools import pairwise
 
 import pyarrow as pa
@@ -18,6 +18,12 @@ from waybill.entities import ENTITIES, INGEST_DATE, Entity
 _COPIES_PER_TASK = 10_000
 
 
+@cache
+def column_names(schema: str) -> tuple[str, ...]:
+    """The names of a DDL schema's columns, in order."""
+    return tuple(StructType.fromDDL(schema).names)
+
+
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows that lives in the plan, so that Spark knows its exact size."""
     struct = StructType.fromDDL(schema)

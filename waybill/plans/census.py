@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE
-from waybill.operators.frames import literal_frame, union_all
-from waybill.plans.lake import Lake
-from waybill.plans.star import CURATED_SCHEMAS
+from waybill.operators.frames import literal_frame, tagged_union, union_all
+from waybill.plans.lake import Lake, open_layers
+from waybill.plans.star import CURATED_SCHEMAS, SOURCE_ENTITIES
 from waybill.sources.raw import read_raw
 
 
@@ -46,6 +46,38 @@ def table_census(lake: Lake, dates: Collection[date]) -> DataFrame:
     )
 
 
+def curated_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each curated table against its processed rows, key by key, per ingest date.
+
+    Equal counts can hide a lost row behind a doubled one, so ``missing_rows`` and ``surplus_rows``
+    are told apart. A date that a replay or repair has added to shows missing rows until it is
+    curated again.
+    """
+    layers = open_layers(spark, data_dir)
+
+    def occurrences(name: str, curated: DataFrame) -> DataFrame:
+        entity = SOURCE_ENTITIES[name]
+        sides = {"processed": layers.processed(entity), "curated": curated}
+        row = (INGEST_DATE, f"{entity.key} AS record_key")
+        return tagged_union("layer", {side: rows.selectExpr(*row) for side, rows in sides.items()})
+
+    tables = {name: occurrences(name, rows) for name, rows in layers.curated().items()}
+    shortfall = F.col("processed") - F.col("curated")
+    return (
+        tagged_union("table_name", tables)
+        .groupBy("table_name", INGEST_DATE, "record_key")
+        .agg(*(F.count_if(F.col("layer") == name).alias(name) for name in ("processed", "curated")))
+        .groupBy("table_name", INGEST_DATE)
+        .agg(
+            F.sum("processed").alias("processed_rows"),
+            F.sum("curated").alias("curated_rows"),
+            F.sum(F.greatest(shortfall, F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(-shortfall, F.lit(0))).alias("surplus_rows"),
+            F.bool_and(shortfall == 0).alias("is_reconciled"),
+        )
+    )
+
+
 def _tables(lake: Lake, dates: Collection[date]) -> Iterator[tuple[str, str, DataFrame]]:
     for entity in lake.entities:
         yield "raw", entity.name, read_raw(lake.spark, lake.raw_dir, entity, dates)

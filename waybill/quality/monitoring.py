@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waybill.entities import DELIVERY_EVENTS, ENTITIES, INGEST_DATE, ORDERS, Entity
+from waybill.entities import (
+    DELIVERY_EVENTS,
+    ENTITIES,
+    ENTITY_BY_NAME,
+    INGEST_DATE,
+    ORDERS,
+    Entity,
+    Field,
+)
 from waybill.functions.parsing import parse_sql, present_sql
 from waybill.functions.times import week_start
-from waybill.operators.frames import per_entity
+from waybill.operators.frames import per_entity, tagged_union
 from waybill.operators.percentiles import (
     FREQUENCY,
     GROUP_SIZE,
@@ -17,7 +25,7 @@ from waybill.operators.percentiles import (
     value_at,
     value_counts,
 )
-from waybill.operators.rules import is_quarantined
+from waybill.operators.rules import REASONS, is_quarantined, reference_rule
 from waybill.operators.scans import lag_days
 from waybill.plans.lake import open_layers
 
@@ -106,6 +114,41 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parent_arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count broken references by the days from a row's arrival to its parent's first acceptance.
+
+    Rows with a negative ``gap_days`` would pass if earlier parents were accepted. Those with a
+    positive one need a replay after that many days, and a null gap means that the parent was never
+    accepted. ``share`` is of all broken references in that field.
+    """
+    layers = open_layers(spark, data_dir)
+
+    def gaps(rejected: DataFrame, field: Field) -> DataFrame:
+        parent = ENTITY_BY_NAME[field.references]
+        known = layers.processed(parent).groupBy(F.col(parent.key).alias(field.name))
+        # Counted per parent and day before the join, so that a busy parent cannot skew it.
+        return (
+            rejected.where(F.col(REASONS).contains(reference_rule(field).reason))
+            .groupBy(field.name, INGEST_DATE)
+            .count()
+            .join(known.agg(F.min(INGEST_DATE).alias("accepted_on")), field.name, "left")
+            .select(F.datediff("accepted_on", INGEST_DATE).alias("gap_days"), "count")
+        )
+
+    def of_entity(entity: Entity) -> DataFrame:
+        rejected = layers.quarantine(entity)
+        by_field = {field.name: gaps(rejected, field) for field in entity.foreign_keys}
+        return tagged_union("field_name", by_field)
+
+    broken = F.sum("row_count").over(Window.partitionBy("entity", "field_name"))
+    return (
+        per_entity(of_entity, (entity for entity in ENTITIES if entity.foreign_keys))
+        .groupBy("entity", "field_name", "gap_days")
+        .agg(F.sum("count").alias("row_count"))
+        .withColumn("share", F.col("row_count") / broken)
+    )
+
+
 def weekly_drift(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
     """The population stability index of each measure and week against the measure's first week.
 

@@ -8,10 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from waybill.entities import INGEST_DATE
-from waybill.operators.frames import literal_frame
+from waybill.operators.frames import column_names, literal_frame
 from waybill.sources import storage
 
 # How much stored input the dates that go through one plan may have together.
@@ -122,4 +121,4 @@ class DatedTable:
         return rows.write.partitionBy(INGEST_DATE)
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*StructType.fromDDL(self.schema).names)
+        return rows.selectExpr(*column_names(self.schema))

@@ -6,11 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from waybill.operators.bloom import is_worth_filtering, probably_among
 from waybill.operators.dedup import latest_per_key
-from waybill.operators.frames import literal_frame
+from waybill.operators.frames import column_names, literal_frame
 from waybill.sources import storage
 
 _SNAPSHOT = "snapshot"
@@ -107,8 +106,8 @@ class KeyedTable:
     def _data_folder(self, batch_no: int, kind: str) -> str:
         return f"{self.folder}/{batch_no:010d}-{kind}"
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    def _columns(self) -> tuple[str, ...]:
+        return column_names(self.schema)
 
     def _versioned(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*self._columns(), f"{version}L AS _version", "false AS _deleted")

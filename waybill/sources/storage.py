@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -55,6 +55,15 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def publish(spark: SparkSession, draft: str, folder: str) -> None:
+    """Make a finished draft folder appear whole under a new name. Fails if that name is taken."""
+    filesystem, source = resolve(spark, draft)
+    _, target = resolve(spark, folder)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"cannot publish {draft} as {folder}")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small new file. Fails rather than replace one that exists."""
     filesystem, location = resolve(spark, path)

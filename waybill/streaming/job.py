@@ -11,6 +11,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import product
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from waybill.operators.scans import MAX_LAG_DAYS, SCAN_COLUMNS, is_timely, scan_
 from waybill.operators.skew import thin_out_copies
 from waybill.plans.lake import open_layers
 from waybill.session import concurrently, default_settings, is_local
+from waybill.sources import storage
 from waybill.sources.keyed_table import KeyedTable
 from waybill.sources.raw import stream_raw
 from waybill.sources.scratch import new_folder, staging
@@ -104,15 +106,18 @@ class StreamJob(ABC):
         """Feed stored raw rows to a new job in runs of whole dates, restarting it for each run."""
         layers = open_layers(spark, data_dir)
         history = {entity: layers.raw(entity) for entity in cls.sources}
-        feed = new_folder(spark, "feed")
-        job = cls(spark, feed, output_dir or new_folder(spark, "stream"), **arguments)
-
-        def deliver(entity: Entity, dates: list) -> None:
-            rows = history[entity].where(F.col(INGEST_DATE).isin(dates))
-            rows.write.mode("append").parquet(f"{feed}/{entity.name}")
-
-        for dates in date_batches(ingest_dates(*history.values()), batches) or [[]]:
-            concurrently(spark, [partial(deliver, entity, dates) for entity in history])
+        runs = date_batches(ingest_dates(*history.values()), batches) or [[]]
+        drafts, feed = new_folder(spark, "drafts"), new_folder(spark, "feed")
+        job = cls(spark, f"{feed}/*", output_dir or new_folder(spark, "stream"), **arguments)
+
+        def prepare(run_no: int, entity: Entity) -> None:
+            rows = history[entity].where(F.col(INGEST_DATE).isin(runs[run_no]))
+            rows.write.parquet(f"{drafts}/{run_no}/{entity.name}")
+
+        deliveries = product(range(len(runs)), history)
+        concurrently(spark, [partial(prepare, run_no, entity) for run_no, entity in deliveries])
+        for run_no in range(len(runs)):
+            storage.publish(spark, f"{drafts}/{run_no}", f"{feed}/{run_no}")
             job.catch_up()
         return job
 
