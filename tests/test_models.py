@@ -30,8 +30,8 @@ def test_attribution_is_the_ridge_solution(spark, awkward_dir):
     effects = np.linalg.solve(
         design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (ratio - ratio.mean())
     )
-    effects = delay_attribution(spark, awkward_dir).collect()
-    found = {f"{row.factor}={row.level_name}": row[2:] for row in effects}
+    reported = delay_attribution(spark, awkward_dir).collect()
+    found = {f"{row.factor}={row.level_name}": row[2:] for row in reported}
     assert set(found) == set(levels)
     for level, effect in zip(levels, effects, strict=True):
         rows = ratio[levels[level]]
