@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,24 +53,29 @@ def collapse_repeats(
 def least_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Keep the least row of each key and ingest date, and count its ``COPIES``.
 
-    Rows without a key are left out. This is an aggregate, so copies collapse before the shuffle
-    however many a key has.
+    Rows without a key are left out.
+    """
+    keyed = rows.where(present_sql(key))
+    return collapse_repeats(keyed, [key, INGEST_DATE], partial(least_of_all, key=key), _sent_once)
+
+
+def least_of_all(rows: DataFrame, key: str) -> DataFrame:
+    """:func:`least_per_key` in a single pass, for rows that have been narrowed already.
+
+    This is an aggregate, so copies collapse before the shuffle however many a key has.
 
     The leading hash in the grouping serves two ends. Keys that share a long prefix sort much
     faster by it. And a later join on the key gets a shuffle of its own on this side, which adaptive
     execution needs in order to measure the side and to split a hot key among the children.
     """
     others = [name for name in rows.columns if name not in (key, INGEST_DATE)]
-    unpacked = [f"_least.{name}" if name in others else name for name in rows.columns]
-
-    def least(keyed: DataFrame) -> DataFrame:
-        return (
-            keyed.groupBy(F.xxhash64(key, INGEST_DATE), key, INGEST_DATE)
-            .agg(F.min(nulls_last_struct(others)).alias("_least"), F.count("*").alias(COPIES))
-            .selectExpr(*unpacked, COPIES)
-        )
-
-    return collapse_repeats(rows.where(present_sql(key)), [key, INGEST_DATE], least, _sent_once)
+    unpacked = (f"_least.{name}" if name in others else name for name in rows.columns)
+    return (
+        rows.where(present_sql(key))
+        .groupBy(F.xxhash64(key, INGEST_DATE), key, INGEST_DATE)
+        .agg(F.min(nulls_last_struct(others)).alias("_least"), F.count("*").alias(COPIES))
+        .selectExpr(*unpacked, COPIES)
+    )
 
 
 def deduplicate(rows: DataFrame, key: str) -> DataFrame:

@@ -21,7 +21,7 @@ from waybill.entities import (
 )
 from waybill.operators import validation
 from waybill.operators.bloom import probably_among
-from waybill.operators.dedup import COPIES, deduplicate, latest_per_key, least_per_key
+from waybill.operators.dedup import COPIES, deduplicate, latest_per_key, least_of_all, least_per_key
 from waybill.operators.rules import DUPLICATE, REASONS, STANDARD, ValidationOptions
 from waybill.operators.scans import distinct_scans
 from waybill.plans import star
@@ -133,7 +133,7 @@ class DerivedLayers(Layers):
 
     def verdicts(self, entity: Entity, wanted: DataFrame) -> DataFrame:
         records = probably_among(self._records(entity, lineage=False), wanted)
-        kept = least_per_key(records, entity.key)
+        kept = least_of_all(records, entity.key)
         judged = validation.judge(kept, entity, self._parents(entity), self._options)
         return judged.select(entity.key, INGEST_DATE, REASONS)
 
