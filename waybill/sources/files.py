@@ -12,6 +12,7 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -63,6 +64,22 @@ def copy_files(files: DataFrame, source_root: str, target_root: str) -> None:
     _concatenate(files.withColumn("parts", F.array("object_key")), source_root, target_root)
 
 
+def connect(root: str) -> tuple[fs.FileSystem, str]:
+    """In a task: the file system of a qualified folder, and the folder's path in it."""
+    return fs.FileSystem.from_uri(quote(root, safe=":/@="))
+
+
+@contextmanager
+def drafted(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """In a task: yield a stream whose bytes appear under ``path`` once the block has ended well."""
+    folder = posixpath.dirname(path)
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as out:
+        yield out
+    filesystem.move(draft, path)
+
+
 def _write_whole(pieces: DataFrame, root: str) -> None:
     ordered = pieces.repartition("object_key").sortWithinPartitions("object_key", "position")
     task = partial(_write_task, storage.qualified(pieces.sparkSession, root))
@@ -84,7 +101,7 @@ def _run(rows: DataFrame, task) -> None:
 
 
 def _list_task(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _connect(root)
+    filesystem, base = connect(root)
     for (folder,) in _rows(batches):
         found = filesystem.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
         visible = [
@@ -96,7 +113,7 @@ def _list_task(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _write_task(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    filesystem, base = _connect(root)
+    filesystem, base = connect(root)
     for object_key, blocks in groupby(_blocks(batches), key=itemgetter(0)):
         _publish(filesystem, base, object_key, (block for _, block in blocks))
     return iter(())
@@ -115,8 +132,8 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 def _copy_task(
     source_root: str, target_root: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    source, source_base = _connect(source_root)
-    target, target_base = _connect(target_root)
+    source, source_base = connect(source_root)
+    target, target_base = connect(target_root)
 
     def content(parts: list[str]) -> Iterator[bytes]:
         for part in parts:
@@ -131,17 +148,9 @@ def _copy_task(
 def _publish(filesystem: fs.FileSystem, base: str, object_key: str, data: Iterable[bytes]) -> None:
     if ".." in object_key.split("/"):
         raise ValueError(f"{object_key!r} points outside its folder")
-    folder, name = posixpath.split(f"{base}/{object_key}")
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    filesystem.create_dir(folder)
-    with filesystem.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as out:
+    with drafted(filesystem, f"{base}/{object_key}") as out:
         for chunk in data:
             out.write(chunk)
-    filesystem.move(draft, f"{folder}/{name}")
-
-
-def _connect(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(root, safe=":/@="))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
