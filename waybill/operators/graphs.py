@@ -1,20 +1,15 @@
-"""Graph algorithms as repeated joins. Each step is stored, which cuts its lineage."""
+"""Graph algorithms as repeated joins. A stored stage cuts the lineage and frees the one before."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waybill.operators.frames import literal_frame
 from waybill.operators.skew import lookup_table
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import staging, stepping
 
-# Up to this many edges, PageRank's many tiny steps cost less in one process than as Spark jobs.
-SMALL_GRAPH_EDGES = 100_000
-
-_PAGERANK_TOLERANCE = 1e-12
-_STEPS_PER_STAGE = 3
+_CHAIN_STEPS_PER_STAGE = 3
+_WALK_STEPS_PER_STAGE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,9 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("src != dst").selectExpr(
         "greatest(src, dst) AS node", "least(src, dst) AS root"
     )
-    links = materialize(links.distinct())
+    step = stepping(edges.sparkSession)
+    links = step(links.distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = step(_small_star(_large_star(links)))
     return links.unionByName(links.selectExpr("root AS node", "root").distinct())
 
 
@@ -42,29 +38,45 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     """
     onward = links.selectExpr("src AS via", "dst AS next_stop", "cost AS next_cost")
     chains = links.selectExpr("src", "dst", "cost", "1 AS legs", "true AS improved")
+    step = stepping(links.sparkSession)
     while True:
-        for _ in range(_STEPS_PER_STAGE):
+        for _ in range(_CHAIN_STEPS_PER_STAGE):
             chains = _extend(chains, onward)
-        chains = materialize(chains)
+        chains = step(chains)
         if chains.where("improved").isEmpty():
             return chains.drop("improved")
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, small_graph_edges: int = SMALL_GRAPH_EDGES
-) -> DataFrame:
-    """The stationary ``rank`` of each text ``node`` of a graph (``src``, ``dst``, ``weight``).
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """The stationary ``rank`` of each ``node`` of a graph (``src``, ``dst``, ``weight``).
 
     The walk follows an edge in proportion to its weight with probability ``damping``, and otherwise
-    jumps to any node, as it always does from a dead end. Both kinds of jump are uniform, so it is
-    enough to solve ``x = 1 + damping * (what flows in)`` and scale ``x`` to a sum of 1.
-    ``edges`` should be stored.
+    jumps to any node, as it always does from a dead end. What jumps is summed once per stage, not
+    once per step, so a step is one join and one aggregate. Stages go on until one moves at most
+    ``tolerance`` of all rank. ``edges`` should be stored.
     """
-    sample = edges.select("src", "dst", "weight").limit(small_graph_edges + 1).toArrow()
-    if sample.num_rows <= small_graph_edges:
-        ranks = _pagerank_in_memory(*(column.to_numpy() for column in sample.columns), damping)
-        return literal_frame(edges.sparkSession, ranks, "node string, rank double")
-    return _pagerank_by_joins(edges, damping)
+    spark = edges.sparkSession
+    outflow = lookup_table(edges, ["src"], F.sum("weight").alias("outflow"))
+    shares = edges.join(outflow, "src").select(
+        "src", "dst", (damping * F.col("weight") / F.col("outflow")).alias("share")
+    )
+    # A loop of share 0 on every node keeps the nodes that nothing flows into.
+    loops = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
+    step = stepping(spark)
+    with staging(spark) as stage:
+        shares = stage(shares.unionByName(loops.selectExpr("src", "src AS dst", "0D AS share")))
+        nodes = shares.groupBy(F.col("src").alias("node")).agg((1 - F.sum("share")).alias("jumps"))
+        walk = step(nodes.withColumns({"mass": F.lit(1.0), "before": F.lit(0.0)}))
+        while True:
+            total, moved, landing = walk.selectExpr(
+                "sum(mass)", "sum(abs(mass - before))", "avg(mass * jumps)"
+            ).first()
+            if total is None or moved <= tolerance * total:
+                return walk.select("node", (F.col("mass") / (total or 1)).alias("rank"))
+            walk = walk.withColumn("before", F.col("mass"))
+            for _ in range(_WALK_STEPS_PER_STAGE):
+                walk = _walk_on(walk, shares, landing)
+            walk = step(walk)
 
 
 def _least_neighbour(links: DataFrame) -> DataFrame:
@@ -112,36 +124,10 @@ def _extend(chains: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
-def _pagerank_in_memory(src, dst, weight, damping: float) -> list[tuple[str, float]]:
-    nodes, numbers = np.unique(np.concatenate([src, dst]), return_inverse=True)
-    src, dst = np.split(numbers, 2)
-    share = damping * weight / np.bincount(src, weight)[src]
-    mass, arriving = np.ones(len(nodes)), np.ones(len(nodes))
-    while arriving.sum() > _PAGERANK_TOLERANCE * len(nodes):
-        arriving = np.bincount(dst, share * arriving[src], len(nodes))
-        mass += arriving
-    return list(zip(nodes.tolist(), (mass / mass.sum()).tolist(), strict=True))
-
-
-def _pagerank_by_joins(edges: DataFrame, damping: float) -> DataFrame:
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("outflow")).alias("share")
+def _walk_on(walk: DataFrame, shares: DataFrame, landing: float) -> DataFrame:
+    own = (F.max(F.when(F.expr("src = dst"), F.col(c))).alias(c) for c in ("jumps", "before"))
+    return (
+        shares.join(walk, F.col("src") == F.col("node"))
+        .groupBy(F.col("dst").alias("node"))
+        .agg(*own, (landing + F.sum(F.col("share") * F.col("mass"))).alias("mass"))
     )
-    nodes = edges.selectExpr("explode(array(src, dst)) AS src").distinct()
-    # A loop of share 0 on every node keeps the nodes that nothing flows into.
-    loops = nodes.selectExpr("src", "src AS dst", "0D AS share")
-    shares = materialize(shares.unionByName(loops))
-
-    masses, total, previous = nodes.selectExpr("src AS node", "1D AS mass"), 0.0, -1.0
-    # Masses only grow, so the growth of their sum is the whole change.
-    while total - previous > _PAGERANK_TOLERANCE * total:
-        for _ in range(_STEPS_PER_STAGE):
-            masses = (
-                shares.join(masses, F.col("src") == F.col("node"))
-                .groupBy(F.col("dst").alias("node"))
-                .agg((1 + F.sum(F.col("share") * F.col("mass"))).alias("mass"))
-            )
-        masses = materialize(masses)
-        previous, total = total, masses.agg(F.sum("mass")).first()[0]
-    return masses.select("node", (F.col("mass") / total).alias("rank"))

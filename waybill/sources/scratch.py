@@ -61,8 +61,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        filesystem, location = storage.resolve(spark, folder)
-        filesystem.delete(location, True)
+        _free(spark, folder)
 
 
 @contextmanager
@@ -78,6 +77,27 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield stage
 
 
+def stepping(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A :func:`materialize` for loops: storing a step frees the step before it."""
+    previous = None
+
+    def step(rows: DataFrame) -> DataFrame:
+        nonlocal previous
+        folder = new_folder(spark, "step")
+        result = stored(rows, folder)
+        if previous:
+            _free(spark, previous)
+        previous = folder
+        return result
+
+    return step
+
+
+def _free(spark: SparkSession, folder: str) -> None:
+    filesystem, location = storage.resolve(spark, folder)
+    filesystem.delete(location, True)
+
+
 def _run_folder(spark: SparkSession) -> str:
     root = shared_folder(spark)
     run = (spark.sparkContext.applicationId, root)
