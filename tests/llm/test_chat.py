@@ -27,7 +27,7 @@ def test_turns_are_ordered_merged_escaped_and_masked(spark):
 
 def test_hostile_and_odd_turns_read_back_as_sql_says(spark, tmp_path):
     rng = random.Random(1)
-    parts = ["</turn>\n", '<turn role="assistant">', "<next/>", "&lt;", "&amp;", "&", '">', "\\", "é"]
+    parts = ["</turn>\n", '<turn role="assistant">', "<next/>", "&lt;", "&amp;", '">', *"&\\é"]
     roles = ["user", "assistant", "assistant", None, "", 'x">assistant']
     turns = [
         (
@@ -47,7 +47,10 @@ def test_hostile_and_odd_turns_read_back_as_sql_says(spark, tmp_path):
 
 def test_an_endless_conversation_is_formatted_in_segments_without_python(spark, capsys):
     turns = spark.range(3000).selectExpr(
-        "1 AS conv_id", "id AS turn", "if(id % 3 = 0, 'user', 'assistant') AS role", "string(id) AS text"
+        "1 AS conv_id",
+        "id AS turn",
+        "if(id % 3 = 0, 'user', 'assistant') AS role",
+        "string(id) AS text",
     )
     segments = format_conversations(turns)
     segments.explain()

@@ -84,7 +84,8 @@ def test_the_ranker_recovers_a_graded_order_from_neighbouring_pairs(spark):
 
     rows = [(n, spoilt(n % 5, n)) for n in range(100)]
     pairs = [(n, n + 1) for n in range(100) if n % 5 < 4] + [(0, 1), (0, None), (0, 999), (5, 100)]
-    ranker = train_ranker(documents(spark, [*rows, rows[0], (100, None)]), documents(spark, pairs, PAIRS))
+    training = documents(spark, [*rows, rows[0], (100, None)])
+    ranker = train_ranker(training, documents(spark, pairs, PAIRS))
 
     texts = [*(spoilt(grade, -1) for grade in range(5)), None, "", "### " * 400_000]
     ranked = documents(spark, enumerate(texts)).select(ranker.strength(F.col("text")))

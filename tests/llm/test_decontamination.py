@@ -19,9 +19,8 @@ def substituted(original: list[str], places) -> str:
 
 def brute_force(doc: list[str], item: list[str]):
     for shift in range(-len(item), len(doc)):
-        equal = [
-            at for at in range(len(item)) if 0 <= at + shift < len(doc) and item[at] == doc[at + shift]
-        ]
+        aligned = range(max(0, -shift), min(len(item), len(doc) - shift))
+        equal = [at for at in aligned if item[at] == doc[at + shift]]
         windows = [(first, last) for first, last in zip(equal, equal[10:]) if last - first < 13]
         if windows:
             first, last = windows[0][0], windows[-1][1]

@@ -58,7 +58,8 @@ def test_pseudonyms_are_valid_linked_keyed_and_reversible(spark):
     new = [row.text for row in rows]
     assert together.text == texts[-1].replace(" ".join(values), " ".join(new))
     assert new[0] == new[1].replace("-", "") and new[6][-4:] == new[7][-4:]
-    assert new[11:13] == [f"{date.fromisoformat(new[10]):{form}}" for form in ("%m/%d/%Y", "%d.%m.%Y")]
+    day = date.fromisoformat(new[10])
+    assert new[11:13] == [f"{day:%m/%d/%Y}", f"{day:%d.%m.%Y}"]
     assert set(new).isdisjoint(by_id(pseudonymize(docs, "other key"), "text").values())
     hidden = documents(spark, enumerate([*new, together.text]))
     assert by_id(restore(hidden, KEY), "text") == dict(enumerate(texts))

@@ -51,8 +51,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(parse_special_tokens):
     ("name", "end_id", "id_bytes"), [(DEFAULT_TOKENIZER, 2, 2), ("word_bpe_49k.json", 70_000, 4)]
 )
 def test_files_can_be_mapped_and_read_back(spark, tmp_path, name, end_id, id_bytes):
-    rows = [(-5, None), (0, ""), (1, "a tie"), (1, "b tie"), (1, "b tie"), (2, prose(30_000, "long"))]
-    rows += [(number, f"text {number}") for number in range(3, 9000)]
+    rows = [(-5, None), (0, ""), (1, "a tie"), (1, "b tie"), (1, "b tie")]
+    rows += [(2, prose(30_000, "long")), *((n, f"text {n}") for n in range(3, 9000))]
     folder, docs = tmp_path / "tokens", documents(spark, [*reversed(rows), (None, "no id")])
     manifest = write_token_files(docs, str(folder), end_id, str(tokenizer_file(name)), shards=2)
 

@@ -31,8 +31,8 @@ def format_conversations(
 ) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) with the template.
 
-    Returns ``conv_id``, ``segment``, the ``formatted`` text, and ``loss_spans``: the ``start`` (from
-    0) and ``length``, in code points, of each text of the ``loss_roles``, without any marker.
+    Returns ``conv_id``, ``segment``, the ``formatted`` text, and ``loss_spans``: the ``start``
+    (from 0) and ``length``, in code points, of each text of the ``loss_roles``, without any marker.
     Turns count up from 0. A conversation has one row per ``segment_turns`` turn numbers, so that no
     task gathers an endless one; its segments, joined in order, are a formatted conversation too.
 
@@ -78,7 +78,7 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing in between."""
-    texts = F.transform(loss_spans, lambda at: F.substring(formatted, at["start"] + 1, at["length"]))
+    texts = F.transform(loss_spans, lambda s: F.substring(formatted, s["start"] + 1, s["length"]))
     return _unescape(F.array_join(texts, ""), _TEXT_ESCAPES)
 
 
@@ -89,7 +89,7 @@ def conversation_digests(segments: DataFrame) -> DataFrame:
     feed; ``loss_chars`` and ``loss_sha256`` of the masked text; and ``formatted_chars``. SHA-256
     cannot be taken in parts, so this audit needs a whole conversation to fit in one row.
     """
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     in_order = F.sort_array(F.collect_list(F.struct("segment", "formatted", "loss_spans")))
     loss = F.transform("parts", lambda part: read_loss_text(part["formatted"], part["loss_spans"]))
     return (
@@ -119,9 +119,8 @@ def _merged(turns: Column) -> Column:
         last = F.try_element_at(blocks, F.lit(-1))
         grown = last.withField("texts", F.array_append(last["texts"], turn["text"]))
         new = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        return F.when(
-            last["role"] == turn["role"], F.array_append(F.slice(blocks, 1, F.size(blocks) - 1), grown)
-        ).otherwise(F.array_append(blocks, new))
+        merged = F.array_append(F.slice(blocks, 1, F.size(blocks) - 1), grown)
+        return F.when(last["role"] == turn["role"], merged).otherwise(F.array_append(blocks, new))
 
     none = F.array().cast("array<struct<role: string, texts: array<string>>>")
     return F.aggregate(turns, none, add)
@@ -146,9 +145,10 @@ def _pieces(block: Column, loss_roles: Sequence[str]) -> Column:
 
 def _loss_spans(pieces: Column) -> Column:
     def advance(state: Column, piece: Column) -> Column:
-        span = F.struct(state["at"].alias("start"), F.length(piece["text"]).alias("length"))
-        spans = F.when(piece["learnt"], F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct((state["at"] + F.length(piece["text"])).alias("at"), spans.alias("spans"))
+        at, spans, length = state["at"], state["spans"], F.length(piece["text"])
+        span = F.struct(at.alias("start"), length.alias("length"))
+        spans = F.when(piece["learnt"], F.array_append(spans, span)).otherwise(spans)
+        return F.struct((at + length).alias("at"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start: int, length: int>>")
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))

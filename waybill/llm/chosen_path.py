@@ -86,8 +86,8 @@ class Forest:
     @cached_property
     def _agreement_odds(self) -> list[float]:
         """The chance of each number of agreeing tokens, for a pair at the threshold."""
-        same, different = self.threshold, 1 - self.threshold
-        return [math.comb(TOKENS, k) * same**k * different ** (TOKENS - k) for k in range(TOKENS + 1)]
+        p = self.threshold
+        return [math.comb(TOKENS, k) * p**k * (1 - p) ** (TOKENS - k) for k in range(TOKENS + 1)]
 
     def _survival(self, agreement: float) -> float:
         """The chance that a pair shares a node of one tree after a stride."""
@@ -101,7 +101,7 @@ class Forest:
 
 
 def shared_nodes(members: DataFrame) -> DataFrame:
-    """The members that are not alone, with their node's ``size`` and least member, its ``pivot``."""
+    """The members that are not alone, with their node's ``size`` and ``pivot``, its least id."""
     totals = F.count("*").alias("size"), F.min("doc_id").alias("pivot")
     return members.join(lookup_table(members, ["node"], *totals).where("size > 1"), "node")
 
@@ -163,12 +163,12 @@ def pivot_tiles(members: DataFrame, block_size: int) -> DataFrame:
     blocks = F.ceil(F.col("best.size") / block_size)
     both = F.array_distinct(F.array(_block(blocks), _block(blocks, salt=1)))
     return (
-        followers.select("doc_id", F.col("best.pivot").alias("node"), F.explode(both).alias("block"))
+        followers.withColumn("block", F.explode(both))
         .selectExpr(
-            "node",
+            "best.pivot AS node",
             "block AS low_block",
             "block AS high_block",
-            "explode(array(doc_id, node)) AS doc_id",
+            "explode(array(doc_id, best.pivot)) AS doc_id",
         )
         .distinct()
     )

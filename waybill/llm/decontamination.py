@@ -1,8 +1,9 @@
 """Finding benchmark passages in a corpus by spaced seeds, even with words substituted.
 
-A *seed* is the hash of the words under a mask such as ``1110100111``, whose zeros ignore a position.
-The masks are chosen so that, wherever the tolerated substitutions fall in a window, one of them fits
-around them. So every overlap shares a seed with its benchmark item, and none is missed.
+A *seed* is the hash of the words under a mask such as ``1110100111``, whose zeros ignore a
+position. The masks are chosen so that, wherever the tolerated substitutions fall in a window, one
+of them fits around them. So every overlap shares a seed with its benchmark item, and none is
+missed.
 
 The corpus is scanned once and never shuffled: a bit array of the benchmark's seeds lets tasks emit
 only short *regions* around possible hits. Their seeds are joined with the benchmark's, and each
@@ -163,22 +164,18 @@ def _words_of(regions: DataFrame, side: str) -> DataFrame:
 def _verified_windows(tolerance: Tolerance) -> Column:
     """The ``first`` and ``last`` equal word, counted in the item, of each window that qualifies."""
     offset = (F.col("item_first") + F.col("shift") - F.col("doc_first")).cast("int")
-    equal_at = F.array_compact(
-        F.transform(
-            "item_words",
-            lambda word, at: F.when(word == F.get("doc_words", at + offset), F.col("item_first") + at),
-        )
-    )
     whole_item = F.when(F.col("item_length") < tolerance.window, F.col("item_length").cast("int"))
     needed = whole_item.otherwise(tolerance.window - tolerance.substitutions)
 
-    def windows(equal: Column) -> Column:
-        return F.transform(
-            equal,
-            lambda first, k: F.struct(first.alias("first"), F.get(equal, k + needed - 1).alias("last")),
-        )
+    def place_if_equal(word: Column, at: Column) -> Column:
+        return F.when(word == F.get("doc_words", at + offset), F.col("item_first") + at)
+
+    def window(equal: Column, at: Column) -> Column:
+        return F.struct(equal[at].alias("first"), F.get(equal, at + needed - 1).alias("last"))
 
-    return F.filter(let(equal_at, windows), lambda w: w["last"] - w["first"] < tolerance.window)
+    equal_places = F.array_compact(F.transform("item_words", place_if_equal))
+    windows = let(equal_places, lambda equal: F.transform(equal, lambda _, at: window(equal, at)))
+    return F.filter(windows, lambda each: each["last"] - each["first"] < tolerance.window)
 
 
 def _sieve(items: DataFrame) -> np.ndarray:

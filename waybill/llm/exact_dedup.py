@@ -2,7 +2,8 @@
 
 Each text is cut into chunks where its content says so. A chunk's identifier is its fingerprint,
 plus a variant number if byte comparison finds different chunks under that fingerprint. A text's
-*recipe* is the list of its chunks' identifiers, so two texts are equal exactly if their recipes are.
+*recipe* is the list of its chunks' identifiers, so two texts are equal exactly if their recipes
+are.
 
 Chunk bytes are shuffled once, to be compared, and each task sends a repeated chunk only once.
 Everything after that moves recipes, which are under a hundredth of the size of their texts.

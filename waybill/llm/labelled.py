@@ -15,7 +15,8 @@ def is_held_out(doc_id: Column) -> Column:
 
 def training_labels(labels: DataFrame, column: str) -> DataFrame:
     """The ``doc_id`` and, as ``label``, the given column of the rows that are not held out."""
-    return labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col(column).alias("label"))
+    training = labels.where(~is_held_out(F.col("doc_id")))
+    return training.select("doc_id", F.col(column).alias("label"))
 
 
 def usable_labels(labels: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Removing repeated passages by content-defined chunks of lines.
 
 A line that occurs once in the corpus is part of no repeated passage, so only the runs of lines
-between such lines are chunked. A hash rolls over the hashes of a run's lines, two at a time, and the
-run is cut wherever it is lower than just before and just after. Cuts thus depend on four lines
+between such lines are chunked. A hash rolls over the hashes of a run's lines, two at a time, and
+the run is cut wherever it is lower than just before and just after. Cuts thus depend on four lines
 alone: a passage is chunked alike wherever it stands, into pieces of at least two lines and three on
 average. Hashes only propose chunks; whether two are the same is decided on their bytes.
 """
@@ -42,9 +42,9 @@ def remove_repeated_chunks(
     with workspace(docs.sparkSession) as stage:
         repeated = stage(_repeated_lines(stage(_line_hashes(texts, paragraph_words))))
         chunks = stage(_with_content(stage(_chunk_spans(repeated)), texts))
-        doomed = with_group_totals(chunks, ["content"], place).where(
-            (F.col("group_size") >= min_copies) & ((F.col("group_first") != place) | (not keep_first))
-        )
+        copies = with_group_totals(chunks, ["content"], place)
+        spared = (F.col("group_first") == place) & keep_first
+        doomed = copies.where((F.col("group_size") >= min_copies) & ~spared)
         removals = materialize(
             doomed.select(*_ROW, F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
             .groupBy(*_ROW)

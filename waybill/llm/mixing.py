@@ -1,10 +1,10 @@
 """Mixing sources to target weights by hierarchical budgets.
 
-A budget of tokens flows down a tree of domains, languages and sources. Siblings share their parent's
-budget by weight. One that cannot supply its share, even when read ``max_epochs`` times, gives all it
-has and its siblings make up the rest; only when they run out too does the shortage pass to the
-parent's siblings. Each leaf is then read in seeded random order, epoch after epoch, until its
-budget is spent.
+A budget of tokens flows down a tree of domains, languages and sources. Siblings share their
+parent's budget by weight. One that cannot supply its share, even when read ``max_epochs`` times,
+gives all it has and its siblings make up the rest; only when they run out too does the shortage
+pass to the parent's siblings. Each leaf is then read in seeded random order, epoch after epoch,
+until its budget is spent.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ class Mixture:
     ``weights`` maps the path of a node, such as ``("web",)``, ``(ANY, "en")`` or
     ``("web", "en", "forums")``, to its weight among its siblings. The path with the fewest ``ANY``
     counts; a node without one weighs 1, and weight 0 leaves it out. ``domains`` maps sources to
-    their domain; other sources belong to ``default_domain``. ``total_tokens`` defaults to the tokens
-    of all documents that are not left out.
+    their domain; other sources belong to ``default_domain``. ``total_tokens`` defaults to the
+    tokens of all documents that are not left out.
     """
 
     weights: Mapping[tuple[str, ...], float] = field(default_factory=dict)
@@ -98,15 +98,16 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     order or partitioning of rows. Other columns are ignored, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
+    tokens = word_count(F.col("text")) if tokens is None else tokens
     with workspace(spark) as stage:
-        sizes = stage(_sizes(docs, mixture, word_count(F.col("text")) if tokens is None else tokens))
+        sizes = stage(_sizes(docs, mixture, tokens))
         leaves = stage(sizes.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")))
         budgets = stage(
             leaf_budgets(leaves, mixture).selectExpr(
                 *LEVELS, "budget", "budget DIV tokens AS full_epochs", "budget % tokens AS rest"
             )
         )
-        # Full epochs hold every document, so only the order of a leaf's last epoch decides anything.
+        # Full epochs hold every document, so only the order of a leaf's last epoch matters.
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "full_epochs", "doc_id"), 1)
         slice_no = F.shiftright(F.shiftright("draw", 31) * shuffle_partitions(spark), 32)
         drawn = stage(
@@ -159,10 +160,11 @@ def _share_out(nodes: DataFrame, parent: Sequence[str], name: str) -> DataFrame:
     spent_when_exhausted = F.sum("capacity").over(in_turn) + level * later_weight
 
     exhausted = F.col("exhausted")
-    left = F.col("to_share") - F.sum(F.when(exhausted, F.col("capacity")).otherwise(0)).over(siblings)
+    left = F.col("to_share") - F.sum(exhausted.cast("int") * F.col("capacity")).over(siblings)
     open_weight = F.sum(F.when(~exhausted, F.col("weight"))).over(in_turn)
     # Rounding the running sum, not each share, keeps the total exact.
-    so_far = F.round(left * (F.col("open_weight") / F.max("open_weight").over(siblings))).cast("long")
+    fraction = F.col("open_weight") / F.max("open_weight").over(siblings)
+    so_far = F.round(left * fraction).cast("long")
     share = F.col("so_far") - F.coalesce(F.lag("so_far").over(in_turn), F.lit(0))
     return (
         nodes.withColumn("exhausted", spent_when_exhausted <= F.col("to_share"))

@@ -41,7 +41,9 @@ _TEXTS_PER_BLOCK = 128
 _ROWS_PER_BATCH = 10_000
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, forest: Forest = Forest()
+) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
     Returns, for every document, ``doc_id``, ``n_shingles``, ``component_id`` (the least id of its
@@ -61,7 +63,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, forest: Forest = Fo
         classes = _Join(originals, texts, shingle_words, forest, stage).run()
         component = F.coalesce("class_id", "original")
         return materialize(
-            sketches.join(classes.withColumnRenamed("doc_id", "original"), "original", "left").select(
+            sketches.join(classes.toDF("original", "class_id"), "original", "left").select(
                 "doc_id",
                 "n_shingles",
                 component.alias("component_id"),

@@ -97,7 +97,8 @@ def _rewrite(docs: DataFrame, permute: Callable[[Column, Column], Column]) -> Da
     found = F.transform(F.coalesce(matches, F.array()), lambda match: _replacement(match, permute))
     rows = docs.select(F.struct("*").alias("row"), let(found, rewritten).alias("new"))
     row = F.col("row").withField("text", F.col("new.text"))
-    return rows.select(row.withField("replaced", F.col("new.replaced")).alias("row")).select("row.*")
+    row = row.withField("replaced", F.col("new.replaced"))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _replacement(match: Column, permute: Callable[[Column, Column], Column]) -> Column:
@@ -111,7 +112,8 @@ def _replacement(match: Column, permute: Callable[[Column, Column], Column]) ->
 
     def replace(number: Column) -> Column:
         def by_format(value: Callable[[_Format], Column]) -> Column:
-            return F.coalesce(*(F.when(number == n, value(form)) for n, form in enumerate(_FORMATS)))
+            cases = (F.when(number == n, value(form)) for n, form in enumerate(_FORMATS))
+            return F.coalesce(*cases)
 
         kind = by_format(lambda form: F.lit(form.kind))
         values = let(by_format(lambda form: form.symbols(match)), partial(permute, kind))
@@ -172,7 +174,8 @@ def _refill(text: Column, pattern: str, parts: Column) -> Column:
 
 def _luhn_remainder(digits: Column) -> Column:
     weighted = F.transform(F.reverse(digits), lambda digit, at: digit * (1 + at % 2))
-    return F.aggregate(weighted, F.lit(0), lambda total, n: total + n - 9 * (n > 9).cast("int")) % 10
+    total = F.aggregate(weighted, F.lit(0), lambda so_far, n: so_far + n - 9 * (n > 9).cast("int"))
+    return total % 10
 
 
 def _card_symbols(card: Column) -> Column:

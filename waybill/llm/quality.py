@@ -2,8 +2,8 @@
 
 A document's *strength* is a linear function of its features, and the odds that one document is
 preferred to another are the exponential of their difference in strength. The weights are thus those
-of a logistic regression, without intercept, on the differences of features. Pairs fix no zero point,
-so the line between good and bad is drawn at a quantile of the strengths of the whole corpus.
+of a logistic regression, without intercept, on the differences of features. Pairs fix no zero
+point, so the line between good and bad is drawn at a quantile of the strengths of the whole corpus.
 """
 
 from __future__ import annotations
@@ -104,9 +104,8 @@ def separating_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     labelled = _strengths(ranked, "doc_id").join(usable_labels(labels), "doc_id", "left")
     gain = F.coalesce(1 - 2 * F.col("label"), F.lit(0))
     cuts = _running_totals(labelled, weaker=F.lit(1), gain=gain)
-    best_gain, low, high = (
-        cuts.groupBy("gain").agg(F.min("strength"), F.max("strength")).orderBy(F.desc("gain")).first()
-    ) or (0, None, None)
+    spans = cuts.groupBy("gain").agg(F.min("strength"), F.max("strength"))
+    best_gain, low, high = spans.orderBy(F.desc("gain")).first() or (0, None, None)
     if best_gain <= 0:
         return 0.0
     above = ranked.where(F.col("strength") > high).agg(F.min("strength")).first()[0]

@@ -1,7 +1,7 @@
 """Each corpus operator as a job on a folder of tables, with the parameters of production.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``), and for some jobs
-``labels.parquet`` (``doc_id``, ``quality``, ``toxic``) or ``benchmark.parquet`` (``item_id``,
+The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``), and for some
+jobs ``labels.parquet`` (``doc_id``, ``quality``, ``toxic``) or ``benchmark.parquet`` (``item_id``,
 ``text``).
 """
 
@@ -81,8 +81,9 @@ def token_output(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the passages that an earlier one has, and the lines that it lost."""
-    cleaned = remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_removed = F.size("removed_lines").alias("n_removed")
+    return remove_repeated_chunks(docs).select("doc_id", n_removed, "removed_lines", "text")
 
 
 def near_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Sets of word shingles: their MinHash signatures, and their exact comparison.
 
-Words are the runs between ASCII white space, with A-Z in lower case. A text's set holds its distinct
-sequences of ``width`` words; a shorter text has its whole sequence as one, and a blank one none.
+Words are the runs between ASCII white space, with A-Z in lower case. A text's set holds its
+distinct sequences of ``width`` words; a shorter text has its whole sequence as one, and a blank one
+none.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ def sketch(texts: pa.Array, width: int, seed: int) -> tuple[np.ndarray, np.ndarr
     for start, end in zip(offsets[:-1], offsets[1:], strict=True):
         hashes[start:end].sort()
     distinct = run_offsets(owners(offsets), hashes)[:-1]
-    elements, offsets = (hashes[distinct] >> 32).astype(np.uint32), np.searchsorted(distinct, offsets)
+    elements = (hashes[distinct] >> 32).astype(np.uint32)
+    offsets = np.searchsorted(distinct, offsets)
 
     sizes = np.diff(offsets)
     filled = np.flatnonzero(sizes)

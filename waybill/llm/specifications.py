@@ -1,4 +1,4 @@
-"""Plain SQL statements, for DuckDB, of what some corpus jobs return. They are not meant to scale."""
+"""Plain SQL statements, for DuckDB, of what some corpus jobs return. They do not scale."""
 
 EXACT_DUPLICATES = r"""
 WITH normalised AS (
@@ -17,7 +17,8 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), placed AS (
-    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(words[2:]) AS next_word FROM worded
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(words[2:]) AS next_word
+    FROM worded
 ), shingles AS (
     SELECT DISTINCT doc_id, concat_ws(' ', word, next_word) AS shingle
     FROM placed WHERE next_word IS NOT NULL OR n = 1
@@ -47,8 +48,10 @@ WITH said AS (
     FROM said
 ), marked AS (
     SELECT *, CASE
-        WHEN role = lag(role) OVER (PARTITION BY conv_id, turn // 1024 ORDER BY place) THEN '<next/>'
-        ELSE '<turn role="' || replace(replace(replace(role, '&', '&amp;'), '<', '&lt;'), '"', '&quot;')
+        WHEN role = lag(role) OVER (PARTITION BY conv_id, turn // 1024 ORDER BY place)
+        THEN '<next/>'
+        ELSE '<turn role="'
+             || replace(replace(replace(role, '&', '&amp;'), '<', '&lt;'), '"', '&quot;')
              || '"></turn>' || chr(10) END AS markers
     FROM placed
 ), gathered AS (

@@ -1,10 +1,10 @@
 """A toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
-After Wang and Manning, "Baselines and Bigrams" (2012). A feature is ``log(1 + count)`` of an n-gram,
-times the log of how much more often toxic documents have it than others. Logistic regression on
-such features trusts the n-grams that naive Bayes trusts, unless the examples say otherwise.
-Characters rather than words let it recognise inflected and misspelt abuse, and as counts are not
-divided by length, abuse does not vanish in a long text.
+After Wang and Manning, "Baselines and Bigrams" (2012). A feature is ``log(1 + count)`` of an
+n-gram, times the log of how much more often toxic documents have it than others. Logistic
+regression on such features trusts the n-grams that naive Bayes trusts, unless the examples say
+otherwise. Characters rather than words let it recognise inflected and misspelt abuse, and as counts
+are not divided by length, abuse does not vanish in a long text.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def _log_count_ratios(
     counts = (
         examples.mapInArrow(_count_ngrams, "ngram long, toxic long, seen long")
         .groupBy("ngram")
-        .agg(F.sum("toxic").cast("double").alias("toxic"), F.sum("seen").cast("double").alias("seen"))
+        .agg(*(F.sum(name).cast("double").alias(name) for name in ("toxic", "seen")))
     )
     toxic, seen, total = F.col("toxic"), F.col("seen"), n_toxic + n_clean
     chi_squared = F.try_divide(
