@@ -151,6 +151,15 @@ def flag_contaminated(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
+    """The rows, as they are, whose ``doc_id`` has no :func:`benchmark_overlaps`."""
+    # Stored, the ids have a known size. While they are few, Spark does not shuffle the corpus.
+    found = materialize(benchmark_overlaps(docs, benchmark, tolerance).select("doc_id").distinct())
+    return docs.join(found, docs["doc_id"] == found["doc_id"], "left_anti")
+
+
 def _seeds(regions: DataFrame, side: str) -> DataFrame:
     seeds = regions.select("id", "first_word", F.inline("seeds"))
     return seeds.toDF(f"{side}_id", f"{side}_first", "seed", f"{side}_at")
