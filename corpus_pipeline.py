@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waybill.llm.decontamination import flag_contaminated
+from waybill.llm.decontamination import drop_contaminated
 from waybill.llm.documents import take_documents, workspace
 from waybill.llm.mixing import mix_sources
 from waybill.llm.near_dedup import near_duplicates
@@ -38,8 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark."""
-    flags = flag_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
-    return take_documents(docs, flags.where("NOT contaminated"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
