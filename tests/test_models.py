@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tests import feeds
-from tests.comparison import run_sql
+from tests.comparison import assert_same_rows, run_sql
 from tests.feeds import at, day, values
 from waybill.models.anomalies import shipment_anomaly_scores
 from waybill.models.carriers import carrier_tariff_fit, delay_attribution
@@ -56,6 +56,11 @@ def test_a_tariff_is_recovered_unless_distance_and_weight_go_together(spark, tmp
 
 def test_late_risk_beats_the_late_share(spark, sample_dir, tmp_path):
     scored = late_delivery_risk(spark, sample_dir, str(tmp_path)).toPandas()
+    select = """-- uses: layers
+        SELECT shipment_id, NOT on_time FROM current_facts WHERE on_time IS NOT NULL
+        AND ingest_date > (SELECT max(ingest_date) - 7 FROM raw_shipments)"""
+    held_out = run_sql(sample_dir, with_definitions(select)).to_pandas()
+    assert sorted(scored.iloc[:, :2].values.tolist()) == sorted(held_out.values.tolist())
     late, punctual = (
         scored.late_probability[scored.is_late == x].to_numpy() for x in (True, False)
     )
@@ -108,6 +113,12 @@ def test_models_fall_back_when_there_is_nothing_to_learn(spark, tmp_path):
 
 def test_segments_are_tight_and_can_be_assigned_from_storage(spark, sample_dir, tmp_path):
     placed = customer_segments(spark, sample_dir, str(tmp_path))
+    select = """-- uses: layers
+        SELECT customer_id, count(*) AS order_count, avg(num_packages) AS avg_packages,
+            avg(total_weight_kg) AS avg_weight_kg,
+            avg((service_level <> 'standard')::INT) AS urgent_share
+        FROM current_orders GROUP BY ALL"""
+    assert_same_rows(placed.drop("segment"), run_sql(sample_dir, with_definitions(select)))
     customers = placed.toPandas()
     points = np.column_stack([np.log(customers.iloc[:, 1:4]), customers.urgent_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -132,6 +143,18 @@ def test_the_forecast_learns_the_week_and_ignores_a_rush_and_the_future(spark, t
     assert (found[-1].actual_orders, found[-1].baseline_orders) == (100, (4 * 112 + 46) / 28)
 
 
+def test_the_forecast_uses_all_weeks_and_outlasts_a_feed_outage(spark, tmp_path):
+    rows = []
+    # No feed comes on the last three training days, nor on any of the last ten Mondays.
+    for number in (n for n in range(91) if n not in (81, 82, 83) and (n % 7 or n < 14)):
+        orders = range(2 + number % 7)
+        rows.append(feeds.warehouse(ingest_date=day(number)))
+        rows += [feeds.order(f"{n}", ingest_date=day(number)) for n in orders]
+    forecast = warehouse_volume_forecast(spark, feeds.write_extract(tmp_path, rows))
+    found = [row.predicted_orders for row in forecast.orderBy("forecast_date").collect()]
+    assert found == pytest.approx(list(range(2, 9)))
+
+
 def test_planted_oddities_get_the_highest_anomaly_scores(spark, tmp_path):
     rng = random.Random(5)
     rows = [feeds.warehouse(), feeds.route()]

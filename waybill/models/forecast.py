@@ -16,12 +16,6 @@ from waybill.sources.scratch import materialize, new_folder
 # A day counts half as much towards a warehouse's share as one this many days later.
 _HALF_LIFE_DAYS = 21
 
-# The weekly pattern is taken from this many of the latest weeks.
-_PATTERN_WEEKS = 8
-
-# A warehouse that has been in no snapshot for this many days is taken to have closed.
-_CLOSED_AFTER_DAYS = 3
-
 
 def daily_volumes(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     """The ``orders`` of each warehouse on each day on which it was in the snapshot or had any."""
@@ -33,29 +27,34 @@ def daily_volumes(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
-def forecast_orders(volumes: DataFrame, start: date, days: int = HELD_OUT_DAYS) -> DataFrame:
+def forecast_orders(
+    volumes: DataFrame, start: date, days: int = HELD_OUT_DAYS, closed_after: int = 3
+) -> DataFrame:
     """``predicted_orders`` of each warehouse for the days from ``start``, from earlier days only.
 
     The forecast is the warehouse's recent share of the network's orders times the network's median
     volume on that weekday. Pooling the pattern keeps small warehouses from fitting noise, the
     median ignores a rush, and a day on which a warehouse's own row was rejected does not count as a
     day without demand. ``volumes`` are :func:`daily_volumes`, which the calendar bounds.
+
+    All earlier days count. A warehouse is taken to have closed if the last ``closed_after``
+    snapshots lack it; days on which no snapshot came say nothing about any warehouse.
     """
     history = volumes.where(F.col(INGEST_DATE) < start).withColumns(
         {
             "age": F.datediff(F.lit(start), INGEST_DATE),
+            "snapshots_ago": F.dense_rank().over(Window.orderBy(F.desc(INGEST_DATE))),
             "network": F.sum("orders").over(Window.partitionBy(INGEST_DATE)),
         }
     )
     weight = F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)
     share = F.try_divide(F.sum(weight * F.col("orders")), F.sum(weight * F.col("network")))
     shares = history.groupBy("origin_warehouse_id").agg(
-        F.when(F.min("age") <= _CLOSED_AFTER_DAYS, share).alias("share"),
+        F.when(F.min("snapshots_ago") <= closed_after, share).alias("share"),
         F.sum("orders").alias("training_orders"),
     )
     pattern = (
-        history.where(F.col("age") <= 7 * _PATTERN_WEEKS)
-        .select(INGEST_DATE, "network")
+        history.select(INGEST_DATE, "network")
         .distinct()
         .cube(F.weekday(INGEST_DATE).alias("weekday"))
         .agg(F.median("network"))

@@ -27,9 +27,6 @@ _PLACES = ["route_id", "origin_warehouse_id"]
 # Every effect is shrunk towards zero as if it had this many more rows without it.
 _PRIOR_ROWS = 20
 
-# A prediction stays within this factor, as a logarithm, of the route's expected hours.
-_MAX_LOG_RATIO = 3.0
-
 
 def planning_features() -> dict[str, Column]:
     """Numbers that are known before a shipment leaves, from its fact row, by name."""
@@ -103,20 +100,21 @@ def late_delivery_risk(
 
 
 def transit_time_estimate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_factor: float = 20.0
 ) -> DataFrame:
     """The predicted transit time of each delivery of the last week, learnt from the others.
 
     The model predicts the logarithm of actual over expected hours. Effects are then factors, and
-    the rare very long transits do not drag the typical prediction up.
+    the rare very long transits do not drag the typical prediction up. A prediction stays within
+    ``max_factor`` of the expected hours, however absurd a shipment's planned times are.
     """
     folder = output_dir or new_folder(spark, "transit-time")
     hours = ["expected_transit_hours", "actual_transit_hours"]
     log_ratio = F.log(F.col("actual_transit_hours") / F.col("expected_transit_hours"))
     training, held_out = _examples(spark, data_dir, log_ratio, *hours)
     train(training, "gaussian", 0.0, folder)
-    bounded = F.greatest(F.least("prediction", F.lit(_MAX_LOG_RATIO)), F.lit(-_MAX_LOG_RATIO))
-    predicted = (F.col("expected_transit_hours") * F.exp(bounded)).alias("predicted_hours")
+    factor = F.greatest(F.least(F.exp("prediction"), F.lit(max_factor)), F.lit(1 / max_factor))
+    predicted = (F.col("expected_transit_hours") * factor).alias("predicted_hours")
     scored = predict(held_out, folder).select("shipment_id", *hours, predicted)
 
     errors = scored.selectExpr(
