@@ -16,11 +16,10 @@ MANIFEST_FOLDER = "_manifests"
 
 _ENTRIES_PER_MANIFEST = 10_000
 
-_ERRORS = """errors array<struct<
-    entity string, error_code string, pk_value string, field string, detail string>>"""
+_ENTRY = "entity string, error_code string, pk_value string, field string, detail string"
 _BODY_SCHEMA = f"""
-    ingest_date string, config struct<error_rate double>, injected_error_count bigint, {_ERRORS},
-    _corrupt_record string"""
+    ingest_date string, config struct<error_rate double>, injected_error_count bigint,
+    errors array<struct<{_ENTRY}>>, _corrupt_record string"""
 
 
 def manifest_date(file_name: Column) -> Column:
@@ -79,9 +78,14 @@ def write_manifests(manifests: DataFrame, folder: str) -> None:
 
 
 def listed_faults(manifests: DataFrame) -> DataFrame:
-    """Every entry of every manifest that is a JSON object, with the manifest's ingest date."""
-    document = json_object_sql("body", f"ingest_date string, {_ERRORS}")
-    return manifests.selectExpr(INGEST_DATE, f"inline({document}.errors)")
+    """Every entry of every manifest that is a JSON object, with the manifest's ingest date.
+
+    Entries are parsed one by one, so an element that is no object costs none of its neighbours.
+    """
+    document = json_object_sql("body", "ingest_date string, errors array<string>")
+    elements = manifests.selectExpr(INGEST_DATE, f"explode({document}.errors) AS element")
+    objects = elements.where(F.col("element").startswith("{"))
+    return objects.select(INGEST_DATE, F.inline(F.array(F.from_json("element", _ENTRY))))
 
 
 def flatten_manifests(manifests: DataFrame) -> DataFrame:
