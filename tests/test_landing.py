@@ -15,10 +15,16 @@ from waybill.operators.frames import literal_frame
 from waybill.plans.export import export_entities
 from waybill.plans.upload import upload_date
 from waybill.quality.arrivals import landing_preflight, landing_structure_audit
+from waybill.session import default_settings
 from waybill.sources.files import write_files
 from waybill.sources.landing import IncompleteDelivery, read_landing
 from waybill.sources.line_archive import read_lines, restore_files
-from waybill.sources.manifests import read_error_manifests, read_manifests, write_manifests
+from waybill.sources.manifests import (
+    listed_faults,
+    read_error_manifests,
+    read_manifests,
+    write_manifests,
+)
 
 
 def test_csv_values_bind_by_position_and_stay_untouched(spark, tmp_path):
@@ -38,9 +44,24 @@ def test_a_csv_line_of_tabs_or_control_characters_is_a_record(spark, tmp_path):
     assert values(records, "route_id") == sorted([*unprintable, "\tRT-1", "\t"], key=repr)
 
 
+def test_only_the_first_line_of_each_file_is_its_header_even_if_it_is_a_tab(spark, tmp_path):
+    keys = [f"RT-{number}" for number in range(300)]
+    for name in ("one", "two"):
+        feeds.write_file(tmp_path, ROUTES, DAY, [" ", "\t", *keys], name)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert values(read_landing(spark, str(tmp_path), ROUTES), "route_id") == sorted(keys * 2)
+
+
+def test_a_bad_manifest_entry_costs_none_of_the_others(spark):
+    good = {"entity": "orders", "error_code": "E01", "pk_value": "ORD-1"}
+    body = json.dumps({"errors": [good, 7, None, [good], good]}, indent=2)
+    manifests = literal_frame(spark, [(DAY, body)], "ingest_date date, body string")
+    assert values(listed_faults(manifests), "pk_value") == ["ORD-1"] * 2
+
+
 def test_a_changed_header_can_be_refused(spark, tmp_path):
     feeds.write_file(tmp_path, ROUTES, DAY, [",".join(ROUTES.field_names[::-1]), "1,2,3,4,5,6,7"])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="the header of"):
         read_landing(spark, str(tmp_path), ROUTES, check_header=True).collect()
 
 

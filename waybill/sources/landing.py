@@ -7,9 +7,13 @@ them is left to validation, which can say why it rejects a row.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+import csv
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -30,9 +34,6 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# A line of nothing but spaces and at least one tab or other control character.
-_UNPRINTABLE_LINE = r"^ *+[\x00-\x1f][\x00-\x20]*+\z"
-
 
 class IncompleteDelivery(RuntimeError):
     """An ingest date has no files for some entity."""
@@ -77,11 +78,14 @@ def read_landing(
     if not paths:
         schema = f"{entity.text_schema}, {INGEST_DATE} date, _source_file string"
         return literal_frame(spark, [], schema)
-    reader = spark.read.options(basePath=folder, enforceSchema=not check_header)
-    if multiline:
+    reader = spark.read.options(basePath=folder)
+    if multiline and entity.file_format == "csv":
         # With the separator fixed, a carriage return inside quotes is kept as it is.
-        reader = reader.options(multiLine=True, lineSep="\n")
-    return _records(reader, paths, entity, multiline)
+        reader = reader.options(**CSV_OPTIONS, multiLine=True, lineSep="\n")
+        schema = f"{entity.text_schema}, {INGEST_DATE} date"
+        records = reader.csv(paths, schema, enforceSchema=not check_header)
+        return records.select(*entity.field_names, *_origin("_metadata.file_path"))
+    return _records(reader, paths, entity, check_header)
 
 
 def stream_landing(spark: SparkSession, landing_dir: str, entity: Entity) -> DataFrame:
@@ -122,22 +126,43 @@ def _records(
     reader: DataFrameReader | DataStreamReader,
     paths: str | list[str],
     entity: Entity,
-    multiline: bool = False,
+    check_header: bool = False,
 ) -> DataFrame:
-    origin = (INGEST_DATE, decoded_path(F.col("_metadata.file_path")).alias("_source_file"))
-
-    def parsed_lines(wanted: Column, fields: Column) -> DataFrame:
-        lines = reader.schema(f"value string, {INGEST_DATE} date").text(paths).where(wanted)
-        return lines.select("value", *origin).select(fields, INGEST_DATE, "_source_file")
-
-    if entity.file_format == "jsonl":
-        is_blank = F.expr(blank_line_sql("value"))
-        return parsed_lines(~is_blank, F.expr(json_record_sql("value", entity)))
-
-    dialect = reader.schema(f"{entity.text_schema}, {INGEST_DATE} date").options(**CSV_OPTIONS)
-    records = dialect.csv(paths).select(*entity.field_names, *origin)
-    if multiline:
-        return records
-    # Spark's CSV source skips these lines as blank. They are records, due in the quarantine.
-    fields = F.inline(F.array(F.from_csv("value", entity.text_schema, CSV_OPTIONS)))
-    return records.unionByName(parsed_lines(F.col("value").rlike(_UNPRINTABLE_LINE), fields))
+    lines = reader.schema(f"value string, {INGEST_DATE} date").text(paths)
+    lines = lines.where(f"NOT {blank_line_sql('value')}").select(
+        "value", INGEST_DATE, "_metadata.file_path", "_metadata.file_block_start"
+    )
+    fields = F.expr(json_record_sql("value", entity))
+    if entity.file_format == "csv":
+        lines = _without_headers(lines, entity.field_names if check_header else None)
+        fields = F.inline(F.array(F.from_csv("value", entity.text_schema, CSV_OPTIONS)))
+    return lines.select(fields, *_origin("file_path"))
+
+
+def _origin(file_path: str) -> tuple[str, Column]:
+    return INGEST_DATE, decoded_path(F.col(file_path)).alias("_source_file")
+
+
+def _without_headers(lines: DataFrame, expected: list[str] | None) -> DataFrame:
+    """Drop the first line of each file as the scan passes it, checking it if names are expected.
+
+    Spark's CSV source would take a line of tabs for a blank one, and SQL cannot see where a file
+    begins without a shuffle or a second scan. Python looks only at the first line of each file.
+    """
+
+    def skip_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            opening = pc.if_else(pc.equal(batch["file_block_start"], 0), batch["file_path"], None)
+            runs = pc.run_end_encode(opening)
+            is_record = np.ones(len(batch), bool)
+            for path, row in zip(runs.values.to_pylist(), [0, *runs.run_ends.to_pylist()]):
+                if path and path not in seen:
+                    seen.add(path)
+                    is_record[row] = False
+                    header = batch["value"][row]
+                    if expected and next(csv.reader([header.as_py().lower()])) != expected:
+                        raise ValueError(f"the header of {path} is not {','.join(expected)}")
+            yield batch.filter(is_record)
+
+    return lines.mapInArrow(skip_headers, lines.schema)
