@@ -9,14 +9,12 @@ from tests import feeds
 from tests.comparison import assert_same_rows
 from tests.feeds import DAY, day, values
 from waybill.entities import SHIPMENTS, WAREHOUSES
-from waybill.operators.bloom import MIN_BYTES_SETTING
 from waybill.operators.frames import literal_frame
 from waybill.plans.history import VersionedDimension
 from waybill.plans.incremental import CarrierTotals, CurrentShipments
 from waybill.plans.lake import open_layers
-from waybill.session import default_settings
 from waybill.sources import scratch
-from waybill.sources.keyed_table import KeyedTable
+from waybill.sources.keyed_table import KeyedTable, id_week_sql
 
 SCHEMA = "key string, value int"
 
@@ -40,8 +38,7 @@ def test_a_large_table_is_narrowed_to_exactly_the_matching_keys(spark, tmp_path)
     table.commit(0, rows)
     table.commit(1, literal_frame(spark, [("1", -1)], SCHEMA), deletes=rows.where("value = 2"))
     wanted = literal_frame(spark, [(key,) for key in [*"0112x", None]], "key string")
-    with default_settings(spark, {MIN_BYTES_SETTING: "0"}):
-        assert values(table.read(matching=wanted), "key", "value") == [("0", 0), ("1", -1)]
+    assert values(table.read(matching=wanted), "key", "value") == [("0", 0), ("1", -1)]
 
 
 def test_a_batch_that_stops_halfway_or_comes_again_changes_nothing(spark, tmp_path):
@@ -104,3 +101,33 @@ def test_staged_rows_are_freed_after_their_block(spark):
         (path,) = stage(spark.range(1).coalesce(1)).inputFiles()
         assert scratch.storage.exists(spark, path)
     assert not scratch.storage.exists(spark, path)
+
+
+def test_a_loop_keeps_only_its_last_step(spark):
+    step = scratch.stepping(spark)
+    first = step(spark.range(1).coalesce(1))
+    paths = [*first.inputFiles(), *step(first).inputFiles()]
+    assert [scratch.storage.exists(spark, path) for path in paths] == [False, True]
+
+
+def test_a_small_batch_reads_and_compacts_only_its_own_key_range(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), id_week_sql("key"), snapshot_every=2)
+    state = {f"SHP-{day(7 * week):%Y%m%d}-1": 0 for week in range(20)} | {"SHP-99999999-1": 0}
+    table.commit(0, literal_frame(spark, state.items(), SCHEMA).coalesce(1))
+    files = set(table.read().inputFiles())
+    for number in (1, 2):
+        batch = literal_frame(spark, [("SHP-20260302-1", number)], SCHEMA)
+        assert len(table.read(matching=batch.select("key")).inputFiles()) == number
+        table.commit(number, batch)
+    assert len(files) == 21 and len(files ^ set(table.read().inputFiles())) == 2
+    assert dict(table.read().collect()) == state | {"SHP-20260302-1": 2}
+
+
+def test_a_corrected_absurd_cost_leaves_no_trace(spark, tmp_path):
+    first_week = [*feeds.delivery()[:3], feeds.shipment(cost_eur="1e18")]
+    rows = [*first_week, feeds.shipment("SHP-2", cost_eur="12.5"), *feeds.delivery(day(7))]
+    facts = open_layers(spark, feeds.write_extract(tmp_path, rows)).facts()
+    totals = CarrierTotals(spark, str(tmp_path / "totals"))
+    for monday in (DAY, day(7)):
+        totals.apply(monday, facts.where(F.col("ingest_date") == monday))
+    assert values(totals.read(), "week_start", "total_cost_eur") == [(DAY, 1e18), (day(7), 32.5)]

@@ -13,9 +13,15 @@ from waybill.operators.dedup import latest_per_key
 from waybill.operators.frames import ingest_dates
 from waybill.plans.lake import open_layers
 from waybill.session import concurrently
-from waybill.sources.keyed_table import KeyedTable
+from waybill.sources.keyed_table import KeyedTable, id_week_sql
 from waybill.sources.scratch import materialize, new_folder
 
+_BY_SHIPMENT = ("shipment_id",), id_week_sql("shipment_id")
+
+# A cost is a whole number of units, which are 52 bits finer than its band of 20 powers of two.
+_COST_BAND = "int(greatest(floor(log2(cost_eur) / 20), -48))"
+_COST_UNIT = "pow(2, 20 * cost_band - 52)"
+
 
 class CurrentShipments:
     """Each shipment's latest state, with the first and last date on which it was sent."""
@@ -34,7 +40,7 @@ class CurrentShipments:
             shipment_id string, order_id string, route_id string, status string,
             actual_departure_ts timestamp, actual_delivery_ts timestamp, cost_eur double,
             first_ingest_date date, last_ingest_date date"""
-        self._table = KeyedTable(spark, folder, schema, ("shipment_id",))
+        self._table = KeyedTable(spark, folder, schema, *_BY_SHIPMENT)
 
     def merge(self, shipments: DataFrame) -> None:
         """Merge a batch of processed shipments. Batches may come in any order and repeatedly.
@@ -66,7 +72,8 @@ class CarrierTotals:
     """Running totals per carrier in which every shipment counts once, by its latest fact row.
 
     What each shipment contributes is stored, so an update can withdraw it, even from another
-    carrier. Delays are summed in whole seconds, so that withdrawing leaves no rounding residue.
+    carrier. All sums are of whole numbers, so withdrawing leaves no residue: delays are seconds,
+    and costs, which have no upper bound, are summed apart for each band of magnitudes.
     """
 
     _MEASURES = {
@@ -74,7 +81,7 @@ class CarrierTotals:
         "delivered": "long",
         "on_time_deliveries": "long",
         "incidents": "long",
-        "total_cost_eur": "double",
+        "cost_units": "decimal(38, 0)",
         "delay_seconds": "long",
     }
 
@@ -84,14 +91,14 @@ class CarrierTotals:
         self._contributions = KeyedTable(
             spark,
             f"{folder}/contributions",
-            f"shipment_id string, carrier string, {measures}",
-            ("shipment_id",),
+            f"shipment_id string, carrier string, cost_band int, {measures}",
+            *_BY_SHIPMENT,
         )
         self._totals = KeyedTable(
             spark,
             f"{folder}/totals",
-            f"week_start date, carrier string, {measures}",
-            ("week_start", "carrier"),
+            f"week_start date, carrier string, cost_band int, {measures}",
+            ("week_start", "carrier", "cost_band"),
         )
 
     def apply(self, monday: date, facts: DataFrame) -> None:
@@ -99,12 +106,13 @@ class CarrierTotals:
         batch_no = monday.toordinal()
         new = self._contribution(latest_per_key(facts, ["shipment_id"]))
         old = self._contributions.read(before=batch_no, matching=facts.select("shipment_id"))
-        withdrawn = old.selectExpr("carrier", *(f"-{name} AS {name}" for name in self._MEASURES))
-        so_far = latest_per_key(self._totals.read(before=batch_no), ["carrier"], "week_start")
+        group = ["carrier", "cost_band"]
+        withdrawn = old.selectExpr(*group, *(f"-{name} AS {name}" for name in self._MEASURES))
+        so_far = latest_per_key(self._totals.read(before=batch_no), group, "week_start")
         totals = (
             withdrawn.unionByName(new.drop("shipment_id"))
             .unionByName(so_far.drop("week_start"))
-            .groupBy(F.lit(monday).alias("week_start"), "carrier")
+            .groupBy(F.lit(monday).alias("week_start"), *group)
             .agg(*(F.sum(name).alias(name) for name in self._MEASURES))
         )
         # Both derive from the state before this batch, so a retry can finish whichever is missing.
@@ -118,8 +126,12 @@ class CarrierTotals:
 
     def read(self) -> DataFrame:
         """The totals as they stood after each week, for the carriers that then had shipments."""
+        sums = {name: F.sum(name).alias(name) for name in self._MEASURES}
+        sums["cost_units"] = F.expr(f"sum(double(cost_units) * {_COST_UNIT}) AS total_cost_eur")
         return (
             self._totals.read()
+            .groupBy("week_start", "carrier")
+            .agg(*sums.values())
             .where("shipments > 0")
             .withColumn("avg_delay_hours", F.try_divide("delay_seconds", "delivered") / HOUR)
             .drop("delay_seconds")
@@ -128,14 +140,16 @@ class CarrierTotals:
     @staticmethod
     def _contribution(facts: DataFrame) -> DataFrame:
         delay = seconds_between("planned_delivery_ts", "actual_delivery_ts")
-        return facts.withColumn("delay_seconds", F.coalesce(delay, F.lit(0))).selectExpr(
+        derived = {"delay_seconds": F.coalesce(delay, F.lit(0)), "cost_band": F.expr(_COST_BAND)}
+        return facts.withColumns(derived).selectExpr(
             "shipment_id",
             "carrier",
+            "cost_band",
             "1L AS shipments",
             "bigint(actual_delivery_ts IS NOT NULL) AS delivered",
             "bigint(on_time IS TRUE) AS on_time_deliveries",
             "bigint(is_incident) AS incidents",
-            "cost_eur AS total_cost_eur",
+            f"CAST(cost_eur / {_COST_UNIT} AS decimal(38, 0)) AS cost_units",
             "delay_seconds",
         )
 

@@ -2,66 +2,89 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import uuid
+from collections.abc import Callable, Container
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waybill.operators.bloom import is_worth_filtering, probably_among
 from waybill.operators.dedup import latest_per_key
 from waybill.operators.frames import column_names, literal_frame
 from waybill.sources import storage
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_RANGE = "key_range"
+
+_UNDATED_RANGES = 8
+
+
+def id_week_sql(column: str) -> str:
+    """A range for ids such as ``SHP-20260302-00001``: their week. Others are hashed below 0.
+
+    Updates concern recent ids, so a batch touches a few ranges however long the history is.
+    """
+    parts = (rf"regexp_extract({column}, r'-(\d{{4}})(\d\d)(\d\d)-', {n})" for n in (1, 2, 3))
+    day = f"unix_date(try_cast(concat_ws('-', {', '.join(parts)}) AS date))"
+    return f"coalesce({day} DIV 7, -1 - pmod(xxhash64({column}), {_UNDATED_RANGES}))"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot followed by each batch's changed rows.
-
-    A batch writes only what it changes, to a new folder, and becomes visible when a marker file
-    is created after it. So a batch that stops halfway leaves the table as it was, and a batch that
-    is offered again is ignored. Readers keep the newest row per key; every ``snapshot_every``
-    batches the table is written whole so that they have few folders to combine. Superseded folders
-    are left for the storage's retention policy. There must be one writer at a time.
+    """A table with one row per key, stored by key range as the rows that each batch has changed.
+
+    ``key_range`` is SQL that maps keys to a bounded number of integers. A batch reads only the
+    ranges that it touches, writes only what it changes, to a new folder, and becomes visible with a
+    commit file that lists the batches in force for each range. So a batch that stops halfway leaves
+    the table as it was, and one that is offered again is ignored. Readers keep the newest row per
+    key; a range is written whole once ``snapshot_every`` batches have changed it. Superseded
+    folders are left for the storage's retention policy. There must be one writer at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: tuple[str, ...]
+    key_range: str = "0"
     snapshot_every: int = 16
 
     def last_batch(self) -> int:
         """The number of the latest committed batch; -1 for a new table."""
-        return max((batch_no for batch_no, _ in self._commits()), default=-1)
+        return max(self._commits(), default=-1)
 
     def has_batch(self, batch_no: int) -> bool:
         """Whether a batch has been committed."""
-        return batch_no in dict(self._commits())
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        return batch_no in self._commits()
+
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        ranges: Container[int] | None = None,
+    ) -> DataFrame:
         """The table's rows.
 
         Args:
             before: Read the table as it was before this batch.
-            matching: Read only the rows that equal one of these in its columns, all of them keys.
+            matching: Read only the rows that equal one of these in its columns, which are keys and
+                include those of ``key_range``.
+            ranges: Read only these key ranges.
         """
-        paths = [self._data_folder(*commit) for commit in self._live_commits(before)]
-        if not paths:
+        live = {n: held for n, held in self._live(before).items() if ranges is None or n in ranges}
+        if matching is not None and len(live) > 1:
+            touched = matching.selectExpr(self.key_range).distinct().collect()
+            live = {number: live[number] for (number,) in touched if number in live}
+        if not live:
             return literal_frame(self.spark, [], self.schema)
+        paths = [f"{self._data_folder(batch)}/{_RANGE}={n}" for n in live for batch in live[n]]
         reader = self.spark.read.schema(f"{self.schema}, _version long, _deleted boolean")
         rows = reader.parquet(*paths)
         if matching is not None:
-            if is_worth_filtering(rows):
-                # What the join shuffles then grows with the batch, and not with the table.
-                rows = probably_among(rows, matching)
             # Spark cannot split a hot key on this side of a semi join, so it is collapsed first.
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        if len(paths) > 1:
-            rows = self._resolve(rows)
-        return rows.selectExpr(*self._columns())
+        if any(len(batches) > 1 for batches in live.values()):
+            rows = latest_per_key(rows, self.keys, "_version")
+        return rows.where("NOT _deleted").selectExpr(*self._columns())
 
     def commit(self, batch_no: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Delete the keys of ``deletes``, then insert or replace ``upserts``, one row per key."""
@@ -70,15 +93,25 @@ class KeyedTable:
         if batch_no < self.last_batch():
             raise ValueError(f"batch {batch_no} is older than the last one in {self.folder}")
         rows = self._versioned(upserts, 2 * batch_no + 1)
-        live = self._live_commits()
+        live = self._live()
         if live and deletes is not None:
             tombstone = (*self.keys, f"{2 * batch_no}L AS _version", "true AS _deleted")
             rows = rows.unionByName(deletes.selectExpr(*tombstone), allowMissingColumns=True)
-        kind = _CHANGES if 0 < len(live) < self.snapshot_every else _SNAPSHOT
-        if live and kind == _SNAPSHOT:
-            rows = self._resolve(rows.unionByName(self._versioned(self.read(), -1)))
-        rows.write.mode("overwrite").parquet(self._data_folder(batch_no, kind))
-        storage.write_text(self.spark, f"{self.folder}/_commits/{batch_no}.{kind}")
+        key_range = F.expr(self.key_range)
+        if full := [number for number, held in live.items() if len(held) >= self.snapshot_every]:
+            rows = rows.unionByName(self._versioned(self.read(ranges=full), -1))
+            spent = F.col("_deleted") & key_range.isin(full)
+            rows = latest_per_key(rows, self.keys, "_version").where(~spent)
+
+        folder = self._data_folder(batch_no)
+        writer = rows.withColumn(_RANGE, key_range).write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, "overwrite", _RANGE)
+        live = {number: held for number, held in live.items() if number not in full}
+        for number in storage.partition_values(self.spark, folder, _RANGE):
+            live.setdefault(int(number), []).append(batch_no)
+        draft = f"{self.folder}/_commits/.{uuid.uuid4().hex}"
+        storage.write_text(self.spark, draft, json.dumps(list(live.items())))
+        storage.publish(self.spark, draft, f"{self.folder}/_commits/{batch_no}")
 
     def merge(
         self, batch_no: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -86,31 +119,28 @@ class KeyedTable:
         """Upsert ``changes`` after combining them with the stored rows of their keys.
 
         ``combine`` gets stored and new rows together and returns one row per key. ``changes`` is
-        read twice, so it should be stored already.
+        read repeatedly, so it should be stored already.
         """
         stored = self.read(before=batch_no, matching=changes.select(*self.keys))
         self.commit(batch_no, combine(stored.unionByName(changes.select(stored.columns))))
 
-    def _commits(self) -> list[tuple[int, str]]:
-        markers = storage.child_names(self.spark, f"{self.folder}/_commits")
-        parts = (name.split(".") for name in markers if not name.startswith("."))
-        return sorted((int(number), kind) for number, kind in parts)
+    def _commits(self) -> list[int]:
+        names = storage.child_names(self.spark, f"{self.folder}/_commits")
+        return [int(name) for name in names if not name.startswith(".")]
 
-    def _live_commits(self, before: int | None = None) -> list[tuple[int, str]]:
-        live = []
-        for batch_no, kind in self._commits():
-            if before is None or batch_no < before:
-                live = [(batch_no, kind)] if kind == _SNAPSHOT else [*live, (batch_no, kind)]
-        return live
+    def _live(self, before: int | None = None) -> dict[int, list[int]]:
+        """The batches that hold the rows of each range."""
+        commits = [batch_no for batch_no in self._commits() if before is None or batch_no < before]
+        if not commits:
+            return {}
+        listing = storage.read_text(self.spark, f"{self.folder}/_commits/{max(commits)}")
+        return dict(json.loads(listing))
 
-    def _data_folder(self, batch_no: int, kind: str) -> str:
-        return f"{self.folder}/{batch_no:010d}-{kind}"
+    def _data_folder(self, batch_no: int) -> str:
+        return f"{self.folder}/{batch_no:010d}"
 
     def _columns(self) -> tuple[str, ...]:
         return column_names(self.schema)
 
     def _versioned(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*self._columns(), f"{version}L AS _version", "false AS _deleted")
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, "_version").where("NOT _deleted")

@@ -56,7 +56,7 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
 
 
 def publish(spark: SparkSession, draft: str, folder: str) -> None:
-    """Make a finished draft folder appear whole under a new name. Fails if that name is taken."""
+    """Make a finished file or folder appear whole under a new name. Fails if that is taken."""
     filesystem, source = resolve(spark, draft)
     _, target = resolve(spark, folder)
     filesystem.mkdirs(target.getParent())
@@ -64,6 +64,16 @@ def publish(spark: SparkSession, draft: str, folder: str) -> None:
         raise OSError(f"cannot publish {draft} as {folder}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = resolve(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small new file. Fails rather than replace one that exists."""
     filesystem, location = resolve(spark, path)
