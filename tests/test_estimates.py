@@ -64,12 +64,19 @@ def test_heavy_values_stand_out_of_more_values_than_the_sketch_holds(spark):
     assert estimated == pytest.approx({"third": 60_000, "percent": 2000}, abs=0.005 * 168_000)
 
 
-def test_heavy_keys_include_the_standing_shipment(spark, data_dir):
-    counts = Counter(row["shipment_id"] for row in exact(data_dir, "FROM raw_delivery_events"))
-    ((standing, rows),) = counts.most_common(1)
-    found = estimates.approx_heavy_keys(spark, data_dir).where("field_name = 'shipment_id'").first()
-    assert found.key_value == standing
-    assert found.estimated_rows == pytest.approx(rows, abs=0.005 * counts.total())
+def test_heavy_keys_keep_their_bounds_in_every_field(spark, data_dir):
+    reported = estimates.approx_heavy_keys(spark, data_dir).collect()
+    for entity, fields in estimates.WATCHED_FIELDS.items():
+        rows = exact(data_dir, f"FROM raw_{entity.name}")
+        for field in fields:
+            counts = Counter(row[field] for row in rows if row[field])
+            total = counts.total()
+            found = {row.key_value: row for row in reported if row.field_name == field}
+            heavy = {value for value, count in counts.items() if count >= 0.01 * total}
+            assert heavy and heavy <= found.keys()
+            for value, row in found.items():
+                assert row.total_rows == total and counts[value] >= 0.005 * total
+                assert row.estimated_rows == pytest.approx(counts[value], abs=0.005 * total)
 
 
 def test_the_orphan_screen_reports_no_known_key_and_nearly_all_others(spark, data_dir):

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import dataclasses
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests import feeds
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.feeds import DAY, day, files_of, values
 from waybill.cli import main
 from waybill.entities import ORDERS, SHIPMENTS
@@ -22,10 +24,11 @@ from waybill.plans.journal import CURATE, LOAD, STARTED, VALIDATE
 from waybill.plans.lake import Lake
 from waybill.plans.load import load_dates
 from waybill.plans.reconcile import ReconciliationError
-from waybill.plans.validate import validate_dates
+from waybill.plans.validate import validate_dates, validated_lake
 from waybill.registry import runnables
 from waybill.session import default_settings
 from waybill.sources.dated_table import RUN_BYTES_SETTING, DatedTable, date_folder, date_runs
+from waybill.sources.landing import read_landing
 
 
 def facts(lake: Lake):
@@ -186,7 +189,7 @@ def test_dates_in_runs_of_their_own_build_the_same_lake(lake, tmp_path, earlier_
     assert run_dates(lake, [DAY, day(1)], options=options) == {}
     with default_settings(lake.spark, {RUN_BYTES_SETTING: "1"}):
         assert backfill(apart, options) == [DAY, day(1)]
-    assert facts(apart).count() == 2 + earlier_parents
+    assert values(facts(apart), "service_level") == ["standard"] * (2 + earlier_parents)
     assert_same_rows(facts(apart), facts(lake))
     assert_same_rows(apart.counts.latest(), lake.counts.latest())
 
@@ -201,6 +204,41 @@ def test_the_catalog_sees_a_later_date_after_registering_again(lake):
     assert values(lake.spark.table("parcels.landing_delivery_events"), "event_id") == ["EV-1"] * 2
 
 
+def test_the_catalog_shows_the_records_of_the_loader_and_prunes_by_date(lake):
+    for number in (0, 1):
+        feeds.write_file(lake.landing_dir, ORDERS, day(number), ["header", "A,1", "\t", " ", "B"])
+    register_lake(lake, "landed", ["landing"])
+    shown = lake.spark.table("landed.landing_orders").where(f"ingest_date = '{DAY}'")
+    loaded = read_landing(lake.spark, lake.landing_dir, ORDERS, [DAY])
+    assert_same_rows(shown, loaded.drop("_source_file"))
+    assert len(re.findall(rf"PartitionFilters: .*{DAY}", plan_of(shown))) == 2
+
+
+def test_each_kind_of_processed_invariant_finds_its_damage(spark, tmp_path):
+    raw_dir = feeds.write_extract(tmp_path / "extract", feeds.delivery())
+    lake = validated_lake(spark, raw_dir, str(tmp_path))
+    damages = {
+        ORDERS: {"customer_id": "string(NULL)", "num_packages": "201", "service_level": "'slow'"},
+        SHIPMENTS: {
+            "shipment_id": "'SHP-2'",
+            "cost_eur": "0D",
+            "actual_departure_ts": "actual_delivery_ts",
+        },
+    }
+    for entity, damage in damages.items():
+        table = lake.processed(entity)
+        table.append(table.read().withColumns({name: F.expr(sql) for name, sql in damage.items()}))
+    found = runnables()["processed_invariants"](spark, str(tmp_path)).where("violations > 0")
+    assert values(found, "check_name", "violations") == [
+        ("complete:customer_id", 1),
+        ("limit:num_packages", 1),
+        ("order:actual_delivery_ts", 1),
+        ("unique:order_id", 2),
+        ("values:cost_eur", 1),
+        ("values:service_level", 1),
+    ]
+
+
 def test_reports_on_a_stored_lake_equal_those_on_its_raw_rows(spark, awkward_dir, lake, tmp_path):
     for entity in lake.entities:
         lake.raw(entity).create(spark.read.parquet(f"{awkward_dir}/raw_{entity.name}.parquet"))

@@ -135,9 +135,8 @@ def test_shortest_chains_prefer_cost_then_fewer_legs(spark, rng):
     assert found == {(a, b): x for (a, b), x in best.items() if a != b and x[0] < np.inf}
 
 
-@pytest.mark.parametrize("small_graph_edges", [100, 0])
-def test_pagerank_is_the_stationary_distribution(spark, small_graph_edges):
-    damping, nodes = 0.3, "abcde"
+def test_pagerank_is_the_stationary_distribution(spark):
+    damping, nodes = 0.85, "abcde"
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("b", "d", 5), ("e", "a", 2)]
     weights = np.zeros((5, 5))
     for src, dst, weight in edges:
@@ -146,7 +145,7 @@ def test_pagerank_is_the_stationary_distribution(spark, small_graph_edges):
     walk = damping * weights / weights.sum(axis=1, keepdims=True) + (1 - damping) / 5
     expected = dict(zip(nodes, np.linalg.matrix_power(walk, 500)[0], strict=True))
     rows = literal_frame(spark, edges, "src string, dst string, weight long")
-    found = graphs.pagerank(rows, damping, small_graph_edges)
+    found = graphs.pagerank(rows, damping)
     assert dict(values(found, "node", "rank")) == pytest.approx(expected, abs=1e-10)
 
 

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
 
 from tests import feeds
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 from tests.feeds import DAY, day
 from waybill.entities import DELIVERY_EVENTS, ORDERS
-from waybill.operators.bloom import MIN_BYTES_SETTING
-from waybill.operators.dedup import collapse_repeats, deduplicate
+from waybill.operators.dedup import deduplicate
 from waybill.plans.daily import run_dates
 from waybill.plans.lake import Lake
 from waybill.registry import runnables
@@ -34,15 +31,6 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
 }
 
-# Makes small tables pass through filters ahead of their shuffles, as large ones do.
-ALWAYS_FILTER = {MIN_BYTES_SETTING: "0"}
-
-
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
 
 def columns_read(rows: DataFrame) -> set[str]:
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(rows))
@@ -80,27 +68,11 @@ def test_copies_collapse_before_the_one_shuffle_of_deduplication(spark, awkward_
     assert steps == ["Aggregate", "Exchange", "Aggregate"]
 
 
-def test_hardly_any_row_of_a_single_key_reaches_the_shuffle(spark):
-    # A third of the rows share the null key, and another 100 come in pairs.
-    key = "CASE WHEN id < 10000 THEN NULL WHEN id < 10100 THEN id DIV 2 ELSE id END"
-    rows = spark.range(30_000).selectExpr("id", f"string({key}) AS key")
-    with default_settings(spark, ALWAYS_FILTER):
-        routed = collapse_repeats(
-            rows,
-            ["key"],
-            collapse=lambda shared: shared.selectExpr("id", "true AS shuffled"),
-            pass_on=lambda single: single.selectExpr("id", "false AS shuffled"),
-        )
-    ids, shuffled = zip(*sorted(routed.collect()), strict=True)
-    assert ids == tuple(range(30_000))
-    assert all(shuffled[:10_100]) and sum(shuffled[10_100:]) < 10
-
-
 @pytest.mark.parametrize(
     "name", ["quarantine_records", "processed_delivery_events", "shipment_milestones"]
 )
-def test_filters_ahead_of_the_shuffles_change_no_result(spark, awkward_dir, name):
-    with default_settings(spark, ALWAYS_FILTER | AS_IF_LARGE):
+def test_shuffled_and_split_joins_change_no_result(spark, awkward_dir, name):
+    with default_settings(spark, AS_IF_LARGE):
         result = RUNNABLES[name](spark, awkward_dir)
         assert_same_rows(result, run_sql(awkward_dir, specification(name)))
 

@@ -37,3 +37,17 @@ def test_kpis_match_specification_on_the_sample(spark, sample_dir, name):
 )
 def test_matches_specification_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(RUNNABLES[name](spark, empty_dir), run_sql(empty_dir, specification(name)))
+
+
+KPI_ORDERS = {
+    "kpi_carrier_performance": lambda row: (-row.on_time_pct, row.carrier),
+    "kpi_warehouse_incidents": lambda row: (-row.incident_pct, *row[:2]),
+    "kpi_status_mix": lambda row: (row.service_level, -row.shipments, row.status),
+    "kpi_slowest_routes": lambda row: (-row.avg_delay_hours, *row[:4]),
+}
+
+
+@pytest.mark.parametrize("name", KPI_ORDERS)
+def test_kpis_come_in_their_order(spark, awkward_dir, name):
+    rows = RUNNABLES[name](spark, awkward_dir).collect()
+    assert len(rows) > 2 and rows == sorted(rows, key=KPI_ORDERS[name])

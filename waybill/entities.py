@@ -7,7 +7,7 @@ declarations, so a new field or rule is added here and nowhere else.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from graphlib import TopologicalSorter
 
 FIELD_TYPES = ("string", "int", "double", "boolean", "date", "timestamp")
@@ -58,11 +58,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Entity:
-    """One feed. Its fields are listed in file order, and the first one is the key."""
+    """One feed. Its fields are listed in file order, and the first one is the key.
+
+    A change of fields needs a new ``version``; :mod:`waybill.plans.versions` says which are
+    allowed.
+    """
 
     name: str
     fields: tuple[Field, ...]
     file_format: str = "csv"
+    version: int = 1
 
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
@@ -100,6 +105,10 @@ class Entity:
     def field(self, name: str) -> Field:
         return self.fields[self.field_names.index(name)]
 
+    def next_version(self, *added: Field) -> Entity:
+        """The version that appends some fields."""
+        return replace(self, fields=(*self.fields, *added), version=self.version + 1)
+
 
 def with_lineage_schema(schema: str) -> str:
     """Append the ingest date and the other lineage columns to a DDL schema."""

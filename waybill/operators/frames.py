@@ -31,11 +31,6 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of a size, which for stored rows follows from their files' sizes."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate DataFrames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)
@@ -70,6 +65,18 @@ def date_batches(dates: Sequence[date], count: int) -> list[list[date]]:
     return [list(dates[start:end]) for start, end in pairwise(cuts) if start < end]
 
 
+def bounded_runs(sizes: Mapping[date, int], limit: float) -> list[list[date]]:
+    """Cut dates, ascending, into at least one run. Only a run of one date may exceed the limit."""
+    runs, held = [[]], 0
+    for day, size in sorted(sizes.items()):
+        if runs[-1] and held + size > limit:
+            runs.append([])
+            held = 0
+        runs[-1].append(day)
+        held += size
+    return runs
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Emit each row as often as its column ``times`` says; a huge count is shared among tasks."""
     chunks = (

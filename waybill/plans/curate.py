@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE, ORDERS, ROUTES, SHIPMENTS, WAREHOUSES
-from waybill.operators.frames import literal_frame, union_all
+from waybill.operators.frames import ingest_dates, literal_frame, union_all
+from waybill.operators.validation import Parents
 from waybill.plans import star
-from waybill.plans.journal import CURATE
+from waybill.plans.journal import CURATE, FAILED
 from waybill.plans.lake import Lake
 from waybill.plans.reconcile import ReconciliationError, count_by_date
 from waybill.plans.validate import validate_dates
 from waybill.session import concurrently
 from waybill.sources.dated_table import date_runs
 from waybill.sources.raw import raw_dates
+from waybill.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -31,7 +33,8 @@ def curate_dates(lake: Lake, dates: Collection[date]) -> None:
     """Replace the three curated tables' rows of ``dates`` from the stored processed layer.
 
     Raises:
-        ReconciliationError: If a date has not exactly one fact row per processed shipment.
+        ReconciliationError: If a date has not exactly one fact row per processed shipment, or
+            a row has no parent on any date. In that case nothing is written for the row's date.
     """
     runs = date_runs(lake.spark, [lake.processed(entity).folder for entity in STAR_ENTITIES], dates)
     concurrently(lake.spark, [partial(_curate, lake, run) for run in runs])
@@ -69,18 +72,43 @@ def processed_to_curated(
     dates = raw_dates(spark, data_dir, lake.entities)
     validate_dates(lake, dates)
     curate_dates(lake, dates)
-    return lake.curated(star.FACT_SHIPMENTS).read()
+    return lake.curated(star.FACT_SHIPMENTS).read().drop(*star.PARENT_DATES)
 
 
 def _curate(lake: Lake, dates: list[date]) -> None:
+    processed = {entity.name: lake.processed(entity).read(dates) for entity in STAR_ENTITIES}
+    gaps = {
+        key.references: star.unmatched(processed[child.name], key.name, processed[key.references])
+        for child in (ROUTES, SHIPMENTS)
+        for key in child.foreign_keys
+    }
+    parents, orphaned = dict(processed), []
+    # Other dates are neither listed nor read unless some row needs a parent from them.
+    if ingest_dates(*gaps.values()):
+        for name, missing in gaps.items():
+            history = lake.processed(lake.entity(name)).read().select(processed[name].columns)
+            found = materialize(star.stand_ins(missing, history))
+            parents[name] = star.with_stand_ins(processed[name], found)
+            orphaned += ingest_dates(found.where(F.col(star.SENT_ON).isNull()))
+
+    _publish(lake, [day for day in dates if day not in orphaned], processed, parents)
+    if orphaned:
+        problem = f"rows of {', '.join(map(str, sorted(set(orphaned))))} have no parent on any date"
+        lake.journal.record(CURATE, FAILED, set(orphaned), problem)
+        raise ReconciliationError(problem)
+
+
+def _publish(lake: Lake, dates: list[date], processed: Parents, parents: Parents) -> None:
     with lake.journal.running(CURATE, dates):
-        warehouses, routes, orders, shipments = (
-            lake.processed(entity).read(dates) for entity in STAR_ENTITIES
+        warehouses, routes, shipments = (
+            processed[entity.name].where(F.col(INGEST_DATE).isin(dates))
+            for entity in (WAREHOUSES, ROUTES, SHIPMENTS)
         )
+        facts = star.shipment_facts(shipments, parents[ORDERS.name], parents[ROUTES.name])
         tables = {
             star.DIM_WAREHOUSE: star.warehouse_dimension(warehouses),
-            star.DIM_ROUTE: star.route_dimension(routes, warehouses),
-            star.FACT_SHIPMENTS: star.shipment_facts(shipments, orders, routes),
+            star.DIM_ROUTE: star.route_dimension(routes, parents[WAREHOUSES.name]),
+            star.FACT_SHIPMENTS: facts,
         }
         concurrently(
             lake.spark,

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from waybill.entities import INGEST_DATE, WAREHOUSES, Entity
 from waybill.operators.rules import STANDARD, ValidationOptions
 from waybill.plans.curate import STAR_ENTITIES, curate_dates, curated_totals
-from waybill.plans.journal import CURATE, FAILED, FOLLOWING_STAGE, LOAD, STAGES, SUCCEEDED, VALIDATE
+from waybill.plans.journal import (
+    CURATE,
+    FAILED,
+    FOLLOWING_STAGE,
+    LOAD,
+    STAGES,
+    SUCCEEDED,
+    VALIDATE,
+    InputNotReady,
+)
 from waybill.plans.lake import Lake
 from waybill.plans.load import landed_dates, load_dates, restored_lake
 from waybill.plans.star import SOURCE_ENTITIES
@@ -27,10 +36,6 @@ logger = logging.getLogger(__name__)
 _ROW_COUNTS = ("raw_rows", "duplicates_removed", "quarantined_rows", "valid_rows")
 
 
-class InputNotReady(RuntimeError):
-    """A stage was asked to run for dates whose input is absent or still being written."""
-
-
 def require_input(lake: Lake, stage: str, dates: Collection[date]) -> None:
     """Raise :class:`InputNotReady` unless a stage may be run on its own for all of the dates.
 

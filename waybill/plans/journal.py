@@ -20,6 +20,11 @@ FOLLOWING_STAGE = {LOAD: VALIDATE, VALIDATE: CURATE, CURATE: None}
 STARTED = "started"
 SUCCEEDED = "succeeded"
 FAILED = "failed"
+HELD = "held"
+
+
+class InputNotReady(RuntimeError):
+    """A job was asked to run on input that is absent or still being written."""
 
 
 class Journal:

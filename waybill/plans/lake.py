@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
-from functools import partial
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +14,16 @@ from waybill.entities import ENTITIES, INGEST_DATE, LINEAGE, Entity, with_lineag
 from waybill.operators.bloom import probably_among
 from waybill.operators.rules import DUPLICATE, REASONS
 from waybill.plans import star
-from waybill.plans.journal import Journal
+from waybill.plans.journal import InputNotReady, Journal
 from waybill.plans.layers import DerivedLayers, Layers
 from waybill.sources import storage
 from waybill.sources.control_log import ControlLog
-from waybill.sources.dated_table import DatedTable
+from waybill.sources.dated_table import DatedTable, folder_dates
 from waybill.sources.raw import raw_table, read_raw
 from waybill.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 FOLDERS = ("landing", "raw", "processed", "quarantine", "curated", "control")
 
 COUNTS_SCHEMA = """
@@ -76,9 +80,20 @@ class Lake:
         folder = f"{self.control_dir}/counts"
         return ControlLog(self.spark, folder, COUNTS_SCHEMA, ("entity", INGEST_DATE))
 
+    @property
+    def contracts(self) -> ControlLog:
+        """The version and fields of the contract under which each entity and date was loaded."""
+        schema = f"entity string, {INGEST_DATE} date, contract_version int, fields array<string>"
+        folder = f"{self.control_dir}/contracts"
+        return ControlLog(self.spark, folder, schema, ("entity", INGEST_DATE))
+
 
 class StoredLayers(Layers):
-    """The layers as the lake's jobs have written them."""
+    """The layers as the lake's jobs have written them.
+
+    Reading a curated table warns of unfinished dates, and raises ``InputNotReady`` if none has ever
+    been curated: an empty report would pass for a true one.
+    """
 
     def __init__(self, lake: Lake) -> None:
         self._lake = lake
@@ -110,22 +125,38 @@ class StoredLayers(Layers):
         )
 
     def dim_warehouse(self) -> DataFrame:
-        return self._lake.curated(star.DIM_WAREHOUSE).read()
+        return self._curated(star.DIM_WAREHOUSE)
 
     def dim_route(self) -> DataFrame:
-        return self._lake.curated(star.DIM_ROUTE).read()
+        return self._curated(star.DIM_ROUTE)
 
     def facts(self) -> DataFrame:
-        return self._lake.curated(star.FACT_SHIPMENTS).read()
+        return self._curated(star.FACT_SHIPMENTS)
+
+    def _curated(self, name: str) -> DataFrame:
+        table = self._lake.curated(name)
+        if not (self._finished_dates or folder_dates(table.spark, table.folder)):
+            raise InputNotReady(f"no date has been curated into {table.folder}")
+        return table.read()
+
+    @cached_property
+    def _finished_dates(self) -> list[date]:
+        due = self._lake.journal.due_stages()
+        if unfinished := sorted(str(day) for day, stage in due.items() if stage):
+            logger.warning("the curated layer is missing or outdated for %s", ", ".join(unfinished))
+        return [day for day, stage in due.items() if not stage]
 
 
-def open_layers(spark: SparkSession, folder: str) -> Layers:
-    """Open a folder for reporting.
+def open_layers(spark: SparkSession, source: str | Layers) -> Layers:
+    """Open a folder for reporting, or pass on layers that are open already.
 
-    The root of a lake is read as stored, which is what scheduled reports should use. A raw folder
-    is validated on the fly, which suits a first look at an extract or a trial of changed rules.
+    The root of a lake is read as stored, which is what scheduled reports should use; so are the
+    :class:`StoredLayers` of a lake without one root. A raw folder is validated on the fly, which
+    suits a first look at an extract or a trial of changed rules.
     """
-    lake = Lake.at(spark, folder)
+    if isinstance(source, Layers):
+        return source
+    lake = Lake.at(spark, source)
     if storage.exists(spark, lake.processed_dir):
         return StoredLayers(lake)
-    return DerivedLayers(partial(read_raw, spark, folder))
+    return DerivedLayers(partial(read_raw, spark, source))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from waybill.entities import (
     ENTITY_BY_NAME,
     INGEST_DATE,
     LINEAGE,
-    ORDERS,
     ROUTES,
     SHIPMENTS,
     WAREHOUSES,
@@ -21,7 +20,7 @@ from waybill.entities import (
 )
 from waybill.operators import validation
 from waybill.operators.bloom import probably_among
-from waybill.operators.dedup import COPIES, deduplicate, latest_per_key, least_of_all, least_per_key
+from waybill.operators.dedup import COPIES, deduplicate, latest_per_key, least_per_key
 from waybill.operators.rules import DUPLICATE, REASONS, STANDARD, ValidationOptions
 from waybill.operators.scans import distinct_scans
 from waybill.plans import star
@@ -133,7 +132,7 @@ class DerivedLayers(Layers):
 
     def verdicts(self, entity: Entity, wanted: DataFrame) -> DataFrame:
         records = probably_among(self._records(entity, lineage=False), wanted)
-        kept = least_of_all(records, entity.key)
+        kept = least_per_key(records, entity.key)
         judged = validation.judge(kept, entity, self._parents(entity), self._options)
         return judged.select(entity.key, INGEST_DATE, REASONS)
 
@@ -147,12 +146,10 @@ class DerivedLayers(Layers):
         return star.warehouse_dimension(self.processed(WAREHOUSES))
 
     def dim_route(self) -> DataFrame:
-        warehouses = self._parent(WAREHOUSES.name)
-        return star.route_dimension(self.candidates(ROUTES), warehouses, self._enriching_join())
+        return star.route_dimension(self.candidates(ROUTES), *self._enriching(ROUTES))
 
     def facts(self) -> DataFrame:
-        parents = self._parent(ORDERS.name), self._parent(ROUTES.name)
-        return star.shipment_facts(self.candidates(SHIPMENTS), *parents, self._enriching_join())
+        return star.shipment_facts(self.candidates(SHIPMENTS), *self._enriching(SHIPMENTS))
 
     def candidates(self, entity: Entity) -> DataFrame:
         if self._options.accept_earlier_parents:
@@ -160,9 +157,14 @@ class DerivedLayers(Layers):
         kept = least_per_key(self._records(entity, lineage=False), entity.key)
         return validation.as_typed(validation.sound_rows(kept, entity, self._options), entity)
 
-    def _enriching_join(self) -> str:
-        """An inner join with the same day's parents also checks the references."""
-        return "left" if self._options.accept_earlier_parents else "inner"
+    def _enriching(self, entity: Entity) -> Iterator[DataFrame]:
+        """The parents of each reference. Joining with them also checks the references."""
+        for field in entity.foreign_keys:
+            parent = self._parent(field.references)
+            if self._options.accept_earlier_parents:
+                gaps = star.unmatched(self.processed(entity), field.name, parent)
+                parent = star.with_stand_ins(parent, star.stand_ins(gaps, parent))
+            yield parent
 
     def _records(self, entity: Entity, lineage: bool) -> DataFrame:
         return self.raw(entity) if lineage else self.raw(entity).drop(*LINEAGE)

@@ -15,6 +15,7 @@ from waybill.functions.control_totals import null_values, value_chars
 from waybill.operators.frames import per_entity
 from waybill.plans.journal import LOAD
 from waybill.plans.lake import Lake
+from waybill.plans.versions import record_versions, require_compatible
 from waybill.session import for_each
 from waybill.sources.dated_table import folder_dates
 from waybill.sources.landing import read_landing
@@ -51,8 +52,10 @@ def load_dates(
         lake.raw(entity).replace(records.withColumns(lineage), dates, clustered=True)
         return lake.raw(entity).read(dates).count()
 
+    require_compatible(lake)
     with lake.journal.running(LOAD, dates):
         counts = for_each(lake.spark, load, lake.entities)
+        record_versions(lake, dates)
     written = {entity.name: rows for entity, rows in counts.items()}
     logger.info("loaded %d dates: %s", len(dates), written)
     return written

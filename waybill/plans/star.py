@@ -2,11 +2,14 @@
 
 Warehouses and routes arrive as full snapshots every day, so every join here and downstream is on
 the key *and* the ingest date. Joining on the key alone would multiply rows by the number of days.
+
+A row that was released from the quarantine, or accepted for an earlier parent, has no parent on its
+own date. The parent's latest earlier row then *stands in*, or else its first later one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.entities import INCIDENT_STATUSES, INGEST_DATE, ROUTES, SHIPMENTS, WAREHOUSES
@@ -33,9 +36,15 @@ CURATED_SCHEMAS = {
         actual_departure_ts timestamp, actual_delivery_ts timestamp, num_packages int,
         total_weight_kg double, distance_km double, expected_transit_hours int, cost_eur double,
         delivery_delay_hours double, actual_transit_hours double, on_time boolean,
-        is_incident boolean, ingest_date date""",
+        is_incident boolean, ingest_date date, order_ingest_date date, route_ingest_date date""",
 }
 
+# The fact's columns that say which rows of its parents it was built from.
+PARENT_DATES = ("order_ingest_date", "route_ingest_date")
+
+# The true ingest date of a parent row that stands in on another.
+SENT_ON = "_sent_on"
+
 _FROM_ORDER = (
     "customer_id",
     "origin_warehouse_id",
@@ -63,28 +72,57 @@ def with_same_day(
     return rows.join(lookup, [key, INGEST_DATE], how)
 
 
+def unmatched(rows: DataFrame, key: str, parent: DataFrame) -> DataFrame:
+    """The distinct references and dates that have no parent row, named like the parent's key."""
+    references = rows.selectExpr(f"{key} AS {parent.columns[0]}", INGEST_DATE).distinct()
+    return references.join(parent, references.columns, "left_anti")
+
+
+def stand_ins(gaps: DataFrame, history: DataFrame) -> DataFrame:
+    """For each :func:`unmatched` gap, the nearest row of a parent's history, under its date.
+
+    ``SENT_ON`` is null if the key has no row on any date.
+    """
+    nearest_first = Window.partitionBy(*gaps.columns).orderBy(
+        F.col(SENT_ON) > F.col(INGEST_DATE), F.abs(F.datediff(SENT_ON, INGEST_DATE))
+    )
+    return (
+        gaps.join(history.withColumnRenamed(INGEST_DATE, SENT_ON), gaps.columns[0], "left")
+        .withColumn("_choice", F.row_number().over(nearest_first))
+        .where("_choice = 1")
+        .drop("_choice")
+    )
+
+
+def with_stand_ins(parent: DataFrame, others: DataFrame) -> DataFrame:
+    """A parent's own rows and its :func:`stand_ins`, to be joined on key and date alike."""
+    return parent.withColumn(SENT_ON, F.col(INGEST_DATE)).unionByName(others)
+
+
 def warehouse_dimension(warehouses: DataFrame) -> DataFrame:
     """Processed warehouses without their load lineage."""
     return warehouses.selectExpr(*curated_columns(DIM_WAREHOUSE))
 
 
-def route_dimension(routes: DataFrame, warehouses: DataFrame, how: str = "left") -> DataFrame:
-    """Routes with the place they start from. ``how='inner'`` drops routes without a warehouse."""
+def route_dimension(routes: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Routes with the place they start from. Routes without a warehouse are left out."""
     origin = ("city AS origin_city", "province AS origin_province")
-    located = with_same_day(routes, "origin_warehouse_id", warehouses, *origin, how=how)
+    located = with_same_day(routes, "origin_warehouse_id", warehouses, *origin)
     return located.selectExpr(*curated_columns(DIM_ROUTE))
 
 
-def shipment_facts(
-    shipments: DataFrame, orders: DataFrame, routes: DataFrame, how: str = "left"
-) -> DataFrame:
+def shipment_facts(shipments: DataFrame, orders: DataFrame, routes: DataFrame) -> DataFrame:
     """Shipments with their order's and route's attributes and the delivery measures.
 
-    With ``how='inner'`` the joins double as the check of both references, which saves two joins
-    when the shipments have not been through it yet. A measure is null if a time it needs is.
+    The joins double as the check of both references, which saves two joins when the shipments have
+    not been through it yet. A measure is null if a time it needs is.
     """
-    routed = with_same_day(shipments, "route_id", routes, *_FROM_ROUTE, how=how)
-    enriched = with_same_day(routed, "order_id", orders, *_FROM_ORDER, how=how)
+    order_date, route_date = (
+        f"{SENT_ON if SENT_ON in parent.columns else INGEST_DATE} AS {name}"
+        for parent, name in zip((orders, routes), PARENT_DATES, strict=True)
+    )
+    routed = with_same_day(shipments, "route_id", routes, *_FROM_ROUTE, route_date)
+    enriched = with_same_day(routed, "order_id", orders, *_FROM_ORDER, order_date)
     measures = {
         "delivery_delay_hours": hours_between("planned_delivery_ts", "actual_delivery_ts"),
         "actual_transit_hours": hours_between("actual_departure_ts", "actual_delivery_ts"),

@@ -6,7 +6,7 @@ as the dimension, and no busy warehouse or route can skew it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE
@@ -43,9 +43,15 @@ def kpi_warehouse_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = open_layers(spark, data_dir)
     daily = layers.facts().groupBy("origin_warehouse_id", INGEST_DATE)
     daily = daily.agg(F.count("*").alias("shipments"), incidents())
+    # A recovered shipment may lie on a date whose snapshot lacks its warehouse.
+    so_far = Window.partitionBy("origin_warehouse_id").orderBy(INGEST_DATE)
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    city = F.coalesce(F.last("city", True).over(so_far), F.first("city", True).over(ever))
     return (
-        with_same_day(daily, "origin_warehouse_id", layers.dim_warehouse(), "city", how="left")
-        .groupBy("origin_warehouse_id", F.col("city").alias("warehouse_city"))
+        with_same_day(daily, "origin_warehouse_id", layers.dim_warehouse(), "city", how="full")
+        .withColumn("warehouse_city", city)
+        .where("shipments IS NOT NULL")
+        .groupBy("origin_warehouse_id", "warehouse_city")
         .agg(F.sum("shipments").alias("total_shipments"), F.sum("incidents").alias("incidents"))
         .withColumn("incident_pct", percentage("incidents", "total_shipments"))
         .orderBy(F.desc("incident_pct"), "origin_warehouse_id", "warehouse_city")
@@ -71,7 +77,7 @@ def kpi_slowest_routes(
     daily = (
         layers.facts()
         .where("actual_delivery_ts IS NOT NULL")
-        .groupBy("route_id", INGEST_DATE)
+        .groupBy("route_id", F.col("route_ingest_date").alias(INGEST_DATE))
         .agg(
             F.count("*").alias("deliveries"),
             F.count("actual_transit_hours").alias("timed"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.entities import DELIVERY_EVENTS
+from waybill.entities import DELIVERY_EVENTS, INGEST_DATE
 from waybill.functions.text import place_name
 from waybill.functions.times import seconds_between
 from waybill.operators.graphs import pagerank, shortest_chains
@@ -23,7 +23,8 @@ def fastest_route_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layers = open_layers(spark, data_dir)
     ends = ("origin_city AS src", "destination_city AS dst")
-    trips = with_same_day(layers.current_facts(), "route_id", layers.dim_route(), *ends)
+    facts = layers.current_facts().withColumn(INGEST_DATE, F.col("route_ingest_date"))
+    trips = with_same_day(facts, "route_id", layers.dim_route(), *ends)
     seconds = seconds_between("actual_departure_ts", "actual_delivery_ts")
     link = ["src", "dst"]
     links = materialize(

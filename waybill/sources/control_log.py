@@ -14,7 +14,7 @@ from waybill.operators.dedup import latest_per_key
 from waybill.operators.frames import literal_frame
 from waybill.sources import storage
 
-_RECORDED = "recorded_ns"
+RECORDED = "recorded_ns"
 
 
 @dataclass(frozen=True)
@@ -32,15 +32,20 @@ class ControlLog:
     def append(self, records: Iterable[Mapping]) -> None:
         """Add records, superseding earlier ones with the same keys."""
         now = time.time_ns()
-        lines = [json.dumps({**record, _RECORDED: now}, default=str) + "\n" for record in records]
+        lines = [json.dumps({**record, RECORDED: now}, default=str) + "\n" for record in records]
         if lines:
             path = f"{self.folder}/{now}-{uuid.uuid4().hex[:8]}.json"
             storage.write_text(self.spark, path, "".join(lines))
 
     def latest(self) -> DataFrame:
         """The newest record of each key. A line cut short by a crash was never recorded."""
+        return self.latest_with_time().drop(RECORDED)
+
+    def latest_with_time(self) -> DataFrame:
+        """:meth:`latest`, with the nanosecond at which each was ``RECORDED``."""
+        schema = f"{self.schema}, {RECORDED} long"
         if not storage.exists(self.spark, self.folder):
-            return literal_frame(self.spark, [], self.schema)
-        records = self.spark.read.schema(f"{self.schema}, {_RECORDED} long").json(self.folder)
-        whole = records.where(f"{_RECORDED} IS NOT NULL")
-        return latest_per_key(whole, self.keys, _RECORDED).drop(_RECORDED)
+            return literal_frame(self.spark, [], schema)
+        records = self.spark.read.schema(schema).json(self.folder)
+        whole = records.where(f"{RECORDED} IS NOT NULL")
+        return latest_per_key(whole, self.keys, RECORDED)

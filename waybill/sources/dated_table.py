@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE
-from waybill.operators.frames import column_names, literal_frame
+from waybill.operators.frames import bounded_runs, column_names, literal_frame
 from waybill.sources import storage
 
 # How much stored input the dates that go through one plan may have together.
@@ -53,14 +53,7 @@ def date_runs(
     for folder in table_folders if len(sizes) > 1 else ():
         for day in sizes.keys() & folder_dates(spark, folder):
             sizes[day] += storage.size_bytes(spark, date_folder(folder, day))
-    runs, held = [[]], 0
-    for day, size in sizes.items():
-        if runs[-1] and held + size > max_bytes:
-            runs.append([])
-            held = 0
-        runs[-1].append(day)
-        held += size
-    return runs
+    return bounded_runs(sizes, max_bytes)
 
 
 @dataclass(frozen=True)
