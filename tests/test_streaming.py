@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,10 +13,19 @@ import pytest
 from tests import feeds
 from tests.feeds import DAY, at, day, instant, values
 from waybill.entities import DELIVERY_EVENTS
+from waybill.plans.lake import StoredLayers, open_layers
+from waybill.plans.load import load_dates
+from waybill.plans.validate import validate_dates
+from waybill.session import default_settings
 from waybill.sources.keyed_table import KeyedTable
 from waybill.streaming.dispatch import OrderDispatch
-from waybill.streaming.ingestion import EventLoader
-from waybill.streaming.job import StreamJob
+from waybill.streaming.ingestion import (
+    EventLoader,
+    EventValidator,
+    LiveShipmentFacts,
+    ValidatingJob,
+)
+from waybill.streaming.job import BATCH_ROWS_SETTING, StreamJob
 from waybill.streaming.scan_feed import HourlyScans, ScanFeed
 from waybill.streaming.tracking import ScanSessions, ShipmentTracker, SilenceAlerts
 
@@ -87,22 +98,87 @@ def test_a_booking_is_unmatched_until_its_departure_arrives(new_job):
     assert values(job.read(), "order_id", "dispatch_hours") == [("ORD-1", 24.0), ("ORD-2", 2.0)]
 
 
-@pytest.mark.parametrize("kind", [HourlyScans, ShipmentTracker, ScanSessions])
-def test_a_batch_that_is_run_again_after_a_crash_counts_once(new_job, monkeypatch, kind):
-    job = deliver(new_job(kind), 0, scan(1.5)).catch_up()
-    commit = KeyedTable.commit
+@contextmanager
+def crash_after(owner: type, method: str) -> Iterator[None]:
+    """Expect the block to fail because the process is lost right after a call of a method."""
+    original = getattr(owner, method)
 
     def crash_afterwards(*arguments, **named):
-        commit(*arguments, **named)
+        original(*arguments, **named)
         raise OSError("the process is lost")
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="the process is lost"):
-        patch.setattr(KeyedTable, "commit", crash_afterwards)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="process is lost"):
+        patch.setattr(owner, method, crash_afterwards)
+        yield
+
+
+@pytest.mark.parametrize("kind", [HourlyScans, ShipmentTracker, ScanSessions])
+def test_a_batch_that_is_run_again_after_a_crash_counts_once(new_job, kind):
+    job = deliver(new_job(kind), 0, scan(1.5)).catch_up()
+    with crash_after(KeyedTable, "commit"):
         deliver(job, 1, scan(1.25)).catch_up()
     deliver(new_job(kind), 2, scan(1.25), scan(1.75)).catch_up()
     assert values(job.read(), "scans") == [3]
 
 
+def test_an_alert_that_falls_due_during_a_crash_is_raised_once(new_job):
+    job = deliver(new_job(SilenceAlerts), 0, scan(10)).catch_up()
+    with crash_after(KeyedTable, "commit"):
+        deliver(job, 1, scan(30, shipment_id="SHP-2")).catch_up()
+    assert values(new_job(SilenceAlerts).catch_up().read(), "shipment_id") == ["SHP-1"]
+
+
+def test_a_departure_that_arrives_during_a_crash_is_matched_once(new_job):
+    job = deliver(new_job(OrderDispatch), 0, feeds.order()).catch_up()
+    with crash_after(KeyedTable, "commit"):
+        deliver(job, 1, feeds.shipment()).catch_up()
+    assert values(new_job(OrderDispatch).catch_up().read(), "dispatch_hours") == [2.0]
+
+
+@pytest.mark.parametrize("kind", [EventValidator, LiveShipmentFacts])
+def test_a_crash_between_two_outputs_loses_and_repeats_nothing(spark, tmp_path, kind):
+    parents = open_layers(spark, feeds.write_extract(tmp_path / "extract", feeds.delivery()))
+    job = kind(spark, str(tmp_path / "feed"), str(tmp_path / "output"), parents.processed)
+    bad = feeds.shipment("SHP-2", status="?"), feeds.event("EV-2", event_type="?")
+    with crash_after(ValidatingJob, "_write_output"):
+        deliver(job, 0, *feeds.delivery(), *bad).catch_up()
+    assert values(job.catch_up().read(), "shipment_id") == ["SHP-1"]
+    assert [reasons[:3] for reasons in values(job.quarantine(), "error_reasons")] == ["E06"]
+
+
+def test_a_followed_date_waits_for_validation_and_is_replaced_by_its_rerun(lake, tmp_path):
+    processed = StoredLayers(lake).processed
+    job = EventValidator.with_own_feed(lake.spark, str(tmp_path / "output"), processed=processed)
+    feeds.write_landing(lake.landing_dir, [*feeds.delivery(), feeds.event("EV-2", event_type="?")])
+    load_dates(lake, [DAY])
+    assert job.follow(lake) == []
+    validate_dates(lake, [DAY])
+    assert [job.follow(lake), job.follow(lake)] == [[DAY], []]
+    assert job.read().count() == job.quarantine().count() == 1
+
+    feeds.write_landing(lake.landing_dir, [feeds.event(), feeds.event("EV-2")])
+    load_dates(lake, [DAY])
+    validate_dates(lake, [DAY])
+    assert job.follow(lake) == [DAY]
+    assert values(job.outcomes(), "outcome", "row_count") == [("valid", 2)]
+
+
+def test_state_stays_bounded_over_a_long_catch_up(spark, tmp_path):
+    queries = []
+
+    class Watched(ScanFeed):
+        def start(self, **trigger):
+            started = super().start(**trigger)
+            queries.append(started[0])
+            return started
+
+    rows = [{**scan(24 * number), "ingest_date": day(number)} for number in range(60)]
+    with default_settings(spark, {BATCH_ROWS_SETTING: "10"}):
+        assert Watched.replay(spark, feeds.write_extract(tmp_path, rows)).read().count() == 60
+    held = [query.lastProgress.stateOperators[0].numRowsTotal for query in queries]
+    assert len(held) == 6 and max(held) <= 15 + 10
+
+
 def test_each_landed_file_is_loaded_once(new_job):
     job = new_job(EventLoader)
     lines = feeds.file_lines(DELIVERY_EVENTS, [feeds.event()] * 2)

@@ -10,7 +10,7 @@ from waybill.entities import INGEST_DATE, ORDERS, SHIPMENTS, Entity
 from waybill.functions.parsing import parse_sql, present_sql
 from waybill.functions.times import DAY, hours_between, time_slot
 from waybill.operators.scans import is_timely
-from waybill.sources.keyed_table import KeyedTable
+from waybill.sources.keyed_table import KeyedTable, id_week_sql
 from waybill.streaming.job import StreamJob, first_sightings
 
 _BOOKING = ["order_id", "order_ts"]
@@ -65,7 +65,8 @@ class OrderDispatch(StreamJob):
         schema = """
             order_id string, order_ts timestamp, shipment_id string, actual_departure_ts timestamp,
             dispatch_hours double"""
-        return self.table("dispatches", schema, *_BOOKING, "shipment_id", "actual_departure_ts")
+        keys = (*_BOOKING, "shipment_id", "actual_departure_ts")
+        return self.table("dispatches", schema, *keys, key_range=id_week_sql("order_id"))
 
     def _record(self, news: DataFrame, batch_no: int) -> None:
         news = news.withColumn("dispatch_hours", hours_between("order_ts", "actual_departure_ts"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,8 @@ from waybill.plans import star
 from waybill.plans.lake import open_layers
 from waybill.plans.reconcile import reconciled_counts
 from waybill.session import concurrently, for_each
-from waybill.sources import storage
-from waybill.sources.keyed_table import KeyedTable
+from waybill.sources.dated_table import DatedTable, date_folders
+from waybill.sources.keyed_table import KeyedTable, id_week_sql
 from waybill.sources.landing import stream_landing
 from waybill.sources.raw import raw_table
 from waybill.sources.scratch import materialize, staging
@@ -88,23 +89,30 @@ class ValidatingJob(StreamJob):
     def quarantine(self) -> DataFrame:
         """The rejected rows, in their original text and with their reasons."""
         schema = f"{with_lineage_schema(self.entity.text_schema)}, {REASONS} string"
-        return self._read_output("quarantine", schema)
+        return self._output("quarantine", schema).read()
+
+    def retract(self, dates: Collection[date]) -> None:
+        nothing = literal_frame(self.spark, [], f"{self.entity.key} string, batch_no long")
+        for name in ("valid", "quarantine"):
+            for folder in date_folders(self.spark, f"{self.folder}/{name}", dates):
+                writer = nothing.write.option("partitionOverwriteMode", "static")
+                writer.parquet(folder, "overwrite", "batch_no")
 
     def _parents(self, dates: list) -> Parents:
         names = (field.references for field in self.entity.foreign_keys)
         on_dates = F.col(INGEST_DATE).isin(dates)
         return {name: self._processed(ENTITY_BY_NAME[name]).where(on_dates) for name in names}
 
-    def _write_output(self, name: str, rows: DataFrame, batch_no: int) -> DataFrame:
+    def _write_output(self, name: str, rows: DataFrame, dates: list, batch_no: int) -> DataFrame:
         """Write a batch's share of an output, in place of what an earlier attempt has left."""
-        folder = f"{self.folder}/{name}/batch_no={batch_no}"
-        rows.write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        writer = rows.withColumn("batch_no", F.lit(batch_no)).write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.folder}/{name}", "overwrite", [INGEST_DATE, "batch_no"])
+        written = self._output(name, f"{self.entity.key} string, {INGEST_DATE} date, batch_no long")
+        return written.read(dates).where(F.col("batch_no") == batch_no)
 
-    def _read_output(self, name: str, schema: str) -> DataFrame:
-        if not storage.exists(self.spark, f"{self.folder}/{name}"):
-            return literal_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").drop("batch_no")
+    def _output(self, name: str, schema: str) -> DatedTable:
+        return DatedTable(self.spark, f"{self.folder}/{name}", schema)
 
 
 class EventValidator(ValidatingJob):
@@ -114,7 +122,7 @@ class EventValidator(ValidatingJob):
         return {"validate": self.raw(self.entity).writeStream.foreachBatch(self._validate)}
 
     def read(self) -> DataFrame:
-        return self._read_output("valid", with_lineage_schema(self.entity.typed_schema))
+        return self._output("valid", with_lineage_schema(self.entity.typed_schema)).read()
 
     def outcomes(self) -> DataFrame:
         """The rows of both outputs, counted per ingest date and 'valid' or list of reasons."""
@@ -134,8 +142,8 @@ class EventValidator(ValidatingJob):
             valid, quarantined = concurrently(
                 self.spark,
                 [
-                    partial(self._write_output, "valid", good, batch_no),
-                    partial(self._write_output, "quarantine", bad, batch_no),
+                    partial(self._write_output, "valid", good, dates, batch_no),
+                    partial(self._write_output, "quarantine", bad, dates, batch_no),
                 ],
             )
         reconciled_counts(
@@ -146,7 +154,8 @@ class EventValidator(ValidatingJob):
 class LiveShipmentFacts(ValidatingJob):
     """Keeps each shipment's latest fact row. Every ingest date must lie whole in one batch.
 
-    Run :meth:`catch_up` after the loader has finished a date, and that holds.
+    :meth:`follow` and :meth:`replay` see to that. The facts of a date that comes again replace the
+    stored ones, but a shipment that has vanished from the date keeps its row.
     """
 
     sources = (SHIPMENTS,)
@@ -155,22 +164,26 @@ class LiveShipmentFacts(ValidatingJob):
         return {"curate": self.raw(self.entity).writeStream.foreachBatch(self._curate)}
 
     def read(self) -> DataFrame:
-        return self._facts().read()
+        return self._facts().read().drop("arrival")
 
     def _facts(self) -> KeyedTable:
-        return self.table("facts", star.CURATED_SCHEMAS[star.FACT_SHIPMENTS], SHIPMENTS.key)
+        schema = f"{star.CURATED_SCHEMAS[star.FACT_SHIPMENTS]}, arrival array<long>"
+        return self.table("facts", schema, SHIPMENTS.key, key_range=id_week_sql(SHIPMENTS.key))
 
     def _curate(self, batch: DataFrame, batch_no: int) -> None:
-        parents = self._parents(ingest_dates(batch))
+        dates = ingest_dates(batch)
+        parents = self._parents(dates)
         with staging(self.spark) as stage:
             judged = stage(judge(deduplicate(batch, SHIPMENTS.key), SHIPMENTS, parents))
             shipments, bad = accepted(judged, SHIPMENTS), rejected(judged, SHIPMENTS)
             facts = star.shipment_facts(shipments, parents[ORDERS.name], parents[ROUTES.name])
-            newest = partial(latest_per_key, keys=[SHIPMENTS.key])
+            arrival = F.array(F.unix_date(INGEST_DATE), F.lit(batch_no).cast("long"))
+            facts = stage(facts.withColumn("arrival", arrival))
+            newest = partial(latest_per_key, keys=[SHIPMENTS.key], version="arrival")
             concurrently(
                 self.spark,
                 [
-                    partial(self._write_output, "quarantine", bad, batch_no),
+                    partial(self._write_output, "quarantine", bad, dates, batch_no),
                     partial(self._facts().merge, batch_no, facts, newest),
                 ],
             )

@@ -8,10 +8,11 @@ one row with a wrong clock cannot make the others look late.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from functools import partial
-from itertools import product
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +20,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from waybill.entities import DELIVERY_EVENTS, INGEST_DATE, Entity
-from waybill.operators.frames import date_batches, ingest_dates
+from waybill.operators.frames import bounded_runs, date_batches, union_all
 from waybill.operators.scans import MAX_LAG_DAYS, SCAN_COLUMNS, is_timely, scan_rows
 from waybill.operators.skew import thin_out_copies
-from waybill.plans.lake import open_layers
-from waybill.session import concurrently, default_settings, is_local
+from waybill.plans.journal import LOAD, VALIDATE
+from waybill.plans.lake import Lake, open_layers
+from waybill.session import default_settings, for_each, is_local
 from waybill.sources import storage
+from waybill.sources.control_log import RECORDED, ControlLog
 from waybill.sources.keyed_table import KeyedTable
-from waybill.sources.raw import stream_raw
+from waybill.sources.raw import read_raw, stream_raw
 from waybill.sources.scratch import new_folder, staging
 
+logger = logging.getLogger(__name__)
+
 # No timely row can be further than this behind the newest timely row that came before it.
 HORIZON = f"{MAX_LAG_DAYS + 1} days"
 
 REPLAY_BATCHES = 3
 
+# The most rows that the dates of one batch may have together. A larger date is a batch of its own.
+BATCH_ROWS_SETTING = "spark.waybill.stream.maxRows"
+_DEFAULT_BATCH_ROWS = 100_000_000
+
 # Used unless the session says otherwise. Two weeks of scans do not fit in an executor's heap. No
 # output waits for the watermark, so there is nothing for a batch without data to do.
 _STREAM_SETTINGS = {
@@ -103,24 +112,61 @@ class StreamJob(ABC):
         batches: int = REPLAY_BATCHES,
         **arguments,
     ) -> Self:
-        """Feed stored raw rows to a new job in runs of whole dates, restarting it for each run."""
+        """Feed stored raw rows to a new job in at least ``batches`` runs, with restarts."""
         layers = open_layers(spark, data_dir)
         history = {entity: layers.raw(entity) for entity in cls.sources}
-        runs = date_batches(ingest_dates(*history.values()), batches) or [[]]
-        drafts, feed = new_folder(spark, "drafts"), new_folder(spark, "feed")
-        job = cls(spark, f"{feed}/*", output_dir or new_folder(spark, "stream"), **arguments)
-
-        def prepare(run_no: int, entity: Entity) -> None:
-            rows = history[entity].where(F.col(INGEST_DATE).isin(runs[run_no]))
-            rows.write.parquet(f"{drafts}/{run_no}/{entity.name}")
-
-        deliveries = product(range(len(runs)), history)
-        concurrently(spark, [partial(prepare, run_no, entity) for run_no, entity in deliveries])
-        for run_no in range(len(runs)):
-            storage.publish(spark, f"{drafts}/{run_no}", f"{feed}/{run_no}")
-            job.catch_up()
+        job = cls.with_own_feed(spark, output_dir or new_folder(spark, "stream"), **arguments)
+        sizes = _rows_per_date(history)
+        for dates in date_batches(sorted(sizes), batches) or [[]]:
+            for run in job._runs(sizes, dates):
+                job._feed(history, run)
         return job
 
+    @classmethod
+    def with_own_feed(cls, spark: SparkSession, folder: str, **arguments) -> Self:
+        """A job that is handed whole dates in a folder of its own, as :meth:`follow` needs it."""
+        return cls(spark, f"{folder}/feed/*", folder, **arguments)
+
+    def follow(self, lake: Lake) -> list[date]:
+        """Process the dates that a lake has validated since the last call, and return them.
+
+        Dates come whole, ascending and in batches of bounded size, so the watermark keeps pace with
+        a catch-up of any length. An unfinished date holds back those after it. A date that has been
+        validated again is first :meth:`retract`-ed, and then processed again.
+        """
+        if storage.exists(self.spark, f"{self.folder}/feed"):
+            self.catch_up()
+        schema = f"{INGEST_DATE} date, validated_ns long"
+        fed = ControlLog(self.spark, f"{self.folder}/fed", schema, (INGEST_DATE,))
+        known = dict(fed.latest().collect())
+        news = {day: at for day, at in _validation_times(lake).items() if known.get(day) != at}
+        if news:
+            rows = {each: read_raw(self.spark, lake.raw_dir, each, news) for each in self.sources}
+            for run in self._runs(_rows_per_date(rows), news):
+                self.retract(run)
+                self._feed(rows, run)
+                fed.append({INGEST_DATE: day, "validated_ns": news[day]} for day in run)
+        return sorted(news)
+
+    def retract(self, dates: Collection[date]) -> None:
+        """Make way for dates that may come again. A job that counts each row once need not."""
+
+    def _runs(self, sizes: Mapping[date, int], dates: Collection[date]) -> list[list[date]]:
+        limit = int(self.spark.conf.get(BATCH_ROWS_SETTING, str(_DEFAULT_BATCH_ROWS)))
+        return bounded_runs({day: sizes.get(day, 0) for day in dates}, limit)
+
+    def _feed(self, rows: Mapping[Entity, DataFrame], dates: list[date]) -> None:
+        """Let the rows of some dates appear all at once, and process them as one batch."""
+        name = uuid.uuid4().hex
+        draft, on_dates = f"{self.folder}/drafts/{name}", F.col(INGEST_DATE).isin(dates)
+
+        def prepare(entity: Entity) -> None:
+            rows[entity].where(on_dates).write.parquet(f"{draft}/{entity.name}")
+
+        for_each(self.spark, prepare, rows)
+        storage.publish(self.spark, draft, f"{self.folder}/feed/{name}")
+        self.catch_up()
+
     def raw(self, entity: Entity) -> DataFrame:
         """An entity's raw rows, as a stream."""
         return stream_raw(self.spark, self.source_dir, entity)
@@ -132,9 +178,9 @@ class StreamJob(ABC):
             rows = rows.where(F.col("event_type").isin(*event_types))
         return first_sightings(rows.select(*SCAN_COLUMNS), "event_ts")
 
-    def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
+    def table(self, name: str, schema: str, *keys: str, key_range: str = "0") -> KeyedTable:
         """One of the job's stored tables."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, key_range)
 
     def append_files(self, rows: DataFrame, name: str) -> DataStreamWriter:
         """Append a stream to a Parquet folder, each row exactly once."""
@@ -166,3 +212,18 @@ class StreamJob(ABC):
                 handle(stage(batch), batch_no)
 
         return rows.writeStream.foreachBatch(write)
+
+
+def _rows_per_date(rows: Mapping[Entity, DataFrame]) -> dict[date, int]:
+    dates = union_all(each.select(INGEST_DATE) for each in rows.values())
+    return dict(dates.groupBy(INGEST_DATE).count().collect())
+
+
+def _validation_times(lake: Lake) -> dict[date, int]:
+    """When each date before the lake's first unfinished one was last validated."""
+    due = lake.journal.due_stages()
+    stop = min((day for day, stage in due.items() if stage in (LOAD, VALIDATE)), default=date.max)
+    if stop != date.max:
+        logger.warning("waiting for %s to be validated", stop)
+    times = lake.counts.latest_with_time().groupBy(INGEST_DATE).max(RECORDED).collect()
+    return {day: at for day, at in times if day < stop}

@@ -14,18 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from waybill.entities import CLOSING_EVENTS, DELIVERY_EVENTS
-from waybill.functions.times import HOUR, end_of_day, seconds_between
+from waybill.functions.times import DAY, HOUR, end_of_day, seconds_between
 from waybill.operators.frames import last_ingest_date
 from waybill.operators.scans import SCAN_ORDER_TYPE, is_timely, scan_order, scan_rows
 from waybill.operators.spans import slot_spans, with_run_start
 from waybill.sources.control_log import ControlLog
-from waybill.sources.keyed_table import KeyedTable
+from waybill.sources.keyed_table import KeyedTable, id_week_sql
 from waybill.sources.scratch import staging
 from waybill.streaming.job import StreamJob
 
 SESSION_GAP = 6 * HOUR
 SILENCE = 24 * HOUR
 
+_ID_WEEK = id_week_sql("shipment_id")
+_EPOCH = date(1970, 1, 1)
+
 
 class ShipmentTracker(StreamJob):
     """Keeps each shipment's latest step and place. An older scan never moves it back."""
@@ -53,7 +56,7 @@ class ShipmentTracker(StreamJob):
         schema = f"""
             shipment_id string, first_event_ts timestamp, last {SCAN_ORDER_TYPE}, scans long,
             failed_attempts long, is_closed boolean"""
-        return self.table("positions", schema, "shipment_id")
+        return self.table("positions", schema, "shipment_id", key_range=_ID_WEEK)
 
     def _track(self, scans: DataFrame, batch_no: int) -> None:
         sightings = scans.select(
@@ -94,7 +97,8 @@ class ScanSessions(StreamJob):
         schema = """
             shipment_id string, location_city string, first_ts timestamp, last_ts timestamp,
             scans long"""
-        return self.table("sessions", schema, "shipment_id", "location_city", "first_ts")
+        keys = ("shipment_id", "location_city", "first_ts")
+        return self.table("sessions", schema, *keys, key_range=_ID_WEEK)
 
     def _extend(self, scans: DataFrame, batch_no: int) -> None:
         place = ["shipment_id", "location_city"]
@@ -113,7 +117,8 @@ class SilenceAlerts(StreamJob):
 
     A shipment's scans are stored as spells without such a gap, so an alert is the end of a spell.
     The stream's clock is the end of its latest ingest date. An alert is raised once that clock has
-    passed its deadline, and withdrawn if a late scan fills the gap.
+    passed its deadline, and withdrawn if a late scan fills the gap. Until then it is pending. A
+    batch reads only the spells of its own shipments and the alerts that have just fallen due.
     """
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -126,14 +131,17 @@ class SilenceAlerts(StreamJob):
     def _spells(self) -> KeyedTable:
         schema = f"""
             shipment_id string, first_ts timestamp, last_ts timestamp, last {SCAN_ORDER_TYPE},
-            resumed_ts timestamp, revised_in long"""
-        return self.table("spells", schema, "shipment_id", "first_ts")
+            resumed_ts timestamp"""
+        return self.table("spells", schema, "shipment_id", "first_ts", key_range=_ID_WEEK)
 
-    def _alerts(self) -> KeyedTable:
+    def _alerts(self, name: str = "alerts") -> KeyedTable:
         schema = """
             shipment_id string, silent_since timestamp, event_type string, location_city string,
             resumed_ts timestamp"""
-        return self.table("alerts", schema, "shipment_id", "silent_since")
+        # Pending alerts lie by the day at whose end they fall due.
+        due_on = f"floor((unix_seconds(silent_since) + {SILENCE}) / {DAY})"
+        key_range = due_on if name == "pending" else _ID_WEEK
+        return self.table(name, schema, "shipment_id", "silent_since", key_range=key_range)
 
     def _watch(self, batch: DataFrame, batch_no: int) -> None:
         before, now = self._advance_clock(batch, batch_no)
@@ -141,18 +149,20 @@ class SilenceAlerts(StreamJob):
         last = F.max(scan_order()).alias("last")
         with staging(self.spark) as stage:
             new = stage(slot_spans(scans, ["shipment_id"], "event_ts", SILENCE, last).drop("slot"))
-            old = self._spells().read(before=batch_no, matching=new.select("shipment_id"))
-            self._spells().commit(batch_no, self._merged(old, new, batch_no), deletes=old)
-
-            revised = F.col("revised_in") == batch_no
-            over = F.col("resumed_ts").isNotNull()
-            due = (
-                self._spells()
-                .read()
-                .where(~F.col("last.event_type").isin(*CLOSING_EVENTS))
-                .where(F.when(over, revised).otherwise(_silent(now) & (revised | ~_silent(before))))
-            )
-            self._alerts().commit(batch_no, _as_alerts(due), deletes=_as_alerts(old))
+            old = stage(self._spells().read(before=batch_no, matching=new.select("shipment_id")))
+            spells = stage(self._merged(old, new))
+            self._spells().commit(batch_no, spells, deletes=old)
+
+            under_way = spells.where(~F.col("last.event_type").isin(*CLOSING_EVENTS))
+            is_open = F.col("resumed_ts").isNull()
+            is_pending = is_open & ~_silent(now)
+            pending = self._alerts("pending")
+            revised = _as_alerts(old.where(is_open & ~_silent(before)))
+            pending.commit(batch_no, _as_alerts(under_way.where(is_pending)), deletes=revised)
+
+            passed = range((before - _EPOCH).days + 1, (now - _EPOCH).days + 1) if before else ()
+            due = _as_alerts(under_way.where(~is_pending)).unionByName(pending.read(ranges=passed))
+            self._alerts().commit(batch_no, due, deletes=_as_alerts(old))
 
     def _advance_clock(self, batch: DataFrame, batch_no: int) -> tuple[date | None, date | None]:
         """The latest ingest date before this batch and with it."""
@@ -165,13 +175,13 @@ class SilenceAlerts(StreamJob):
         return before, now
 
     @staticmethod
-    def _merged(old: DataFrame, new: DataFrame, batch_no: int) -> DataFrame:
+    def _merged(old: DataFrame, new: DataFrame) -> DataFrame:
         next_spell = F.lead("first_ts").over(Window.partitionBy("shipment_id").orderBy("first_ts"))
         return (
             with_run_start(old.select(new.columns).unionByName(new), ["shipment_id"], SILENCE)
             .groupBy("shipment_id", F.col("run_start").alias("first_ts"))
             .agg(F.max("last_ts").alias("last_ts"), F.max("last").alias("last"))
-            .withColumns({"resumed_ts": next_spell, "revised_in": F.lit(batch_no).cast("long")})
+            .withColumn("resumed_ts", next_spell)
         )
 
 
