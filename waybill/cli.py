@@ -5,23 +5,28 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.operators.rules import ValidationOptions
 from waybill.plans.catalog import register_lake
 from waybill.plans.curate import curate_dates
-from waybill.plans.daily import InputNotReady, backfill, require_input, run_dates
-from waybill.plans.journal import CURATE, LOAD, SUCCEEDED, VALIDATE
+from waybill.plans.daily import backfill, require_input, run_dates
+from waybill.plans.journal import CURATE, HELD, LOAD, SUCCEEDED, VALIDATE, InputNotReady
 from waybill.plans.lake import FOLDERS, Lake, StoredLayers, open_layers
+from waybill.plans.layers import Layers
 from waybill.plans.load import load_dates
 from waybill.plans.recovery import repair_quarantine, replay_quarantine
 from waybill.plans.upload import upload_dates
 from waybill.plans.validate import validate_dates
 from waybill.plans.views import register_views
+from waybill.quality.gate import gate_dates
 from waybill.registry import runnables
+from waybill.reports.publishing import REFUSED, publish_kpis
 from waybill.session import build_session
 from waybill.streaming import dispatch, ingestion, scan_feed, tracking
 
@@ -41,13 +46,21 @@ STREAMS = {
 }
 
 _SHOWN_ROWS = 50
+_STAR_FOLDERS = ("processed", "curated", "control")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a date is refused, failed or unfinished."""
-    args = _parser().parse_args(argv)
+    """Run one command. The exit status is 1 if a date is refused, failed or unfinished.
+
+    Unknown arguments, such as those that a job runner appends, are ignored with a warning.
+    """
+    args, unknown = _parser().parse_known_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    if unknown:
+        # Only their names, since a runner's values may be secret.
+        names = (argument.partition("=")[0] for argument in unknown if argument.startswith("--"))
+        logger.warning("ignoring unknown arguments: %s", " ".join(names))
     try:
         return 1 if args.run(args) else 0
     except InputNotReady as refusal:
@@ -63,12 +76,17 @@ def _list(args: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     """Show or store the result of a report, check, model or replay."""
-    _deliver(runnables()[args.name](_spark(), args.data), args.output)
+    report = runnables()[args.name]
+    keeps = "output_dir" in inspect.signature(report).parameters
+    if args.keep and not keeps:
+        raise SystemExit(f"{args.name} stores nothing that --keep could keep")
+    kept = {"output_dir": args.keep} if keeps else {}
+    _deliver(report(_spark(), _source(args), **kept), args.output)
 
 
 def _sql(args: argparse.Namespace) -> None:
     """Show or store the result of a SQL query on the tables."""
-    register_views(open_layers(_spark(), args.data), args.date)
+    register_views(open_layers(_spark(), _source(args)), args.date)
     _deliver(_spark().sql(args.query), args.output)
 
 
@@ -94,6 +112,17 @@ def _curate(args: argparse.Namespace) -> None:
     curate_dates(_lake_ready_for(CURATE, args), args.date)
 
 
+def _gate(args: argparse.Namespace) -> bool:
+    """Curate the dates that pass every quality rule, and hold the others back."""
+    decisions = gate_dates(_lake(args, _STAR_FOLDERS), args.date, args.outcomes)
+    return any(decision.action == HELD for decision in decisions)
+
+
+def _publish(args: argparse.Namespace) -> bool:
+    """Write the four KPI reports as CSV files."""
+    return publish_kpis(_lake(args, _STAR_FOLDERS), args.output, args.database).status == REFUSED
+
+
 def _run(args: argparse.Namespace) -> bool:
     """Load, validate and curate, stopping each date at its first failed stage."""
     settings = {"resume": args.resume, "batch_id": args.batch_id, "options": _options(args)}
@@ -132,14 +161,16 @@ def _repair(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Bring a streaming job up to date, or keep it running."""
     lake, kind = _lake(args), STREAMS[args.name]
-    source_dir = lake.landing_dir if kind is ingestion.EventLoader else lake.raw_dir
-    parents = [StoredLayers(lake).processed] if issubclass(kind, ingestion.ValidatingJob) else []
-    job = kind(lake.spark, source_dir, args.output, *parents)
-    if args.every:
-        job.start(processingTime=args.every)
-        lake.spark.streams.awaitAnyTermination()
+    if kind is ingestion.EventLoader:
+        advance = kind(lake.spark, lake.landing_dir, args.output).catch_up
     else:
-        job.catch_up()
+        validates = issubclass(kind, ingestion.ValidatingJob)
+        parents = {"processed": StoredLayers(lake).processed} if validates else {}
+        advance = partial(kind.with_own_feed(lake.spark, args.output, **parents).follow, lake)
+    advance()
+    while args.every:
+        time.sleep(args.every)
+        advance()
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -153,9 +184,23 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _lake(args: argparse.Namespace) -> Lake:
-    folders = {f"{name}_dir": getattr(args, f"{name}_dir") for name in FOLDERS}
-    return Lake.at(_spark(), args.lake, **{name: path for name, path in folders.items() if path})
+def _own_folders(args: argparse.Namespace) -> dict[str, str]:
+    return {f"{name}_dir": path for name in FOLDERS if (path := getattr(args, f"{name}_dir"))}
+
+
+def _lake(args: argparse.Namespace, needed: Sequence[str] = FOLDERS) -> Lake:
+    folders = _own_folders(args)
+    missing = [f"--{name}-dir" for name in needed if f"{name}_dir" not in folders]
+    if missing and not args.lake:
+        raise SystemExit(f"give the root folder, or also {' '.join(missing)}")
+    return Lake.at(_spark(), args.lake, **folders)
+
+
+def _source(args: argparse.Namespace) -> str | Layers:
+    """What a report reads: one folder, or the stored layers of a lake that has several."""
+    if args.lake and not _own_folders(args):
+        return args.lake
+    return StoredLayers(_lake(args, [name for name in FOLDERS if name != "landing"]))
 
 
 def _lake_ready_for(stage: str, args: argparse.Namespace) -> Lake:
@@ -174,11 +219,12 @@ def _options(args: argparse.Namespace) -> ValidationOptions:
 
 def _parser() -> argparse.ArgumentParser:
     lake, dates, batch, rules, data = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    data.add_argument("--data", required=True, help="a lake's root, a raw folder or an archive")
+    data.add_argument("--data", dest="lake", help="a lake's root, a raw folder or an archive")
     data.add_argument("--output", help="new folder for the result as Parquet")
-    lake.add_argument("--lake", required=True, help="root folder of the lake")
+    lake.add_argument("--lake", help="root folder of the layers that have no folder of their own")
     for name in FOLDERS:
-        lake.add_argument(f"--{name}-dir", help=f"folder to use instead of LAKE/{name}")
+        for shared in (lake, data):
+            shared.add_argument(f"--{name}-dir", help=f"folder to use instead of LAKE/{name}")
     dates.add_argument("--date", required=True, nargs="+", type=date.fromisoformat)
     batch.add_argument("--batch-id", help="lineage id of the load; a new one by default")
     rules.add_argument("--strict", action="store_true", help="enforce the optional rules too")
@@ -190,7 +236,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), parents=shared, help=run.__doc__)
+        name = run.__name__.lstrip("_")
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, allow_abbrev=False)
         added.set_defaults(run=run)
         return added
 
@@ -200,6 +247,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--multiline", action="store_true", help="let quoted CSV values span lines")
     command(_validate, lake, dates, rules)
     command(_curate, lake, dates)
+    gate = command(_gate, lake, dates)
+    gate.add_argument("--outcomes", required=True, help="folder that keeps every rule's outcome")
+    publish = command(_publish, lake)
+    publish.add_argument("--output", required=True, help="folder that keeps every run's files")
+    publish.add_argument("--database", help="where the curated tables are registered")
     run = command(_run, lake, dates, batch, rules)
     run.add_argument("--resume", action="store_true", help="go on where each date has stopped")
     command(_backfill, lake, rules)
@@ -210,9 +262,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, lake)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--output", required=True, help="folder for checkpoints and outputs")
-    stream.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
+    stream.add_argument("--every", type=int, help="keep running, pausing for this many seconds")
     report = command(_report, data)
     report.add_argument("name", choices=runnables(), metavar="name", help="one that 'list' shows")
+    report.add_argument("--keep", help="new folder for the outcomes, sketches or models it stores")
     sql = command(_sql, data)
     sql.add_argument("query", help="on fact_shipments, dim_route, processed_orders and so on")
     sql.add_argument("--date", nargs="+", type=date.fromisoformat, help="see these dates only")
