@@ -72,6 +72,12 @@ def with_same_day(
     return rows.join(lookup, [key, INGEST_DATE], how)
 
 
+def with_own_route(facts: DataFrame, routes: DataFrame, *attributes: str) -> DataFrame:
+    """Add attributes (SQL expressions) of the very route row that each fact was built from."""
+    lookup = routes.selectExpr("route_id", f"{INGEST_DATE} AS route_ingest_date", *attributes)
+    return facts.join(lookup, ["route_id", "route_ingest_date"])
+
+
 def unmatched(rows: DataFrame, key: str, parent: DataFrame) -> DataFrame:
     """The distinct references and dates that have no parent row, named like the parent's key."""
     references = rows.selectExpr(f"{key} AS {parent.columns[0]}", INGEST_DATE).distinct()

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.entities import DELIVERY_EVENTS, INGEST_DATE
+from waybill.entities import DELIVERY_EVENTS
 from waybill.functions.text import place_name
 from waybill.functions.times import seconds_between
 from waybill.operators.graphs import pagerank, shortest_chains
 from waybill.operators.percentiles import GROUP_SIZE, rank_values, value_at, value_counts
 from waybill.operators.scans import linked_scans
 from waybill.plans.lake import open_layers
-from waybill.plans.star import with_same_day
+from waybill.plans.star import with_own_route
 from waybill.sources.scratch import materialize
 
 
@@ -23,8 +23,7 @@ def fastest_route_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     layers = open_layers(spark, data_dir)
     ends = ("origin_city AS src", "destination_city AS dst")
-    facts = layers.current_facts().withColumn(INGEST_DATE, F.col("route_ingest_date"))
-    trips = with_same_day(facts, "route_id", layers.dim_route(), *ends)
+    trips = with_own_route(layers.current_facts(), layers.dim_route(), *ends)
     seconds = seconds_between("actual_departure_ts", "actual_delivery_ts")
     link = ["src", "dst"]
     links = materialize(

@@ -11,7 +11,7 @@ from waybill.functions.times import utc_day
 from waybill.operators.percentiles import FREQUENCY, percentile, rank_values, value_counts
 from waybill.operators.scans import SCAN_COLUMNS, scan_rows
 from waybill.plans.lake import open_layers
-from waybill.plans.star import with_same_day
+from waybill.plans.star import with_own_route
 from waybill.reports.measures import incidents, on_time_deliveries
 
 ALL = "*"
@@ -176,7 +176,7 @@ def first_attempt_success(spark: SparkSession, data_dir: str) -> DataFrame:
     attempted = layers.current_facts().join(attempts, "shipment_id")
     successes = F.count_if(F.col("door_ts") == F.col("first_attempt_ts"))
     return (
-        with_same_day(attempted, "route_id", layers.processed(ROUTES), "destination_province")
+        with_own_route(attempted, layers.processed(ROUTES), "destination_province")
         .groupBy("carrier", "destination_province")
         .agg(
             F.count("*").alias("attempted_shipments"),

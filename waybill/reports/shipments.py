@@ -11,7 +11,7 @@ from waybill.functions.times import hours_between, utc_day
 from waybill.operators.frames import last_ingest_date
 from waybill.operators.percentiles import median_and_spread, value_counts
 from waybill.plans.lake import open_layers
-from waybill.plans.star import with_same_day
+from waybill.plans.star import with_own_route
 from waybill.sources.scratch import materialize
 
 # The heaviest weight in kilograms of each band; anything above is 'heavy'.
@@ -125,7 +125,7 @@ def misrouted_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = ("origin_warehouse_id AS route_origin", "destination_city AS route_city")
     facts = layers.current_facts().withColumnRenamed("destination_city", "order_city")
     return (
-        with_same_day(facts, "route_id", layers.processed(ROUTES), *ends)
+        with_own_route(facts, layers.processed(ROUTES), *ends)
         .where("origin_warehouse_id != route_origin OR order_city != route_city")
         .select(
             "shipment_id",
