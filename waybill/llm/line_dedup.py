@@ -19,6 +19,10 @@ from waybill.sources.scratch import materialize
 # The hash of the text tells apart rows that share an id.
 _ROW = ["doc_id", "text_hash"]
 
+# Line numbers grow with the corpus, so they are never broadcast. Hashing them within each partition
+# spares the texts a sort.
+_BY_HASH = "shuffle_hash"
+
 
 def remove_repeated_chunks(
     docs: DataFrame, min_copies: int = 2, keep_first: bool = True, paragraph_words: int | None = 50
@@ -40,8 +44,10 @@ def remove_repeated_chunks(
     texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     place = F.struct("doc_id", "text_hash", "first_line")
     with workspace(docs.sparkSession) as stage:
-        repeated = stage(_repeated_lines(stage(_line_hashes(texts, paragraph_words))))
-        chunks = stage(_with_content(stage(_chunk_spans(repeated)), texts))
+        with workspace(docs.sparkSession) as briefly:
+            repeated = briefly(_repeated_lines(briefly(_line_hashes(texts, paragraph_words))))
+            spans = stage(_chunk_spans(repeated))
+        chunks = stage(_with_content(spans, texts))
         copies = with_group_totals(chunks, ["content"], place)
         spared = (F.col("group_first") == place) & keep_first
         doomed = copies.where((F.col("group_size") >= min_copies) & ~spared)
@@ -120,7 +126,7 @@ def _with_content(spans: DataFrame, texts: DataFrame) -> DataFrame:
         return span.withField("content", F.array_join(own, "\n"))
 
     chunks = let(_lines("text"), lambda lines: F.transform("spans", lambda s: filled(lines, s)))
-    return texts.join(spans, _ROW).select(*_ROW, F.inline(chunks))
+    return texts.join(spans.hint(_BY_HASH), _ROW).select(*_ROW, F.inline(chunks))
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
@@ -135,4 +141,5 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
         .withField("text", untouched.otherwise(let(_lines("row.text"), rest)))
         .withField("removed_lines", F.coalesce("removed", F.array()))
     )
-    return rows.join(removals, _ROW, "left").select(row.alias("row")).select("row.*")
+    joined = rows.join(removals.hint(_BY_HASH), _ROW, "left")
+    return joined.select(row.alias("row")).select("row.*")
