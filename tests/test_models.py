@@ -16,7 +16,13 @@ from waybill.models.anomalies import shipment_anomaly_scores
 from waybill.models.carriers import carrier_tariff_fit, delay_attribution
 from waybill.models.forecast import warehouse_volume_forecast
 from waybill.models.holdout import quality_log
-from waybill.models.planning import late_delivery_risk, transit_time_estimate
+from waybill.models.planning import (
+    late_delivery_risk,
+    planning_features,
+    predict,
+    train,
+    transit_time_estimate,
+)
 from waybill.models.segments import SegmentModel, customer_segments
 from waybill.specification import with_definitions
 
@@ -80,6 +86,21 @@ def test_transit_estimates_beat_the_expected_hours(spark, sample_dir):
     assert model <= 0.95 * baseline
 
 
+def test_every_route_has_an_effect_of_its_own_and_an_unseen_one_has_none(spark, tmp_path):
+    def shipments(count: int, route: str):
+        return spark.range(count).selectExpr(
+            f"concat('RT-', {route}) AS route_id",
+            "'WH-1' AS origin_warehouse_id",
+            *(f"0D AS {name}" for name in planning_features()),
+            "if(id % 2 = 0, 3D, -3D) AS label",
+        )
+
+    train(shipments(600 * 20, "id % 600"), "gaussian", 0.0, str(tmp_path))
+    predicted = predict(shipments(601, "id"), str(tmp_path)).select("prediction").collect()
+    # Twenty rows weigh as much as the prior, so each effect is halved.
+    assert [row[0] for row in predicted] == pytest.approx([1.5, -1.5] * 300 + [0], abs=1e-3)
+
+
 def _network(folder: Path, hours_by_day: dict[int, list[float]]) -> str:
     """Shipments with the given transit times. Each day has a route that no other day has."""
     rows = []

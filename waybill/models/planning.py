@@ -1,15 +1,17 @@
 """Predictions made when a shipment is planned: will it be late, and how long will it take?
 
-Both are generalised linear models on the same features. They are fitted by a few passes that each
-sum one small matrix, so the cost of training grows with the rows and nothing else does.
+Both are ridge-penalised linear models on the same features. Every route and warehouse of the
+training rows has an effect of its own; a place that the model has not seen has none.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,7 @@ from waybill.operators.frames import last_ingest_date
 from waybill.plans.lake import open_layers
 from waybill.sources.scratch import materialize, new_folder
 
-# Routes and warehouses are hashed into this many effects, so new ones need no new column.
-_PLACE_EFFECTS = 512
+# The network bounds the number of places, however many shipments there are.
 _PLACES = ["route_id", "origin_warehouse_id"]
 
 # Every effect is shrunk towards zero as if it had this many more rows without it.
@@ -48,22 +49,24 @@ def planning_features() -> dict[str, Column]:
 def train(examples: DataFrame, family: str, fallback: float, folder: str) -> float:
     """Fit ``label`` on rows that have the :func:`planning_features`, and store the model.
 
-    If the label never varies there is nothing to learn, and the model predicts its one value, or
-    ``fallback`` without any rows.
+    ``family`` is ``binomial`` or ``gaussian``. If the label never varies there is nothing to learn,
+    and the model predicts its one value, or ``fallback`` without any rows.
 
     Returns:
         The mean label, which is the prediction to beat.
     """
-    rows, mean, varies = examples.selectExpr(
-        "count(*)", "avg(label)", "min(label) < max(label)"
+    rows, mean, spread, varies = examples.selectExpr(
+        "count(*)", "avg(label)", "stddev_pop(label)", "min(label) < max(label)"
     ).first()
     mean = fallback if mean is None else mean
     stages = [SQLTransformer(statement=f"SELECT *, {mean!r}D AS prediction FROM __THIS__")]
     if varies:
+        numbers, flags = ([f"{place}_{form}" for place in _PLACES] for form in ("no", "flags"))
         stages = [
-            FeatureHasher(inputCols=_PLACES, outputCol="places", numFeatures=_PLACE_EFFECTS),
-            VectorAssembler(inputCols=[*planning_features(), "places"], outputCol="features"),
-            GeneralizedLinearRegression(family=family, regParam=_PRIOR_ROWS / rows, tol=1e-4),
+            StringIndexer(inputCols=_PLACES, outputCols=numbers, handleInvalid="keep"),
+            OneHotEncoder(inputCols=numbers, outputCols=flags),
+            VectorAssembler(inputCols=[*planning_features(), *flags], outputCol="features"),
+            _ridge(family, _PRIOR_ROWS / rows, spread),
         ]
     Pipeline(stages=stages).fit(examples).save(f"{folder}/model")
     return mean
@@ -71,7 +74,10 @@ def train(examples: DataFrame, family: str, fallback: float, folder: str) -> flo
 
 def predict(rows: DataFrame, folder: str) -> DataFrame:
     """Add the stored model's ``prediction`` to rows that have the :func:`planning_features`."""
-    return PipelineModel.load(f"{folder}/model").transform(rows)
+    scored = PipelineModel.load(f"{folder}/model").transform(rows)
+    if "probability" in scored.columns:
+        return scored.withColumn("prediction", vector_to_array("probability")[1])
+    return scored
 
 
 def late_delivery_risk(
@@ -125,6 +131,14 @@ def transit_time_estimate(
     return scored
 
 
+def _ridge(family: str, penalty: float, label_spread: float) -> Estimator:
+    """Features keep their scale, so that the effect of a rare place is shrunk the most."""
+    if family == "binomial":
+        return LogisticRegression(regParam=penalty, standardization=False, tol=1e-5)
+    # Spark divides this penalty by the label's standard deviation.
+    return LinearRegression(regParam=penalty * label_spread, standardization=False)
+
+
 def _examples(
     spark: SparkSession, data_dir: str, label: Column, *kept: str
 ) -> tuple[DataFrame, DataFrame]:
