@@ -13,7 +13,7 @@ from tests.feeds import DAY, day, files_of, values
 from waybill.entities import DELIVERY_EVENTS, ENTITIES, ROUTES
 from waybill.operators.frames import literal_frame
 from waybill.plans.export import export_entities
-from waybill.plans.upload import upload_date
+from waybill.plans.upload import upload_date, upload_dates
 from waybill.quality.arrivals import landing_preflight, landing_structure_audit
 from waybill.session import default_settings
 from waybill.sources.files import write_files
@@ -152,6 +152,18 @@ def test_upload_copies_new_and_resized_files_only(spark, tmp_path):
     assert files_of(landing) == files_of(drop)
 
 
+def test_upload_takes_only_the_manifests_that_the_index_names_for_its_dates(spark, tmp_path):
+    drop, landing = tmp_path / "drop", tmp_path / "landing"
+    feeds.write_landing(drop, feeds.delivery())
+    (drop / "_manifests").mkdir()
+    for name in ("today", "tomorrow", "unlisted"):
+        (drop / "_manifests" / name).write_text("{}")
+    listed = [("today", DAY), ("absent", DAY), ("tomorrow", day(1))]
+    index = spark.createDataFrame(listed, "file_name string, ingest_date date")
+    assert upload_dates(spark, [DAY], str(drop), str(landing), index).uploaded == 6
+    assert [path.name for path in (landing / "_manifests").iterdir()] == ["today"]
+
+
 def test_upload_refuses_an_incomplete_date_and_warns_of_no_manifest(spark, tmp_path, caplog):
     drop, landing = tmp_path / "drop", tmp_path / "landing"
     feeds.write_landing(drop, feeds.delivery() + feeds.delivery(day(1))[:-1])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waybill.entities import ENTITIES, INGEST_DATE
 from waybill.operators.frames import literal_frame
 from waybill.sources.dated_table import date_folder
-from waybill.sources.files import copy_files, list_files
+from waybill.sources.files import copy_files, find_files, list_files
 from waybill.sources.landing import IncompleteDelivery, missing_entities
 from waybill.sources.manifests import MANIFEST_FOLDER, manifest_date
 from waybill.sources.scratch import materialize
@@ -91,30 +91,37 @@ def _compare(
     landing_dir: str,
     manifest_index: DataFrame | None,
 ) -> DataFrame:
-    """The dropped files of the given dates, each with the action that it needs."""
-    names = [date_folder(entity.name, day) for entity in ENTITIES for day in dates]
-    names.append(MANIFEST_FOLDER)
-    folders = literal_frame(spark, [(name,) for name in names], "folder string")
-    dropped = list_files(folders, drop_dir)
-    landed = list_files(folders, landing_dir).withColumnRenamed("size_bytes", "landed_bytes")
-
-    date_of_manifest = manifest_date(F.col("object_key"))
-    if manifest_index is not None:
-        index = manifest_index.selectExpr(
-            f"concat('{MANIFEST_FOLDER}/', file_name) AS object_key",
-            f"{INGEST_DATE} AS listed_date",
-        )
-        dropped = dropped.join(index, "object_key", "left")
-        date_of_manifest = F.col("listed_date")
+    """The dropped files of the given dates, each with the action that it needs.
+
+    Landing holds all history, so it is only asked for these files and never listed.
+    """
     date_of_folder = F.regexp_extract("object_key", f"/{INGEST_DATE}=([^/]+)/", 1).try_cast("date")
+    names = [date_folder(entity.name, day) for entity in ENTITIES for day in dates]
+    dropped = (
+        _listing(spark, names, drop_dir)
+        .withColumn(INGEST_DATE, date_of_folder)
+        .unionByName(_manifests(spark, dates, drop_dir, manifest_index))
+    )
+    landed = find_files(dropped, landing_dir).withColumnRenamed("size_bytes", "landed_bytes")
     unchanged = F.col("landed_bytes") == F.col("size_bytes")
-    return (
-        dropped.join(landed, "object_key", "left")
-        .select(
-            "object_key",
-            F.when(_is_manifest(), date_of_manifest).otherwise(date_of_folder).alias(INGEST_DATE),
-            "size_bytes",
-            F.when(unchanged, "skipped").otherwise("uploaded").alias("action"),
-        )
-        .where(F.col(INGEST_DATE).isin(dates))
+    action = F.when(unchanged, "skipped").otherwise("uploaded").alias("action")
+    compared = dropped.join(landed, "object_key", "left")
+    return compared.select("object_key", INGEST_DATE, "size_bytes", action)
+
+
+def _manifests(
+    spark: SparkSession, dates: list[date], drop_dir: str, index: DataFrame | None
+) -> DataFrame:
+    """The dropped manifests of the given dates. Only without an index is their folder listed."""
+    on_dates = F.col(INGEST_DATE).isin(dates)
+    if index is None:
+        listed = _listing(spark, [MANIFEST_FOLDER], drop_dir)
+        return listed.withColumn(INGEST_DATE, manifest_date(F.col("object_key"))).where(on_dates)
+    named = index.where(on_dates).selectExpr(
+        f"concat('{MANIFEST_FOLDER}/', file_name) AS object_key", INGEST_DATE
     )
+    return find_files(named, drop_dir).join(named, "object_key")
+
+
+def _listing(spark: SparkSession, names: list[str], root: str) -> DataFrame:
+    return list_files(literal_frame(spark, [(name,) for name in names], "folder string"), root)

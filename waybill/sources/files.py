@@ -42,6 +42,14 @@ def list_files(folders: DataFrame, root: str) -> DataFrame:
     return folders.select("folder").mapInArrow(task, "object_key string, size_bytes long")
 
 
+def find_files(files: DataFrame, root: str) -> DataFrame:
+    """The ``object_key`` and ``size_bytes`` of the named files that exist. No folder is listed."""
+    spark = files.sparkSession
+    spread = files.select("object_key").repartition(spark.sparkContext.defaultParallelism)
+    task = partial(_find_task, storage.qualified(spark, root))
+    return spread.mapInArrow(task, "object_key string, size_bytes long")
+
+
 def write_files(pieces: DataFrame, root: str, part_length: int = _PIECES_PER_PART) -> None:
     """Write one UTF-8 file per ``object_key``, holding its ``text`` pieces by ``position``.
 
@@ -112,6 +120,19 @@ def _list_task(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_pylist(visible, _LISTING)
 
 
+def _find_task(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = connect(root)
+    for batch in batches:
+        keys = batch["object_key"].to_pylist()
+        found = filesystem.get_file_info([f"{base}/{key}" for key in keys])
+        present = [
+            {"object_key": key, "size_bytes": info.size}
+            for key, info in zip(keys, found, strict=True)
+            if info.is_file
+        ]
+        yield pa.RecordBatch.from_pylist(present, _LISTING)
+
+
 def _write_task(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, base = connect(root)
     for object_key, blocks in groupby(_blocks(batches), key=itemgetter(0)):
