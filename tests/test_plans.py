@@ -19,6 +19,7 @@ from waybill.session import default_settings
 from waybill.sources import scratch
 from waybill.sources.raw import read_raw
 from waybill.specification import specification
+from waybill.streaming.dispatch import new_dispatches
 
 RUNNABLES = runnables()
 
@@ -85,6 +86,20 @@ def test_the_events_of_a_hot_shipment_are_split_among_tasks(spark, awkward_dir):
         assert "skew=true" in plan_of(events)
 
 
+def test_the_departures_of_a_busy_order_are_split_among_tasks(spark):
+    movements = spark.range(20_000, numPartitions=8).selectExpr(
+        "concat('ORD-', if(id < 200, id % 100, 0)) AS order_id",
+        "0L AS day",
+        "timestamp_seconds(id) AS instant",
+        "if(id < 100, NULL, concat('SHP-', id)) AS shipment_id",
+        "id >= 150 AS is_new",
+    )
+    with default_settings(spark, AS_IF_LARGE):
+        dispatches = new_dispatches(movements)
+        assert len(dispatches.toArrow()) == 20_000 - 150
+        assert "skew=true" in plan_of(dispatches)
+
+
 @pytest.mark.parametrize("name", ["kpi_slowest_routes", "warehouse_backlog", "error_histogram"])
 def test_reports_join_by_key_alone_when_nothing_is_small(spark, awkward_dir, name):
     with default_settings(spark, AS_IF_LARGE):

@@ -98,6 +98,17 @@ def test_a_booking_is_unmatched_until_its_departure_arrives(new_job):
     assert values(job.read(), "order_id", "dispatch_hours") == [("ORD-1", 24.0), ("ORD-2", 2.0)]
 
 
+def test_movements_on_either_side_of_midnight_match_whichever_is_stored_first(new_job):
+    def movements(key: str) -> tuple[dict, dict]:
+        departure = feeds.shipment(f"SHP-{key}", order_id=key, actual_departure_ts=at(73))
+        return feeds.order(key, order_ts=at(71)), departure
+
+    (booked_a, left_a), (booked_b, left_b) = movements("A"), movements("B")
+    job = deliver(new_job(OrderDispatch), 3, booked_a, left_b).catch_up()
+    deliver(job, 4, left_a, booked_b).catch_up()
+    assert values(job.read(), "order_id", "dispatch_hours") == [("A", 2.0), ("B", 2.0)]
+
+
 @contextmanager
 def crash_after(owner: type, method: str) -> Iterator[None]:
     """Expect the block to fail because the process is lost right after a call of a method."""

@@ -1,4 +1,8 @@
-"""Matching the stream of orders with the stream of shipments."""
+"""Matching the stream of orders with the stream of shipments.
+
+A *movement* is an ``order_id`` with an ``instant`` and its UTC ``day``: a departure if it has a
+``shipment_id``, and otherwise a booking.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +15,35 @@ from waybill.functions.parsing import parse_sql, present_sql
 from waybill.functions.times import DAY, hours_between, time_slot
 from waybill.operators.scans import is_timely
 from waybill.sources.keyed_table import KeyedTable, id_week_sql
+from waybill.sources.scratch import staging
 from waybill.streaming.job import StreamJob, first_sightings
 
 _BOOKING = ["order_id", "order_ts"]
 
 
+def new_dispatches(movements: DataFrame) -> DataFrame:
+    """Pair bookings with the departures of the next 24 hours, where either movement ``is_new``."""
+    bookings = movements.where("shipment_id IS NULL").selectExpr(
+        "order_id", "explode(array(day, day + 1)) AS day", "instant AS order_ts", "is_new AS booked"
+    )
+    departures = movements.where("shipment_id IS NOT NULL").selectExpr(
+        "order_id", "day", "shipment_id", "instant AS actual_departure_ts", "is_new AS departed"
+    )
+    return (
+        departures.join(bookings, ["order_id", "day"])
+        .withColumn("dispatch_hours", hours_between("order_ts", "actual_departure_ts"))
+        .where("(booked OR departed) AND dispatch_hours BETWEEN 0 AND 24")
+        .select(*_BOOKING, "shipment_id", "actual_departure_ts", "dispatch_hours")
+    )
+
+
 class OrderDispatch(StreamJob):
     """Pairs each booking with its shipments that left within 24 hours, whichever arrives first.
 
-    An outer join would hold an unmatched booking back for two weeks, until no departure can come
-    any more. Here it is stored at once with null for the shipment, and its first match replaces it.
+    A join of the two streams would keep all of a busy order's day in one task's state, and hold an
+    unmatched booking back for two weeks. Here each batch is joined with the stored movements of its
+    orders and days, so adaptive execution splits a busy order. A booking is stored at once with
+    null for the shipment, and its first match replaces it.
     """
 
     sources = (ORDERS, SHIPMENTS)
@@ -28,25 +51,8 @@ class OrderDispatch(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         bookings = self._timely(ORDERS, ["order_id"], "order_ts")
         departures = self._timely(SHIPMENTS, ["shipment_id", "order_id"], "actual_departure_ts")
-        # The day is part of the key, so a busy order is spread over tasks and meets few strangers.
-        booked_on = time_slot("order_ts", DAY)
-        offers = bookings.withColumn("day", F.explode(F.array(booked_on, booked_on + 1)))
-        departures = departures.select(
-            F.col("order_id").alias("departed_id"),
-            time_slot("actual_departure_ts", DAY).alias("departed_on"),
-            "shipment_id",
-            "actual_departure_ts",
-        )
-        # The interval tells Spark when to forget a row. It has an hour to spare, since intervals
-        # follow the session's daylight saving time; the exact limit is applied afterwards.
-        belongs = F.expr(
-            """order_id = departed_id AND day = departed_on AND actual_departure_ts >= order_ts
-               AND actual_departure_ts <= order_ts + INTERVAL 25 HOURS"""
-        )
-        matches = offers.join(departures, belongs).select(
-            *_BOOKING, "shipment_id", "actual_departure_ts"
-        )
-        news = matches.unionByName(bookings, allowMissingColumns=True)
+        news = departures.unionByName(bookings, allowMissingColumns=True)
+        news = news.withColumn("day", time_slot("instant", DAY))
         return {"dispatch": self.each_batch(news, self._record)}
 
     def read(self) -> DataFrame:
@@ -56,10 +62,15 @@ class OrderDispatch(StreamJob):
         rows = (
             self.raw(entity)
             .where(" AND ".join(map(present_sql, ids)))
-            .selectExpr(*ids, f"{parse_sql(instant, 'timestamp')} AS {instant}", INGEST_DATE)
-            .where(is_timely(instant))
+            .selectExpr(*ids, f"{parse_sql(instant, 'timestamp')} AS instant", INGEST_DATE)
+            .where(is_timely("instant"))
         )
-        return first_sightings(rows.drop(INGEST_DATE), instant)
+        return first_sightings(rows.drop(INGEST_DATE), "instant")
+
+    def _movements(self) -> KeyedTable:
+        schema = "order_id string, day long, instant timestamp, shipment_id string"
+        keys = ("order_id", "day", "instant", "shipment_id")
+        return self.table("movements", schema, *keys, key_range="day DIV 7")
 
     def _dispatches(self) -> KeyedTable:
         schema = """
@@ -69,14 +80,24 @@ class OrderDispatch(StreamJob):
         return self.table("dispatches", schema, *keys, key_range=id_week_sql("order_id"))
 
     def _record(self, news: DataFrame, batch_no: int) -> None:
-        news = news.withColumn("dispatch_hours", hours_between("order_ts", "actual_departure_ts"))
-        matches = news.where("dispatch_hours <= 24")
-        matched = matches.select(*_BOOKING).distinct()
-        unmatched = news.where("shipment_id IS NULL").join(matched, _BOOKING, "left_anti")
-        placeholders = matched.selectExpr(
-            "*", "string(NULL) AS shipment_id", "timestamp(NULL) AS actual_departure_ts"
+        within_reach = news.selectExpr(
+            "order_id", "explode(array(day, day + if(shipment_id IS NULL, 1, -1))) AS day"
+        )
+        earlier = self._movements().read(before=batch_no, matching=within_reach)
+        movements = news.selectExpr("*", "true AS is_new").unionByName(
+            earlier.selectExpr("*", "false AS is_new")
         )
-        self._dispatches().commit(batch_no, matches.unionByName(unmatched), deletes=placeholders)
+        bookings = news.where("shipment_id IS NULL").selectExpr("order_id", "instant AS order_ts")
+        with staging(self.spark) as stage:
+            matches = stage(new_dispatches(stage(movements)))
+            matched = matches.select(*_BOOKING).distinct()
+            unmatched = bookings.join(matched, _BOOKING, "left_anti")
+            placeholders = matched.selectExpr(
+                "*", "string(NULL) AS shipment_id", "timestamp(NULL) AS actual_departure_ts"
+            )
+            upserts = matches.unionByName(unmatched, allowMissingColumns=True)
+            self._dispatches().commit(batch_no, upserts, deletes=placeholders)
+        self._movements().commit(batch_no, news)
 
 
 def stream_order_dispatch(
