@@ -12,14 +12,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# A rounded figure may land on either side of a midpoint, depending on the order of summation.
-ROUNDING_STEPS = {
-    "on_time_pct": 0.1,
-    "on_time_pct_delivered": 0.1,
-    "incident_pct": 0.1,
-    "avg_transit_hours": 0.1,
-}
-
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with every table of the folder as a view."""
@@ -40,9 +32,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names
     ours, theirs = _sorted_rows(actual), _sorted_rows(expected)
-    steps = [ROUNDING_STEPS.get(name, 0) for name in actual.column_names]
     for our_row, their_row in zip(ours, theirs, strict=False):
-        same = all(map(_same_value, our_row, their_row, steps))
+        same = all(map(_same_value, our_row, their_row))
         assert same, f"{our_row} != {their_row} ({len(ours)} and {len(theirs)} rows)"
     assert len(ours) == len(theirs)
 
@@ -69,7 +60,7 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [value is None for value in row], inexact
 
 
-def _same_value(ours, theirs, step: float) -> bool:
+def _same_value(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-8, abs_tol=step + 1e-8)
+        return math.isclose(ours, theirs, rel_tol=1e-8, abs_tol=1e-8)
     return type(ours) is type(theirs) and ours == theirs
