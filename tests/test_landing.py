@@ -90,6 +90,13 @@ def test_json_numbers_keep_their_spelling(spark, tmp_path):
     ]
 
 
+def test_a_lone_json_number_keeps_its_spelling_wherever_it_stands(spark, tmp_path):
+    texts = ["-1.50", "1.50", '["a",1.50]', '{"a":1.50}']
+    feeds.write_file(tmp_path, DELIVERY_EVENTS, DAY, [f'{{"notes" :\t{text}}}' for text in texts])
+    records = read_landing(spark, str(tmp_path), DELIVERY_EVENTS)
+    assert sorted(values(records, "notes")) == texts
+
+
 @pytest.mark.parametrize("part_length", [2_000, 100_000])
 def test_a_file_is_the_same_whether_written_whole_or_in_parts(spark, tmp_path, part_length):
     files = {"a/long": [f"línea {n}\n" for n in range(25_000)], "a/one": ["x"], "b/none": [""]}

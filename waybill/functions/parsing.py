@@ -24,6 +24,9 @@ _NUMBER_MARK = "\ufdd0\ufdd1"
 _JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
 
+# A bare JSON number follows the name of a member, or stands in a list.
+_MAY_HOLD_NUMBER = r'"\s*+:\s*+[-\d]|\['
+
 
 def parse_sql(text: str, target_type: str) -> str:
     """SQL for the typed value of the expression ``text``: null if missing or unparseable."""
@@ -59,7 +62,8 @@ def json_texts_sql(text: str, names: Sequence[str]) -> str:
     """
     next_number = rf'\G((?:{_JSON_TEXT}|[^"\d-]++)*+)({_JSON_NUMBER})'
     quoted = f"""regexp_replace({text}, r'{next_number}', '$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')"""
-    parsed = json_object_sql(quoted, ", ".join(f"{name} string" for name in names))
+    prepared = f"if({text} RLIKE r'{_MAY_HOLD_NUMBER}', {quoted}, {text})"
+    parsed = json_object_sql(prepared, ", ".join(f"{name} string" for name in names))
     members = ", ".join(
         f"""if(contains(record.{name}, '{_NUMBER_MARK}'),
             regexp_replace(record.{name}, '"?{_NUMBER_MARK}"?', ''), record.{name}) AS {name}"""
