@@ -134,7 +134,7 @@ def transit_time_estimate(
 def _ridge(family: str, penalty: float, label_spread: float) -> Estimator:
     """Features keep their scale, so that the effect of a rare place is shrunk the most."""
     if family == "binomial":
-        return LogisticRegression(regParam=penalty, standardization=False, tol=1e-5)
+        return LogisticRegression(regParam=penalty, standardization=False, tol=1e-4)
     # Spark divides this penalty by the label's standard deviation.
     return LinearRegression(regParam=penalty * label_spread, standardization=False)
 
