@@ -43,15 +43,14 @@ def fastest_route_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_hops(raw_events: DataFrame) -> DataFrame:
     """The number of shipments (``weight``) scanned in city ``src`` and next in city ``dst``."""
     located = raw_events.where("trim(location_city) != ''")
-    # Names are made canonical only where their spelling changes, a small part of the scans.
+    spellings = located.select("location_city").distinct()
+    names = materialize(spellings.withColumn("name", place_name("location_city")))
     return (
         linked_scans(located, ["location_city"])
         .where("location_city != successor.location_city")
-        .select(
-            "shipment_id",
-            place_name("location_city").alias("src"),
-            place_name("successor.location_city").alias("dst"),
-        )
+        .selectExpr("shipment_id", "location_city AS here", "successor.location_city AS there")
+        .join(names.toDF("here", "src"), "here")
+        .join(names.toDF("there", "dst"), "there")
         .where("src != dst")
         .groupBy("src", "dst")
         .agg(F.count_distinct("shipment_id").alias("weight"))
