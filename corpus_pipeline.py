@@ -9,6 +9,8 @@ repeats the documents of scarce sources. An empty table passes through all stage
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waybill.llm.decontamination import drop_contaminated
@@ -23,7 +25,7 @@ from waybill.llm.queries import (
     write_and_audit_tokens,
 )
 from waybill.llm.toxicity import drop_toxic
-from waybill.sources.scratch import materialize
+from waybill.sources.scratch import materialize, staging
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,11 +67,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, each to the stored result of the one before.
 
-    The token files go to the new folder ``output_dir``, or else to the run's working space.
+    A stage's input is freed as soon as its result is stored, so the working space never holds the
+    results of more than two stages. The token files go to the new folder ``output_dir``, or else to
+    the working space.
     """
     docs = read_table(spark, sf_dir, "documents")
     *preparations, (_, write) = STAGES
-    with workspace(spark) as store:
+    with workspace(spark), ExitStack() as latest:
         for _, prepare in preparations:
-            docs = store(prepare(spark, docs, sf_dir))
+            with latest.pop_all():
+                store = latest.enter_context(staging(spark))
+                docs = store(prepare(spark, docs, sf_dir))
         return materialize(write(spark, docs, sf_dir, output_dir))
