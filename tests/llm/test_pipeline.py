@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import documents, prose, save
 from waybill.llm.token_files import read_token_files
+from waybill.sources import storage
 from waybill.sources.scratch import materialize
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -54,6 +55,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     assert [row.doc_id for row in written] == sorted(row[0] for row in after["mixing"].elements())
 
 
+def test_a_stored_stage_is_freed_once_the_next_is_stored(spark, corpus_dir, monkeypatch):
+    inputs, present = [], []
+
+    def watch(spark, docs, *_):
+        inputs.append(docs.inputFiles()[0])
+        present.append([storage.exists(spark, path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("watch", watch)] * 4)
+    result = corpus_pipeline.run(spark, corpus_dir)
+    assert present[-1] == [True, False, False, True]
+    assert [storage.exists(spark, path) for path in inputs] == [True, False, False, False]
+    assert result.count() == spark.read.parquet(inputs[0]).count()
+
+
 def test_an_empty_corpus_gives_empty_token_files(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         save(spark.read.parquet(f"{corpus_dir}/{name}.parquet").limit(0), tmp_path, name)
