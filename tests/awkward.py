@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 
 from tests import feeds
 from tests.feeds import at, day
-from waybill.entities import CARRIERS, ENTITIES, EVENT_TYPES, SERVICE_LEVELS, STATUSES
+from waybill.entities import CARRIERS, ENTITIES, EVENT_TYPES, SERVICE_LEVELS, SHIPMENTS, STATUSES
 
 _DAYS = [0, 1, 2, 3, 5, 6, 7, 8, 9, 24]
 _CITIES = [
@@ -43,12 +43,13 @@ _ODD_TEXTS = {
 
 
 def awkward_extract(folder: Path, seed: int = 7) -> str:
-    """Write the raw tables, a landing archive and manifests, and return the folder's path."""
+    """Write the raw tables, a landing archive, manifests and corrections; return the path."""
     rng = random.Random(seed)
     rows = [copy for n in _DAYS for row in _day_rows(rng, n) for copy in _spoiled(rng, row)]
     rng.shuffle(rows)
     _write_archive(folder, rng, rows)
     _write_manifests(folder, rng, rows)
+    _write_corrections(folder, rng, rows)
     return feeds.write_extract(folder, rows)
 
 
@@ -190,3 +191,14 @@ def _write_manifests(folder: Path, rng: random.Random, rows: list[dict]) -> None
         body = body[:-30] if number == 7 else body
         manifests.append({"file_name": name, "ingest_date": day(number), "body": body})
     pq.write_table(pa.Table.from_pylist(manifests), folder / "error_manifests.parquet")
+
+
+def _write_corrections(folder: Path, rng: random.Random, rows: list[dict]) -> None:
+    keys = [row[SHIPMENTS.key] for row in rows if row["entity"] == SHIPMENTS]
+    keys += [max(keys, key=keys.count)] * (len(keys) // 2) + [None, "", "unknown"] * 5
+    statuses = [*STATUSES] * 4 + [None, "", "LOST", "lost "]
+    corrections = [
+        (number, rng.choice(keys), rng.choice(statuses), day(rng.choice([*_DAYS, 4, 30])))
+        for number in range(400)
+    ]
+    feeds.write_corrections(folder, corrections)

@@ -84,6 +84,13 @@ def write_extract(folder: Path, rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_corrections(folder: Path, rows: Iterable[tuple]) -> None:
+    """Add the help desk's corrections to an extract."""
+    names = ["correction_id", "shipment_id", "status", INGEST_DATE]
+    table = pa.table(list(map(list, zip(*rows, strict=True))), names)
+    pq.write_table(table, folder / "status_corrections.parquet")
+
+
 def file_lines(entity: Entity, rows: Iterable[dict]) -> list[str]:
     """The lines of the landing file that holds the rows."""
     records = [{name: row[name] for name in entity.field_names} for row in rows]

@@ -7,7 +7,7 @@ bounds every window here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from waybill.entities import INGEST_DATE, SHIPMENTS, Entity
@@ -27,6 +27,12 @@ STATUS_PROGRESS = {
 }
 
 
+def is_backward(before: Column, after: Column) -> Column:
+    """Whether a change of status moves a shipment back; null unless both statuses are listed."""
+    progress = F.create_map(*(F.lit(each) for pair in STATUS_PROGRESS.items() for each in pair))
+    return F.try_element_at(progress, after) < F.try_element_at(progress, before)
+
+
 def field_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field is filled, cleared or rewritten when its key is sent on a later day.
 
@@ -61,7 +67,6 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``share`` is of all changes out of ``from_status``, and ``avg_days`` the time between the rows.
     """
-    progress = F.create_map(*(F.lit(each) for pair in STATUS_PROGRESS.items() for each in pair))
     by_date = _by_date(SHIPMENTS)
     leaving = F.sum("transitions").over(Window.partitionBy("from_status"))
     return (
@@ -78,7 +83,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns(
             {
                 "share": F.col("transitions") / leaving,
-                "is_backward": progress[F.col("to_status")] < progress[F.col("from_status")],
+                "is_backward": is_backward(F.col("from_status"), F.col("to_status")),
             }
         )
     )
