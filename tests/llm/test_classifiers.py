@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import by_id, documents, prose
+from tests.llm.corpora import by_id, documents, prose, words
 from waybill.llm.labelled import training_labels
 from waybill.llm.quality import (
     preference_pairs,
@@ -68,6 +68,20 @@ def test_toxicity_generalises_to_new_endings_and_odd_texts(spark):
     assert kept.select("doc_id", "text").collect() == clean
 
 
+def test_a_stem_that_recurs_in_a_few_toxic_texts_is_learnt(spark):
+    # The insults are made up for the test.
+    def abuse(stem: str, count: int, seed: object) -> str:
+        return "".join(f" {stem}{ending[:2]}" for ending in words(count, (stem, seed)))
+
+    insults = [abuse("jyxqz", 8, n) for n in range(3)] + [abuse("zqxwv", 2, n) for n in range(37)]
+    rows = [(n, prose(30, n) + insult) for n, insult in enumerate(insults + [""] * 110)]
+    labels = [(n, int(n < len(insults))) for n, _ in rows]
+    model = train_toxicity(documents(spark, rows), documents(spark, labels, LABELS))
+
+    docs = documents(spark, [(1, prose(30, "new")), (2, prose(30, "new") + abuse("jyxqz", 5, -1))])
+    assert list(by_id(drop_toxic(docs, model), "text")) == [1]
+
+
 @pytest.mark.parametrize(("labels", "share"), [([], 1 / 3), ([(1, 1), (2, 1)], 3 / 5)])
 def test_without_both_kinds_of_example_toxicity_is_the_prior(spark, labels, share):
     docs = documents(spark, [(1, "some text"), (2, None)])

@@ -1,7 +1,7 @@
 """A toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
 After Wang and Manning, "Baselines and Bigrams" (2012). A feature is ``log(1 + count)`` of an
-n-gram, times the log of how much more often toxic documents have it than others. Logistic
+n-gram, times the log of how much more often toxic documents use it than others. Logistic
 regression on such features trusts the n-grams that naive Bayes trusts, unless the examples say
 otherwise. Characters rather than words let it recognise inflected and misspelt abuse, and as counts
 are not divided by length, abuse does not vanish in a long text.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from waybill.llm.blocks import list_array, offsets_of, owners, tally, text_blocks
+from waybill.llm.blocks import list_array, offsets_of, owners, run_offsets, tally, text_blocks
 from waybill.llm.documents import id_and_text, workspace
 from waybill.llm.labelled import sample_of, usable_labels
 
@@ -33,6 +33,9 @@ LONGEST_NGRAM = 8
 # The value of chi-squared, at one degree of freedom, that chance exceeds once in 100,000 times.
 _SIGNIFICANT = 19.5
 
+# An n-gram of fewer examples is a quirk of theirs, however often they repeat it.
+_MIN_TEXTS = 3
+
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 # Scoring first tests this many leading bits of an n-gram's hash, in a table that fits a CPU cache.
@@ -74,7 +77,7 @@ def train_toxicity(
     """Learn from the documents that ``labels`` (``doc_id``, ``label``) marks as toxic (1) or not.
 
     At most ``examples_per_label`` documents of each kind are drawn. The model has the n-grams, at
-    most ``max_features``, whose presence depends most significantly on the label.
+    most ``max_features``, whose frequency depends most significantly on the label.
 
     Null texts count as empty. Null and contradictory labels, and those of absent documents, are
     ignored, as are other columns; repeated rows count once. Without examples of both kinds, every
@@ -89,7 +92,7 @@ def train_toxicity(
         examples = stage(examples.repartition(tasks, "doc_id").distinct())
         n_toxic, n_clean = examples.agg(*(F.count_if(F.col("label") == k) for k in (1, 0))).first()
 
-        ngrams, ratios = _log_count_ratios(examples, n_toxic, n_clean, max_features)
+        ngrams, ratios = _log_count_ratios(stage(_ngram_counts(examples)), max_features)
         if not len(ngrams):
             return ToxicityModel(ngrams, ratios, math.log((n_toxic + 1) / (n_clean + 2)))
         schema = StructType().add("label", "integer").add("features", VectorUDT())
@@ -105,23 +108,35 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _log_count_ratios(
-    examples: DataFrame, n_toxic: int, n_clean: int, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending hashes of the most telling n-grams, and their ratios."""
-    counts = (
-        examples.mapInArrow(_count_ngrams, "ngram long, toxic long, seen long")
+def _ngram_counts(examples: DataFrame) -> DataFrame:
+    """Per ``ngram``: how many ``texts`` have it, and its ``toxic`` and ``clean`` damped counts."""
+    return (
+        examples.mapInArrow(_count_ngrams, "ngram long, texts long, toxic long, clean long")
         .groupBy("ngram")
-        .agg(*(F.sum(name).cast("double").alias(name) for name in ("toxic", "seen")))
-    )
-    toxic, seen, total = F.col("toxic"), F.col("seen"), n_toxic + n_clean
-    chi_squared = F.try_divide(
-        total * (toxic * total - seen * n_toxic) ** 2, seen * (total - seen) * n_toxic * n_clean
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
     )
-    ratio = F.log((toxic + 1) / (n_toxic + 2)) - F.log((seen - toxic + 1) / (n_clean + 2))
+
+
+def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the most telling n-grams, by a G-test, and their ratios.
+
+    The test is on counts, not on presence: a stem that recurs in each of a few toxic texts is
+    evidence, where an n-gram that as many have once is chance.
+    """
+    all_toxic, all_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not (all_toxic and all_clean):
+        return np.zeros(0, np.uint32), np.zeros(0)
+    toxic, clean = F.col("toxic"), F.col("clean")
+
+    def deviance(observed: Column, class_total: int) -> Column:
+        expected = (toxic + clean) * (class_total / (all_toxic + all_clean))
+        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
+
+    significance = deviance(toxic, all_toxic) + deviance(clean, all_clean)
+    ratio = F.log((toxic + 1) / all_toxic) - F.log((clean + 1) / all_clean)
     chosen = (
-        counts.where(chi_squared >= _SIGNIFICANT)
-        .orderBy(chi_squared.desc(), "ngram")
+        counts.where((F.col("texts") >= _MIN_TEXTS) & (significance >= _SIGNIFICANT))
+        .orderBy(significance.desc(), "ngram")
         .limit(max_features)
         .select("ngram", ratio.alias("ratio"))
         .toArrow()
@@ -131,13 +146,18 @@ def _log_count_ratios(
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and n-gram: how many texts have it, and how many of those are toxic."""
+    """:func:`_ngram_counts` per block. A text's count is damped to its number of binary digits."""
     for block in text_blocks(batches):
-        owner, hashes, _ = _ngrams(block["text"], np.ones(2**_SCREEN_BITS, bool))
-        ngrams, seen = np.unique(hashes, return_counts=True)
-        in_toxic = np.sort(hashes[block["label"].to_numpy()[owner] == 1])
-        toxic = np.diff(np.searchsorted(in_toxic, ngrams), append=len(in_toxic))
-        yield pa.record_batch({"ngram": ngrams, "toxic": toxic, "seen": seen})
+        owner, hashes, counts = _ngrams(block["text"], np.ones(2**_SCREEN_BITS, bool))
+        _, digits = np.frexp(counts)
+        # The count and the label ride in the low byte, so that one plain sort groups all three.
+        packed = np.sort(hashes << 8 | digits << 1 | block["label"].to_numpy()[owner])
+        hashes, digits, labels = packed >> 8, (packed & 0xFF) >> 1, packed & 1
+        runs = run_offsets(hashes)
+        toxic, clean = (np.diff(offsets_of(digits * (labels == k))[runs]) for k in (1, 0))
+        yield pa.record_batch(
+            {"ngram": hashes[runs[:-1]], "texts": np.diff(runs), "toxic": toxic, "clean": clean}
+        )
 
 
 def _vectors(
