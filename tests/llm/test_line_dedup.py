@@ -51,6 +51,41 @@ def test_cuts_do_not_depend_on_where_a_passage_stands(spark):
     assert all(left[n + 1].isdisjoint(passage[n + 6 :]) for n in range(1, 8))
 
 
+def long_passage(seed: int) -> list[str]:
+    """Three lines with over 50 words, of which the first or the last may add next to nothing."""
+    sizes = [(17, 17, 17), (40, 11, 1), (1, 11, 40)][seed % 3]
+    return [prose(size, (seed, number)) for number, size in enumerate(sizes)]
+
+
+def removed_from(spark, texts: list[list[str]], **options) -> dict[int, list[int]]:
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+    return by_id(remove_repeated_chunks(docs, **options), "removed_lines")
+
+
+def test_a_long_passage_goes_whole_beside_a_common_footer(spark):
+    firsts = [[f"a{n}", *long_passage(n), f"b{n}"] for n in range(30)]
+    seconds = [[f"c{n}", *long_passage(n), "footer"] for n in range(30)]
+    removed = removed_from(spark, firsts + seconds)
+    assert removed == {n: [] if n < 30 else [1, 2, 3] for n in range(60)}
+
+
+def test_a_long_passage_goes_whole_when_its_first_holder_has_a_copy(spark):
+    firsts = [[f"a{n}", "", *long_passage(n), "", f"b{n}"] for n in range(30)]
+    quoting = [[f"c{n}", *long_passage(n), f"d{n}"] for n in range(30)]
+    removed = removed_from(spark, firsts + firsts + quoting)
+    assert removed == {n: [[], list(range(7)), [1, 2, 3]][n // 30] for n in range(90)}
+
+
+def test_a_long_passage_that_overlaps_its_copies_stays_once(spark):
+    assert removed_from(spark, [[prose(10, "refrain")] * 20]) == {0: list(range(6, 20))}
+
+
+def test_frequent_long_passages_can_go_everywhere(spark):
+    texts = [[*long_passage(n // 3), f"footer{n % 3}"] for n in range(5)]
+    removed = removed_from(spark, texts, min_copies=3, keep_first=False)
+    assert removed == {n: [0, 1, 2] if n < 3 else [] for n in range(5)}
+
+
 def test_frequent_chunks_can_go_everywhere(spark):
     rows = [(n, "very\ncommon") for n in range(300)] + [(n, "only\ntwice") for n in (300, 301)]
     cleaned = remove_repeated_chunks(documents(spark, rows), min_copies=3, keep_first=False)

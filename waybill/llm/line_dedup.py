@@ -4,20 +4,26 @@ A line that occurs once in the corpus is part of no repeated passage, so only th
 between such lines are chunked. A hash rolls over the hashes of a run's lines, two at a time, and
 the run is cut wherever it is lower than just before and just after. Cuts thus depend on four lines
 alone: a passage is chunked alike wherever it stands, into pieces of at least two lines and three on
-average. Hashes only propose chunks; whether two are the same is decided on their bytes.
+average.
+
+Near its ends, though, a passage's cuts depend on the repeated lines beside it, and a passage of few
+lines may share no chunk with its copy. So a second pass takes, for each line of a run, the shortest
+long spans that begin and that end there. Those within a long passage cover it, whatever adjoins it.
+Hashes only propose chunks and spans; whether two are the same is decided on their bytes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from waybill.llm.documents import id_and_text, let, with_group_totals, workspace
+from waybill.llm.documents import Stage, id_and_text, let, with_group_totals, workspace
 from waybill.operators.skew import lookup_table
 from waybill.sources.scratch import materialize
 
 # The hash of the text tells apart rows that share an id.
 _ROW = ["doc_id", "text_hash"]
+_PLACE = [*_ROW, "first_line"]
 
 # Line numbers grow with the corpus, so they are never broadcast. Hashing them within each partition
 # spares the texts a sort.
@@ -29,10 +35,10 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Remove the chunks that occur at least ``min_copies`` times, within or across documents.
 
-    With ``keep_first``, a chunk stays where it occurs first, by id and then by line. A line of more
-    than ``paragraph_words`` words is an unwrapped paragraph and counts as a chunk of its own too;
-    shorter lines never go alone. Blank lines do not count, and go only from inside a chunk. Where
-    other repeated lines adjoin a passage, the chunk at that end of it may differ, and then stays.
+    With ``keep_first``, a chunk stays where it occurs first, by id and then by line. A repeated
+    passage of more than ``paragraph_words`` words goes whole, be it one line or many, and whatever
+    adjoins it. Shorter passages go as far as they are chunked alike, and shorter lines never go
+    alone. Blank lines do not count, and go only from inside a chunk or a passage.
 
     Returns every row with all its columns, ``text`` shortened, and ``removed_lines`` (numbered from
     0), which replaces a column of that name. Rows with a null or empty text or without an id pass
@@ -42,20 +48,16 @@ def remove_repeated_chunks(
     if min_copies < 2:
         raise ValueError("a repeated chunk has at least two copies")
     texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-    place = F.struct("doc_id", "text_hash", "first_line")
     with workspace(docs.sparkSession) as stage:
         with workspace(docs.sparkSession) as briefly:
-            repeated = briefly(_repeated_lines(briefly(_line_hashes(texts, paragraph_words))))
-            spans = stage(_chunk_spans(repeated))
-        chunks = stage(_with_content(spans, texts))
-        copies = with_group_totals(chunks, ["content"], place)
-        spared = (F.col("group_first") == place) & keep_first
-        doomed = copies.where((F.col("group_size") >= min_copies) & ~spared)
-        removals = materialize(
-            doomed.select(*_ROW, F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
-            .groupBy(*_ROW)
-            .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
-        )
+            lines = stage(_repeated_lines(briefly(_line_hashes(texts))))
+        removals = _removals(_chunk_spans(lines), texts, min_copies, keep_first, stage)
+        if paragraph_words is not None:
+            spans = stage(_long_spans(lines, removals, paragraph_words))
+            spans = _promising(spans, min_copies, keep_first)
+            removals = removals.unionByName(_removals(spans, texts, min_copies, keep_first, stage))
+        removed = F.sort_array(F.array_distinct(F.flatten(F.collect_list("removed"))))
+        removals = materialize(removals.groupBy(*_ROW).agg(removed.alias("removed")))
     return _without_lines(docs, removals)
 
 
@@ -63,17 +65,14 @@ def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _line_hashes(texts: DataFrame, paragraph_words: int | None) -> DataFrame:
+def _line_hashes(texts: DataFrame) -> DataFrame:
     """One row per line that is not blank; ``rank`` numbers those, ``line_no`` all lines."""
 
     def described(line: Column, line_no: Column) -> Column:
-        is_paragraph = F.lit(False)
-        if paragraph_words is not None:
-            is_paragraph = line.rlike(rf"\A\s*+(?:\S++\s++){{{paragraph_words}}}\S")
         facts = F.struct(
             line_no.alias("line_no"),
             F.xxhash64(line).alias("line_hash"),
-            is_paragraph.alias("is_paragraph"),
+            F.regexp_count(line, F.lit(r"\S+")).alias("words"),
         )
         return F.when(line.rlike(r"\S"), facts)
 
@@ -88,22 +87,22 @@ def _line_hashes(texts: DataFrame, paragraph_words: int | None) -> DataFrame:
 
 
 def _repeated_lines(lines: DataFrame) -> DataFrame:
+    """The lines that occur more than once. Those that follow each other share a ``run``."""
     counts = lookup_table(lines, ["line_hash"], F.count("*").alias("copies"))
-    return lines.join(counts.where("copies > 1"), "line_hash", "left_semi")
+    run = F.col("rank") - F.row_number().over(Window.partitionBy(*_ROW).orderBy("rank"))
+    return lines.join(counts.where("copies > 1"), "line_hash", "left_semi").withColumn("run", run)
 
 
 def _chunk_spans(lines: DataFrame) -> DataFrame:
-    """Per row that has any, the ``spans`` of its chunks. No window exceeds one document."""
-    run = F.col("rank") - F.row_number().over(Window.partitionBy(*_ROW).orderBy("rank"))
+    """The ``first_line`` and ``last_line`` of each chunk. No window exceeds one document."""
     along = Window.partitionBy(*_ROW, "run").orderBy("rank")
     rotated = F.shiftleft("line_hash", 1).bitwiseOR(F.shiftrightunsigned("line_hash", 63))
     rolling = F.lag(rotated).over(along).bitwiseXOR(F.col("line_hash"))
     begins_chunk = (F.col("rolling") < F.lag("rolling").over(along)) & (
         F.col("rolling") < F.lead("rolling").over(along)
     )
-    chunks = (
-        lines.withColumn("run", run)
-        .withColumn("rolling", rolling)
+    return (
+        lines.withColumn("rolling", rolling)
         .withColumn("begins_chunk", begins_chunk)
         .withColumn("chunk", F.count_if("begins_chunk").over(along))
         .groupBy(*_ROW, "run", "chunk")
@@ -111,22 +110,89 @@ def _chunk_spans(lines: DataFrame) -> DataFrame:
         .where("first_line < last_line")
         .drop("run", "chunk")
     )
-    paragraphs = lines.where("is_paragraph").selectExpr(
-        *_ROW, "line_no AS first_line", "line_no AS last_line"
+
+
+def _long_spans(lines: DataFrame, removals: DataFrame, words: int) -> DataFrame:
+    """The shortest spans of more than ``words`` words that begin, and that end, at each line.
+
+    Each has a ``span_hash``, and ``is_gone`` if ``removals`` has all its lines, blank ones too.
+    """
+    # Removed lines with nothing left between them share a gap.
+    gone = removals.select(*_ROW, F.posexplode("removed").alias("nth", "line_no"))
+    gone = gone.selectExpr(*_ROW, "line_no", "line_no - nth AS gap")
+    run = Window.partitionBy(*_ROW, "run")
+
+    def span(frame: WindowSpec) -> Column:
+        is_gone = F.first("gap").over(frame) == F.last("gap").over(frame)
+        facts = F.struct(
+            F.min("line_no").over(frame).alias("first_line"),
+            F.max("line_no").over(frame).alias("last_line"),
+            F.xxhash64(F.collect_list("line_hash").over(frame)).alias("span_hash"),
+            F.coalesce(is_gone, F.lit(False)).alias("is_gone"),
+        )
+        return F.when(F.sum("words").over(frame) > words, facts)
+
+    return (
+        lines.join(gone.hint(_BY_HASH), [*_ROW, "line_no"], "left")
+        .withColumn("end", F.sum("words").over(run.orderBy("rank")))
+        .withColumn("start", F.col("end") - F.col("words"))
+        .withColumn("onward", span(run.orderBy("start").rangeBetween(0, words)))
+        .withColumn("backward", span(run.orderBy("end").rangeBetween(-words, 0)))
+        .select(*_ROW, "run", F.inline(F.array_compact(F.array("onward", "backward"))))
+        # A span that both its ends propose is still one copy.
+        .distinct()
+        .drop("run")
+    )
+
+
+def _promising(spans: DataFrame, min_copies: int, keep_first: bool) -> DataFrame:
+    """All spans of the hashes that could remove a further line. Only their bytes need to move."""
+    place = F.struct(*_PLACE)
+    hashes = lookup_table(
+        spans,
+        ["span_hash"],
+        F.count("*").alias("copies"),
+        F.min(place).alias("first"),
+        F.max(F.when(~F.col("is_gone"), place)).alias("last_left"),
     )
-    spans = F.collect_list(F.struct("first_line", "last_line")).alias("spans")
-    return chunks.unionByName(paragraphs).groupBy(*_ROW).agg(spans)
+    spared = (F.col("last_left") == F.col("first")) & keep_first
+    wanted = (F.col("copies") >= min_copies) & F.col("last_left").isNotNull() & ~spared
+    return spans.join(hashes.where(wanted).hint(_BY_HASH), "span_hash", "left_semi")
+
+
+def _removals(
+    spans: DataFrame, texts: DataFrame, min_copies: int, keep_first: bool, stage: Stage
+) -> DataFrame:
+    """Compare spans by their bytes, and store the ``removed`` lines of each row that loses any."""
+    place, first = F.struct(*_PLACE), F.col("group_first")
+    start = F.col("first_line")
+    if keep_first:
+        # Where a text repeats itself, a later copy can overlap the first, which must stay whole.
+        same_row = (first["doc_id"] == F.col("doc_id")) & (first["text_hash"] == F.col("text_hash"))
+        after_first = first["first_line"] + F.col("last_line") - F.col("first_line") + 1
+        start = F.greatest(start, F.when(same_row, after_first))
+    with workspace(spans.sparkSession) as briefly:
+        copies = with_group_totals(briefly(_with_content(spans, texts)), ["content"], place)
+        spared = (first == place) & keep_first
+        return stage(
+            copies.where((F.col("group_size") >= min_copies) & ~spared)
+            .select(*_ROW, F.explode(F.sequence(start, "last_line")).alias("line_no"))
+            .groupBy(*_ROW)
+            .agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+        )
 
 
 def _with_content(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row per chunk, with its bytes."""
+    """One row per span, with its bytes."""
 
     def filled(lines: Column, span: Column) -> Column:
         own = F.slice(lines, span["first_line"] + 1, span["last_line"] - span["first_line"] + 1)
         return span.withField("content", F.array_join(own, "\n"))
 
     chunks = let(_lines("text"), lambda lines: F.transform("spans", lambda s: filled(lines, s)))
-    return texts.join(spans.hint(_BY_HASH), _ROW).select(*_ROW, F.inline(chunks))
+    listed = F.collect_list(F.struct("first_line", "last_line")).alias("spans")
+    per_row = spans.groupBy(*_ROW).agg(listed)
+    return texts.join(per_row.hint(_BY_HASH), _ROW).select(*_ROW, F.inline(chunks))
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
