@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
@@ -13,10 +14,12 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import documents, prose, words
 from waybill.llm.chosen_path import TILE, Forest, mixed_nodes, shared_nodes, tiles
 from waybill.llm.near_dedup import near_duplicates
+from waybill.llm.prefix_filter import prefix_nodes
 from waybill.llm.queries import near_deduplication
 from waybill.llm.shingles import sketch
 from waybill.llm.specifications import NEAR_DUPLICATES
 from waybill.operators.frames import literal_frame
+from waybill.sources.scratch import materialize
 
 
 def brute_force(texts: list[str | None], width: int) -> list[tuple]:
@@ -63,6 +66,29 @@ def test_a_large_fuzzy_group_is_branched_and_tiled_without_losing_links(spark):
     assert 100 < sum(kept for *_, kept in expected) < 350
 
 
+def test_pairs_that_are_alike_through_a_common_passage_are_found_in_a_crowd(spark):
+    passage = words(80, "passage")
+    crowd = [" ".join(passage + words(20, number)) for number in range(300)]
+    # Each text is exactly at the threshold with the last one, and below it with every other.
+    texts = [*crowd, " ".join(passage)]
+    found = near_duplicates(documents(spark, enumerate(texts)), 1, Forest(leaf_size=2))
+    assert sorted(found.collect()) == brute_force(texts, 1)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(1)])
+def test_the_prefix_filter_parts_no_similar_pair(spark, threshold):
+    rng, vocabulary = random.Random(0), words(400, "vocabulary")
+    sets = [set(rng.sample(vocabulary[n // 10 * 8 :][:10], rng.randint(1, 10))) for n in range(400)]
+    texts = literal_frame(spark, enumerate(map(" ".join, sets)), "doc_id long, text string")
+    nodes = prefix_nodes(texts, 1, threshold, materialize).groupBy("node")
+    members = nodes.agg(F.collect_list("doc_id")).collect()
+    met = {pair for _, ids in members for pair in combinations(sorted(ids), 2)}
+    pairs = list(combinations(range(len(sets)), 2))
+    due = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])}
+    assert due and met >= due
+    assert len(met) < len(pairs) / 20
+
+
 def test_the_job_matches_sql_on_the_sample(spark, sample_dir):
     assert_same_rows(near_deduplication(spark, sample_dir), run_sql(sample_dir, NEAR_DUPLICATES))
 

@@ -31,8 +31,9 @@ class Forest:
 
     ``recall`` is the chance that a pair exactly at the ``threshold`` shares a node after the first
     ``stride`` levels and passes the comparison of signatures; more similar pairs do better. Nodes
-    with more than ``leaf_size`` outsiders descend by further strides, and each of those can part a
-    pair that has no smaller node in common. After ``max_strides`` any node is compared whole.
+    with more than ``leaf_size`` outsiders are *crowded*, and are resolved without further loss.
+    They may descend to a depth of ``max_strides`` first, but only to find easy links early: a
+    stride can part a pair, so the recall does not rest on any but the first.
     """
 
     threshold: float = 0.8

@@ -5,11 +5,13 @@
    share a node with another are read again.
 3. A pass around pivots links most near copies into classes. A node of one class is finished,
    whatever its size, so a huge group of copies is never expanded into pairs.
-4. Nodes with few outsiders are compared exhaustively by signature; the others branch on from 2.
+4. Nodes with few outsiders are compared exhaustively by signature. The members of the others are
+   first regrouped by a :mod:`~waybill.llm.prefix_filter`, which parts no similar pair.
 5. What those comparisons leave is pooled over all trees and confirmed on the full sets.
 
 All comparisons run in tiles of bounded size, and emit links between classes, not pairs. Only the
 near misses of a large group cost more than linear work: each must be held against all its members.
+The same goes for texts that are made almost wholly of the same common passages.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 from waybill.llm.blocks import binary_array, run_offsets, text_blocks
 from waybill.llm.chosen_path import TILE, Forest, mixed_nodes, pivot_tiles, shared_nodes, tiles
 from waybill.llm.documents import Stage, id_and_text, precedence, shuffle_partitions, workspace
+from waybill.llm.prefix_filter import prefix_nodes
 from waybill.llm.shingles import TOKENS, link_classes, sketch
 from waybill.operators.frames import literal_frame, union_all
 from waybill.operators.graphs import connected_components
@@ -84,27 +87,45 @@ class _Join:
         needed = sketches.join(self._first_nodes.select("doc_id").distinct(), "doc_id")
         needed = stage(needed.select("doc_id", "digest"))
         self._texts = stage(texts.join(needed, ["doc_id", "digest"], "left_semi").drop("digest"))
-        self._link = partial(_link_tile, width, Fraction(forest.threshold).limit_denominator())
+        self._width, self._threshold = width, Fraction(forest.threshold).limit_denominator()
+        self._link = partial(_link_tile, width, self._threshold)
         self._classes = literal_frame(texts.sparkSession, [], "doc_id long, class_id long")
 
     def run(self) -> DataFrame:
         """The ``class_id`` of every ``doc_id`` that is linked with another."""
-        forest, stage = self._forest, self._stage
-        nodes, suspects = self._first_nodes, []
-        for strides in range(1, forest.max_strides + 1):
-            self._confirm(self._classified(pivot_tiles(nodes, _TEXTS_PER_BLOCK)))
-            mixed = stage(mixed_nodes(self._classified(nodes.select("node", "doc_id"))))
-            is_leaf = (F.col("outsiders") <= forest.leaf_size) | (strides == forest.max_strides)
-            suspects.append(self._screen(mixed.where(is_leaf)))
-            crowded = mixed.where(~is_leaf)
-            if crowded.isEmpty():
-                break
-            nodes = stage(shared_nodes(forest.descend(crowded.join(self._signatures, "doc_id"))))
+        stage = self._stage
+        self._link_to_pivots(self._first_nodes)
+        mixed = self._mixed(self._first_nodes)
+        suspects = [self._screen(mixed.where("NOT is_crowded"))]
+        crowded = mixed.where("is_crowded")
+        if not crowded.isEmpty():
+            self._link_below(crowded)
+            crowd = self._texts.join(crowded.select("doc_id").distinct(), "doc_id", "left_semi")
+            regrouped = prefix_nodes(crowd, self._width, self._threshold, stage)
+            suspects.append(self._screen(self._mixed(regrouped)))
         # Many trees bring the same documents together. Pooled by class, their texts move only once.
         pools = stage(self._classified(union_all(suspects).distinct()))
         self._confirm(tiles(mixed_nodes(pools), _TEXTS_PER_BLOCK))
         return self._classes
 
+    def _link_to_pivots(self, nodes: DataFrame) -> bool:
+        return self._confirm(self._classified(pivot_tiles(nodes, _TEXTS_PER_BLOCK)))
+
+    def _link_below(self, crowded: DataFrame) -> None:
+        """Link near copies that a crowd kept from their own pivot, while strides find any."""
+        for _ in range(1, self._forest.max_strides):
+            below = self._forest.descend(crowded.join(self._signatures, "doc_id"))
+            nodes = self._stage(shared_nodes(below))
+            if not self._link_to_pivots(nodes):
+                return
+            crowded = self._mixed(nodes).where("is_crowded")
+            if crowded.isEmpty():
+                return
+
+    def _mixed(self, nodes: DataFrame) -> DataFrame:
+        mixed = self._stage(mixed_nodes(self._classified(nodes.select("node", "doc_id"))))
+        return mixed.withColumn("is_crowded", F.col("outsiders") > self._forest.leaf_size)
+
     def _classified(self, rows: DataFrame) -> DataFrame:
         known = rows.join(self._classes, "doc_id", "left")
         return known.withColumn("class_id", F.coalesce("class_id", "doc_id"))
@@ -114,11 +135,11 @@ class _Join:
         dealt = tiles(leaves, _SIGNATURES_PER_BLOCK).join(self._signatures, "doc_id")
         return _per_tile(dealt, partial(_screen_tile, self._forest.min_agreement), "node", "doc_id")
 
-    def _confirm(self, dealt: DataFrame) -> None:
-        """Compare full sets within each tile, and merge the classes that are linked."""
+    def _confirm(self, dealt: DataFrame) -> bool:
+        """Compare full sets within each tile, merge the linked classes, and say if any were."""
         links = self._stage(_per_tile(dealt.join(self._texts, "doc_id"), self._link, "src", "dst"))
         if links.isEmpty():
-            return
+            return False
         merged = connected_components(links).toDF("class_id", "merged_id")
         followers = self._classes.where("doc_id != class_id").join(merged, "class_id", "left")
         self._classes = self._stage(
@@ -126,6 +147,7 @@ class _Join:
                 merged.toDF("doc_id", "class_id")
             )
         )
+        return True
 
 
 def _sketches(texts: DataFrame, width: int, seed: int) -> DataFrame:

@@ -34,15 +34,20 @@ from waybill.llm.blocks import (
 TOKENS = 128
 
 
-def sketch(texts: pa.Array, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each text's set, and its signature as a row of ``TOKENS`` numbers."""
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of each text's distinct shingles, and their offsets."""
     words = _words(texts)
     hashes, offsets = _shingles(span_hashes(words), words.offsets, width, _hash_pairs)
     for start, end in zip(offsets[:-1], offsets[1:], strict=True):
         hashes[start:end].sort()
     distinct = run_offsets(owners(offsets), hashes)[:-1]
-    elements = (hashes[distinct] >> 32).astype(np.uint32)
-    offsets = np.searchsorted(distinct, offsets)
+    return hashes[distinct], np.searchsorted(distinct, offsets)
+
+
+def sketch(texts: pa.Array, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each text's set, and its signature as a row of ``TOKENS`` numbers."""
+    hashes, offsets = shingle_sets(texts, width)
+    elements = (hashes >> 32).astype(np.uint32)
 
     sizes = np.diff(offsets)
     filled = np.flatnonzero(sizes)
