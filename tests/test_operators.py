@@ -14,11 +14,11 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.feeds import values
 from waybill.entities import DELIVERY_EVENTS
 from waybill.operators import checks, graphs, ordering, percentiles
-from waybill.operators.bloom import KeyFilter, probably_among
+from waybill.operators.bloom import KeyFilter
 from waybill.operators.frames import literal_frame, repeat_rows
 from waybill.operators.ordering import SLICE
 from waybill.operators.scans import linked_scans
-from waybill.operators.skew import thin_out_copies
+from waybill.operators.skew import among, thin_out_copies
 from waybill.quality.rejections import stratified_sample
 from waybill.sources.raw import read_raw
 from waybill.specification import with_definitions
@@ -158,11 +158,11 @@ def test_a_key_filter_never_forgets_and_seldom_errs(spark, tmp_path):
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 20_000 * 5
 
 
-def test_narrowing_keeps_every_wanted_row_and_hardly_any_other(spark):
+def test_narrowing_keeps_every_wanted_row_and_no_other(spark):
     rows = spark.range(20_000).selectExpr("string(id DIV 2) AS key", "id % 2 AS day")
-    kept = values(probably_among(rows, rows.where("day = 1")), "day")
+    kept = values(among(rows, rows.where("day = 1")), "day")
     assert kept.count(1) == 10_000
-    assert kept.count(0) < 10
+    assert kept.count(0) == 0
 
 
 def test_thinning_out_copies_loses_no_distinct_row(spark):

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from tests import feeds
 from tests.comparison import assert_same_rows, plan_of, run_sql
 from tests.feeds import DAY, day
-from waybill.entities import DELIVERY_EVENTS, ORDERS
+from waybill.entities import DELIVERY_EVENTS, INGEST_DATE, ORDERS
 from waybill.operators.dedup import deduplicate
 from waybill.plans.daily import run_dates
-from waybill.plans.lake import Lake
+from waybill.plans.lake import Lake, open_layers
 from waybill.registry import runnables
 from waybill.session import default_settings
 from waybill.sources import scratch
@@ -108,6 +108,16 @@ def test_reports_join_by_key_alone_when_nothing_is_small(spark, awkward_dir, nam
         assert not re.search("Broadcast|CartesianProduct|EvalPython", plan_of(report))
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "lake_dir"])
+def test_wanted_keys_are_not_broadcast_when_nothing_is_small(spark, request, folder):
+    layers = open_layers(spark, request.getfixturevalue(folder))
+    wanted = layers.processed(ORDERS).select(ORDERS.key, INGEST_DATE)
+    with default_settings(spark, AS_IF_LARGE):
+        verdicts = layers.verdicts(ORDERS, wanted.union(wanted))
+        assert "Broadcast" not in plan_of(verdicts)
+        assert_same_rows(verdicts.select(wanted.columns), wanted)
+
+
 def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     (path,) = scratch.materialize(spark.range(0, 3, numPartitions=1)).inputFiles()
     assert scratch.shared_folder(spark).rpartition(":")[2].lstrip("/") in path

@@ -19,9 +19,6 @@ from waybill.sources import storage
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 6
 
-# The most rows, of two numbers each, that a broadcast filter can have.
-_BROADCAST_WORDS = 1 << 20
-
 
 @dataclass(frozen=True)
 class KeyFilter:
@@ -43,17 +40,6 @@ class KeyFilter:
         return rows.join(stored, _is_known([column], words), "left_anti")
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows that equal one of ``wanted`` in its columns, and some others, without a shuffle.
-
-    This narrows a table ahead of an aggregate. A semi join would shuffle the rows before their
-    copies have collapsed. The filter has a fixed size, and beyond some ten million keys it merely
-    lets more rows through.
-    """
-    words = F.broadcast(_filled_words(wanted, wanted.columns, _BROADCAST_WORDS))
-    return rows.join(words, _is_known(wanted.columns, _BROADCAST_WORDS), "left_semi")
-
-
 def _filled_words(keys: DataFrame, columns: Sequence[str], words: int) -> DataFrame:
     by_word = keys.groupBy(_word_no(columns, words).alias("word_no"))
     return by_word.agg(F.bit_or(_bits(columns)).alias("bits"))

@@ -24,6 +24,14 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal one of ``wanted`` in its columns. Collapse the copies in ``rows`` first.
+
+    Spark cannot split a hot key on the right of a semi join, so ``wanted`` is made distinct.
+    """
+    return rows.join(wanted.distinct(), wanted.columns, "left_semi").select(rows.columns)
+
+
 def hot_key_filter(rows: DataFrame, key: str, max_rows: int = HOT_KEY_ROWS) -> Column | None:
     """A condition that holds for the rows of every hot key and of few others; None if none is hot.
 

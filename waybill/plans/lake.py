@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.entities import ENTITIES, INGEST_DATE, LINEAGE, Entity, with_lineage_schema
-from waybill.operators.bloom import probably_among
 from waybill.operators.rules import DUPLICATE, REASONS
+from waybill.operators.skew import among
 from waybill.plans import star
 from waybill.plans.journal import InputNotReady, Journal
 from waybill.plans.layers import DerivedLayers, Layers
@@ -112,7 +112,7 @@ class StoredLayers(Layers):
     def verdicts(self, entity: Entity, wanted: DataFrame) -> DataFrame:
         valid = self.processed(entity).selectExpr(entity.key, INGEST_DATE, f"'' AS {REASONS}")
         kept = valid.unionByName(self.quarantine(entity).select(valid.columns))
-        return probably_among(kept, wanted)
+        return among(kept, wanted)
 
     def outcomes(self, entity: Entity) -> DataFrame:
         recorded = self._lake.counts.latest().where(F.col("entity") == entity.name)

@@ -19,10 +19,10 @@ from waybill.entities import (
     Entity,
 )
 from waybill.operators import validation
-from waybill.operators.bloom import probably_among
 from waybill.operators.dedup import COPIES, deduplicate, latest_per_key, least_per_key
 from waybill.operators.rules import DUPLICATE, REASONS, STANDARD, ValidationOptions
 from waybill.operators.scans import distinct_scans
+from waybill.operators.skew import among
 from waybill.plans import star
 
 
@@ -45,8 +45,7 @@ class Layers(ABC):
     def verdicts(self, entity: Entity, wanted: DataFrame) -> DataFrame:
         """The ``error_reasons`` of the rows kept for the ``wanted`` keys and ingest dates.
 
-        They are empty text for a valid row. ``wanted`` has just those two columns, and the result
-        may hold other keys too.
+        They are empty text for a valid row. ``wanted`` has just those two columns.
         """
 
     @abstractmethod
@@ -131,8 +130,7 @@ class DerivedLayers(Layers):
         return validation.rejected(self.judged(entity, lineage), entity)
 
     def verdicts(self, entity: Entity, wanted: DataFrame) -> DataFrame:
-        records = probably_among(self._records(entity, lineage=False), wanted)
-        kept = least_per_key(records, entity.key)
+        kept = among(least_per_key(self._records(entity, lineage=False), entity.key), wanted)
         judged = validation.judge(kept, entity, self._parents(entity), self._options)
         return judged.select(entity.key, INGEST_DATE, REASONS)
 

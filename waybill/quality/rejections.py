@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from waybill.entities import ENTITIES, INGEST_DATE, Entity, with_lineage_schema
 from waybill.functions.hashing import uniform
 from waybill.functions.parsing import present_sql
-from waybill.operators.bloom import probably_among
 from waybill.operators.dedup import COPIES, nulls_last_struct
 from waybill.operators.frames import per_entity, repeat_rows
 from waybill.operators.rules import (
@@ -19,6 +18,7 @@ from waybill.operators.rules import (
     reference_rule,
     row_rules,
 )
+from waybill.operators.skew import among, lookup_table
 from waybill.operators.validation import none_broken_sql, with_typed_values
 from waybill.plans.lake import open_layers
 from waybill.session import for_each
@@ -100,9 +100,9 @@ def duplicate_groups(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFra
     others = [name for name in raw.columns if name not in group]
     keyed = raw.where(present_sql(entity.key))
     # Most keys are sent once. Finding the others by key alone keeps the wide rows out of the rest.
-    repeated = keyed.groupBy(*group).count().where("count > 1").drop("count")
-    rows = probably_among(keyed, repeated).groupBy(*raw.columns)
-    rows = materialize(rows.agg(F.count("*").alias(COPIES)))
+    repeated = lookup_table(keyed, group, F.count("*").alias("sent")).where("sent > 1").drop("sent")
+    rows = keyed.groupBy(*raw.columns).agg(F.count("*").alias(COPIES))
+    rows = materialize(among(rows, repeated))
 
     judged = with_typed_values(rows, entity).withColumn(
         "_sound", F.expr(none_broken_sql(row_rules(entity)))
@@ -115,7 +115,7 @@ def duplicate_groups(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFra
             F.bool_or("_sound").alias("any_sound"),
         )
     )
-    summary = groups.where("copies > 1").selectExpr(
+    summary = groups.selectExpr(
         INGEST_DATE,
         f"{entity.key} AS record_key",
         "copies",
