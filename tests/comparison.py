@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -45,6 +46,12 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def broadcast_columns(*plans: str) -> set[str]:
+    """The names of the columns that any of the plans sends through the driver."""
+    inputs = re.findall(r"\) BroadcastExchange\nInput (.*)", "\n".join(plans))
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
     return sorted(zip(*columns, strict=True), key=_sort_key)

@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_extract
+from tests.comparison import plan_of
 from waybill.plans.lake import Lake
 from waybill.session import build_session
 
@@ -54,3 +56,16 @@ def empty_dir(tmp_path_factory, awkward_dir) -> str:
 def lake(spark, tmp_path) -> Lake:
     """An empty lake."""
     return Lake.at(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written as Parquet during a test, stored steps included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

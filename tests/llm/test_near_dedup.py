@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, broadcast_columns, run_sql
 from tests.llm.corpora import documents, prose, words
 from waybill.llm.chosen_path import TILE, Forest, mixed_nodes, shared_nodes, tiles
 from waybill.llm.near_dedup import near_duplicates
@@ -118,3 +118,13 @@ def test_no_documents_give_no_rows(spark):
 def test_an_impossible_recall_is_refused():
     with pytest.raises(ValueError, match="recall"):
         Forest(recall=1)
+
+
+def test_no_texts_or_exploded_rows_pass_through_the_driver(spark, written_plans):
+    passage = prose(74, "passage")
+    texts = [f"{passage} {prose(12, n // 2)} {prose(4, f'own {n}')}" for n in range(40)]
+    docs = materialize(literal_frame(spark, enumerate(texts), "doc_id long, text string"))
+    found = near_duplicates(docs, 1, Forest(leaf_size=2))
+    assert sorted(map(tuple, found.collect())) == brute_force(texts, 1)
+    assert any("shingle#" in plan for plan in written_plans)
+    assert not broadcast_columns(*written_plans) & {"node", "shingle", "signature", "text"}

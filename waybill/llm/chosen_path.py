@@ -19,6 +19,7 @@ from itertools import accumulate, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from waybill.llm.documents import shuffle_join
 from waybill.llm.shingles import TOKENS
 from waybill.operators.skew import lookup_table
 
@@ -104,7 +105,7 @@ class Forest:
 def shared_nodes(members: DataFrame) -> DataFrame:
     """The members that are not alone, with their node's ``size`` and ``pivot``, its least id."""
     totals = F.count("*").alias("size"), F.min("doc_id").alias("pivot")
-    return members.join(lookup_table(members, ["node"], *totals).where("size > 1"), "node")
+    return shuffle_join(members, lookup_table(members, ["node"], *totals).where("size > 1"), "node")
 
 
 def mixed_nodes(members: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def mixed_nodes(members: DataFrame) -> DataFrame:
         F.max("count").alias("insiders"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    return members.join(census.where("outsiders > 0"), "node")
+    return shuffle_join(members, census.where("outsiders > 0"), "node")
 
 
 def tiles(members: DataFrame, block_size: int) -> DataFrame:

@@ -29,7 +29,14 @@ from pyspark.sql import functions as F
 
 from waybill.llm.blocks import binary_array, run_offsets, text_blocks
 from waybill.llm.chosen_path import TILE, Forest, mixed_nodes, pivot_tiles, shared_nodes, tiles
-from waybill.llm.documents import Stage, id_and_text, precedence, shuffle_partitions, workspace
+from waybill.llm.documents import (
+    Stage,
+    id_and_text,
+    precedence,
+    shuffle_join,
+    shuffle_partitions,
+    workspace,
+)
 from waybill.llm.prefix_filter import prefix_nodes
 from waybill.llm.shingles import TOKENS, link_classes, sketch
 from waybill.operators.frames import literal_frame, union_all
@@ -114,7 +121,7 @@ class _Join:
     def _link_below(self, crowded: DataFrame) -> None:
         """Link near copies that a crowd kept from their own pivot, while strides find any."""
         for _ in range(1, self._forest.max_strides):
-            below = self._forest.descend(crowded.join(self._signatures, "doc_id"))
+            below = self._forest.descend(shuffle_join(crowded, self._signatures, "doc_id"))
             nodes = self._stage(shared_nodes(below))
             if not self._link_to_pivots(nodes):
                 return
@@ -132,12 +139,13 @@ class _Join:
 
     def _screen(self, leaves: DataFrame) -> DataFrame:
         """The members whose signature is close to one of another class, under the main class."""
-        dealt = tiles(leaves, _SIGNATURES_PER_BLOCK).join(self._signatures, "doc_id")
+        dealt = shuffle_join(tiles(leaves, _SIGNATURES_PER_BLOCK), self._signatures, "doc_id")
         return _per_tile(dealt, partial(_screen_tile, self._forest.min_agreement), "node", "doc_id")
 
     def _confirm(self, dealt: DataFrame) -> bool:
         """Compare full sets within each tile, merge the linked classes, and say if any were."""
-        links = self._stage(_per_tile(dealt.join(self._texts, "doc_id"), self._link, "src", "dst"))
+        texts = shuffle_join(dealt, self._texts, "doc_id")
+        links = self._stage(_per_tile(texts, self._link, "src", "dst"))
         if links.isEmpty():
             return False
         merged = connected_components(links).toDF("class_id", "merged_id")

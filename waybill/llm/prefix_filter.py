@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.blocks import list_array, text_blocks
-from waybill.llm.documents import Stage, workspace
+from waybill.llm.documents import Stage, shuffle_join, workspace
 from waybill.llm.shingles import shingle_sets
 from waybill.operators.skew import lookup_table
 
@@ -43,7 +43,7 @@ def prefix_nodes(texts: DataFrame, width: int, threshold: Fraction, stage: Stage
             F.count("*").alias("members"),
             F.bool_or(rest * (whole + part) >= size * part * 2).alias("suits_smaller"),
         )
-        members = prefixes.join(nodes.where("members > 1 AND suits_smaller"), "shingle")
+        members = shuffle_join(prefixes, nodes.where("members > 1 AND suits_smaller"), "shingle")
         return stage(members.select("node", "doc_id").distinct())
 
 
@@ -53,7 +53,7 @@ def _shared_shingles(sets: DataFrame) -> DataFrame:
     shingles = sized.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     counts = lookup_table(shingles, ["shingle"], F.count("*").alias("holders"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
-    shared = shingles.join(counts.where("holders > 1"), "shingle")
+    shared = shuffle_join(shingles, counts.where("holders > 1"), "shingle")
     return shared.withColumn("rest", F.row_number().over(commonest_first)).drop("holders")
 
 
