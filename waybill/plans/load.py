@@ -49,7 +49,7 @@ def load_dates(
 
     def load(entity: Entity) -> int:
         records = read_landing(lake.spark, lake.landing_dir, entity, dates, **reader_options)
-        lake.raw(entity).replace(records.withColumns(lineage), dates, clustered=True)
+        lake.raw(entity).clustered().replace(records.withColumns(lineage), dates)
         return lake.raw(entity).read(dates).count()
 
     require_compatible(lake)
