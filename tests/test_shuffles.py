@@ -72,3 +72,7 @@ def test_odd_rows_are_validated_alike_in_many_shards(spark, awkward_dir):
 
 def test_validating_and_writing_a_lake_moves_rows_once(spark, bulky_dir):
     assert_right_after_one_move(spark, "raw_to_processed", bulky_dir)
+
+
+def test_deriving_the_quarantine_moves_rows_once(spark, bulky_dir):
+    assert_right_after_one_move(spark, "quarantine_records", bulky_dir)

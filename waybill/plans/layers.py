@@ -19,7 +19,7 @@ from waybill.entities import (
     Entity,
 )
 from waybill.operators import validation
-from waybill.operators.dedup import COPIES, deduplicate, latest_per_key, least_per_key
+from waybill.operators.dedup import COPIES, latest_per_key, least_per_key
 from waybill.operators.rules import DUPLICATE, REASONS, STANDARD, ValidationOptions
 from waybill.operators.scans import distinct_scans
 from waybill.operators.skew import among
@@ -114,9 +114,12 @@ class DerivedLayers(Layers):
         return self._read_raw(entity)
 
     def judged(self, entity: Entity, lineage: bool = False) -> DataFrame:
-        """Every row that deduplication keeps: text, typed values, copies and reasons."""
-        kept = deduplicate(self._records(entity, lineage), entity.key)
-        return validation.judge(kept, entity, self._parents(entity), self._options)
+        """Every row that deduplication keeps: text, typed values, copies and reasons.
+
+        The raw rows are counted at once, to size the plan's tasks.
+        """
+        raw = self._records(entity, lineage)
+        return validation.deduplicate_and_judge(raw, entity, self._parents(entity), self._options)
 
     def valid(self, entity: Entity, lineage: bool = False) -> DataFrame:
         """The processed rows with both their original text and their typed values."""
