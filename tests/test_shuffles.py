@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests import feeds
 from tests.comparison import assert_same_rows, run_sql
 from tests.feeds import day
-from tests.shuffles import bulky_extract, run_counting_moves
+from tests.shuffles import EVENTS, bulky_extract, run_counting_moves
 from waybill.entities import DELIVERY_EVENTS, INGEST_DATE, SHIPMENTS
 from waybill.operators import shards
 from waybill.operators.dedup import COPIES, collapse_hot_keys, deduplicate
@@ -76,3 +76,9 @@ def test_validating_and_writing_a_lake_moves_rows_once(spark, bulky_dir):
 
 def test_deriving_the_quarantine_moves_rows_once(spark, bulky_dir):
     assert_right_after_one_move(spark, "quarantine_records", bulky_dir)
+
+
+def test_a_rehearsal_moves_rows_once_for_each_of_its_two_validations(spark, bulky_dir):
+    faults, moves = run_counting_moves(spark, RUNNABLES["inject_errors"], bulky_dir)
+    assert faults["entity"].to_pylist().count(DELIVERY_EVENTS.name) == EVENTS // 50 + 1
+    assert moves < 2.7

@@ -82,12 +82,17 @@ def with_running_totals(
 
 
 def lowest_ranked(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], quota: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    quota: Callable[[Column], Column],
+    few_slices: bool = False,
 ) -> DataFrame:
     """The first ``quota(group_size)`` rows of each group, with ``group_size`` and their ``rank``.
 
     Slices that lie wholly beyond the quota are dropped before anything is sorted. The conditions of
-    :func:`with_running_totals` apply.
+    :func:`with_running_totals` apply. If all groups together have ``few_slices``, however many rows
+    there are, their sizes are broadcast and the dropped rows are not shuffled either.
     """
     sizes = rows.groupBy(*keys, SLICE).count()
     in_group = Window.partitionBy(*keys)
@@ -99,7 +104,7 @@ def lowest_ranked(
     ).where(F.col("_before") < quota(F.col("group_size")))
     place = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
     return (
-        rows.join(needed, [*keys, SLICE])
+        rows.join(F.broadcast(needed) if few_slices else needed, [*keys, SLICE])
         .withColumn("rank", F.col("_before") + place)
         .where(F.col("rank") <= quota(F.col("group_size")))
         .drop(SLICE, "_before")

@@ -98,14 +98,14 @@ def choose_faults(clean: DataFrame, entity: Entity, rate: float, seed: int) -> D
     """
     if not 0 <= rate <= MAX_RATE:
         raise ValueError(f"the rate must lie between 0 and {MAX_RATE}, not {rate}")
-    drawn = clean.withColumn("_draw", uniform(seed, INGEST_DATE, entity.key))
+    drawn = clean.withColumn("_draw", _draw(entity.key, seed))
     drawn = drawn.withColumn(SLICE, F.floor(F.col("_draw") * _HASH_SLICES))
 
     def quota(rows: Column) -> Column:
         share = F.bround(rows * F.expr(f"{rate}BD"))
         return F.greatest(share, F.lit(1 if rate else 0))
 
-    picked = lowest_ranked(drawn, [INGEST_DATE], ["_draw", entity.key], quota)
+    picked = lowest_ranked(drawn, [INGEST_DATE], ["_draw", entity.key], quota, few_slices=True)
 
     targets = FAULT_FIELDS[entity]
     code = _in_turn([rules.MISSING, *targets], F.col("rank") + F.unix_date(INGEST_DATE) + seed)
@@ -150,11 +150,17 @@ def plant_faults(clean: DataFrame, entity: Entity, faults: DataFrame) -> DataFra
 
 
 def rehearse(
-    spark: SparkSession, clean: Mapping[Entity, DataFrame], folder: str, rate: float, seed: int
+    spark: SparkSession,
+    clean: Mapping[Entity, DataFrame],
+    folder: str,
+    rate: float,
+    seed: int,
+    clustered: bool = False,
 ) -> DataFrame:
     """Write a faulty copy of clean raw rows, with manifests, and prove that validation sees it all.
 
-    ``folder`` becomes a raw folder that any job or report can be pointed at.
+    ``folder`` becomes a raw folder that any job or report can be pointed at. If ``clean`` is
+    ``clustered``, with few dates in each task, the rows without a fault are never shuffled.
 
     Returns:
         One row per fault, numbered by key within its entity and date.
@@ -166,7 +172,11 @@ def rehearse(
     def spoil(entity: Entity) -> DataFrame:
         rows = materialize(clean[entity])
         faults = materialize(choose_faults(rows, entity, rate, seed))
-        raw_table(spark, folder, entity).create(plant_faults(rows, entity, faults))
+        picked, spared = _split_by_draw(rows, entity, faults, seed)
+        table, faulty = raw_table(spark, folder, entity), plant_faults(picked, entity, faults)
+        if clustered:
+            table, faulty = table.clustered(), faulty.hint("rebalance", INGEST_DATE)
+        table.create(faulty.unionByName(spared))
         return faults
 
     day = ["entity", INGEST_DATE]
@@ -194,8 +204,27 @@ def inject_errors(
 ) -> DataFrame:
     """:func:`rehearse` validation on the valid rows of a lake, in their original text."""
     layers = open_layers(spark, data_dir).revalidated()
-    clean = {entity: as_text(layers.valid(entity, lineage=True), entity) for entity in ENTITIES}
-    return rehearse(spark, clean, output_dir or new_folder(spark, "rehearsal"), rate, seed)
+
+    def clean(entity: Entity) -> DataFrame:
+        return as_text(layers.judged(entity, lineage=True).where(f"{rules.REASONS} = ''"), entity)
+
+    folder = output_dir or new_folder(spark, "rehearsal")
+    return rehearse(spark, for_each(spark, clean, ENTITIES), folder, rate, seed, clustered=True)
+
+
+def _split_by_draw(
+    clean: DataFrame, entity: Entity, faults: DataFrame, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that drew no higher than some fault of their date, and the rest, which have none."""
+    limits = faults.groupBy(INGEST_DATE).agg(F.max(_draw("pk_value", seed)).alias("_limit"))
+    # One row per calendar day.
+    rows = clean.join(F.broadcast(limits), INGEST_DATE, "left")
+    is_low = F.coalesce(_draw(entity.key, seed) <= F.col("_limit"), F.lit(False))
+    return rows.where(is_low).select(clean.columns), rows.where(~is_low).select(clean.columns)
+
+
+def _draw(key: str, seed: int) -> Column:
+    return uniform(seed, INGEST_DATE, key)
 
 
 def _in_turn(choices: list[str], number: Column) -> Column:
