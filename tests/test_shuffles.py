@@ -82,3 +82,7 @@ def test_a_rehearsal_moves_rows_once_for_each_of_its_two_validations(spark, bulk
     faults, moves = run_counting_moves(spark, RUNNABLES["inject_errors"], bulky_dir)
     assert faults["entity"].to_pylist().count(DELIVERY_EVENTS.name) == EVENTS // 50 + 1
     assert moves < 2.7
+
+
+def test_a_replay_does_not_move_the_processed_rows_again(spark, bulky_dir):
+    assert_right_after_one_move(spark, "quarantine_replay", bulky_dir)
