@@ -86,3 +86,11 @@ def test_a_rehearsal_moves_rows_once_for_each_of_its_two_validations(spark, bulk
 
 def test_a_replay_does_not_move_the_processed_rows_again(spark, bulky_dir):
     assert_right_after_one_move(spark, "quarantine_replay", bulky_dir)
+
+
+def test_a_repair_does_not_move_the_processed_rows_again(spark, bulky_dir):
+    counts, moves = run_counting_moves(spark, RUNNABLES["quarantine_repair"], bulky_dir)
+    assert [tuple(row.values()) for row in counts.to_pylist()] == [
+        (DELIVERY_EVENTS.name, day(4), 2, 1, 1, 0, 1)
+    ]
+    assert moves < 1.3
