@@ -13,6 +13,8 @@ from waybill.entities import DELIVERY_EVENTS, INGEST_DATE, SHIPMENTS
 from waybill.operators import shards
 from waybill.operators.dedup import COPIES, collapse_hot_keys, deduplicate
 from waybill.operators.validation import deduplicate_and_judge, judge
+from waybill.plans.lake import StoredLayers
+from waybill.plans.validate import validated_lake
 from waybill.registry import runnables
 from waybill.specification import specification
 
@@ -94,3 +96,12 @@ def test_a_repair_does_not_move_the_processed_rows_again(spark, bulky_dir):
         (DELIVERY_EVENTS.name, day(4), 2, 1, 1, 0, 1)
     ]
     assert moves < 1.3
+
+
+def test_scoring_source_files_moves_rows_once(spark, bulky_dir):
+    assert_right_after_one_move(spark, "source_file_scorecard", bulky_dir)
+
+
+def test_source_files_score_the_same_in_a_stored_lake(spark, awkward_dir):
+    name, stored = "source_file_scorecard", StoredLayers(validated_lake(spark, awkward_dir))
+    assert_same_rows(RUNNABLES[name](spark, stored), run_sql(awkward_dir, specification(name)))

@@ -37,8 +37,7 @@ def source_file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
         tables = {
             "raw": seen(layers.raw(entity), F.lit("")),
-            "processed": seen(layers.processed(entity, lineage=True), F.lit("")),
-            "quarantine": seen(layers.quarantine(entity, lineage=True), first_reason()),
+            "kept": seen(layers.kept(entity), first_reason()),
         }
         return tagged_union("layer", tables)
 
@@ -46,7 +45,8 @@ def source_file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     layer, orphaned = F.col("layer"), F.col("reason").startswith(BROKEN_REFERENCE)
-    faulty = (layer == "quarantine") & ~orphaned
+    valid = (layer == "kept") & (F.col("reason") == "")
+    faulty = (F.col("reason") != "") & ~orphaned
     commonest = F.min(F.when(faulty, F.struct(-F.col("count"), "reason")))
     return (
         per_entity(sightings)
@@ -58,7 +58,7 @@ def source_file_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
             (rows(layer == "raw") - rows(layer != "raw")).alias("duplicates_removed"),
             rows(faulty).alias("faulty_rows"),
             rows(orphaned).alias("orphaned_rows"),
-            rows(layer == "processed").alias("valid_rows"),
+            rows(valid).alias("valid_rows"),
             commonest.getField("reason").alias("top_fault"),
         )
     )
