@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from tests.comparison import broadcast_columns, plan_of
 from tests.llm.corpora import documents, prose, save
 from waybill.llm.token_files import read_token_files
+from waybill.operators.frames import literal_frame
 from waybill.sources import storage
 from waybill.sources.scratch import materialize
 
@@ -75,3 +77,12 @@ def test_an_empty_corpus_gives_empty_token_files(spark, corpus_dir, tmp_path):
         save(spark.read.parquet(f"{corpus_dir}/{name}.parquet").limit(0), tmp_path, name)
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "tokens")).isEmpty()
     assert read_token_files(spark, str(tmp_path / "tokens")).isEmpty()
+
+
+def test_near_copies_go_without_documents_passing_through_the_driver(spark, written_plans):
+    copies = [(n, NEAR_COPY[1], "en", "src0") for n in range(200, 3000)]
+    docs = materialize(literal_frame(spark, [CLEAN[10], *copies], DOCS).coalesce(1))
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    assert list(map(tuple, kept.collect())) == [CLEAN[10]]
+    assert not broadcast_columns(plan_of(kept))
+    assert not broadcast_columns(*written_plans) & {"node", "signature", "text"}
