@@ -105,3 +105,7 @@ def test_scoring_source_files_moves_rows_once(spark, bulky_dir):
 def test_source_files_score_the_same_in_a_stored_lake(spark, awkward_dir):
     name, stored = "source_file_scorecard", StoredLayers(validated_lake(spark, awkward_dir))
     assert_same_rows(RUNNABLES[name](spark, stored), run_sql(awkward_dir, specification(name)))
+
+
+def test_usual_and_strict_rules_share_one_move(spark, bulky_dir):
+    assert_right_after_one_move(spark, "strict_validation", bulky_dir)
