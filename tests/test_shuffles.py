@@ -109,3 +109,7 @@ def test_source_files_score_the_same_in_a_stored_lake(spark, awkward_dir):
 
 def test_usual_and_strict_rules_share_one_move(spark, bulky_dir):
     assert_right_after_one_move(spark, "strict_validation", bulky_dir)
+
+
+def test_same_day_and_earlier_parents_share_one_move(spark, bulky_dir):
+    assert_right_after_one_move(spark, "validate_against_history", bulky_dir)
