@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from waybill.operators.dedup import COPIES, collapse_hot_keys, deduplicate
 from waybill.operators.validation import deduplicate_and_judge, judge
 from waybill.plans.lake import StoredLayers
 from waybill.plans.validate import validated_lake
+from waybill.quality.rejections import duplicate_groups
 from waybill.registry import runnables
 from waybill.specification import specification
 
@@ -113,3 +116,20 @@ def test_usual_and_strict_rules_share_one_move(spark, bulky_dir):
 
 def test_same_day_and_earlier_parents_share_one_move(spark, bulky_dir):
     assert_right_after_one_move(spark, "validate_against_history", bulky_dir)
+
+
+def test_only_rows_of_repeated_keys_are_aggregated_whole(spark, written_plans):
+    raw = feeds.raw_frame(spark, [feeds.event(), feeds.event(notes="again"), feeds.event("EV-2")])
+    summary, _ = duplicate_groups(raw, DELIVERY_EVENTS)
+    assert feeds.values(summary, "record_key", "copies", "variants") == [("EV-1", 2, 2)]
+    steps = re.findall(r"Join type: (LeftSemi)|Keys .*(notes)", written_plans[-2])
+    assert list(map("".join, steps)) == ["LeftSemi", "notes", "notes"]
+
+
+def test_keys_that_only_share_a_hash_are_no_duplicates(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda key, *_: F.length(key).cast("long"))
+    hot = spark.range(60_000).crossJoin(feeds.raw_frame(spark, [feeds.event()])).drop("id")
+    raw = hot.union(feeds.raw_frame(spark, [feeds.event("EV-2"), feeds.event("EV-30")]))
+    summary, removed = duplicate_groups(raw, DELIVERY_EVENTS)
+    assert feeds.values(summary, "record_key", "copies", "variants") == [("EV-1", 60_000, 1)]
+    assert removed.count() == 59_999

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waybill.entities import ENTITIES, INGEST_DATE, Entity, with_lineage_schema
 from waybill.functions.hashing import uniform
 from waybill.functions.parsing import present_sql
-from waybill.operators.dedup import COPIES, nulls_last_struct
+from waybill.operators.dedup import COPIES, collapse_hot_keys, nulls_last_struct
 from waybill.operators.frames import per_entity, repeat_rows
 from waybill.operators.rules import (
     DUPLICATE,
@@ -98,11 +98,16 @@ def duplicate_groups(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFra
     """
     group = [entity.key, INGEST_DATE]
     others = [name for name in raw.columns if name not in group]
-    keyed = raw.where(present_sql(entity.key))
-    # Most keys are sent once. Finding the others by key alone keeps the wide rows out of the rest.
-    repeated = lookup_table(keyed, group, F.count("*").alias("sent")).where("sent > 1").drop("sent")
-    rows = keyed.groupBy(*raw.columns).agg(F.count("*").alias(COPIES))
-    rows = materialize(among(rows, repeated))
+    # Most keys are sent once. Finding the others by hash keeps their rows out of every aggregate.
+    keyed = raw.where(present_sql(entity.key)).withColumn("_key_hash", F.xxhash64(*group))
+    counts = lookup_table(keyed, ["_key_hash"], F.count("*").alias("sent"))
+    repeated = materialize(counts.where("sent > 1").drop("sent"))
+
+    def exact_copies(hot: DataFrame, key: str) -> DataFrame:
+        return hot.groupBy(*hot.columns).agg(F.count("*").alias(COPIES))
+
+    rows = among(collapse_hot_keys(keyed, entity.key, exact_copies), repeated)
+    rows = materialize(rows.groupBy(*raw.columns).agg(F.sum(COPIES).alias(COPIES)))
 
     judged = with_typed_values(rows, entity).withColumn(
         "_sound", F.expr(none_broken_sql(row_rules(entity)))
@@ -114,7 +119,7 @@ def duplicate_groups(raw: DataFrame, entity: Entity) -> tuple[DataFrame, DataFra
             F.min(F.struct(nulls_last_struct(others).alias("row"), "_sound")).alias("kept"),
             F.bool_or("_sound").alias("any_sound"),
         )
-    )
+    ).where("copies > 1")
     summary = groups.selectExpr(
         INGEST_DATE,
         f"{entity.key} AS record_key",
