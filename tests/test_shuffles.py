@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import feeds
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 from tests.feeds import day
 from tests.shuffles import EVENTS, bulky_extract, run_counting_moves
 from waybill.entities import DELIVERY_EVENTS, INGEST_DATE, SHIPMENTS
@@ -19,6 +21,8 @@ from waybill.plans.lake import StoredLayers
 from waybill.plans.validate import validated_lake
 from waybill.quality.rejections import duplicate_groups
 from waybill.registry import runnables
+from waybill.session import default_settings
+from waybill.sources.dated_table import DatedTable
 from waybill.specification import specification
 
 RUNNABLES = runnables()
@@ -54,6 +58,70 @@ def test_shards_are_even_and_hold_few_dates(spark, monkeypatch):
     assert sum(dates) < 20 + 25
 
 
+def test_wide_rows_are_spread_over_more_shards(spark, monkeypatch):
+    monkeypatch.setattr(shards, "_MAX_BYTES", 500_000, raising=False)
+    monkeypatch.setattr(shards, "_MIN_ROWS", 10_000)
+    rows = spark.range(10_000).selectExpr(
+        "string(id) AS key",
+        f"DATE '2026-03-02' + int(id % 2) AS {INGEST_DATE}",
+        "if(id % 2 = 0, repeat('é', 500), NULL) AS notes",
+    )
+    cut = shards.Shards.of(rows, "key")
+    dealt = cut.deal(rows.withColumn(shards.SHARD, cut.number))
+    tasks = dealt.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("notes")))
+    assert max(size or 0 for _, size in tasks.collect()) < 550_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_in_shards_shuffles_each_side_once(spark, how):
+    rows = spark.range(1000).selectExpr(
+        f"DATE '2026-03-02' + int(id % 3) AS {INGEST_DATE}",
+        "string(nullif(id % 100, 7)) AS key",
+        "id",
+    )
+    lookup = rows.where("id < 150").withColumnRenamed("id", "other")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = shards.join_in_shards(rows, lookup, "key", how)
+        assert len(re.findall(r"\(\d+\) Exchange", plan_of(joined))) == 2
+        assert_same_rows(joined, rows.join(lookup, [INGEST_DATE, "key"], how))
+
+
+def test_clustered_rows_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 90, 1, 1).selectExpr("id", f"DATE '{day(0)}' + int(id % 3) {INGEST_DATE}")
+    table = DatedTable(spark, str(tmp_path / "table"), f"id long, {INGEST_DATE} date")
+    spark.sql(f"CREATE TABLE twin ({table.schema}) USING parquet PARTITIONED BY ({INGEST_DATE})")
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, *args) -> None:
+        # Only the plan of an insert shows the steps that a write adds to its query.
+        insert = spark.sql("EXPLAIN INSERT INTO twin SELECT * FROM {rows}", rows=writer._df)
+        plans.append(insert.first()[0])
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    table.clustered().replace(rows, [day(n) for n in range(3)])
+    spark.sql("DROP TABLE twin")
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    assert_same_rows(table.read(), rows)
+
+
+def test_a_default_setting_lasts_until_its_last_user_is_done(spark):
+    key = "spark.waybill.test.setting"
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, {key: "first"}))
+        with default_settings(spark, {key: "second"}):
+            first.close()
+            assert spark.conf.get(key, None) == "first"
+    assert spark.conf.get(key, None) is None
+
+    spark.conf.set(key, "chosen")
+    with default_settings(spark, {key: "default"}):
+        assert spark.conf.get(key) == "chosen"
+    assert spark.conf.get(key) == "chosen"
+    spark.conf.unset(key)
+
+
 def test_hot_keys_collapse_first_and_keep_their_verdicts(spark):
     sent = feeds.raw_frame(spark, [feeds.event(), feeds.event(ingest_date=day(1))])
     changes = {
