@@ -17,6 +17,8 @@ from waybill.entities import DELIVERY_EVENTS, INGEST_DATE, SHIPMENTS
 from waybill.operators import shards
 from waybill.operators.dedup import COPIES, collapse_hot_keys, deduplicate
 from waybill.operators.validation import deduplicate_and_judge, judge
+from waybill.plans import star
+from waybill.plans.curate import STAR_ENTITIES, curate_dates
 from waybill.plans.lake import StoredLayers
 from waybill.plans.validate import validated_lake
 from waybill.quality.rejections import duplicate_groups
@@ -169,6 +171,51 @@ def test_a_repair_does_not_move_the_processed_rows_again(spark, bulky_dir):
     assert moves < 1.3
 
 
+def test_facts_are_joined_and_written_from_one_shuffle(spark, awkward_dir, monkeypatch):
+    lake = validated_lake(spark, awkward_dir, entities=STAR_ENTITIES)
+    written, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    curate_dates(lake, sorted(lake.journal.due_stages()))
+    (plan,) = (plan_of(rows) for rows in written if "delivery_delay_hours" in rows.columns)
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput .*", plan)
+    assert sum("shipment_id" in columns for columns in shuffled) == 1
+    assert not any("delivery_delay_hours" in columns for columns in shuffled)
+    assert_same_rows(
+        lake.curated(star.FACT_SHIPMENTS).read().drop(*star.PARENT_DATES),
+        run_sql(awkward_dir, specification("processed_to_curated")),
+    )
+
+
+def test_a_small_lake_has_one_fact_file_per_date(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shards, "_MIN_ROWS", 10_000)
+    rows = [feeds.warehouse(), feeds.route()]
+    for n in range(20):
+        rows += [feeds.order(f"ORD-{n}"), feeds.shipment(f"SHP-{n}", order_id=f"ORD-{n}")]
+    lake = validated_lake(spark, feeds.write_extract(tmp_path, rows), entities=STAR_ENTITIES)
+    with default_settings(spark, {"spark.sql.maxSinglePartitionBytes": "1"}):
+        curate_dates(lake, [feeds.DAY])
+    facts = lake.curated(star.FACT_SHIPMENTS).read()
+    assert (facts.count(), len(facts.inputFiles())) == (20, 1)
+
+
+def test_a_busy_order_keeps_all_its_facts(spark, tmp_path):
+    extract = feeds.write_extract(tmp_path, [*feeds.delivery(), feeds.order("ORD-2")])
+    lake = validated_lake(spark, extract, entities=STAR_ENTITIES)
+    _, routes, orders, sent = (lake.processed(entity).read() for entity in STAR_ENTITIES)
+    changes = {
+        "shipment_id": F.expr("string(id)"),
+        "order_id": F.expr("concat('ORD-', if(id < 30, id % 3 + 1, 1))"),
+    }
+    shipments = spark.range(60_000).crossJoin(sent).withColumns(changes).drop("id")
+    facts = star.shipment_facts(shipments, orders, routes, in_shards=True)
+    assert dict(facts.groupBy("order_id").count().collect()) == {"ORD-1": 59_980, "ORD-2": 10}
+
+
 def test_scoring_source_files_moves_rows_once(spark, bulky_dir):
     assert_right_after_one_move(spark, "source_file_scorecard", bulky_dir)
 

@@ -104,16 +104,15 @@ def _publish(lake: Lake, dates: list[date], processed: Parents, parents: Parents
             processed[entity.name].where(F.col(INGEST_DATE).isin(dates))
             for entity in (WAREHOUSES, ROUTES, SHIPMENTS)
         )
-        facts = star.shipment_facts(shipments, parents[ORDERS.name], parents[ROUTES.name])
-        tables = {
-            star.DIM_WAREHOUSE: star.warehouse_dimension(warehouses),
-            star.DIM_ROUTE: star.route_dimension(routes, parents[WAREHOUSES.name]),
-            star.FACT_SHIPMENTS: facts,
-        }
-        concurrently(
-            lake.spark,
-            [partial(lake.curated(name).replace, rows, dates) for name, rows in tables.items()],
+        facts = star.shipment_facts(
+            shipments, parents[ORDERS.name], parents[ROUTES.name], in_shards=True
         )
+        tables = [
+            (lake.curated(star.DIM_WAREHOUSE), star.warehouse_dimension(warehouses)),
+            (lake.curated(star.DIM_ROUTE), star.route_dimension(routes, parents[WAREHOUSES.name])),
+            (lake.curated(star.FACT_SHIPMENTS).clustered(), facts),
+        ]
+        concurrently(lake.spark, [partial(table.replace, rows, dates) for table, rows in tables])
         written = lake.curated(star.FACT_SHIPMENTS).read(dates)
         counts = count_by_date({"shipments": shipments, "facts": written})
         for day in dates:
