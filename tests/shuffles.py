@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable
 from contextlib import suppress
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
@@ -18,11 +19,14 @@ from waybill.session import default_settings
 EVENTS, KEY_BYTES = 2000, 4000
 
 
-def bulky_extract(folder: Path) -> str:
-    """Four days of valid events, and a fifth with one row to replay and one to repair."""
+def bulky_extract(folder: Path, on: date | None = None) -> str:
+    """Four days of valid events, and a fifth with one row to replay and one to repair.
+
+    With ``on``, the bulk of the events comes on that date instead.
+    """
     # The keys are made up for the test: random text that a shuffle cannot compress.
     keys = (random.Random(n).randbytes(KEY_BYTES // 2).hex() for n in range(EVENTS))
-    rows = [feeds.event(key, ingest_date=day(n % 4)) for n, key in enumerate(keys)]
+    rows = [feeds.event(key, ingest_date=on or day(n % 4)) for n, key in enumerate(keys)]
     rows += [row for n in range(5) for row in feeds.delivery(day(n))]
     rows += [
         feeds.shipment("SHP-2"),

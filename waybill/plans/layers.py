@@ -128,8 +128,15 @@ class DerivedLayers(Layers):
         raw = self._records(entity, lineage)
         return validation.deduplicate_and_judge(raw, entity, self._parents(entity), self._options)
 
-    def valid(self, entity: Entity, lineage: bool = False) -> DataFrame:
-        """The processed rows with both their original text and their typed values."""
+    def valid(self, entity: Entity, lineage: bool = False, in_shards: bool = False) -> DataFrame:
+        """The processed rows with both their original text and their typed values.
+
+        Args:
+            in_shards: Shuffle the rows once, not again for each large parent. That pays when most
+                of their text is needed. The raw rows are measured at once.
+        """
+        if in_shards:
+            return self.judged(entity, lineage).where(f"{REASONS} = ''").drop(REASONS)
         kept = least_per_key(self._records(entity, lineage), entity.key)
         return validation.valid_rows(kept, entity, self._parents(entity), self._options)
 
